@@ -16,6 +16,19 @@ def encode_message(fields: Iterable[str] = TRADE_FIELDS) -> str:
     return f"CAST(to_json(struct({', '.join(map(identifier, fields))})) AS BINARY)"
 
 
+def ends_with_its_object(message: str) -> str:
+    """For text that starts with a valid JSON object, whether only white space follows it.
+
+    `from_json` stops after the first value and accepts whatever trails it. Nothing can trail if the
+    only closing brace comes last, which is quick to see. Other text is put in an array before its
+    own hash, which anything that trails would break or push out of second place.
+    """
+    is_flat = f"octet_length(substring_index({message}, '}}', 1)) + 1 = octet_length({message})"
+    seal = f"string(hash({message}))"
+    second = f"get_json_object(concat('[', {message}, ',', {seal}, ']'), '$[1]')"
+    return f"({is_flat} OR {second} <=> {seal})"
+
+
 def mark_strings(message: str) -> str:
     """Valid JSON with `STRING_MARK` put at the start of every key and string.
 

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tradewatch.functions.literals import identifier, text
 
 
-def compute_once(rows: DataFrame, /, **columns: str) -> DataFrame:
+def compute_once(
+    rows: DataFrame, keep: Sequence[str] | None = None, /, **columns: str
+) -> DataFrame:
     """Add or replace columns whose expressions are too costly to evaluate twice.
 
     Catalyst pushes a filter below a plain projection by copying the projected expression into
     every condition, which would parse a message once per rule. It cannot do so through a
     generator, so the columns are produced by a one-row `inline`. Filters on the other columns
-    still reach the scan.
+    still reach the scan. Of those other columns, all stay or just the ones in `keep`.
     """
-    kept = [identifier(name) for name in rows.columns if name not in columns]
+    kept = [identifier(name) for name in keep or rows.columns if name not in columns]
     fields = ", ".join(f"{text(name)}, {value}" for name, value in columns.items())
     return rows.selectExpr(*kept, f"inline(array(named_struct({fields})))")
 

@@ -5,34 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tradewatch.functions.literals import identifier, text
-from tradewatch.functions.messages import TRADE_FIELDS
+from tradewatch.functions.messages import TRADE_FIELDS, ends_with_its_object
 from tradewatch.functions.values import parse_number, utf8_text
 from tradewatch.operators.columns import compute_once
 
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'error'
+    'columnNameOfCorruptRecord', '_malformed'
 )"""
 
 
 def decode_objects(rows: DataFrame, column: str, fields: Sequence[str] = ()) -> DataFrame:
     """Add `is_object` and the top-level `fields` of the JSON in `column`, each as text.
 
-    The fields are null unless the text is exactly one object of standard JSON. On its own,
-    `from_json` stops after the first value and accepts whatever trails it. So the text is parsed
-    inside an envelope, followed by a seal that holds its hash: trailing text breaks or displaces
-    the seal.
+    The fields are null unless the text is exactly one object of standard JSON.
     """
-    members = ", ".join(f"{identifier(field)}: string" for field in (*fields, "_seal"))
-    schema = text(f"_pair array<struct<{members}>>, error string")
-    seal = f"string(hash({column}))"
-    envelope = f"""concat('{{"_pair":[', {column}, ',{{"_seal":"', {seal}, '"}}]}}')"""
-    parsed = rows.selectExpr("*", f"from_json({envelope}, {schema}, {_STANDARD_JSON}) AS _json")
-    intact = f"_json.error IS NULL AND size(_json._pair) = 2 AND _json._pair[1]._seal = {seal}"
-    checked = parsed.selectExpr("* EXCEPT (_json)", f"IF({intact}, _json._pair[0], NULL) AS _object")
-    values = {field: f"_object.{identifier(field)}" for field in fields}
-    return compute_once(checked, is_object="_object IS NOT NULL", **values).drop("_object")
+    schema = text(", ".join(f"{identifier(field)} string" for field in (*fields, "_malformed")))
+    parsed = rows.selectExpr("*", f"from_json({column}, {schema}, {_STANDARD_JSON}) AS _json")
+    sound = f"_json IS NOT NULL AND _json._malformed IS NULL AND {ends_with_its_object(column)}"
+    values = {field: f"IF(is_object, _json.{identifier(field)}, NULL)" for field in fields}
+    checked = parsed.selectExpr("*", f"{sound} AS is_object")
+    return compute_once(checked, is_object="is_object", **values).drop("_json")
 
 
 def decode_records(records: DataFrame, fields: Sequence[str] = TRADE_FIELDS) -> DataFrame:

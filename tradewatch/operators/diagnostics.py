@@ -128,30 +128,32 @@ def silhouette(trades: DataFrame, model: Model) -> DataFrame:
     No pair is formed: the mean squared distance from a point to a cluster is its squared distance
     to the cluster's mean plus the cluster's variance. That takes two scans of `trades`.
     """
-    slots = range(model.space.width)
-    vectors = encode(scoring.with_nearest(trades, [model]), model.space).selectExpr(
-        "cluster", *(f"features_array[{slot}] AS x{slot}" for slot in slots)
-    )
-    shapes = aggregate(
-        vectors,
-        ["cluster"],
+    slots = [f"features_array[{slot}]" for slot in range(model.space.width)]
+    assigned = scoring.with_nearest(trades, [model]).selectExpr(*MODEL_INPUTS, "cluster AS own")
+    moments = aggregate(
+        encode(assigned, model.space),
+        ["own"],
         size="count(*)",
-        mean=f"array({', '.join(f'avg(x{slot})' for slot in slots)})",
-        variance=" + ".join(f"var_pop(x{slot})" for slot in slots),
-    )
-    distances, own, others = [], ["double(NULL)"], ["double(NULL)"]
-    for cluster, size, mean, variance in fetch(shapes, "clusters"):
-        squares = " + ".join(f"pow(x{slot} - {number(mean[slot])}, 2)" for slot in slots)
-        distances.append(f"{squares} + {number(variance)} AS to_{cluster}")
-        others.append(f"IF(cluster = {cluster}, NULL, to_{cluster})")
+        mean=f"array({', '.join(f'avg({slot})' for slot in slots)})",
+        variance=" + ".join(f"var_pop({slot})" for slot in slots),
+    )
+    means, inside, outside = list(model.centers), ["double(NULL)"], ["double(NULL)"]
+    for cluster, size, mean, variance in fetch(moments, "clusters"):
+        means[cluster] = mean
+        distance = f"(_d{cluster} + {number(variance)})"
+        outside.append(f"IF(own = {cluster}, NULL, {distance})")
         if size > 1:
-            own.append(f"IF(cluster = {cluster}, to_{cluster} * {number(size / (size - 1))}, NULL)")
-    compared = vectors.selectExpr("cluster", *distances).selectExpr(
-        "cluster", f"coalesce({', '.join(own)}) AS a", f"least({', '.join(others)}, NULL) AS b"
+            inside.append(f"IF(own = {cluster}, {distance} * {number(size / (size - 1))}, NULL)")
+    compared = scoring.measure(
+        assigned,
+        [model.moved_to(means)],
+        "0",
+        a=f"coalesce({', '.join(inside)})",
+        b=f"least({', '.join(outside)}, NULL)",
     )
     return aggregate(
-        compared,
-        ["cluster"],
+        compared.drop("cluster"),
+        ["own AS cluster"],
         trades="count(*)",
         mean_silhouette="avg(coalesce(try_divide(b - a, greatest(a, b)), 0))",
     )

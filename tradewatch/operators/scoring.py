@@ -30,6 +30,11 @@ def for_each_model(trades: DataFrame, models: Sequence[Model]) -> DataFrame:
     return trades.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS model")
 
 
+def _clusters(models: Sequence[Model]) -> range:
+    """The cluster numbers of the largest model. Smaller models have nulls for those they lack."""
+    return range(max(len(model.centers) for model in models))
+
+
 def _lookup(rows: list, names: Sequence[str], depth: int) -> str:
     """A literal of `depth` nested arrays that end in structs of doubles."""
     fields = ", ".join(f"{name}: double" for name in names)
@@ -38,7 +43,7 @@ def _lookup(rows: list, names: Sequence[str], depth: int) -> str:
 
 def _with_model_terms(trades: DataFrame, models: Sequence[Model], choice: str) -> DataFrame:
     """Add the chosen model's numeric centres, its scaling, and the cost of the trade's labels."""
-    clusters = [f"c{cluster}" for cluster in range(max(len(model.centers) for model in models))]
+    clusters = [f"c{cluster}" for cluster in _clusters(models)]
     numeric = len(NUMERIC_FEATURES)
     coordinates = [f"{name}_{cluster}" for cluster in clusters for name in NUMERIC_FEATURES]
     centers = [dict(zip(coordinates, np.array(m.centers)[:, :numeric].flat)) for m in models]
@@ -63,35 +68,44 @@ def _with_model_terms(trades: DataFrame, models: Sequence[Model], choice: str) -
     return trades.selectExpr("*", *terms)
 
 
-def with_nearest(
-    trades: DataFrame, models: Sequence[Model], choice: str = "0", runner_up: bool = False
-) -> DataFrame:
-    """Add the nearest `cluster` (ties go to the lowest) and the `squared_distance` to it.
+def measure(trades: DataFrame, models: Sequence[Model], choice: str, /, **results: str) -> DataFrame:
+    """Add the nearest `cluster` and the `results`, which are expressions of squared distances.
 
-    `choice` gives each row's position in `models`; where it is null, so are the results. With
-    `runner_up`, `second_distance` is the squared distance to the second nearest centre.
+    They may use `_d0`, `_d1` and so on for each centre, and `_least` for the nearest.
     """
     if sum(len(model.centers) * model.space.width for model in models) > MAX_MODEL_VALUES:
         raise ValueError("These models are too large for one plan. Score with fewer at a time.")
-    clusters = range(max(len(model.centers) for model in models))
+    trades = with_time_features(trades)
+    clusters = _clusters(models)
     distances = [
-        " + ".join(f"pow(_{name} - _center.{name}_c{cluster}, 2)" for name in NUMERIC_FEATURES)
+        " + ".join(f"pow(_{name} - _center.{name}_c{cluster}, 2D)" for name in NUMERIC_FEATURES)
         + f" + _side.c{cluster} + _symbol.c{cluster} AS _d{cluster}"
         for cluster in clusters
     ]
-    terms = ", ".join(f"_{name}" for name in ("center", *CATEGORIES, *NUMERIC_FEATURES))
-    measured = _with_model_terms(with_time_features(trades), models, choice).selectExpr(
-        f"* EXCEPT ({terms})", *distances
-    )
-    least = f"least({', '.join(f'_d{cluster}' for cluster in clusters)}, NULL)"
-    nearest = measured.selectExpr("*", f"{least} AS squared_distance").selectExpr(
-        "*",
-        f"CASE squared_distance {' '.join(f'WHEN _d{c} THEN {c}' for c in clusters)} END AS cluster",
+    measured = (
+        _with_model_terms(trades, models, choice)
+        .selectExpr("*", *distances)
+        .selectExpr("*", f"least({', '.join(f'_d{c}' for c in clusters)}, NULL) AS _least")
     )
+    nearest = f"CASE _least {' '.join(f'WHEN _d{c} THEN {c}' for c in clusters)} END"
+    return compute_once(measured, trades.columns, cluster=nearest, **results)
+
+
+def with_nearest(
+    trades: DataFrame, models: Sequence[Model], choice: str = "0", runner_up: bool = False
+) -> DataFrame:
+    """Add the nearest `cluster` (ties go to the lowest) and the `squared_distance` to it.
+
+    `choice` gives each row's position in `models`; where it is null, so are the results. With
+    `runner_up`, `second_distance` is the squared distance to the second nearest centre.
+    """
+    results = {"squared_distance": "_least"}
     if runner_up:
-        others = ", ".join(f"IF(cluster = {cluster}, NULL, _d{cluster})" for cluster in clusters)
-        nearest = nearest.selectExpr("*", f"least({others}, NULL) AS second_distance")
-    return nearest.selectExpr(f"* EXCEPT ({', '.join(f'_d{cluster}' for cluster in clusters)})")
+        each = [f"_d{cluster}" for cluster in _clusters(models)]
+        ties = " + ".join(f"int({distance} <=> _least)" for distance in each)
+        farther = ", ".join(f"IF({distance} > _least, {distance}, NULL)" for distance in each)
+        results["second_distance"] = f"IF({ties} > 1, _least, least({farther}, NULL))"
+    return measure(trades, models, choice, **results)
 
 
 def is_anomaly(score: str, threshold: str) -> str:
@@ -102,12 +116,10 @@ def is_anomaly(score: str, threshold: str) -> str:
 def score_by_choice(trades: DataFrame, models: Sequence[Model], choice: str) -> DataFrame:
     """Add `cluster`, `anomaly_score` and `anomaly_prediction` under each row's own model."""
     thresholds = constant([model.threshold for model in models], "array<double>")
-    return compute_once(
-        with_nearest(trades, models, choice),
-        cluster="cluster",
-        anomaly_score="sqrt(squared_distance)",
-        anomaly_prediction=is_anomaly("sqrt(squared_distance)", f"{thresholds}[{choice}]"),
-    ).drop("squared_distance")
+    flagged = is_anomaly("sqrt(_least)", f"{thresholds}[{choice}]")
+    return measure(
+        trades, models, choice, anomaly_score="sqrt(_least)", anomaly_prediction=flagged
+    )
 
 
 def score(trades: DataFrame, model: Model) -> DataFrame:

@@ -27,10 +27,15 @@ def _scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the whole topic in a raw zone of newline-delimited JSON, and read the zone back."""
+    """Land the whole topic in a raw zone of newline-delimited JSON, and read the zone back.
+
+    The job's default of 100 lines per file suits a live trickle. This query lands days of backlog
+    at once, so it asks for large files.
+    """
     folder = new_folder(spark, "landing")
     raw_path = f"{folder}/{defaults.RAW_PREFIX}"
-    ingestion.land_topic(spark, inputs.trade_topic(data_dir), raw_path, f"{folder}/progress")
+    topic, progress = inputs.trade_topic(data_dir), f"{folder}/progress"
+    ingestion.land_topic(spark, topic, raw_path, progress, ingestion.LINES_PER_LARGE_FILE)
     return zones.read_raw_zone(spark, raw_path)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from tradewatch.functions.literals import constant
 from tradewatch.jobs import loading, modelling
 from tradewatch.operators.columns import named
-from tradewatch.operators.scoring import SCORE_COLUMNS
+from tradewatch.operators.features import encode
+from tradewatch.operators.scoring import SCORE_COLUMNS, score
 from tradewatch.plans import inputs
 from tradewatch.plans.scoring import score_saved_model
 from tradewatch.sources import catalog, models, stage, tables
@@ -69,9 +70,7 @@ def load_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scored trades as Parquet and load the table `scored_trades` from that folder."""
     location = new_folder(spark, "scored")
     model = inputs.newest_model(spark, data_dir)
-    modelling.write_scored(inputs.trades(spark, data_dir), model, location)
-    loading.load_folder(spark, location, "scored_trades")
-    return spark.table("scored_trades").selectExpr(
+    scored = encode(score(inputs.trades(spark, data_dir), model), model.space).selectExpr(
         "line_id",
         "price",
         "volume",
@@ -85,6 +84,9 @@ def load_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "features_array",
         *SCORE_COLUMNS,
     )
+    scored.write.parquet(location)
+    loading.load_folder(spark, location, "scored_trades")
+    return spark.table("scored_trades")
 
 
 def preview_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:

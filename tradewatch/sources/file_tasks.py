@@ -38,26 +38,24 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
-def list_entries(folders: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The files and folders directly inside each folder. Rows that are files pass through."""
-    for batch in folders:
+def list_entries(entries: Batches, schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each entry that is a folder by the files and folders inside it."""
+    for batch in entries:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(schema)
         for folder in batch.filter(batch["is_folder"]).to_pylist():
             system, path = _locate(folder["location"])
-            path = path.rstrip("/") + "/"
-            selector = fs.FileSelector(path, recursive=folder["depth"] >= 2)
-            entries = [
-                {
-                    "file_path": f"{folder['file_path']}/{info.path[len(path):]}".lstrip("/"),
-                    "location": f"{folder['location'].rstrip('/')}/{info.path[len(path):]}",
+            path, inside = path.rstrip("/"), []
+            for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+                name = info.path.removeprefix(path)
+                entry = {
+                    "file_path": (folder["file_path"] + name).lstrip("/"),
+                    "location": folder["location"].rstrip("/") + name,
                     "size_bytes": info.size,
                     "modified_at": info.mtime_ns and info.mtime_ns // 1000,
                     "is_folder": not info.is_file,
-                    "depth": folder["depth"] + 1,
                 }
-                for info in system.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, schema)
+                inside.append(entry)
+            yield pa.RecordBatch.from_pylist(inside, schema)
 
 
 def _is_damage(error: Exception) -> bool:

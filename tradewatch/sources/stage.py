@@ -17,8 +17,7 @@ from tradewatch.operators.columns import aggregate, named
 from tradewatch.sources import file_tasks, storage
 
 _ENTRY = (
-    "file_path string, location string, size_bytes bigint, modified_at timestamp,"
-    " is_folder boolean, depth int"
+    "file_path string, location string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 )
 _FOOTER = (
     "file_path string, row_count bigint,"
@@ -37,7 +36,7 @@ def _in_tasks(rows: DataFrame, work, schema: StructType | str, **options) -> Dat
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below `folder` as a stage, also empty ones and those that Spark would hide.
 
-    The subfolders of the first two levels are dealt out, so that many tasks list a large tree.
+    Its subfolders are dealt out to tasks for listing, and so are the files for whatever follows.
     """
     entries = spark.range(1, numPartitions=1).selectExpr(
         "'' AS file_path",
@@ -45,12 +44,11 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         "0L AS size_bytes",
         "timestamp(NULL) AS modified_at",
         "true AS is_folder",
-        "0 AS depth",
     )
-    for _ in range(3):
-        entries = _in_tasks(entries, file_tasks.list_entries, _ENTRY)
+    for recursive in (False, True):
+        entries = _in_tasks(entries, file_tasks.list_entries, _ENTRY, recursive=recursive)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return entries.where("NOT is_folder").drop("is_folder", "depth")
+    return entries.where("NOT is_folder").drop("is_folder")
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The input tables. Each is `<name>.parquet` in a data folder, as one file or a folder of files."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.sources import storage
@@ -29,14 +31,17 @@ SCHEMAS = {
     ),
 }
 
-# The keys of the tables whose rows cost far more to parse than to shuffle.
-_SPREAD_KEYS = {
-    "ticker_frames": ("frame_id",),
-    "topic_records": ("partition_id", "record_offset"),
-    "raw_objects": ("object_key",),
-    "stage_files": ("file_path",),
+# The tables whose rows cost more to parse than to shuffle: their keys, and the megabytes of a
+# split that a scan can be counted on to make. Rows that are whole files come in huge row groups.
+_COSTLY_TABLES = {
+    "ticker_frames": (["frame_id"], 4),
+    "topic_records": (["partition_id", "record_offset"], 4),
+    "raw_trades": (["line_id"], 4),
+    "raw_objects": (["object_key"], 128),
+    "stage_files": (["file_path"], 128),
 }
-_SPREAD_BELOW_BYTES_PER_CORE = 4 * 1024 * 1024
+_MEGABYTE = 1024 * 1024
+_BYTES_WORTH_A_TASK = 192 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,33 +49,37 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _spread(rows: DataFrame, name: str, file_size: int | None) -> DataFrame:
-    """Deal out the rows of a lone file that is too small to give every core a split of its own."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if file_size is None or file_size >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
+    """Deal out the rows of a lone file whose scan would leave most cores idle.
+
+    Folders and large files are never shuffled for this.
+    """
+    if file_size is None or name not in _COSTLY_TABLES:
         return rows
-    return rows.repartition(cores, *_SPREAD_KEYS[name])
+    keys, split_megabytes = _COSTLY_TABLES[name]
+    splits = math.ceil(file_size / (split_megabytes * _MEGABYTE))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, file_size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 2 * splits else rows
 
 
-def read_as(spark: SparkSession, path: str, name: str, extra: str = "") -> DataFrame:
+def read_as(spark: SparkSession, path: str, name: str, *extra: str) -> DataFrame:
     """Parquet at `path` that has the columns of the table `name`, and any `extra` ones."""
-    rows = spark.read.schema(", ".join(filter(None, (SCHEMAS[name], extra)))).parquet(path)
-    return _spread(rows, name, storage.file_size(spark, path)) if name in _SPREAD_KEYS else rows
+    rows = spark.read.schema(", ".join((SCHEMAS[name], *extra))).parquet(path)
+    return _spread(rows, name, storage.file_size(spark, path))
 
 
 def stream_as(
-    spark: SparkSession, path: str, name: str, extra: str = "", files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, *extra: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_as` as a stream. `files_per_batch` limits how much a micro-batch takes on."""
-    reader = spark.readStream.schema(", ".join(filter(None, (SCHEMAS[name], extra))))
+    reader = spark.readStream.schema(", ".join((SCHEMAS[name], *extra)))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     size = storage.file_size(spark, path)
-    if size is None:
-        return reader.parquet(path)
-    # A stream cannot start from a lone file, but it can from a pattern that matches only that file.
-    folder, separator, file_name = path.rpartition("/")
-    rows = reader.parquet(f"{folder}{separator}{{{file_name}}}")
-    return _spread(rows, name, size) if name in _SPREAD_KEYS else rows
+    if size is not None:
+        # A stream cannot start from a lone file, but it can from a pattern that matches just that.
+        folder, separator, file_name = path.rpartition("/")
+        path = f"{folder}{separator}{{{file_name}}}"
+    return _spread(reader.parquet(path), name, size)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -47,7 +47,7 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the first on."""
         records = tables.stream_as(
-            spark, self.path, "topic_records", _DEAD_LETTER, self.files_per_batch
+            spark, self.path, "topic_records", _DEAD_LETTER, files_per_batch=self.files_per_batch
         )
         return records.where("dead_letter IS NOT TRUE").drop("dead_letter")
 

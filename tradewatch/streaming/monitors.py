@@ -169,8 +169,8 @@ def close_windows(
     """Append each window's figures once, for readers that cannot take a correction.
 
     A window closes when a trade `patience` seconds past its end has been seen; later trades for it
-    are dropped. A trade dated after its own arrival counts at its arrival, so that one wrong clock
-    cannot close every window early.
+    are dropped, as are any from before 1970. A trade dated after its own arrival counts at its
+    arrival, so that one wrong clock cannot close every window early.
     """
     timed = scored.selectExpr("*", "least(ts, appended_at) AS event_time")
     windows = aggregate(
