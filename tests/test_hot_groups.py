@@ -6,7 +6,7 @@ from tests.builders import CLEAN_TRADE, at
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tradewatch import bounded
 from tradewatch.functions.messages import TRADE_FIELDS
-from tradewatch.operators import enrichment, ranking, reconciliation
+from tradewatch.operators import enrichment, market_context, ranking, reconciliation
 from tradewatch.operators.validation import clean_records
 from tradewatch.plans import inputs, named_queries
 from tradewatch.plans.sql import duckdb_sql
@@ -33,7 +33,13 @@ def test_missing_copies_are_found_across_blocks(spark, awkward_dir, offsets_per_
 
 @pytest.mark.parametrize(
     "name",
-    ["anomalies_during_notices", "consumer_lag", "count_batches_stream", "replay_with_new_rules"],
+    [
+        "anomalies_during_notices",
+        "anomaly_market_context",
+        "consumer_lag",
+        "count_batches_stream",
+        "replay_with_new_rules",
+    ],
 )
 def test_sides_too_large_to_broadcast_are_joined_in_full(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 1)
@@ -54,6 +60,8 @@ def test_ranks_run_on_across_tasks_and_through_ties(spark, setting):
     assert [row["anomaly_rank"] for row in rows] == list(range(1, 6001))
     assert rows == sorted(rows, key=lambda row: (-row["anomaly_score"], row["id"]))
     assert len({row["task"] for row in rows if row["anomaly_score"] == 50}) > 2
+    unordered_ties = rows_of(ranking.ranked(scored))
+    assert [row["anomaly_score"] for row in unordered_ties] == [row["anomaly_score"] for row in rows]
 
 
 def test_a_huge_trade_outside_the_context_does_not_blur_it(spark):
@@ -62,6 +70,6 @@ def test_a_huge_trade_outside_the_context_does_not_blur_it(spark):
     scored = spark.createDataFrame(rows, CLEAN_TRADE).selectExpr(
         "*", "int(line_id IN (0, 4)) AS anomaly_prediction"
     )
-    contexts = enrichment.with_market_context(scored)
+    contexts = market_context.with_market_context(scored)
     found = contexts.selectExpr("line_id", "prior_trades", "prior_volume * 1e8", "prior_price")
     assert_same_rows(found, [(0, 0, 0.0, None), (4, 3, 7.0, 5.0)])

@@ -136,7 +136,7 @@ def test_republished_messages_hold_the_exact_trades(spark, data_dir):
 
 
 def test_cleaning_replaces_the_clean_zone(spark, awkward_dir, raw_folder, tmp_path):
-    clean_path = write_files(tmp_path / "clean", {"stale.json": message().encode()})
+    clean_path = write_files(tmp_path / "clean", {"part-stale.json": message().encode()})
     report = cleaning.clean_zone(spark, raw_folder, clean_path, infer_schema=True)
     sql = f"SELECT * EXCLUDE (object_key, trade_date) FROM ({duckdb_sql('clean_new_files_stream')})"
     assert_matches_sql(zones.read_clean_zone(spark, clean_path), sql, awkward_dir)
@@ -152,6 +152,23 @@ def test_cleaning_refuses_to_overwrite_its_input(spark, raw_folder, tmp_path):
             cleaning.clean_zone(spark, raw_folder, clean_path)
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "photos/a.png", ".git/HEAD", "_spark_metadata/0"])
+def test_cleaning_replaces_nothing_but_an_earlier_result(spark, raw_folder, tmp_path, name):
+    folder = write_files(tmp_path / "other", {name: b"keep", "part-0.json": b""})
+    for clean_path in (folder, f"{folder}/{name}"):
+        with pytest.raises(ValueError, match="not replacing it"):
+            cleaning.clean_zone(spark, raw_folder, clean_path)
+    assert (tmp_path / "other" / name).read_bytes() == b"keep"
+
+
+def test_compacting_twice_leaves_each_line_once_and_one_file_per_date(spark, awkward_dir, tmp_path):
+    files = tables.read_table(spark, awkward_dir, "raw_objects").repartition(4)
+    for _ in range(2):
+        compacted = cleaning.compact(files, str(tmp_path))
+    assert_matches_sql(compacted, duckdb_sql("compact_raw_zone"), awkward_dir)
+    assert {len(contents(folder)) for folder in tmp_path.glob("landed_date=*")} == {1}
+
+
 def test_a_folder_is_audited_like_its_table(spark, awkward_dir, raw_folder):
     audit = raw_files.audit(zones.read_raw_files(spark, raw_folder))
     assert_matches_sql(audit, duckdb_sql("audit_raw_files"), awkward_dir)

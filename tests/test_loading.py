@@ -72,6 +72,14 @@ def test_a_file_with_a_sound_footer_and_damaged_pages_is_counted(spark, tmp_path
     assert spark.table("damaged").count() == 2
 
 
+def test_files_that_agree_load_past_unreadable_ones(spark, tmp_path):
+    names = ("sound.parquet", "twice.parquet", "cut.parquet", "notes.txt")
+    files = {name: DRIFTING[name] for name in names} | {"more.parquet": parquet_bytes(PRICE=[7.0])}
+    assert loading.load_folder(spark, write_files(tmp_path, files), "agreed") == LoadReport(2, 3, 3, 0)
+    prices = spark.table("agreed").select("price")
+    assert_same_rows(prices, [(1.5,), (None,), (7.0,)])
+
+
 def test_column_types_are_those_that_spark_reads(spark, tmp_path):
     content = parquet_bytes(
         small=pa.array([1], pa.int8()),

@@ -9,6 +9,7 @@ from tests.brute_force import assert_near_rank, assert_settled, dataset, distanc
 from tests.builders import CLEAN_TRADE, SIMPLE_MODEL, at
 from tradewatch.model import FeatureSpace, Model
 from tradewatch.operators import diagnostics, kmeans
+from tradewatch.operators.features import Profile
 from tradewatch.operators.training import NoTradesError, Settings, trainer
 from tradewatch.plans import inputs, training
 from tradewatch.sources import models
@@ -177,6 +178,21 @@ def test_rare_vectors_and_empty_centres_are_made_up_for(spark):
     assert [center[0] for center in model.centers] == pytest.approx([5, 5.001, 5.003], rel=1e-12)
 
 
+def test_a_constant_feature_has_no_spread_at_all(spark):
+    rows = [(n, f"C{n % 3}", "buy", 0.1, 0.7, at(0)) for n in range(999)]
+    trades = spark.createDataFrame(rows, CLEAN_TRADE)
+    assert Profile.of(trades).space(scaled=True).deviations == (0, 0, 0, 0)
+    alike = diagnostics.feature_statistics(trades.where("symbol = 'C0'"))
+    assert sorted_by(alike, "slot").variance_share.isna().all()
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_an_absurd_price_gets_its_own_cluster(spark):
+    with trainer(priced(spark, [*map(float, range(1, 200)), 1e200])) as fitter:
+        model = fitter.fit()
+    assert len(model.centers) == 5 and model.centers[-1][0] == 1e200
+
+
 def test_nothing_is_fitted_to_no_trades(spark):
     with trainer(priced(spark, [None])) as fitter, pytest.raises(NoTradesError):
         fitter.fit()

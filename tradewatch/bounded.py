@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tradewatch.workspace import materialize
+
 MAX_FETCHED_ROWS = 500_000
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -16,12 +18,19 @@ def fetch(rows: DataFrame, what: str, limit: int = MAX_FETCHED_ROWS) -> list[Row
     return fetched
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Prepare one side of a join: a broadcast snapshot if it proves small, else `rows` as it is.
-
-    A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
-    """
+def try_broadcast(rows: DataFrame) -> DataFrame | None:
+    """A snapshot of `rows` marked for broadcast, or None if they prove too large for that."""
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return rows
+        return None
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare one side of a join: a broadcast snapshot if it proves small, else a stored one.
+
+    A stored side enters a shuffle join as a plain scan, which adaptive execution needs in order to
+    split the other side's hot keys.
+    """
+    small = try_broadcast(rows)
+    return materialize(rows) if small is None else small

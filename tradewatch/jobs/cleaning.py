@@ -12,7 +12,7 @@ from tradewatch.operators.columns import named
 from tradewatch.operators.decoding import decode_lines
 from tradewatch.operators.validation import DEFAULT_RULES, Rules, clean, clean_by_listing
 from tradewatch.sources import storage, zones
-from tradewatch.sources.sinks import file_sink
+from tradewatch.sources.sinks import file_sink, replacing
 from tradewatch.streaming import run
 from tradewatch.workspace import unique_name
 
@@ -60,7 +60,7 @@ def clean_zone(
 
 def quarantine(rejects: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine folder with `rejects`, and return what it holds."""
-    rejects.write.mode("overwrite").parquet(path)
+    replacing(rejects, path).parquet(path)
     return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
 
 
@@ -75,12 +75,12 @@ def compact(files: DataFrame, path: str) -> DataFrame:
         "object_key", "line_number", f"{utc_date('modified_at')} AS landed_date", "line_text"
     )
     arranged = lines.observe(before, *named(lines="count(*)")).hint("rebalance", "landed_date")
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("landed_date").parquet(path)
+    replacing(arranged, path).partitionBy("landed_date").parquet(path)
     compacted = files.sparkSession.read.schema(lines.schema).parquet(path).select(*lines.columns)
-    # A task that ran twice is observed twice, so a mismatch is checked by counting the source anew.
     kept = compacted.count()
-    if kept != before.get.get("lines") and kept != (found := lines.count()):
+    # A task that ran twice is observed twice, and an empty stage not at all. Then count anew.
+    found = kept if kept > 0 and kept == before.get["lines"] else lines.count()
+    if kept != found:
         raise RuntimeError(f"{path} holds {kept} lines, but the raw files hold {found}.")
     log.info("Compacted %d lines into %s", kept, path)
     return compacted

@@ -11,6 +11,7 @@ from tradewatch.operators.features import CATEGORIES, training_rows
 from tradewatch.operators.scoring import score
 from tradewatch.operators.training import DEFAULT_SETTINGS, NoTradesError, Settings, trainer
 from tradewatch.sources import models
+from tradewatch.sources.sinks import require_replaceable
 
 _INDEXES = [f"{category}_index" for category in CATEGORIES]
 _SLOTS = [f"{category}_ohe" for category in CATEGORIES]
@@ -57,6 +58,7 @@ def as_model(fitted: PipelineModel) -> Model:
 
 def train(trades: DataFrame, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
     """Fit the pipeline with MLlib. Replace `<path>/pipeline`, and `<path>/model` for the threshold."""
+    require_replaceable(trades.sparkSession, f"{path}/pipeline", "{metadata,stages}")
     with trainer(trades, settings) as fitter:
         if fitter.points.isEmpty():
             raise NoTradesError("There are no clean trades to train on.")

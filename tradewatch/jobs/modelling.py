@@ -13,6 +13,7 @@ from tradewatch.operators.scoring import SCORE_COLUMNS, score
 from tradewatch.operators.training import DEFAULT_SETTINGS, Settings, Trainer, trainer
 from tradewatch.sources import models, storage, zones
 from tradewatch.sources.daily_table import DailyTable
+from tradewatch.sources.sinks import replacing
 from tradewatch.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def write_scored(trades: DataFrame, model: Model, scored_path: str) -> None:
     """Replace a Parquet folder with `trades` and their features, cluster, score and flag."""
     scored = encode(score(trades, model), model.space)
     ordered = scored.selectExpr(f"* EXCEPT ({', '.join(SCORE_COLUMNS)})", *SCORE_COLUMNS)
-    ordered.write.mode("overwrite").parquet(scored_path)
+    replacing(ordered, scored_path).parquet(scored_path)
 
 
 def train(

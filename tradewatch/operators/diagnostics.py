@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tradewatch.bounded import fetch
+from tradewatch.functions import moments
 from tradewatch.functions.clock import utc_date
 from tradewatch.functions.literals import constant, number
 from tradewatch.model import NUMERIC_FEATURES, Model
@@ -21,8 +22,8 @@ def feature_statistics(trades: DataFrame) -> DataFrame:
     """
     numeric = ", ".join(
         f"struct('{name}' AS feature, double(min({name})) AS min_value,"
-        f" double(max({name})) AS max_value, avg({name}) AS mean_value,"
-        f" var_pop({name}) AS variance_value)"
+        f" double(max({name})) AS max_value, {moments.mean(name)} AS mean_value,"
+        f" {moments.variance(name)} AS variance_value)"
         for name in NUMERIC_FEATURES
     )
     groups = (
@@ -130,7 +131,7 @@ def silhouette(trades: DataFrame, model: Model) -> DataFrame:
     """
     slots = [f"features_array[{slot}]" for slot in range(model.space.width)]
     assigned = scoring.with_nearest(trades, [model]).selectExpr(*MODEL_INPUTS, "cluster AS own")
-    moments = aggregate(
+    shapes = aggregate(
         encode(assigned, model.space),
         ["own"],
         size="count(*)",
@@ -138,7 +139,7 @@ def silhouette(trades: DataFrame, model: Model) -> DataFrame:
         variance=" + ".join(f"var_pop({slot})" for slot in slots),
     )
     means, inside, outside = list(model.centers), ["double(NULL)"], ["double(NULL)"]
-    for cluster, size, mean, variance in fetch(moments, "clusters"):
+    for cluster, size, mean, variance in fetch(shapes, "clusters"):
         means[cluster] = mean
         distance = f"(_d{cluster} + {number(variance)})"
         outside.append(f"IF(own = {cluster}, NULL, {distance})")

@@ -1,18 +1,18 @@
-"""Putting scored trades next to other data: products, quotes, notices and the recent market."""
+"""Putting scored trades next to other data: products, quotes and notices."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.bounded import broadcast_if_small
-from tradewatch.functions.clock import HOUR, MICROS, MINUTE, floor_div, period, period_start
+from tradewatch.functions.clock import HOUR, MINUTE, period, period_start
 from tradewatch.functions.literals import identifier
 from tradewatch.operators.columns import aggregate, named
-from tradewatch.operators.scoring import anomalies
 from tradewatch.operators.segments import with_segment
 from tradewatch.workspace import materialize
 
 QUOTE_PERIOD = 5 * MINUTE
-TRADES_PER_SLICE = 500_000
+MIN_TRADES_PER_SLICE = 10_000
+SLICES_PER_TASK = 8
 
 
 def with_products(trades: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,13 +43,13 @@ def with_latest_quote(
     quotes: DataFrame,
     id_column: str = "line_id",
     period_seconds: int = QUOTE_PERIOD,
-    trades_per_slice: int = TRADES_PER_SLICE,
+    min_slice: int = MIN_TRADES_PER_SLICE,
 ) -> DataFrame:
     """As-of join: add the symbol's latest usable quote at or before `ts`, however old it is.
 
     Trades and quotes are merged in time order within short periods, each of which opens with the
-    last quote of the periods before it. A period with many trades is cut into slices that each
-    see all its quotes. A slice never has fewer trades than quotes, which bounds the copies.
+    last quote of the periods before it. A period that would fill much of a task is cut into slices
+    that each see all its quotes, but never into so many that copied quotes outnumber its trades.
     """
     keys = ["symbol", "_period"]
     timed = trades.selectExpr("*", f"{period('ts', period_seconds)} AS _period")
@@ -64,13 +64,19 @@ def with_latest_quote(
     periods = materialize(
         activity.selectExpr(
             *keys,
-            f"int(ceil(trades / greatest(quotes, {trades_per_slice}))) AS _slices",
+            "trades",
+            "quotes",
             "last(closing, true) OVER (PARTITION BY symbol ORDER BY _period"
             " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _quote",
-        ).where("_slices IS NOT NULL")
+        ).where("trades > 0")
     )
-    busy = broadcast_if_small(periods.where("_slices > 1").drop("_quote"))
-    openings = periods.where("_quote IS NOT NULL").drop("_slices")
+    tasks = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_size = periods.selectExpr(f"sum(trades) div {tasks * SLICES_PER_TASK}").scalar()
+    sliced = periods.withColumn("fair_size", fair_size).selectExpr(
+        *keys, f"int(ceil(trades / greatest(quotes, fair_size, {min_slice}))) AS _slices"
+    )
+    busy = broadcast_if_small(sliced.where("_slices > 1"))
+    openings = periods.where("_quote IS NOT NULL").selectExpr(*keys, "_quote")
 
     quote_rows = offers.unionByName(openings).join(busy, keys, "left")
     quote_rows = quote_rows.selectExpr(
@@ -122,75 +128,3 @@ def during_notices(scored: DataFrame, notices: DataFrame) -> DataFrame:
         anomaly_rate="sum(flagged) / sum(size)",
         max_score="max(top)",
     )
-
-
-def with_market_context(scored: DataFrame, lookback: int = 5 * MINUTE) -> DataFrame:
-    """Each anomaly with the count, volume and weighted price of its symbol's preceding trades.
-
-    The context is the `lookback` seconds before the anomaly, without its own instant. It is added
-    up from running sums: the rest of the second in which it opens, the whole seconds up to the
-    next multiple of `lookback`, the whole seconds from there, and the start of its last second.
-    No pair of trades is formed, no window sorts more than one second of trading, and nothing is
-    subtracted, so a huge trade outside the context cannot blur the small ones inside it.
-    """
-    measures = ("trades", "volume", "turnover")
-    span = lookback * MICROS
-    marks = scored.selectExpr(
-        "*", "explode(IF(anomaly_prediction = 1, array(false, true), array(false))) AS opens"
-    )
-    instants = aggregate(
-        marks,
-        ["symbol", f"unix_micros(ts) - IF(opens, {span}L, 0L) AS instant"],
-        trades="count_if(NOT opens)",
-        volume="sum(IF(opens, 0D, volume))",
-        turnover="sum(IF(opens, 0D, price * volume))",
-        is_opening="max(opens)",
-        is_closing="max(anomaly_prediction = 1 AND NOT opens)",
-    ).selectExpr("*", f"{floor_div('instant', MICROS)} AS second")
-
-    within_second = "PARTITION BY symbol, second ORDER BY instant"
-    before = f"OVER ({within_second} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    onwards = f"OVER ({within_second} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    parts = instants.selectExpr(
-        f"* EXCEPT ({', '.join(measures)})",
-        *(f"sum({name}) {before} AS {name}_before" for name in measures),
-        *(f"sum({name}) {onwards} AS {name}_onwards" for name in measures),
-    )
-
-    # The first instant of a second has nothing before it, so its onward sums are the second's.
-    is_first = "trades_before IS NULL"
-    within_span = "PARTITION BY symbol, span ORDER BY second"
-    other_seconds = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    totals = {name: f"sum(IF({is_first}, {name}_onwards, 0))" for name in measures}
-    edges = (
-        parts.where(f"{is_first} OR is_opening OR is_closing")
-        .selectExpr("*", f"{floor_div('second', lookback)} AS span")
-        .selectExpr(
-            "*",
-            *(f"{t} OVER ({within_span} {other_seconds}) AS {n}_earlier" for n, t in totals.items()),
-            *(
-                f"{total} OVER ({within_span} DESC {other_seconds}) AS {name}_later"
-                for name, total in totals.items()
-            ),
-        )
-        .where("is_opening OR is_closing")
-    )
-    halves = edges.selectExpr("*", "explode(array(true, false)) AS opens").where(
-        "IF(opens, is_opening, is_closing)"
-    )
-    contexts = aggregate(
-        halves,
-        ["symbol", f"timestamp_micros(instant + IF(opens, {span}L, 0L)) AS ts"],
-        **{
-            f"prior_{name}": f"sum(IF(opens, {name}_onwards + coalesce({name}_later, 0),"
-            f" coalesce({name}_earlier, 0) + coalesce({name}_before, 0)))"
-            for name in measures
-        },
-    )
-    return (
-        anomalies(scored)
-        .join(contexts, ["symbol", "ts"])
-        .selectExpr(
-            "* EXCEPT (prior_turnover)", "try_divide(prior_turnover, prior_volume) AS prior_price"
-        )
-    )

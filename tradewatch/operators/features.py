@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tradewatch.bounded import fetch
 from tradewatch.functions.clock import day_of_week, hour_of_day
 from tradewatch.functions.literals import number, position_in
+from tradewatch.functions.moments import mean, variance
 from tradewatch.model import NUMERIC_FEATURES, FeatureSpace
 from tradewatch.operators.columns import aggregate, named
 
@@ -73,7 +74,8 @@ class Moments:
     def pooled(parts: Sequence["Moments"]) -> "Moments":
         """The moments of several groups of trades taken together."""
         sizes = [part.trades for part in parts]
-        means = np.average([part.means for part in parts], axis=0, weights=sizes)
+        origin = parts[0].means
+        means = origin + np.average([part.means - origin for part in parts], axis=0, weights=sizes)
         spreads = [part.variances + (part.means - means) ** 2 for part in parts]
         return Moments(sum(sizes), means, np.average(spreads, axis=0, weights=sizes))
 
@@ -91,8 +93,8 @@ class Profile:
             with_time_features(trades),
             CATEGORIES,
             trades="count(*)",
-            means=f"array({', '.join(f'avg({name})' for name in NUMERIC_FEATURES)})",
-            variances=f"array({', '.join(f'var_pop({name})' for name in NUMERIC_FEATURES)})",
+            means=f"array({', '.join(map(mean, NUMERIC_FEATURES))})",
+            variances=f"array({', '.join(map(variance, NUMERIC_FEATURES))})",
         )
         rows = sorted(fetch(moments, "pairs of side and symbol", MAX_LABEL_PAIRS))
         return Profile(

@@ -11,8 +11,9 @@ from tradewatch.bounded import fetch
 from tradewatch.functions.literals import number, text
 from tradewatch.operators.columns import aggregate
 
+# The first pass bins by natural logarithm, since the range is unknown; later ones bin evenly.
+BINS_PER_MAGNITUDE = 24
 BINS = 4096
-BINS_PER_DOUBLING = 16
 
 Group = int | str
 
@@ -31,27 +32,20 @@ class _Bracket:
     size: int
     rank: int
 
+    def holds(self, value: str) -> str:
+        return f"{value} >= {number(self.low)} AND {value} <= {number(self.high)}"
+
     def finer_bin(self, value: str) -> str:
-        """The bin of a value within the bracket, or null for a value outside it."""
-        low, high = number(self.low), number(self.high)
+        """The bin of a value within the bracket. Its two ends never share one."""
         if self.size <= BINS:
-            inside = value
-        elif math.isinf(self.high - self.low):
-            inside = f"signum({value})"
-        else:
-            inside = f"floor(({value} - {low}) / {number(self.high - self.low)} * {BINS})"
-        return f"IF({value} >= {low} AND {value} <= {high}, double({inside}), NULL)"
+            return value
+        return f"floor(({value} - {number(self.low)}) / {number(self.high - self.low)} * {BINS})"
 
 
-def _histograms(rows: DataFrame, value: str, by: str, bin_of: str) -> dict[Group, list]:
+def _histograms(values: DataFrame, bin_of: str) -> dict[Group, list]:
     """Per group, the least value, greatest value and size of each bin, in rising order."""
-    binned = rows.selectExpr(f"{by} AS _group", f"{bin_of} AS _bin", f"{value} AS _value")
     bins = aggregate(
-        binned.where("_bin IS NOT NULL"),
-        ["_group", "_bin"],
-        low="min(_value)",
-        high="max(_value)",
-        size="count(*)",
+        values, ["_group", f"{bin_of} AS _bin"], low="min(_value)", high="max(_value)", size="count(*)"
     )
     histograms = defaultdict(list)
     for group, _, low, high, size in fetch(bins, "histogram bins"):
@@ -59,6 +53,14 @@ def _histograms(rows: DataFrame, value: str, by: str, bin_of: str) -> dict[Group
     return {group: sorted(histogram) for group, histogram in histograms.items()}
 
 
+def _per_group(expressions: dict[Group, str]) -> str:
+    cases = " ".join(
+        f"WHEN {text(group) if isinstance(group, str) else group} THEN {expression}"
+        for group, expression in expressions.items()
+    )
+    return f"CASE _group {cases} END"
+
+
 def _bracket(histogram: list, rank: int) -> _Bracket:
     for low, high, size in histogram:
         if rank <= size:
@@ -70,24 +72,26 @@ def _bracket(histogram: list, rank: int) -> _Bracket:
 def exact_quantiles(
     rows: DataFrame, value: str, quantile: float, by: str = "0"
 ) -> dict[Group, float]:
-    """For each of a few groups, the observed value at `quantile_rank`. Nulls are left out.
+    """For each of a few groups, the observed value at `quantile_rank`, null and NaN aside.
 
     A histogram shows which bin holds the rank, and that bin is split until it holds one distinct
     value. Each pass is a plain aggregation whose size depends neither on the number of rows nor
     on ties. Two passes do for millions of rows and four for a trillion, so cache `rows` first.
     """
-    magnitude = f"floor(log2(abs({value})) * {BINS_PER_DOUBLING}) + {2048 * BINS_PER_DOUBLING}D"
-    first_bin = f"IF({value} = 0, 0D, signum({value}) * ({magnitude}))"
+    values = rows.selectExpr(f"{by} AS _group", f"{value} AS _value").where(
+        "_value <= double('inf')"
+    )
+    magnitude = f"floor(ln(abs(_value)) * {BINS_PER_MAGNITUDE}) + {1000 * BINS_PER_MAGNITUDE}D"
+    first_bin = f"IF(_value = 0, 0D, signum(_value) * ({magnitude}))"
     brackets = {
         group: _bracket(histogram, quantile_rank(quantile, sum(size for *_, size in histogram)))
-        for group, histogram in _histograms(rows, value, by, first_bin).items()
+        for group, histogram in _histograms(values, first_bin).items()
     }
     while wide := {group: b for group, b in brackets.items() if b.low < b.high}:
-        cases = " ".join(
-            f"WHEN {text(group) if isinstance(group, str) else group} THEN {b.finer_bin(value)}"
-            for group, b in wide.items()
+        histograms = _histograms(
+            values.where(_per_group({group: b.holds("_value") for group, b in wide.items()})),
+            _per_group({group: b.finer_bin("_value") for group, b in wide.items()}),
         )
-        histograms = _histograms(rows, value, by, f"CASE {by} {cases} END")
         for group, bracket in wide.items():
             brackets[group] = _bracket(histograms.get(group, []), bracket.rank)
     return {group: bracket.low for group, bracket in brackets.items()}

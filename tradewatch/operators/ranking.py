@@ -8,7 +8,7 @@ from tradewatch.functions.clock import utc_date
 from tradewatch.functions.literals import constant, identifier
 from tradewatch.operators.columns import aggregate
 from tradewatch.operators.scoring import anomalies
-from tradewatch.workspace import cached, checkpoint
+from tradewatch.workspace import cached, checkpoint, materialize
 
 
 def ranked(scored: DataFrame, id_column: str | None = None) -> DataFrame:
@@ -19,8 +19,12 @@ def ranked(scored: DataFrame, id_column: str | None = None) -> DataFrame:
     ordered by `id_column`, or arbitrarily without one, so that even they spread over tasks. The
     sorted rows are checkpointed because a second sort might draw other range boundaries.
     """
-    tie_break = identifier(id_column) if id_column else "monotonically_increasing_id()"
-    with cached(anomalies(scored).selectExpr("*", f"{tie_break} AS _tie")) as flagged:
+    flagged = anomalies(scored)
+    if id_column is None:
+        flagged = materialize(flagged.selectExpr("*", "monotonically_increasing_id() AS _tie"))
+    else:
+        flagged = flagged.selectExpr("*", f"{identifier(id_column)} AS _tie")
+    with cached(flagged):
         ordered = checkpoint(
             flagged.orderBy(F.desc("anomaly_score"), "_tie").selectExpr(
                 "* EXCEPT (_tie)",

@@ -21,6 +21,9 @@ MIN_SAMPLE_PER_SYMBOL = 256
 STARTS = 4
 STEPS_PER_START = 40
 
+# Keeps weighted sums finite when the square of an absurd price overflows.
+_LONGEST_SQUARE = 1e280
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -66,7 +69,7 @@ def draw_sample(points: DataFrame, profile: Profile, space: FeatureSpace, seed:
 
 def _squared_distances(sample: Sample, center: np.ndarray) -> np.ndarray:
     differences = sample.vectors - center
-    return np.einsum("ij,ij->i", differences, differences)
+    return np.minimum(np.einsum("ij,ij->i", differences, differences), _LONGEST_SQUARE)
 
 
 def _complete(sample: Sample, centers: list, clusters: int, random: np.random.Generator) -> list:

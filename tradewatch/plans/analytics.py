@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.operators import analytics, enrichment, ranking
+from tradewatch.operators.market_context import with_market_context
 from tradewatch.operators.scoring import score
 from tradewatch.operators.validation import clean
 from tradewatch.plans import inputs
 from tradewatch.plans.scoring import score_saved_model
 from tradewatch.sources import tables
 from tradewatch.streaming import monitors, run
-from tradewatch.workspace import new_folder
+from tradewatch.workspace import materialize, new_folder
 
 
 def _priced(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -100,5 +101,5 @@ def anomalies_during_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each anomaly next to the five minutes of trading in its symbol that led up to it."""
-    contexts = enrichment.with_market_context(_priced(spark, data_dir, "volume", "anomaly_score"))
+    contexts = with_market_context(materialize(_priced(spark, data_dir, "volume", "anomaly_score")))
     return contexts.selectExpr("line_id", "* EXCEPT (line_id, anomaly_prediction)")

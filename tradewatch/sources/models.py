@@ -4,6 +4,7 @@ Centres mean nothing without their label order and scaling, and cannot flag with
 so a row holds all of them.
 """
 
+import itertools
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tradewatch.bounded import fetch
 from tradewatch.model import FeatureSpace, Model
 from tradewatch.sources import storage
+from tradewatch.sources.sinks import replacing
 
 MAX_MODELS = 10_000
 
@@ -64,27 +66,30 @@ def load_newest(spark: SparkSession, path: str) -> Model:
     return latest[0]
 
 
-def _write(
-    spark: SparkSession, models: Sequence[Model], path: str, first_id: int, mode: str
-) -> list[Model]:
-    now = time.time_ns() // 1000
-    saved = [
-        replace(model, model_id=model_id, saved_at_us=now) if model.model_id is None else model
-        for model_id, model in enumerate(models, first_id)
+def _numbered(models: Sequence[Model], first_id: int) -> list[Model]:
+    """`models`, with an id and the present time for each that has not been saved before."""
+    ids, now = itertools.count(first_id), time.time_ns() // 1000
+    return [
+        replace(model, model_id=next(ids), saved_at_us=now) if model.model_id is None else model
+        for model in models
     ]
-    rows = [{**asdict(m), **asdict(m.space), "saved_at": m.saved_at_us} for m in saved]
-    table = spark.createDataFrame(pa.Table.from_pylist(rows, _LAYOUT))
-    table.coalesce(1).write.mode(mode).parquet(path)
-    return saved
+
+
+def _as_table(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
+    rows = [{**asdict(m), **asdict(m.space), "saved_at": m.saved_at_us} for m in models]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _LAYOUT)).coalesce(1)
 
 
 def save(spark: SparkSession, models: Sequence[Model], path: str) -> list[Model]:
-    """Replace whatever is saved at `path`. Models that have no id yet are numbered from 1."""
-    return _write(spark, models, path, 1, "overwrite")
+    """Replace the models at `path`. Those without an id are numbered after those with one."""
+    saved = _numbered(models, max(model.model_id or 0 for model in models) + 1)
+    replacing(_as_table(spark, saved), path).parquet(path)
+    return saved
 
 
 def add(spark: SparkSession, model: Model, path: str) -> Model:
     """Save `model` as the newest and keep the older ones. Readers see it whole or not at all."""
     latest = load_latest(spark, path, 1) if storage.exists(spark, path) else []
-    next_id = latest[0].model_id + 1 if latest else 1
-    return _write(spark, [replace(model, model_id=None)], path, next_id, "append")[0]
+    saved = _numbered([replace(model, model_id=None)], latest[0].model_id + 1 if latest else 1)
+    _as_table(spark, saved).write.mode("append").parquet(path)
+    return saved[0]

@@ -1,13 +1,34 @@
-"""Streaming sinks that write every row exactly once across stops and restarts."""
+"""Writers that neither harm other data nor lose or repeat a row across stops and restarts."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tradewatch.sources import storage
 
+# What a batch write leaves in its folder: data files, markers, checksums and partition folders.
+_BATCH_OUTPUT = "{part-*,_*,.*.crc,.spark-staging-*,[^_.]*=*}"
+
+
+def require_replaceable(spark: SparkSession, path: str, names: str = _BATCH_OUTPUT) -> None:
+    """Refuse `path` unless it is new or holds only `names`. A stream's folder is append-only."""
+    is_result = not storage.exists(spark, path) or (
+        storage.file_size(spark, path) is None
+        and not storage.exists(spark, f"{path}/_spark_metadata")
+        and storage.count_matching(spark, f"{path}/{names}")
+        == storage.count_matching(spark, f"{path}/*")
+    )
+    if not is_result:
+        raise ValueError(f"{path} holds something other than an earlier result; not replacing it.")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for `path` that takes the place of an earlier result there, and of nothing else."""
+    require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
 
 def file_sink(
     rows: DataFrame, path: str, checkpoint: str, file_format: str = "parquet"
@@ -18,7 +39,7 @@ def file_sink(
     checkpoint on a used folder would therefore lose rows, and is refused.
     """
     spark = rows.sparkSession
-    is_used = storage.matching_names(spark, f"{path}/_spark_metadata/[0-9]*", last=1)
+    is_used = storage.count_matching(spark, f"{path}/_spark_metadata/[0-9]*") > 0
     if is_used and not storage.exists(spark, f"{checkpoint}/offsets"):
         raise ValueError(f"{path} was written under another checkpoint than {checkpoint}.")
     return rows.writeStream.format(file_format).options(path=path, checkpointLocation=checkpoint)

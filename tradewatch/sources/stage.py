@@ -104,7 +104,7 @@ def describe_columns(file_footers: DataFrame) -> DataFrame:
 class Template:
     """The one schema that takes in all readable files of a stage, and what was seen on the way.
 
-    `is_uniform` holds if every file is readable and no column needs converting.
+    `is_uniform` holds if no column needs converting.
     """
 
     schema: StructType
@@ -147,7 +147,7 @@ def template(files: DataFrame, in_file_order: bool = False) -> Template:
     ]
     readable, skipped, row_count = tally or (0, 0, 0)
     schema = StructType.fromJson({"fields": fields})
-    return Template(schema, readable, skipped, row_count, bool(agreed) and not skipped)
+    return Template(schema, readable, skipped, row_count, bool(agreed))
 
 
 def decode(files: DataFrame, target: StructType, anything_as_text: bool = False) -> DataFrame:

@@ -42,6 +42,12 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
             raise ValueError(f"{output} and {other} must not contain each other.")
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob `pattern`."""
+    system, target = _resolve(spark, pattern)
+    return len(system.globStatus(target) or [])
+
+
 def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The sorted names that match a glob `pattern`, or only the `last` few of them."""
     system, target = _resolve(spark, pattern)

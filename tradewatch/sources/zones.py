@@ -9,6 +9,7 @@ from tradewatch.operators.columns import named
 from tradewatch.operators.decoding import decode_lines, with_numbers
 from tradewatch.operators.validation import CLEAN_FIELDS
 from tradewatch.sources import stage, storage
+from tradewatch.sources.sinks import replacing
 
 RAW_SCHEMA = "symbol string, price string, volume string, side string, timestamp string"
 CLEAN_SCHEMA = (
@@ -66,7 +67,7 @@ def replace_clean_zone(
     written = Observation()
     columns = CLEAN_FIELDS if id_column is None else (*CLEAN_FIELDS, id_column)
     rows = trades.selectExpr(*map(identifier, columns)).observe(written, *named(rows="count(*)"))
-    rows.write.mode("overwrite").format(file_format).options(**_INSTANTS_IN_JSON).save(clean_path)
+    replacing(rows, clean_path).format(file_format).options(**_INSTANTS_IN_JSON).save(clean_path)
     return written.get["rows"]
 
 
