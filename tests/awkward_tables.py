@@ -68,7 +68,7 @@ def _models() -> pa.Table:
     return pa.Table.from_pylist(
         [
             model(2, DAY, ["buy", "sell"], ["ETH-USD"], [500.0], 450.0),
-            model(9, 4 * DAY, ["buy", "sell"], ["BTC-USD", "ETH-USD"], [1e3, 1e2, 1e2, -5.0], 300.0),
+            model(9, 4 * DAY, ["buy", "sell"], ["BTC-USD", "ETH-USD"], [1e3, 100, 100, -5], 300.0),
             model(5, DAY, ["sell", "buy"], ["SOL-USD", "BTC-USD", "X"], [9e3, 1e2], 1000.0),
         ]
     )
@@ -107,7 +107,7 @@ def write_all(folder: Path) -> None:
         ],
         "ticker_frames": [(n, n % 3, at(_moment(dice)), _frame(dice)) for n in range(600)],
         "raw_objects": [(f"raw/{n}.json", at(n * 9 * HOUR), b) for n, b in enumerate(bodies * 2)],
-        "stage_files": [("a/_SUCCESS", at(0), b""), ("a/b.parquet", at(1), parquet_bytes(price=[1]))],
+        "stage_files": [("a/_SUCCESS", at(0), b""), ("b.parquet", at(1), parquet_bytes(price=[1]))],
         "index_quotes": quotes + quotes[:9] + [(999, "BTC-USD", at(DAY), float("nan"), 1.0)],
         "products": [
             ("BTC-USD", "Coin", None, "online", 1.0),

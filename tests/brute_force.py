@@ -63,7 +63,7 @@ def top_percent_cut(values) -> float:
 
 
 def assert_near_rank(estimate: float, values, quantile: float, error: float) -> None:
-    """`estimate` is one of `values`, at a rank within `error` (a share) plus 1 of the quantile's."""
+    """`estimate` is one of `values`, ranked within `error` (a share) plus 1 of the quantile."""
     values = np.asarray(values, dtype=float)
     ties = np.isclose(values, estimate, rtol=1e-12, atol=0)
     assert ties.any(), f"{estimate} was never observed"

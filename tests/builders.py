@@ -16,7 +16,7 @@ from tradewatch.sources.tables import SCHEMAS
 
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
 HOUR, DAY = 3600, 86400
-CLEAN_TRADE = "line_id bigint, symbol string, side string, price double, volume double, ts timestamp"
+CLEAN_TRADE = "line_id long, symbol string, side string, price double, volume double, ts timestamp"
 
 # Two centres that differ in price alone. Only trades far from both 100 and 1000 are flagged.
 SIMPLE_MODEL = Model(
@@ -45,7 +45,7 @@ def message(seconds: float = 0, price=100.0, volume=1.0, symbol="BTC-USD", side=
     return json.dumps(fields | {"timestamp": at(seconds).isoformat()})
 
 
-def record(offset: int, payload: str | bytes | None, partition: int = 0, seconds: float = 0) -> tuple:
+def record(offset: int, payload: str | bytes | None, partition=0, seconds: float = 0) -> tuple:
     return partition, offset, at(seconds), payload.encode() if isinstance(payload, str) else payload
 
 

@@ -36,7 +36,8 @@ def test_the_stages_one_by_one_find_the_planted_anomalies(spark, capture, tmp_pa
     main(["score", clean, f"{models}/model", scored])
     main(["load", f"{models}/scored_data", "planted"])
     reports = capsys.readouterr().out
-    assert all(f"{figure}=1000" in reports for figure in ("clean_rows", "training_rows", "loaded_rows"))
+    for figure in ("clean_rows", "training_rows", "loaded_rows"):
+        assert f"{figure}=1000" in reports
     for source in ("planted", "planted_stage", f"parquet.`{scored}`"):
         flagged = spark.sql(f"SELECT volume FROM {source} WHERE anomaly_prediction = 1")
         assert sorted(row.volume for row in flagged.collect()) == PLANTED
@@ -44,7 +45,8 @@ def test_the_stages_one_by_one_find_the_planted_anomalies(spark, capture, tmp_pa
 
 def test_one_command_runs_every_stage(spark, capture, tmp_path):
     output = str(tmp_path / "ranked")
-    main(["run", capture, f"{tmp_path}/lake", "all_stages", "--frame-format", "text", "--output", output])
+    options = ["--frame-format", "text", "--output", output]
+    main(["run", capture, f"{tmp_path}/lake", "all_stages", *options])
     ranked = rows_of(spark.read.parquet(output).orderBy("anomaly_rank"))
     assert [row["volume"] for row in ranked] == PLANTED[::-1]
 
@@ -59,7 +61,8 @@ def test_the_whole_chain_returns_exactly_the_highest_scores(spark, sample_dir):
     ranked = feed.feed_to_ranked_anomalies(spark, sample_dir).toArrow().to_pandas()
     trades = run_sql(duckdb_sql("ingest_feed_to_clean_zone"), sample_dir).to_pandas()
     times = trades.ts.dt.tz_convert("UTC").dt
-    slots = [trades[c] == label for c in ("side", "symbol") for label in trades[c].value_counts().index]
+    categories = (trades.side, trades.symbol)
+    slots = [values == label for values in categories for label in values.value_counts().index]
     weekdays = (times.dayofweek + 1) % 7 + 1
     vectors = np.column_stack([trades.price, trades.volume, times.hour, weekdays, *slots])
     assert_settled(vectors, ranked.centers[0])

@@ -25,8 +25,9 @@ def is_one_object(text):
 
 def test_objects_are_recognised_as_a_strict_parser_would(spark):
     dice = random.Random(3)
-    seeds = ['{"a":"x\\"y","b":{"q":[1,true,null]},"c":-2.5e3}', '{"a":[1,2], "z":"\\u00e9"} ', "{}"]
-    samples = {'{"a":NaN}', '{"z":Infinity}', '{"a":1}]', '{"a":1},{"a":2}', "{}//", "﻿{}"}
+    seeds = ['{"a":"x\\"y","b":{"q":[1,true,null]},"c":-2.5e3}', '{"a":[1,2], "z":"\\u00e9"} ']
+    seeds.append("{}")
+    samples = {'{"a":NaN}', '{"z":Infinity}', '{"a":1}]', '{"a":1},{"a":2}', "{}//", "\ufeff{}"}
     for _ in range(6000):
         letters = list(dice.choice(seeds))
         for _ in range(dice.randint(0, 2)):
@@ -35,7 +36,7 @@ def test_objects_are_recognised_as_a_strict_parser_would(spark):
         samples.add("".join(letters))
     for fields in ((), ("a", "b")):
         decoded = rows_of(decode_objects(texts(spark, samples, "text"), "text", fields))
-        assert [row["text"] for row in decoded if row["is_object"] != is_one_object(row["text"])] == []
+        assert [row for row in decoded if row["is_object"] != is_one_object(row["text"])] == []
 
 
 def test_fields_are_top_level_exact_and_last(spark):

@@ -61,7 +61,8 @@ def test_ranks_run_on_across_tasks_and_through_ties(spark, setting):
     assert rows == sorted(rows, key=lambda row: (-row["anomaly_score"], row["id"]))
     assert len({row["task"] for row in rows if row["anomaly_score"] == 50}) > 2
     unordered_ties = rows_of(ranking.ranked(scored))
-    assert [row["anomaly_score"] for row in unordered_ties] == [row["anomaly_score"] for row in rows]
+    for column in ("anomaly_rank", "anomaly_score"):
+        assert [row[column] for row in unordered_ties] == [row[column] for row in rows]
 
 
 def test_a_huge_trade_outside_the_context_does_not_blur_it(spark):

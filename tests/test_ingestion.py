@@ -94,7 +94,8 @@ def test_a_relay_lands_only_what_came_after_it_joined(spark, tmp_path):
     progress = str(tmp_path / "progress")
 
     def feed(first_id, price):
-        source = deliver(tmp_path / "feed", "ticker_frames", frames(first_id, [ticker(price=price)]))
+        rows = frames(first_id, [ticker(price=price)])
+        source = deliver(tmp_path / "feed", "ticker_frames", rows)
         return tables.stream_as(spark, source, "ticker_frames")
 
     run(ingest.normalize_feed(feed(1, "1"), topic, f"{progress}/publish"))

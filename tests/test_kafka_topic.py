@@ -38,7 +38,8 @@ def test_the_group_starts_at_its_commits_or_at_the_latest_offset():
 
 def test_messages_are_unkeyed_and_dead_letters_go_elsewhere(spark):
     messages = spark.createDataFrame(
-        [(7, b"{}", False), (8, b"?", True)], "source_id bigint, payload binary, dead_letter boolean"
+        [(7, b"{}", False), (8, b"?", True)],
+        "source_id bigint, payload binary, dead_letter boolean",
     )
     rows = TOPIC.to_connector(messages)
     assert rows.columns == ["topic", "value", "headers"]

@@ -25,7 +25,9 @@ DRIFTING = {
     "sound.parquet": SOUND,
     "deep/er/re cased.parquet": parquet_bytes(FLAG=[0, 2**40], Price=[2, 3], SYMBOL=["B", "lost"]),
     "deep/text.parquet": parquet_bytes(price=[" +3e0 ", "", "NaN", "1e999", None], venue=[1] * 5),
-    "decimal.parquet": parquet_bytes(price=[Decimal("0.1")], symbol=pa.array(["C"]).dictionary_encode()),
+    "decimal.parquet": parquet_bytes(
+        price=[Decimal("0.1")], symbol=pa.array(["C"]).dictionary_encode()
+    ),
     "mistyped.parquet": parquet_bytes(symbol=[7, None, None], price=[None, True, None]),
     "no-rows.parquet": parquet_bytes(price=pa.array([], pa.float32())),
     "twice.parquet": parquet_bytes(price=[1.0], PRICE=[2.0]),
@@ -75,7 +77,8 @@ def test_a_file_with_a_sound_footer_and_damaged_pages_is_counted(spark, tmp_path
 def test_files_that_agree_load_past_unreadable_ones(spark, tmp_path):
     names = ("sound.parquet", "twice.parquet", "cut.parquet", "notes.txt")
     files = {name: DRIFTING[name] for name in names} | {"more.parquet": parquet_bytes(PRICE=[7.0])}
-    assert loading.load_folder(spark, write_files(tmp_path, files), "agreed") == LoadReport(2, 3, 3, 0)
+    report = loading.load_folder(spark, write_files(tmp_path, files), "agreed")
+    assert report == LoadReport(2, 3, 3, 0)
     prices = spark.table("agreed").select("price")
     assert_same_rows(prices, [(1.5,), (None,), (7.0,)])
 

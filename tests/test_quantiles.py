@@ -10,8 +10,10 @@ from tradewatch.operators import quantiles
 from tradewatch.plans import analytics, quality, scoring
 
 
-@pytest.mark.parametrize("quantile", [0.99, 0.07])
-def test_exact_quantiles_equal_those_of_a_sort(spark, monkeypatch, quantile):
+@pytest.mark.parametrize(
+    ("quantile", "near"), [(0.99, None), (0.07, None), (0.99, (2.5, 99.0)), (0.5, (4.0, 4.0))]
+)
+def test_exact_quantiles_equal_those_of_a_sort(spark, monkeypatch, quantile, near):
     monkeypatch.setattr(quantiles, "BINS", 16)
     dice = np.random.default_rng(1)
     groups = {
@@ -23,8 +25,8 @@ def test_exact_quantiles_equal_those_of_a_sort(spark, monkeypatch, quantile):
         "hundred": np.arange(1.0, 101),
         "it's one": np.array([4.0]),
     }
-    rows = pd.DataFrame([(g, v) for g, values in groups.items() for v in values], columns=["g", "v"])
-    found = quantiles.exact_quantiles(spark.createDataFrame(rows), "v", quantile, by="g")
+    rows = pd.concat(pd.DataFrame({"g": g, "v": values}) for g, values in groups.items())
+    found = quantiles.exact_quantiles(spark.createDataFrame(rows), "v", quantile, "g", near)
     ranks = {g: -(-int(quantile * 100 + 0.5) * len(values) // 100) for g, values in groups.items()}
     assert found == {g: np.sort(values)[ranks[g] - 1] for g, values in groups.items()}
 

@@ -1,6 +1,5 @@
 """Streams must give the same rows whatever the batch boundaries, stops and crashes."""
 
-import json
 import threading
 from dataclasses import replace
 
@@ -25,7 +24,8 @@ def in_pieces(spark, awkward_dir, tmp_path):
 
     def feed(name, job, checkpoint="out/_progress", order=None):
         table = pq.read_table(f"{awkward_dir}/{name}.parquet")
-        rows = [tuple(row.values()) for row in (table.sort_by(order) if order else table).to_pylist()]
+        arriving = table.sort_by(order) if order else table
+        rows = [tuple(row.values()) for row in rows_of(arriving)]
         for number, piece in enumerate((rows[:250], rows[250:611], rows[611:])):
             source = deliver(tmp_path / "in", name, piece)
             run(*job(tables.stream_as(spark, source, name), str(tmp_path / "out")))
@@ -183,9 +183,10 @@ def test_a_failing_query_stops_its_companions(spark, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("sink is full")
 
-    records = FolderTopic(deliver(tmp_path / "in", "topic_records", [record(1, "{}")])).stream(spark)
-    steady = records.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a"))
-    failing = records.writeStream.foreachBatch(fail).option("checkpointLocation", str(tmp_path / "b"))
+    source = deliver(tmp_path / "in", "topic_records", [record(1, "{}")])
+    records = FolderTopic(source).stream(spark)
+    steady = records.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/a")
+    failing = records.writeStream.foreachBatch(fail).option("checkpointLocation", f"{tmp_path}/b")
     with pytest.raises(StreamingQueryException, match="sink is full"):
         run(steady, failing, every="1 second")
     assert not spark.streams.active

@@ -36,7 +36,8 @@ def check_fit(scored, vectors, fitted_on=slice(None), gain=0.01) -> float:
 
 def test_training_flags_the_top_percent_of_a_settled_fit(spark, data_dir):
     data = dataset(data_dir)
-    cost = check_fit(sorted_by(training.train_and_score(spark, data_dir), "line_id"), data.vectors())
+    scored = sorted_by(training.train_and_score(spark, data_dir), "line_id")
+    cost = check_fit(scored, data.vectors())
     assert cost <= spread_within(data.vectors(), data.trades.symbol)
 
 
@@ -45,7 +46,8 @@ def test_scaled_training_standardises_the_numeric_features(spark, data_dir):
     vectors = data.vectors()
     numeric = vectors[:, :4]
     vectors[:, :4] = (numeric - numeric.mean(axis=0)) / numeric.std(axis=0, ddof=1)
-    cost = check_fit(sorted_by(training.train_and_score_scaled(spark, data_dir), "line_id"), vectors)
+    scored = sorted_by(training.train_and_score_scaled(spark, data_dir), "line_id")
+    cost = check_fit(scored, vectors)
     assert cost <= spread_within(vectors, data.trades.symbol)
 
 
@@ -125,7 +127,8 @@ def test_refit_without_outliers_ignores_the_top_percent(spark, data_dir):
     assert_allclose(np.stack(clusters.center), centers, rtol=1e-9)
     assert_allclose(clusters.threshold, threshold, rtol=1e-9)
     assert_array_equal(clusters.kept_trades, np.bincount(nearest[kept], minlength=len(centers)))
-    assert_array_equal(clusters.left_out_trades, np.bincount(nearest[~kept], minlength=len(centers)))
+    left_out = np.bincount(nearest[~kept], minlength=len(centers))
+    assert_array_equal(clusters.left_out_trades, left_out)
 
 
 def test_daily_updates_never_revise_an_assignment(spark, data_dir):

@@ -15,8 +15,10 @@ def evaluate(spark, expression, values, kind="string"):
 
 def test_numbers_are_plain_decimals(spark):
     good = {"1": 1, " 1.5 ": 1.5, "+2.": 2, "-.5": -0.5, "1e3": 1000, "2.5E-08": 2.5e-8, "0": 0}
-    bad = ["", " ", "NaN", "Infinity", "-inf", "1e999", "1,5", "$1", "1.5d", "0x1p3", "1 2", "e", None]
-    assert evaluate(spark, parse_number("value"), [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    bad = ["NaN", "Infinity", "-inf", "1e999", "1,5", "$1", "1.5d", "0x1p3", "1 2", "e"]
+    bad += ["", " ", None]
+    expected = list(good.values()) + [None] * len(bad)
+    assert evaluate(spark, parse_number("value"), [*good, *bad]) == expected
 
 
 def test_times_are_utc_unless_they_say_otherwise(spark):
@@ -35,7 +37,8 @@ def test_times_are_utc_unless_they_say_otherwise(spark):
 
 def test_calendar_is_utc_on_both_sides_of_the_epoch(spark):
     instants = [datetime.fromtimestamp(s, UTC) for s in (-604801, -0.5, 0, 86399.9, 1741478400)]
-    parts = ", ".join(part("value") for part in (clock.utc_date, clock.hour_of_day, clock.day_of_week))
+    calendar = (clock.utc_date, clock.hour_of_day, clock.day_of_week)
+    parts = ", ".join(part("value") for part in calendar)
     found = evaluate(spark, f"struct({parts})", instants, "timestamp")
     expected = [(time.date(), time.hour, time.isoweekday() % 7 + 1) for time in instants]
     assert [tuple(row.values()) for row in found] == expected
@@ -44,7 +47,8 @@ def test_calendar_is_utc_on_both_sides_of_the_epoch(spark):
 @pytest.mark.parametrize("value", ["it's", "back\\slash", "${spark.master}", "é\n\"%_", ""])
 def test_any_text_survives_as_a_literal(spark, value):
     nested = literals.constant([value], "array<string>")
-    assert tuple(spark.range(1).selectExpr(literals.text(value), nested).first()) == (value, [value])
+    found = spark.range(1).selectExpr(literals.text(value), nested).first()
+    assert tuple(found) == (value, [value])
 
 
 def test_numbers_survive_as_literals(spark):

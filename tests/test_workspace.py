@@ -16,7 +16,8 @@ def session(master, setting=None):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     assert all(shared in file for file in workspace.materialize(spark.range(3)).inputFiles())
-    assert workspace.new_folder(session("yarn", "hdfs://lake/work/"), "x").startswith("hdfs://lake/")
+    cluster = session("yarn", "hdfs://lake/work/")
+    assert workspace.new_folder(cluster, "scores").startswith("hdfs://lake/work/")
 
 
 def test_only_a_local_session_may_do_without_a_shared_folder():

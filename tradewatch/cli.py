@@ -3,11 +3,13 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch import defaults, plans
 from tradewatch.jobs import cleaning, end_to_end, ingestion, loading, modelling
+from tradewatch.model import Model
 from tradewatch.operators import raw_files
 from tradewatch.operators.features import training_rows
 from tradewatch.operators.training import Settings
@@ -15,7 +17,7 @@ from tradewatch.operators.validation import Rules
 from tradewatch.sources import models, stage, storage, zones
 from tradewatch.sources.feed import stream_frames
 from tradewatch.sources.topics import open_topic
-from tradewatch.streaming import ingest, run
+from tradewatch.streaming import ingest, live_scoring, run
 
 Arguments = argparse.Namespace
 
@@ -46,11 +48,14 @@ _ARGUMENTS = {
     "--quantile": {"type": float, "default": defaults.ANOMALY_QUANTILE},
     "--quantile-error": {"type": float, "default": defaults.QUANTILE_ERROR, "help": "0 is exact"},
     "--seed": {"type": int, "default": defaults.SEED},
+    "--retrain-on": {"metavar": "CLEAN", "help": "clean zone to retrain on in the background"},
+    "--retrain-pause": {"type": float, "default": 3600, "help": "seconds between retrainings"},
     "--warehouse": {"help": "folder for the table's files; the shared folder by default"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
 }
 _FIT = ("--clusters", "--scaled", "--quantile", "--quantile-error", "--seed")
+_RETRAIN = ("--retrain-on", "--retrain-pause", "--clean-format")
 _RESULT = ("--output", "--rows")
 
 
@@ -66,9 +71,8 @@ def _normalize(spark: SparkSession, args: Arguments) -> None:
 
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Append a topic's messages to the raw zone."""
-    ingestion.land_topic(
-        spark, args.topic, args.raw, args.progress, args.lines_per_file, args.from_latest, args.every
-    )
+    options = (args.lines_per_file, args.from_latest, args.every)
+    ingestion.land_topic(spark, args.topic, args.raw, args.progress, *options)
 
 
 def _clean(spark: SparkSession, args: Arguments) -> cleaning.CleaningReport:
@@ -101,6 +105,20 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     modelling.write_scored(trades, models.load_newest(spark, args.saved_models), args.scored)
 
 
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Score a topic with whichever saved model is newest, and optionally keep retraining."""
+
+    def retrain() -> Model:
+        trades = zones.read_clean_zone(spark, args.retrain_on, file_format=args.clean_format)
+        return modelling.retrain(trades, args.saved_models)
+
+    records = args.topic.stream(spark)
+    writer = live_scoring.score_with_newest_model(records, args.saved_models, args.scored)
+    retraining = live_scoring.in_background(spark, retrain, args.retrain_pause)
+    with retraining if args.retrain_on else nullcontext():
+        run(writer, every=args.every)
+
+
 def _load(spark: SparkSession, args: Arguments) -> loading.LoadReport:
     """Replace a table with the Parquet files of a folder, past bad files and rows."""
     return loading.load_folder(spark, args.location, args.table, args.warehouse)
@@ -139,6 +157,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "compact": (_compact, ("raw", "compacted")),
     "train": (_train, ("clean", "models", "--clean-format", *_FIT)),
     "score": (_score, ("clean", "saved_models", "scored", "--clean-format")),
+    "watch": (_watch, ("topic", "saved_models", "scored", "--every", *_RETRAIN)),
     "load": (_load, ("location", "table", "--warehouse")),
     "list": (_list, ("location", *_RESULT)),
     "describe": (_describe, ("location", *_RESULT)),
@@ -160,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The cluster and its settings come from `spark-submit` or Spark's defaults."""
+    """Run one command. Cluster settings come from `spark-submit` or from Spark's defaults."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "queries":

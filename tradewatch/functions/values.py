@@ -18,7 +18,7 @@ def parse_number(value: str) -> str:
 
 
 def parse_instant(value: str) -> str:
-    """The instant that ISO 8601 text stands for, cut to microseconds; midnight and UTC by default."""
+    """The instant of ISO 8601 text, cut to microseconds. Defaults are midnight and UTC."""
     zoned = f"""CASE
         WHEN {value} RLIKE {text(_DATE + _CLOCK + _ZONE + _END)} THEN {value}
         WHEN {value} RLIKE {text(_DATE + _CLOCK + _END)} THEN concat({value}, 'Z')

@@ -55,7 +55,9 @@ def ingest_feed(
     raw_path, id_column = lake.path("raw"), TRACE_COLUMN if trace else None
     run(ingest.normalize_feed(frames, topic, f"{progress}/publish", rules.symbols, trace))
     run(ingest.land(topic.stream(spark), raw_path, f"{progress}/land", LINES_PER_LARGE_FILE))
-    cleaned = cleaning.clean_zone(spark, raw_path, lake.path("clean"), rules, id_column, clean_format)
+    cleaned = cleaning.clean_zone(
+        spark, raw_path, lake.path("clean"), rules, id_column, clean_format
+    )
     report = IngestionReport(
         topic.read(spark).count(),
         topic.read_dead_letters(spark).count(),

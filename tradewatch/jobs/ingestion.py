@@ -53,7 +53,11 @@ def land_topic(
     from_latest: bool = False,
     every: str | None = None,
 ) -> None:
-    """Land the topic in the raw zone, from its first record or `from_latest`, or from `progress`."""
+    """Land the topic in the raw zone and set unreadable payloads aside.
+
+    The first run starts at the first record, or with `from_latest` after the last one. Later runs
+    carry on from `progress`.
+    """
     records = topic.join(spark, progress) if from_latest else topic.stream(spark)
     run(*_landing(records, raw_path, progress, lines_per_file), every=every)
 
@@ -75,7 +79,8 @@ def relay(
     records = topic.join(frames.sparkSession, progress)
     landing = _landing(records, raw_path, progress, lines_per_file)
     run(*landing)
-    run(ingest.normalize_feed(frames, topic, f"{progress}/publish", products), *landing, every=every)
+    publishing = ingest.normalize_feed(frames, topic, f"{progress}/publish", products)
+    run(publishing, *landing, every=every)
 
 
 def resume_reader(
@@ -131,7 +136,10 @@ def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def backfill(
-    records: DataFrame, raw_path: str, history: DataFrame | None = None, rules: Rules = DEFAULT_RULES
+    records: DataFrame,
+    raw_path: str,
+    history: DataFrame | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> int:
     """Append to the raw table the topic's clean trades that it lacks, and return their number.
 

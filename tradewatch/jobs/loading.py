@@ -73,7 +73,9 @@ def load_folder(
     if template.is_uniform:
         spark.table(stage_view(table)).write.insertInto(table)
         if spark.table(table).count() == template.row_count:
-            report = LoadReport(template.readable_files, template.skipped_files, template.row_count, 0)
+            report = LoadReport(
+                template.readable_files, template.skipped_files, template.row_count, skipped_rows=0
+            )
             log.info("Loaded %s: %s", table, report)
             return report
         catalog.create_or_replace_table(spark, table, template.schema, warehouse)

@@ -57,7 +57,7 @@ def as_model(fitted: PipelineModel) -> Model:
 
 
 def train(trades: DataFrame, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Fit the pipeline with MLlib. Replace `<path>/pipeline`, and `<path>/model` for the threshold."""
+    """Fit with MLlib, then replace `<path>/pipeline` and, for the threshold, `<path>/model`."""
     require_replaceable(trades.sparkSession, f"{path}/pipeline", "{metadata,stages}")
     with trainer(trades, settings) as fitter:
         if fitter.points.isEmpty():
@@ -74,6 +74,6 @@ def load(spark: SparkSession, path: str) -> tuple[PipelineModel, Model]:
 
 
 def transform(trades: DataFrame, fitted: PipelineModel, model: Model) -> DataFrame:
-    """Trades, or a stream of them, with the pipeline's vector columns, their score and their flag."""
+    """Trades, or a stream of them, with the pipeline's vector columns, score and flag."""
     vectors = fitted.transform(training_rows(trades)).drop("cluster")
     return score(vectors.withColumn("features_array", vector_to_array("features")), model)

@@ -51,7 +51,9 @@ class FeatureSpace:
         factors = [1 / deviation if deviation > 0 else 0.0 for deviation in self.deviations]
         return np.array(self.means), np.array(factors)
 
-    def vectors(self, numbers: Sequence, sides: Sequence[str], symbols: Sequence[str]) -> np.ndarray:
+    def vectors(
+        self, numbers: Sequence, sides: Sequence[str], symbols: Sequence[str]
+    ) -> np.ndarray:
         """The vectors of a few trades, given their unscaled numeric features and their labels."""
         shifts, factors = self.scaling()
         scaled = (np.array(numbers, dtype=float).reshape(-1, len(shifts)) - shifts) * factors

@@ -116,7 +116,7 @@ def sliding_monitor(scored: DataFrame, length: int = HOUR, slide: int = 15 * MIN
 
 
 def rate_alerts(scored: DataFrame, baseline_hours: int = 24, factor: int = 3) -> DataFrame:
-    """Per symbol and hour, whether the anomaly rate is over `factor` times that of the hours before.
+    """Per symbol and hour, whether the anomaly rate is over `factor` times its recent baseline.
 
     The rates are compared as products of whole numbers, in decimals that cannot overflow.
     """

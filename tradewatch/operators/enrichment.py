@@ -20,7 +20,9 @@ def with_products(trades: DataFrame, products: DataFrame) -> DataFrame:
     listed = broadcast_if_small(products.selectExpr("*", "true AS is_listed"))
     details = [name for name in products.columns if name != "symbol"]
     return trades.join(listed, "symbol", "left").selectExpr(
-        *map(identifier, trades.columns), "is_listed IS TRUE AS is_listed", *map(identifier, details)
+        *map(identifier, trades.columns),
+        "is_listed IS TRUE AS is_listed",
+        *map(identifier, details),
     )
 
 

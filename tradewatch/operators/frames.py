@@ -20,7 +20,7 @@ HAS_FAILED = one_of("outcome", ("malformed", "missing_field", "bad_number"))
 # Every way in which Spark spells a JSON number that is zero.
 _ZEROS = ("0", "-0", "0.0", "-0.0")
 
-Subscription = Sequence[str] | DataFrame
+Subscription = Sequence[str] | DataFrame | None
 
 
 def classify(frames: DataFrame) -> DataFrame:
@@ -75,8 +75,10 @@ def classify(frames: DataFrame) -> DataFrame:
 def subscribe(classified: DataFrame, products: Subscription = defaults.SYMBOLS) -> DataFrame:
     """Give trades in other products the outcome `unsubscribed`.
 
-    `products` is a list of symbols or a table with a `symbol` column.
+    `products` is a list of symbols, a table with a `symbol` column, or None for every product.
     """
+    if products is None:
+        return classified
     if isinstance(products, DataFrame):
         wanted = products.selectExpr("symbol", "true AS _wanted").distinct()
         matched = classified.join(broadcast_if_small(wanted), "symbol", "left")

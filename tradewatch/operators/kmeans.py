@@ -35,10 +35,8 @@ class ClusterTotals:
 
     @staticmethod
     def empty(model: Model) -> "ClusterTotals":
-        clusters = len(model.centers)
-        return ClusterTotals(
-            np.zeros(clusters, np.int64), np.zeros((clusters, model.space.width)), np.zeros(clusters)
-        )
+        sums = np.zeros_like(model.centers)
+        return ClusterTotals(np.zeros(len(sums), np.int64), sums, np.zeros(len(sums)))
 
     def means(self, model: Model) -> np.ndarray:
         """The mean of each cluster. One without trades keeps its centre in `model`."""

@@ -81,16 +81,13 @@ def with_market_context(scored: DataFrame, lookback: int = 5 * MINUTE) -> DataFr
         .selectExpr("*", "explode(array(true, false)) AS opens")
         .where("IF(opens, is_opening, is_closing)")
     )
-    contexts = aggregate(
-        halves,
-        ["symbol", f"timestamp_micros(instant + IF(opens, {lookback * MICROS}L, 0L)) AS ts"],
-        **{
-            f"prior_{name}": (
-                f"sum(IF(opens, {name} + {name}_after + {name}_later, {name}_earlier + {name}_before))"
-            )
-            for name in _MEASURES
-        },
-    )
+    sums = {}
+    for name in _MEASURES:
+        opening = f"{name} + {name}_after + {name}_later"
+        closing = f"{name}_earlier + {name}_before"
+        sums[f"prior_{name}"] = f"sum(IF(opens, {opening}, {closing}))"
+    anomaly_time = f"timestamp_micros(instant + IF(opens, {lookback * MICROS}L, 0L))"
+    contexts = aggregate(halves, ["symbol", f"{anomaly_time} AS ts"], **sums)
     # Against a stored side, adaptive execution can split an instant that holds many anomalies.
     joined = anomalies(scored).join(materialize(contexts), ["symbol", "ts"])
     return joined.selectExpr(

@@ -42,10 +42,24 @@ class _Bracket:
         return f"floor(({value} - {number(self.low)}) / {number(self.high - self.low)} * {BINS})"
 
 
+def _first_bin(near: tuple[float, float] | None) -> str:
+    """Bins that cover all doubles: even ones within `near`, and by order of magnitude elsewhere."""
+    magnitude = f"floor(ln(abs(_value)) * {BINS_PER_MAGNITUDE}) + {1000 * BINS_PER_MAGNITUDE}D"
+    coarse = f"IF(_value = 0, 0D, signum(_value) * ({magnitude}))"
+    if near is None:
+        return coarse
+    fine = f"coalesce(width_bucket(_value, {number(near[0])}, {number(near[1])}, {BINS}), 0)"
+    return f"{coarse} * {BINS + 2} + {fine}"
+
+
 def _histograms(values: DataFrame, bin_of: str) -> dict[Group, list]:
     """Per group, the least value, greatest value and size of each bin, in rising order."""
     bins = aggregate(
-        values, ["_group", f"{bin_of} AS _bin"], low="min(_value)", high="max(_value)", size="count(*)"
+        values,
+        ["_group", f"{bin_of} AS _bin"],
+        low="min(_value)",
+        high="max(_value)",
+        size="count(*)",
     )
     histograms = defaultdict(list)
     for group, _, low, high, size in fetch(bins, "histogram bins"):
@@ -70,22 +84,26 @@ def _bracket(histogram: list, rank: int) -> _Bracket:
 
 
 def exact_quantiles(
-    rows: DataFrame, value: str, quantile: float, by: str = "0"
+    rows: DataFrame,
+    value: str,
+    quantile: float,
+    by: str = "0",
+    near: tuple[float, float] | None = None,
 ) -> dict[Group, float]:
     """For each of a few groups, the observed value at `quantile_rank`, null and NaN aside.
 
     A histogram shows which bin holds the rank, and that bin is split until it holds one distinct
     value. Each pass is a plain aggregation whose size depends neither on the number of rows nor
     on ties. Two passes do for millions of rows and four for a trillion, so cache `rows` first.
+    `near` is a range in which the result is expected. It saves a pass if right, and does no harm
+    if wrong.
     """
     values = rows.selectExpr(f"{by} AS _group", f"{value} AS _value").where(
         "_value <= double('inf')"
     )
-    magnitude = f"floor(ln(abs(_value)) * {BINS_PER_MAGNITUDE}) + {1000 * BINS_PER_MAGNITUDE}D"
-    first_bin = f"IF(_value = 0, 0D, signum(_value) * ({magnitude}))"
     brackets = {
         group: _bracket(histogram, quantile_rank(quantile, sum(size for *_, size in histogram)))
-        for group, histogram in _histograms(values, first_bin).items()
+        for group, histogram in _histograms(values, _first_bin(near)).items()
     }
     while wide := {group: b for group, b in brackets.items() if b.low < b.high}:
         histograms = _histograms(

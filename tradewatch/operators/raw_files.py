@@ -40,11 +40,12 @@ def audit(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
-    """Every top-level key of the JSON objects in `line_text`, with the type that fits its values."""
+    """Every top-level key of the JSON objects in `line_text`, and the type that its values fit."""
     objects = decode_objects(lines, "line_text").where("is_object")
+    fields = f"from_json({mark_strings('line_text')}, 'map<string,string>')"
     # A repeated key keeps all its entries in the parsed map, and only the last one counts.
     entries = (
-        objects.selectExpr(f"from_json({mark_strings('line_text')}, 'map<string,string>') AS fields")
+        objects.selectExpr(f"{fields} AS fields")
         .selectExpr("fields", "reverse(map_keys(fields)) AS backwards")
         .selectExpr("backwards", "posexplode(fields) AS (position, key, value)")
         .where("position = size(backwards) - array_position(backwards, key)")

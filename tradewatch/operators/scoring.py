@@ -68,7 +68,9 @@ def _with_model_terms(trades: DataFrame, models: Sequence[Model], choice: str) -
     return trades.selectExpr("*", *terms)
 
 
-def measure(trades: DataFrame, models: Sequence[Model], choice: str, /, **results: str) -> DataFrame:
+def measure(
+    trades: DataFrame, models: Sequence[Model], choice: str, /, **results: str
+) -> DataFrame:
     """Add the nearest `cluster` and the `results`, which are expressions of squared distances.
 
     They may use `_d0`, `_d1` and so on for each centre, and `_least` for the nearest.

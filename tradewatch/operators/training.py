@@ -12,7 +12,7 @@ from tradewatch.functions.literals import number
 from tradewatch.model import FeatureSpace, Model
 from tradewatch.operators import kmeans, seeding
 from tradewatch.operators.features import MODEL_INPUTS, Profile, training_rows
-from tradewatch.operators.quantiles import quantiles
+from tradewatch.operators.quantiles import exact_quantiles, quantiles
 from tradewatch.workspace import cached
 
 _SCORE = "sqrt(squared_distance)"
@@ -45,10 +45,10 @@ DEFAULT_SETTINGS = Settings()
 
 @dataclass(frozen=True)
 class TrimmedFit:
-    """The result of refitting without outliers, and the model that judged its last step."""
+    """A model refitted without outliers, and the one that picked the outliers of its last step."""
 
     model: Model
-    last_judge: Model
+    before_last_move: Model
 
 
 class Trainer:
@@ -96,17 +96,23 @@ class Trainer:
         return self.calibrate([kmeans.follow(self.points, model, self.settings.max_iterations)])[0]
 
     def refit_without_outliers(self, model: Model, steps: int = 5) -> TrimmedFit:
-        """Move the centres `steps` times, each time ignoring scores from the exact quantile up."""
-        judge = model
+        """Move the centres `steps` times, each time ignoring scores from the exact quantile up.
+
+        No score changes by more than the longest move of a centre, and so neither does the
+        quantile. That tells each step where to look for it.
+        """
+        before, near = model, None
         for _ in range(steps):
             assigned = kmeans.assign(self.points, [model])
-            cut = quantiles(assigned, _SCORE, self.settings.quantile, 0, by="model")
-            if not cut:
+            cuts = exact_quantiles(assigned, _SCORE, self.settings.quantile, near=near)
+            if not cuts:
                 raise NoTradesError("There are no clean trades to train on.")
-            judge = replace(model, threshold=cut[0])
-            normal = assigned.where(f"{_SCORE} < {number(judge.threshold)}")
-            model = judge.moved_to(kmeans.cluster_totals(normal, [judge])[0].means(judge))
-        return TrimmedFit(model, judge)
+            before = replace(model, threshold=cuts[0])
+            normal = assigned.where(f"{_SCORE} < {number(before.threshold)}")
+            [totals] = kmeans.cluster_totals(normal, [before])
+            model, reach = before.moved_to(totals.means(before)), totals.shifts(before).max()
+            near = (before.threshold - reach, before.threshold + reach)
+        return TrimmedFit(model, before)
 
     def calibrate(self, models: Sequence[Model]) -> list[Model]:
         """Set each model's threshold to the quantile of its scores. Without trades it stays."""

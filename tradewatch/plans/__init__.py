@@ -5,13 +5,9 @@ folder, so queries never change their input and never disturb each other.
 """
 
 import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.plans import analytics, feed, quality, scoring, topic, training, warehouse
-
-Query = Callable[[SparkSession, str], DataFrame]
+from tradewatch.plans.results import Query
 
 
 def named_queries() -> dict[str, Query]:

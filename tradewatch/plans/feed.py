@@ -1,7 +1,6 @@
 """Queries on the exchange's ticker feed, up to the whole chain from feed to ranked anomalies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tradewatch import defaults
 from tradewatch.functions.literals import constant
@@ -9,18 +8,13 @@ from tradewatch.functions.messages import TRADE_FIELDS
 from tradewatch.jobs import cleaning, end_to_end, ingestion
 from tradewatch.operators import frames
 from tradewatch.operators.decoding import decode_records, with_numbers
-from tradewatch.operators.training import NoTradesError
 from tradewatch.operators.validation import online_products
+from tradewatch.plans.results import returns
 from tradewatch.sources import models, tables, zones
 from tradewatch.sources.topics import BROKERS_SETTING, FolderTopic, KafkaTopic
 from tradewatch.streaming import ingest, run
 from tradewatch.workspace import new_folder
 
-_RANKED_FRAMES = (
-    "anomaly_rank bigint, frame_id bigint, symbol string, side string, price double, volume double,"
-    " ts timestamp, centers array<array<double>>, cluster int, anomaly_score double"
-)
-
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "ticker_frames")
@@ -33,7 +27,8 @@ def _frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(spark: SparkSession, data_dir: str, products: frames.Subscription) -> DataFrame:
     folder = new_folder(spark, "feed")
     topic = FolderTopic(f"{folder}/topic")
-    run(ingest.normalize_feed(_frame_stream(spark, data_dir), topic, f"{folder}/progress", products))
+    feed = _frame_stream(spark, data_dir)
+    run(ingest.normalize_feed(feed, topic, f"{folder}/progress", products))
     messages = with_numbers(decode_records(topic.read(spark)))
     return messages.withColumnRenamed("record_offset", "frame_id").select("frame_id", *TRADE_FIELDS)
 
@@ -86,13 +81,13 @@ def ingest_feed_to_clean_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.read_clean_zone(spark, lake.path("clean"))
 
 
+@returns(
+    "anomaly_rank bigint, frame_id bigint, symbol string, side string, price double, volume double",
+    "ts timestamp, centers array<array<double>>, cluster int, anomaly_score double",
+)
 def feed_to_ranked_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage on the feed, and rank the anomalies next to the centres that were fitted."""
     lake = end_to_end.Lake(new_folder(spark, "lake"))
-    try:
-        ranked = end_to_end.run_all(_frame_stream(spark, data_dir), lake, "feed_scores")
-    except NoTradesError:
-        return spark.createDataFrame([], _RANKED_FRAMES)
+    ranked = end_to_end.run_all(_frame_stream(spark, data_dir), lake, "feed_scores")
     model = models.load_newest(spark, f"{lake.path('models')}/model")
-    centers = f"{constant(model.centers, 'array<array<double>>')} AS centers"
-    return ranked.selectExpr("*", centers).selectExpr(*StructType.fromDDL(_RANKED_FRAMES).names)
+    return ranked.selectExpr("*", f"{constant(model.centers, 'array<array<double>>')} AS centers")

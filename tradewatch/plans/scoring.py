@@ -38,7 +38,7 @@ def flag_top_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_top_percent_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's own top 1% of scores, so that the dearest markets do not take all flags."""
+    """Find each symbol's own top 1% of scores, so that no single market takes all the flags."""
     by_model = "anomaly_prediction = 1 AS flagged_by_model"
     top = thresholds.top_by_symbol(_stored_scores(spark, data_dir, "line_id", "symbol", by_model))
     return top.selectExpr("* EXCEPT (flagged_by_model)", "flagged_by_model")
@@ -65,7 +65,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge how well the newest model's clusters separate the trades."""
+    """Measure how well the newest model's clusters separate the trades."""
     model = inputs.newest_model(spark, data_dir)
     return diagnostics.silhouette(inputs.trades(spark, data_dir), model)
 

@@ -10,7 +10,8 @@ from importlib.resources import files
 _MACROS = {
     # The finite double of decimal text.
     "number": (
-        r"CASE WHEN regexp_full_match(\1, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
+        r"CASE WHEN regexp_full_match(\1,"
+        r" ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
         r" AND isfinite(TRY_CAST(trim(\1) AS DOUBLE)) THEN TRY_CAST(trim(\1) AS DOUBLE) END"
     ),
     # An instant as a UTC timestamp without zone, on which calendar functions ignore the session.

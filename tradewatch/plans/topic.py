@@ -91,11 +91,12 @@ def republish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic with the newest model, raise an alert per anomaly, and read the scores."""
     folder = new_folder(spark, "live-scores")
-    scored_path = f"{folder}/scored"
-    records, model = inputs.trade_topic(data_dir).stream(spark), inputs.newest_model(spark, data_dir)
+    scored_path, progress = f"{folder}/scored", f"{folder}/progress"
+    records = inputs.trade_topic(data_dir).stream(spark)
+    model = inputs.newest_model(spark, data_dir)
     run(
-        live_scoring.score_topic(records, model, scored_path, f"{folder}/progress/scored"),
-        live_scoring.raise_alerts(spark, scored_path, f"{folder}/alerts", f"{folder}/progress/alerts"),
+        live_scoring.score_topic(records, model, scored_path, f"{progress}/scored"),
+        live_scoring.raise_alerts(spark, scored_path, f"{folder}/alerts", f"{progress}/alerts"),
     )
     return live_scoring.read_scored(spark, scored_path)
 

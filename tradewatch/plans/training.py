@@ -1,10 +1,8 @@
 """Queries that build features and fit models. Without trades to fit to, they return no rows."""
 
-from collections.abc import Callable, Sequence
-from functools import wraps
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tradewatch.functions.clock import DAY, period
 from tradewatch.functions.literals import number
@@ -15,6 +13,7 @@ from tradewatch.operators.scoring import flag, score, score_with_each, with_cent
 from tradewatch.operators.training import NoTradesError, Settings, Trainer, trainer
 from tradewatch.operators.validation import DEFAULT_RULES, clean, enforce_types
 from tradewatch.plans import inputs
+from tradewatch.plans.results import returns
 from tradewatch.sources import models, zones
 from tradewatch.streaming import daily_centers, run
 from tradewatch.workspace import cached, materialize, new_folder
@@ -25,23 +24,8 @@ CLUSTER_COUNTS = range(2, 9)
 _SCORED_VECTOR = (
     "features_array array<double>, cluster int, center array<double>, anomaly_score double"
 )
-_CLUSTER_SIZES = "cluster int, center array<double>, trades bigint, squared_distance double"
-
-
-def _returns(columns: str) -> Callable:
-    """Give a query exactly these `columns`, also when there are no trades to fit a model to."""
-
-    def decorate(query: Callable[[SparkSession, str], DataFrame]) -> Callable:
-        @wraps(query)
-        def shaped(spark: SparkSession, data_dir: str) -> DataFrame:
-            try:
-                return query(spark, data_dir).selectExpr(*StructType.fromDDL(columns).names)
-            except NoTradesError:
-                return spark.createDataFrame([], columns)
-
-        return shaped
-
-    return decorate
+_FLAG = "anomaly_prediction int"
+_CENTER = "cluster int, center array<double>"
 
 
 def _saved(spark: SparkSession, fitted: Sequence[Model]) -> list[Model]:
@@ -81,7 +65,7 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.feature_statistics(inputs.trades(spark, data_dir))
 
 
-@_returns(f"line_id bigint, {_SCORED_VECTOR}, anomaly_prediction int")
+@returns("line_id bigint", _SCORED_VECTOR, _FLAG)
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the trades into a zone, train on it, flag the top 1%, and read the saved scores."""
     folder = new_folder(spark, "training")
@@ -91,7 +75,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_center(spark.read.parquet(report.scored_path), [model])
 
 
-@_returns(f"line_id bigint, {_SCORED_VECTOR}, anomaly_prediction int")
+@returns("line_id bigint", _SCORED_VECTOR, _FLAG)
 def train_and_score_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and flag on standardised features, so that price alone does not decide."""
     trades = inputs.trades(spark, data_dir)
@@ -100,7 +84,7 @@ def train_and_score_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_vectors(trades, model)
 
 
-@_returns(f"line_id bigint, symbol string, {_SCORED_VECTOR}, anomaly_prediction int")
+@returns("line_id bigint, symbol string", _SCORED_VECTOR, _FLAG)
 def train_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model and threshold per symbol, so that each trade is judged against its own market."""
     trades = inputs.trades(spark, data_dir)
@@ -110,7 +94,7 @@ def train_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_center(scored, fitted, "model")
 
 
-@_returns(f"line_id bigint, {_SCORED_VECTOR}, anomaly_prediction int")
+@returns("line_id bigint", _SCORED_VECTOR, _FLAG)
 def train_with_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model as a Spark ML `PipelineModel`, and score with the reloaded one."""
     trades, path = inputs.trades(spark, data_dir), new_folder(spark, "ml-model")
@@ -119,9 +103,7 @@ def train_with_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_center(ml_pipeline.transform(trades, fitted, model), [model])
 
 
-@_returns(
-    f"line_id bigint, held_out boolean, {_SCORED_VECTOR}, threshold double, anomaly_prediction int"
-)
+@returns("line_id bigint, held_out boolean", _SCORED_VECTOR, "threshold double", _FLAG)
 def score_held_out_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all but the last three days, then score every trade with the reloaded model."""
     trades = features.with_time_features(inputs.trades(spark, data_dir))
@@ -134,16 +116,17 @@ def score_held_out_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag(scored, model.threshold)
 
 
-@_returns(_CLUSTER_SIZES)
+@returns(_CENTER, "trades bigint, squared_distance double")
 def fit_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the five clusters of normal trading, and give their centres, sizes and spread."""
+    """Fit and save the five clusters of normal trading; give their centres, sizes and spread."""
     with trainer(inputs.trades(spark, data_dir)) as fitter:
         [model] = _saved(spark, [fitter.fit()])
         return materialize(diagnostics.cluster_sizes(fitter.points, model))
 
 
-@_returns(
-    "k int, centers array<array<double>>, squared_distance double, separation double, chosen boolean"
+@returns(
+    "k int, centers array<array<double>>",
+    "squared_distance double, separation double, chosen boolean",
 )
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit two to eight clusters in shared scans, and choose the number that separates best."""
@@ -160,23 +143,22 @@ def refit_from_saved_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The result is saved as the newest model in a new table that also holds all the older ones.
     """
-    history, path = models.load_all(spark, inputs.models_path(data_dir)), new_folder(spark, "models")
+    history = models.load_all(spark, inputs.models_path(data_dir))
+    path = new_folder(spark, "models")
     models.save(spark, history, path)
     with trainer(inputs.trades(spark, data_dir)) as fitter:
         model = models.add(spark, fitter.refit(history[-1]), path)
         return materialize(diagnostics.cluster_sizes(fitter.points, model))
 
 
-@_returns(
-    "cluster int, center array<double>, kept_trades bigint, left_out_trades bigint, threshold double"
-)
+@returns(_CENTER, "kept_trades bigint, left_out_trades bigint, threshold double")
 def refit_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain five times without the top 1% of scores, so that anomalies pull no centre."""
     start = inputs.newest_model(spark, data_dir)
     with trainer(inputs.trades(spark, data_dir)) as fitter:
         fit = fitter.refit_without_outliers(start)
         clusters = diagnostics.per_cluster(
-            score(fitter.points, fit.last_judge),
+            score(fitter.points, fit.before_last_move),
             fit.model,
             kept_trades="count_if(anomaly_prediction = 0)",
             left_out_trades="count_if(anomaly_prediction = 1)",

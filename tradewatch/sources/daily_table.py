@@ -28,6 +28,12 @@ class Version:
     batch_id: int | None
 
 
+def _first_of(rows: tuple[str, str], name: str) -> str:
+    """The column `name` of the first of two joined rows that exists, even if it is null there."""
+    column = identifier(name)
+    return f"IF({rows[0]} IS NULL, {rows[1]}.{column}, {rows[0]}.{column}) AS {column}"
+
+
 class DailyTable:
     """The table at `path`, laid out by the dates in `date_column`."""
 
@@ -86,13 +92,13 @@ class DailyTable:
         with cached(updates):
             old = self.read_dates_of(updates).selectExpr(identifier(key), "struct(*) AS _old")
             new = updates.selectExpr(identifier(key), "struct(*) AS _new")
-            merged = []
-            for name in updates.columns:
-                first, second = ("_old", "_new") if name in keep else ("_new", "_old")
-                column = identifier(name)
-                merged.append(f"IF({first} IS NULL, {second}.{column}, {first}.{column}) AS {column}")
+            merged = [
+                _first_of(("_old", "_new") if name in keep else ("_new", "_old"), name)
+                for name in updates.columns
+            ]
             self.replace_dates(old.join(new, key, "full").selectExpr(*merged))
 
     def _commit(self, version: Version) -> None:
         content = json.dumps(vars(version) | {"schema": version.schema.jsonValue()})
-        storage.publish_text(self.spark, f"{self.path}/_versions/{version.number:012}.json", content)
+        manifest = f"{self.path}/_versions/{version.number:012}.json"
+        storage.publish_text(self.spark, manifest, content)

@@ -5,7 +5,6 @@ its listings leave out empty and underscored files. These functions run inside `
 are sent to the executors by value, so they import nothing from this package.
 """
 
-import json
 import sys
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
@@ -107,7 +106,7 @@ def _describe(parquet: pq.ParquetFile) -> list[dict]:
     zoneless = all(column.physical_type != "INT96" for column in parquet.schema)
     columns = [(field.name, _spark_type(field.type, zoneless)) for field in parquet.schema_arrow]
     return [
-        {"name": name, "type": kind.simpleString().lower(), "type_json": json.dumps(kind.jsonValue())}
+        {"name": name, "type": kind.simpleString().lower(), "type_json": kind.json()}
         for name, kind in columns
     ]
 
@@ -199,7 +198,9 @@ def _verified_batches(file: dict) -> Batches | None:
         return None
 
 
-def read_rows(files: Batches, schema: pa.Schema, anything_as_text: bool) -> Iterator[pa.RecordBatch]:
+def read_rows(
+    files: Batches, schema: pa.Schema, anything_as_text: bool
+) -> Iterator[pa.RecordBatch]:
     """The loadable rows of each file, and one more row per file that fills `OUTCOME_FIELDS`."""
     for batch in files:
         outcomes = []

@@ -51,7 +51,9 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return entries.where("NOT is_folder").drop("is_folder")
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The files below `folder` as they arrive. Spark delivers no empty or hidden ones."""
     reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
     if files_per_batch:
@@ -121,7 +123,8 @@ def template(files: DataFrame, in_file_order: bool = False) -> Template:
     """
     # A null entry stands for the file itself, so that files are counted in the same aggregation.
     entries = footers(files).selectExpr(
-        "row_count", "posexplode(concat(array(NULL), coalesce(columns, array()))) AS (place, column)"
+        "row_count",
+        "posexplode(concat(array(NULL), coalesce(columns, array()))) AS (place, column)",
     )
     merged = aggregate(
         entries,
@@ -132,7 +135,7 @@ def template(files: DataFrame, in_file_order: bool = False) -> Template:
         type_json="min(column.type_json)",
         tally="struct(count(row_count), count_if(row_count IS NULL), coalesce(sum(row_count), 0))",
     )
-    column_type = """CASE WHEN agreed THEN type_json WHEN numeric THEN '"double"' ELSE '"string"' END"""
+    column_type = """IF(agreed, type_json, IF(numeric, '"double"', '"string"'))"""
     columns, tally, agreed = merged.agg(
         *named(
             columns=f"sort_array(collect_list(struct(place, name, {column_type}))"
@@ -160,7 +163,9 @@ def decode(files: DataFrame, target: StructType, anything_as_text: bool = False)
     schema = StructType(list(target.toNullable()))
     for name, kind in zip(file_tasks.OUTCOME_FIELDS, _OUTCOME_TYPES):
         schema.add(name, kind)
-    return _in_tasks(_handles(files), file_tasks.read_rows, schema, anything_as_text=anything_as_text)
+    return _in_tasks(
+        _handles(files), file_tasks.read_rows, schema, anything_as_text=anything_as_text
+    )
 
 
 def rows(decoded: DataFrame) -> DataFrame:

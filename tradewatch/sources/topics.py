@@ -80,7 +80,8 @@ class FolderTopic:
 
     def sink(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that publishes a stream of messages exactly once."""
-        return file_sink(self._as_records(messages), self.path, checkpoint).partitionBy("dead_letter")
+        writer = file_sink(self._as_records(messages), self.path, checkpoint)
+        return writer.partitionBy("dead_letter")
 
     def publish(self, messages: DataFrame) -> None:
         """Publish a batch of messages."""

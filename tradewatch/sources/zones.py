@@ -75,5 +75,5 @@ def read_clean_zone(
     spark: SparkSession, clean_path: str, id_column: str | None = None, file_format: str = "json"
 ) -> DataFrame:
     """The clean trades under their declared schema, which saves a scan to infer it."""
-    schema = CLEAN_SCHEMA if id_column is None else f"{identifier(id_column)} bigint, {CLEAN_SCHEMA}"
-    return spark.read.schema(schema).format(file_format).load(clean_path)
+    id_field = "" if id_column is None else f"{identifier(id_column)} bigint, "
+    return spark.read.schema(id_field + CLEAN_SCHEMA).format(file_format).load(clean_path)

@@ -27,7 +27,7 @@ _STORED = (
     " messages array<struct<record_offset: bigint, appended_at: timestamp, message: string>>,"
     " is_full boolean"
 )
-_MESSAGE = "struct(record_offset, appended_at, message)"
+_ENTRY = "struct(record_offset, appended_at, message)"
 
 
 def _block_starts(messages: DataFrame, held: DataFrame | None, size: int) -> DataFrame:
@@ -61,23 +61,25 @@ def _cut(messages: DataFrame, held: DataFrame | None, size: int, prefix: str) ->
     blocks = broadcast_if_small(_block_starts(messages, held, size))
     within = "row_number() OVER (PARTITION BY partition_id, block ORDER BY record_offset) - 1"
     numbered = (
-        messages.selectExpr("*", f"{within} AS within")
+        messages.selectExpr("*", f"{within} AS within", f"{_ENTRY} AS entry")
         .join(blocks, ["partition_id", "block"])
-        .selectExpr("partition_id", "start + within AS position", "record_offset", _MESSAGE + " AS m")
+        .selectExpr("partition_id", "start + within AS position", "record_offset", "entry")
     )
     # A placeholder after each partition's last message keeps its next batch in existence.
-    placeholders = blocks.where("is_last").selectExpr("partition_id", "start + size", "high", "NULL")
-    numbered = numbered.union(placeholders)
+    ends = blocks.where("is_last")
+    numbered = numbered.union(ends.selectExpr("partition_id", "start + size", "high", "NULL"))
     if held is not None:
-        waiting = held.selectExpr("partition_id", "batch_number", "explode(messages) AS m")
+        waiting = held.selectExpr(
+            "partition_id", f"batch_number * {size} AS start", "explode(messages) AS entry"
+        )
         numbered = numbered.union(
-            waiting.selectExpr("partition_id", f"batch_number * {size}", "m.record_offset", "m")
+            waiting.selectExpr("partition_id", "start", "entry.record_offset", "entry")
         )
     batches = aggregate(
         numbered,
         ["partition_id", f"position div {size} AS batch_number"],
         last_offset="max(record_offset)",
-        messages="sort_array(collect_list(m))",
+        messages="sort_array(collect_list(entry))",
     )
     flushed_at = f"get(messages, {size - 1}).appended_at"
     return batches.selectExpr(

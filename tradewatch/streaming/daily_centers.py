@@ -97,9 +97,9 @@ def _take_in(points: DataFrame, batch_id: int, start: Model, folder: str) -> Non
     with cached(points.sortWithinPartitions("landed_date")) as ordered:
         for (day,) in sorted(fetch(ordered.select("landed_date").distinct(), "landing dates")):
             state = state.opening(day)
-            judge = [start.moved_to(state.opening_center)]
-            assigned = kmeans.assign(ordered.where(f"landed_date = DATE'{day}'"), judge)
-            state = state.adding(kmeans.cluster_totals(assigned, judge)[0])
+            opening = [start.moved_to(state.opening_center)]
+            assigned = kmeans.assign(ordered.where(f"landed_date = DATE'{day}'"), opening)
+            state = state.adding(kmeans.cluster_totals(assigned, opening)[0])
             saved += state.rows()
     table.replace_dates(spark.createDataFrame(pa.Table.from_pylist(saved, _LAYOUT)), batch_id)
 

@@ -49,11 +49,12 @@ def land(
     """
     objects = decode_records(records, fields=()).where("is_object")
     lines = objects.selectExpr("replace(replace(message, chr(10), ' '), chr(13), ' ') AS value")
-    return file_sink(lines, raw_path, checkpoint, "text").option("maxRecordsPerFile", lines_per_file)
+    writer = file_sink(lines, raw_path, checkpoint, "text")
+    return writer.option("maxRecordsPerFile", lines_per_file)
 
 
 def set_aside(records: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Keep the records that `land` passes over, byte for byte, with partition, offset and reason."""
+    """Keep the records that `land` passes over, unchanged, with partition, offset and reason."""
     unreadable = decode_records(records, fields=()).where("NOT is_object")
     explained = unreadable.selectExpr(
         "* EXCEPT (message, is_object)",

@@ -30,7 +30,11 @@ def _scored_records(records: DataFrame, model: Model, rules: Rules) -> DataFrame
 
 
 def score_topic(
-    records: DataFrame, model: Model, scored_path: str, checkpoint: str, rules: Rules = DEFAULT_RULES
+    records: DataFrame,
+    model: Model,
+    scored_path: str,
+    checkpoint: str,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataStreamWriter:
     """Validate and score every record, and append the trades to a Parquet folder."""
     return file_sink(_scored_records(records, model, rules), scored_path, checkpoint)
