@@ -17,6 +17,7 @@ from tradewatch.jobs.loading import LoadReport
 from tradewatch.plans import warehouse
 from tradewatch.plans.sql import duckdb_sql
 from tradewatch.sources import catalog, stage, tables
+from tradewatch.sources.sinks import file_sink
 from tradewatch.streaming import run, stage_loads
 
 TARGET = StructType().add("symbol", "string").add("price", "double").add("flag", "integer")
@@ -83,6 +84,14 @@ def test_files_that_agree_load_past_unreadable_ones(spark, tmp_path):
     assert_same_rows(prices, [(1.5,), (None,), (7.0,)])
 
 
+def test_files_of_a_crashed_micro_batch_are_not_loaded(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"sound.parquet": SOUND})
+    folder, rows = str(tmp_path / "out put"), spark.readStream.schema(TARGET).parquet(source)
+    run(file_sink(rows, folder, str(tmp_path / "progress")))
+    write_files(tmp_path / "out put", {"part-never-committed.parquet": SOUND})
+    assert loading.load_folder(spark, folder, "streamed") == LoadReport(1, 0, 2, 0)
+
+
 def test_column_types_are_those_that_spark_reads(spark, tmp_path):
     content = parquet_bytes(
         small=pa.array([1], pa.int8()),

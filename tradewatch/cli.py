@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch import defaults, plans
@@ -131,7 +132,7 @@ def _list(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _describe(spark: SparkSession, args: Arguments) -> DataFrame:
     """Describe the columns of the Parquet files below a folder."""
-    footers = stage.footers(stage.data_files(stage.list_folder(spark, args.location)))
+    footers = stage.footers(stage.list_data_files(spark, args.location))
     return stage.describe_columns(footers).orderBy("first_position", "column_name")
 
 
@@ -191,7 +192,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tradewatch {args.command}").getOrCreate()
     try:
         result = args.handler(spark, args)
-    except (ValueError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"tradewatch {args.command}: {error}\n")
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)

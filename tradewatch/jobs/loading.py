@@ -65,7 +65,7 @@ def load_folder(
     Files that agree are copied by Spark's own reader, and the rows are counted against their
     footers. If files disagree or rows are missing, they are loaded one by one instead.
     """
-    files = stage.data_files(stage.list_folder(spark, location))
+    files = stage.list_data_files(spark, location)
     template = create_table(files, table, warehouse, in_file_order=True)
     if not template.schema.fields:
         raise FileNotFoundError(f"There is no readable Parquet file below {location}.")

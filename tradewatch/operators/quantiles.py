@@ -115,6 +115,17 @@ def exact_quantiles(
     return {group: bracket.low for group, bracket in brackets.items()}
 
 
+def in_few_partitions(rows: DataFrame) -> DataFrame:
+    """`rows` in no more partitions than keep the cluster busy, without a shuffle.
+
+    Every partition yields a sketch and one task merges them all, so their number must follow the
+    size of the cluster rather than that of the data.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 def quantiles(
     rows: DataFrame, value: str, quantile: float, error: float, by: str = "0"
 ) -> dict[Group, float]:
@@ -125,5 +136,5 @@ def quantiles(
     if error == 0:
         return exact_quantiles(rows, value, quantile, by)
     estimate = f"percentile_approx({value}, {number(quantile)}, {math.ceil(1 / error)})"
-    grouped = rows.selectExpr("*", f"{by} AS _group")
+    grouped = in_few_partitions(rows).selectExpr("*", f"{by} AS _group")
     return dict(fetch(aggregate(grouped, ["_group"], estimate=estimate), "groups"))

@@ -10,7 +10,7 @@ from tradewatch.bounded import broadcast_if_small
 from tradewatch.functions.clock import utc_date
 from tradewatch.functions.literals import constant, number
 from tradewatch.operators.columns import aggregate, named
-from tradewatch.operators.quantiles import exact_quantiles
+from tradewatch.operators.quantiles import exact_quantiles, in_few_partitions
 from tradewatch.operators.scoring import flag
 
 # A day's scores are summarised by this many evenly spaced quantiles of this accuracy. Together
@@ -39,7 +39,7 @@ def estimates(
 ) -> DataFrame:
     """The sketched quantile at each accuracy (1 / rank error), and how many trades it flags."""
     sketches = [f"percentile_approx(anomaly_score, {number(quantile)}, {a})" for a in accuracies]
-    cuts = [number(cut or 0) for cut in scored.selectExpr(*sketches).first()]
+    cuts = [number(cut or 0) for cut in in_few_partitions(scored).selectExpr(*sketches).first()]
     flagged = ", ".join(
         f"struct({accuracy} AS accuracy, count(*) AS trades, {cut} AS threshold,"
         f" count_if(anomaly_score >= {cut}) AS flagged_trades)"

@@ -56,8 +56,8 @@ def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many records and bytes each reader group has yet to read on each partition."""
-    commits = tables.read_table(spark, data_dir, "offset_commits")
-    return offsets.lag(inputs.trade_topic(data_dir).read(spark), commits)
+    records = tables.read_table(spark, data_dir, "topic_records", for_parsing=False)
+    return offsets.lag(records, tables.read_table(spark, data_dir, "offset_commits"))
 
 
 def reconcile_topic_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:

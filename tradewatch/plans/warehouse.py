@@ -27,7 +27,7 @@ def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that wait at the stage, with their size and time of change."""
-    return stage.listing(_stage(spark, data_dir))
+    return stage.listing(tables.read_table(spark, data_dir, "stage_files", for_parsing=False))
 
 
 def infer_stage_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def load_newest(spark: SparkSession, path: str) -> Model:
     """The model with the greatest id."""
     latest = load_latest(spark, path, 1)
     if not latest:
-        raise LookupError(f"No model has been saved at {path}.")
+        raise FileNotFoundError(f"No model has been saved at {path}.")
     return latest[0]
 
 

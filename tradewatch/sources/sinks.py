@@ -16,7 +16,7 @@ def require_replaceable(spark: SparkSession, path: str, names: str = _BATCH_OUTP
     """Refuse `path` unless it is new or holds only `names`. A stream's folder is append-only."""
     is_result = not storage.exists(spark, path) or (
         storage.file_size(spark, path) is None
-        and not storage.exists(spark, f"{path}/_spark_metadata")
+        and not storage.is_stream_output(spark, path)
         and storage.count_matching(spark, f"{path}/{names}")
         == storage.count_matching(spark, f"{path}/*")
     )
@@ -39,7 +39,7 @@ def file_sink(
     checkpoint on a used folder would therefore lose rows, and is refused.
     """
     spark = rows.sparkSession
-    is_used = storage.count_matching(spark, f"{path}/_spark_metadata/[0-9]*") > 0
+    is_used = storage.count_matching(spark, f"{path}/{storage.STREAM_LOG}/[0-9]*") > 0
     if is_used and not storage.exists(spark, f"{checkpoint}/offsets"):
         raise ValueError(f"{path} was written under another checkpoint than {checkpoint}.")
     return rows.writeStream.format(file_format).options(path=path, checkpointLocation=checkpoint)

@@ -38,6 +38,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Its subfolders are dealt out to tasks for listing, and so are the files for whatever follows.
     """
+    if not storage.exists(spark, folder) or storage.file_size(spark, folder) is not None:
+        raise FileNotFoundError(f"There is no folder {folder}.")
     entries = spark.range(1, numPartitions=1).selectExpr(
         "'' AS file_path",
         f"{text(storage.qualified(spark, folder))} AS location",
@@ -51,6 +53,26 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return entries.where("NOT is_folder").drop("is_folder")
 
 
+def _below(spark: SparkSession, folder: str) -> str:
+    """The `path` of a row of Spark's binary file source, relative to `folder`."""
+    return f"substring(path, {len(storage.qualified(spark, folder).rstrip('/')) + 2})"
+
+
+def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`list_folder` without the markers, checksums and unfinished output that writers leave.
+
+    In a stream's folder only the stream's log tells finished files from those of a crashed batch.
+    """
+    if not storage.is_stream_output(spark, folder):
+        return list_folder(spark, folder).where(f"NOT file_path RLIKE {text(_HIDDEN_PATH)}")
+    return spark.read.load(folder, "binaryFile").selectExpr(
+        f"{_below(spark, folder)} AS file_path",
+        "path AS location",
+        "length AS size_bytes",
+        "modificationTime AS modified_at",
+    )
+
+
 def stream_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -59,19 +81,13 @@ def stream_folder(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    root = text(storage.qualified(spark, folder).rstrip("/") + "/")
     return reader.load(folder, schema=schema).selectExpr(
-        f"replace(path, {root}, '') AS file_path",
+        f"{_below(spark, folder)} AS file_path",
         "modificationTime AS modified_at",
         "content AS file_bytes",
     )
 
 
-def data_files(files: DataFrame) -> DataFrame:
-    """A stage without the markers, checksums and unfinished output that writers leave behind."""
-    return files.where(f"NOT file_path RLIKE {text(_HIDDEN_PATH)}")
-
-
 def listing(files: DataFrame) -> DataFrame:
     """The path, size and time of change of every file."""
     size = "bigint(length(file_bytes))" if "file_bytes" in files.columns else "size_bytes"

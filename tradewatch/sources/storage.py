@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 from tradewatch.workspace import unique_name
 
+STREAM_LOG = "_spark_metadata"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -22,6 +24,11 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(target).getLen() if system.isFile(target) else None
 
 
+def is_stream_output(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes this folder, in which case Spark reads only the files in its log."""
+    return exists(spark, f"{path}/{STREAM_LOG}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, target = _resolve(spark, path)
     system.mkdirs(target)

@@ -36,7 +36,6 @@ SCHEMAS = {
 _COSTLY_TABLES = {
     "ticker_frames": (["frame_id"], 4),
     "topic_records": (["partition_id", "record_offset"], 4),
-    "raw_trades": (["line_id"], 4),
     "raw_objects": (["object_key"], 128),
     "stage_files": (["file_path"], 128),
 }
@@ -61,10 +60,16 @@ def _spread(rows: DataFrame, name: str, file_size: int | None) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 2 * splits else rows
 
 
-def read_as(spark: SparkSession, path: str, name: str, *extra: str) -> DataFrame:
-    """Parquet at `path` that has the columns of the table `name`, and any `extra` ones."""
+def read_as(
+    spark: SparkSession, path: str, name: str, *extra: str, for_parsing: bool = True
+) -> DataFrame:
+    """Parquet at `path` that has the columns of the table `name`, and any `extra` ones.
+
+    Rows that are not read `for_parsing` are never worth spreading.
+    """
     rows = spark.read.schema(", ".join((SCHEMAS[name], *extra))).parquet(path)
-    return _spread(rows, name, storage.file_size(spark, path))
+    is_costly = for_parsing and name in _COSTLY_TABLES
+    return _spread(rows, name, storage.file_size(spark, path)) if is_costly else rows
 
 
 def stream_as(
@@ -82,8 +87,10 @@ def stream_as(
     return _spread(reader.parquet(path), name, size)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, table_path(data_dir, name), name)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, for_parsing: bool = True
+) -> DataFrame:
+    return read_as(spark, table_path(data_dir, name), name, for_parsing=for_parsing)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

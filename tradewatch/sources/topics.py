@@ -33,8 +33,10 @@ class FolderTopic:
     partitions: int = 8
     files_per_batch: int | None = None
 
-    def _all_records(self, spark: SparkSession) -> DataFrame:
-        return tables.read_as(spark, self.path, "topic_records", _DEAD_LETTER)
+    def _all_records(self, spark: SparkSession, for_parsing: bool = True) -> DataFrame:
+        return tables.read_as(
+            spark, self.path, "topic_records", _DEAD_LETTER, for_parsing=for_parsing
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records published so far."""
@@ -62,7 +64,8 @@ class FolderTopic:
         if not storage.exists(spark, start_file):
             if not storage.exists(spark, self.path):
                 storage.make_folder(spark, self.path)
-            ends = aggregate(self.read(spark), ["partition_id"], end="max(record_offset) + 1")
+            records = self._all_records(spark, for_parsing=False)
+            ends = aggregate(records, ["partition_id"], end="max(record_offset) + 1")
             start = dict(fetch(ends, "topic partitions")) | dict(committed or {})
             storage.publish_text(spark, start_file, json.dumps(start))
         start = constant(json.loads(storage.read_text(spark, start_file)), "map<string,bigint>")
@@ -85,7 +88,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Publish a batch of messages."""
-        if storage.exists(messages.sparkSession, f"{self.path}/_spark_metadata"):
+        if storage.is_stream_output(messages.sparkSession, self.path):
             raise ValueError(f"A stream writes {self.path}; its readers would not see this batch.")
         self._as_records(messages).write.mode("append").parquet(self.path)
 

@@ -50,13 +50,16 @@ def stream_raw_lines(
 
 
 def read_raw_files(spark: SparkSession, raw_path: str) -> DataFrame:
-    """One row per file, empty ones included, in the shape of the table `raw_objects`."""
+    """One row per file, empty ones included, in the shape of the table `raw_objects`.
+
+    Each file must fit in a task's memory. `read_raw_lines` has no such limit.
+    """
     filled = spark.read.text(raw_path, wholetext=True, recursiveFileLookup=True).selectExpr(
         f"{_relative_key(spark, raw_path)} AS object_key",
         "_metadata.file_modification_time AS modified_at",
         "value AS body",
     )
-    empty = stage.data_files(stage.list_folder(spark, raw_path)).where("size_bytes = 0")
+    empty = stage.list_data_files(spark, raw_path).where("size_bytes = 0")
     return filled.union(empty.selectExpr("file_path", "modified_at", "''"))
 
 

@@ -7,6 +7,7 @@ from tradewatch import defaults
 from tradewatch.functions.clock import utc_date
 from tradewatch.functions.messages import TRADE_FIELDS, encode_message
 from tradewatch.operators import frames as feed
+from tradewatch.operators.columns import named
 from tradewatch.operators.decoding import decode_lines, decode_records
 from tradewatch.operators.validation import DEFAULT_RULES, Rules, clean
 from tradewatch.sources.sinks import file_sink
@@ -25,8 +26,9 @@ def normalize_feed(
 ) -> DataStreamWriter:
     """Publish one message for each frame that is a trade in one of `products`.
 
-    A frame that fails to parse or convert is reported as a dead letter with its reason. With
-    `trace`, messages also carry their `frame_id`, so that later stages can point back to it.
+    A frame that fails to parse or convert is counted in the query's progress and sent as a dead
+    letter with its reason. With `trace`, messages also carry their `frame_id`, so that later stages
+    can point back to it.
     """
     fields = (*TRADE_FIELDS, "frame_id") if trace else TRADE_FIELDS
     judged = feed.subscribe(feed.classify(frames), products)
@@ -36,7 +38,8 @@ def normalize_feed(
         " AS payload",
         "outcome != 'trade' AS dead_letter",
     )
-    return topic.sink(messages, checkpoint)
+    counts = named(published="count_if(NOT dead_letter)", failed_frames="count_if(dead_letter)")
+    return topic.sink(messages.observe("frames", *counts), checkpoint)
 
 
 def land(

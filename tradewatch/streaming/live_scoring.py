@@ -45,7 +45,7 @@ def raise_alerts(
 ) -> DataStreamWriter:
     """Follow the folder of `score_topic` and append each anomaly to a folder of alerts."""
     # With its log folder in place, the scored folder is read by that log from the very start.
-    storage.make_folder(spark, f"{scored_path}/_spark_metadata")
+    storage.make_folder(spark, f"{scored_path}/{storage.STREAM_LOG}")
     scored = spark.readStream.schema(SCORED_RECORD).parquet(scored_path)
     return file_sink(anomalies(scored), alerts_path, checkpoint)
 

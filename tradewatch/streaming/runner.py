@@ -1,8 +1,40 @@
 """Running streaming queries."""
 
+import logging
+from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+_SECONDS_BETWEEN_REPORTS = 5
+
+log = logging.getLogger(__name__)
+
+
+def _report(query: StreamingQuery, after: int) -> int:
+    """Log the micro-batches with input since the one numbered `after`; return the last number."""
+    for progress in query.recentProgress:
+        if progress.batchId > after and progress.numInputRows:
+            figures = {"input_rows": progress.numInputRows}
+            for observed in progress.observedMetrics.values():
+                figures |= observed.asDict()
+            log.info("Batch %d into %s: %s", progress.batchId, progress.sink.description, figures)
+            after = progress.batchId
+    return after
+
+
+def _run_together(writers: Sequence[DataStreamWriter], **pace) -> None:
+    with ExitStack() as started:
+        reported = {}
+        for writer in writers:
+            query = writer.trigger(**pace).start()
+            started.callback(query.stop)
+            reported[query] = -1
+        has_ended = not reported
+        while not has_ended:
+            has_ended = any(query.awaitTermination(_SECONDS_BETWEEN_REPORTS) for query in reported)
+            if log.isEnabledFor(logging.INFO):
+                reported = {query: _report(query, last) for query, last in reported.items()}
 
 
 def run(*writers: DataStreamWriter, every: str | None = None) -> None:
@@ -11,13 +43,8 @@ def run(*writers: DataStreamWriter, every: str | None = None) -> None:
     With `every`, such as "10 seconds", the queries instead run side by side at that pace until one
     of them stops or fails, which stops the others.
     """
-    with ExitStack() as started:
-        queries = []
-        for writer in writers:
-            pace = {"processingTime": every} if every else {"availableNow": True}
-            queries.append(writer.trigger(**pace).start())
-            started.callback(queries[-1].stop)
-            if not every:
-                queries[-1].awaitTermination()
-        while queries and not any(query.awaitTermination(1) for query in queries):
-            continue
+    if every:
+        _run_together(writers, processingTime=every)
+        return
+    for writer in writers:
+        _run_together([writer], availableNow=True)
