@@ -58,6 +58,20 @@ def _frame(dice: random.Random) -> str | None:
     return ticker(**fields)
 
 
+def _exports() -> dict[str, bytes]:
+    sound = parquet_bytes(symbol=["BTC-USD", None], price=[1.5, None], volume=[2.0, -1.0])
+    return {
+        "sound.parquet": sound,
+        "copies/sound.parquet": sound,
+        "copies/_SUCCESS": b"",
+        "cut.parquet": sound[:-5],
+        "recased.parquet": parquet_bytes(VOLUME=[3], Side=[" buy"], Timestamp=["soon"], new=[True]),
+        "text.parquet": parquet_bytes(Price=PRICES + BAD_NUMBERS),
+        "no-rows.parquet": parquet_bytes(attempt=pa.array([], pa.int32())),
+        "twice.parquet": parquet_bytes(side=["buy"], SIDE=["sell"]),
+    }
+
+
 def _models() -> pa.Table:
     def model(model_id, seconds, sides, symbols, prices, threshold):
         slots = [1.0, 0.0] + [1.0] + [0.0] * (len(symbols) - 1)
@@ -107,7 +121,7 @@ def write_all(folder: Path) -> None:
         ],
         "ticker_frames": [(n, n % 3, at(_moment(dice)), _frame(dice)) for n in range(600)],
         "raw_objects": [(f"raw/{n}.json", at(n * 9 * HOUR), b) for n, b in enumerate(bodies * 2)],
-        "stage_files": [("a/_SUCCESS", at(0), b""), ("b.parquet", at(1), parquet_bytes(price=[1]))],
+        "stage_files": [(path, at(0), content) for path, content in _exports().items()],
         "index_quotes": quotes + quotes[:9] + [(999, "BTC-USD", at(DAY), float("nan"), 1.0)],
         "products": [
             ("BTC-USD", "Coin", None, "online", 1.0),

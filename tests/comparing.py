@@ -44,7 +44,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

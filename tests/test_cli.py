@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 
 from tests.brute_force import assert_near_rank, assert_settled, distances
-from tests.builders import ticker, write_files
+from tests.builders import SIMPLE_MODEL, ticker, write_files
 from tests.comparing import rows_of, run_sql
 from tradewatch import defaults
 from tradewatch.cli import main
-from tradewatch.plans import feed, named_queries
+from tradewatch.plans import feed, inputs, named_queries
 from tradewatch.plans.sql import duckdb_sql
+from tradewatch.sources import zones
+from tradewatch.sources.models import add, load_all
+from tradewatch.streaming import live_scoring
 
 PLANTED = [100.0 + 10 * n for n in range(11)]
 
@@ -43,6 +46,30 @@ def test_the_stages_one_by_one_find_the_planted_anomalies(spark, capture, tmp_pa
         assert sorted(row.volume for row in flagged.collect()) == PLANTED
 
 
+def test_an_mllib_export_loads_with_its_vectors(spark, awkward_dir, tmp_path):
+    rows = zones.replace_clean_zone(inputs.trades(spark, awkward_dir), f"{tmp_path}/clean")
+    main(["train", f"{tmp_path}/clean", f"{tmp_path}/models", "--mllib"])
+    main(["load", f"{tmp_path}/models/scored_data", "with_vectors"])
+    assert spark.table("with_vectors").where("size(features.values) > 0").count() == rows
+
+
+def test_a_topic_is_scored_while_the_model_is_retrained(spark, awkward_dir, tmp_path):
+    saved, clean, out = (str(tmp_path / name) for name in ("models", "clean", "out"))
+    add(spark, SIMPLE_MODEL, saved)
+    zones.replace_clean_zone(inputs.trades(spark, awkward_dir), clean)
+    main(["watch", f"{awkward_dir}/topic_records.parquet", saved, out, "--retrain-on", clean])
+    trades = run_sql(duckdb_sql("score_topic_stream"), awkward_dir).num_rows
+    assert live_scoring.read_scored_with_models(spark, out).count() == trades
+    assert [model.model_id for model in load_all(spark, saved)] == [1, 2]
+
+
+@pytest.mark.parametrize("command", ["list", "describe", "audit"])
+def test_a_missing_folder_is_named_in_the_error(spark, tmp_path, capsys, command):
+    with pytest.raises(SystemExit):
+        main([command, f"{tmp_path}/nowhere"])
+    assert "nowhere" in capsys.readouterr().err
+
+
 def test_one_command_runs_every_stage(spark, capture, tmp_path):
     output = str(tmp_path / "ranked")
     options = ["--frame-format", "text", "--output", output]
@@ -57,9 +84,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(named_queries())
 
 
-def test_the_whole_chain_returns_exactly_the_highest_scores(spark, sample_dir):
-    ranked = feed.feed_to_ranked_anomalies(spark, sample_dir).toArrow().to_pandas()
-    trades = run_sql(duckdb_sql("ingest_feed_to_clean_zone"), sample_dir).to_pandas()
+def test_the_whole_chain_returns_exactly_the_highest_scores(spark, data_dir):
+    ranked = feed.feed_to_ranked_anomalies(spark, data_dir).toArrow().to_pandas()
+    trades = run_sql(duckdb_sql("ingest_feed_to_clean_zone"), data_dir).to_pandas()
     times = trades.ts.dt.tz_convert("UTC").dt
     categories = (trades.side, trades.symbol)
     slots = [values == label for values in categories for label in values.value_counts().index]
@@ -71,5 +98,5 @@ def test_the_whole_chain_returns_exactly_the_highest_scores(spark, sample_dir):
     assert list(ranked.anomaly_score) == pytest.approx(scores[: len(ranked)])
     assert scores[len(ranked)] < ranked.anomaly_score.min()
     assert_near_rank(ranked.anomaly_score.min(), scores, 0.99, 1e-4)
-    published = run_sql(duckdb_sql("normalize_feed_stream"), sample_dir).to_pandas()
+    published = run_sql(duckdb_sql("normalize_feed_stream"), data_dir).to_pandas()
     assert list(published.set_index("frame_id").price[ranked.frame_id]) == list(ranked.price)

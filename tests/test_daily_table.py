@@ -26,6 +26,9 @@ def test_an_upsert_rewrites_only_its_dates_and_can_be_repeated(spark, table):
         table.upsert(spark.createDataFrame(UPDATES, COLUMNS), "id", keep=["original"])
         assert_same_rows(table.read(), MERGED)
     assert table.version().folders[str(FIRST)] == untouched
+    for folder in table.superseded_folders():
+        assert not any(folder in file for file in table.read().inputFiles())
+    assert len(table.superseded_folders()) == 3
 
 
 def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, table, monkeypatch):

@@ -136,11 +136,11 @@ def test_a_folder_is_loaded_as_its_files_arrive(spark, tmp_path):
     assert_same_rows(paths, [(name,) for name, content in DRIFTING.items() if content])
 
 
-@pytest.fixture(scope="module")
-def sample_files(sample_dir):
-    """Each sample file by path, as a table, or None if it is unreadable."""
+@pytest.fixture
+def staged(data_dir):
+    """Each staged file by path, as a table, or None if it is unreadable."""
     files = {}
-    for row in rows_of(run_sql("FROM stage_files", sample_dir)):
+    for row in rows_of(run_sql("FROM stage_files", data_dir)):
         try:
             table = pq.ParquetFile(io.BytesIO(row["file_bytes"])).read()
             is_clear = len({name.lower() for name in table.column_names}) == table.num_columns
@@ -159,35 +159,35 @@ def loadable_rows(table):
             yield row.get("symbol"), price, volume, row.get("side"), row.get("timestamp")
 
 
-def test_sample_files_load_as_they_would_one_row_at_a_time(spark, sample_dir, sample_files):
+def test_staged_files_load_as_they_would_one_row_at_a_time(spark, data_dir, staged):
     rows, history = [], []
-    for path, table in sample_files.items():
+    for path, table in staged.items():
         kept = [] if table is None else list(loadable_rows(table))
         skipped = 0 if table is None else table.num_rows - len(kept)
         status = "unreadable" if table is None else "incomplete" if skipped else "loaded"
         rows += kept
         history.append((path, status, len(kept), skipped))
-    assert_same_rows(warehouse.load_stage_by_name(spark, sample_dir), rows)
-    assert_same_rows(warehouse.load_new_stage_files(spark, sample_dir), history)
+    assert_same_rows(warehouse.load_stage_by_name(spark, data_dir), rows)
+    assert_same_rows(warehouse.load_new_stage_files(spark, data_dir), history)
 
 
-def test_sample_columns_are_described_and_merged(spark, sample_dir, sample_files):
+def test_staged_columns_are_described_and_merged(spark, data_dir, staged):
     names = {"int32": "int", "int64": "bigint", "bool": "boolean"}
-    readable = [table for table in sample_files.values() if table is not None]
+    readable = [table for table in staged.values() if table is not None]
     seen = {}
     for table in readable:
         for position, field in enumerate(table.schema):
             pair = field.name.lower(), names.get(str(field.type), str(field.type))
             seen.setdefault(pair, []).append((position, field.name))
     described = [(*p, len(u), sorted({name for _, name in u}), min(u)[0]) for p, u in seen.items()]
-    assert_same_rows(warehouse.infer_stage_schema(spark, sample_dir), described)
+    assert_same_rows(warehouse.infer_stage_schema(spark, data_dir), described)
 
-    [found] = rows_of(warehouse.create_table_from_stage(spark, sample_dir))
+    [found] = rows_of(warehouse.create_table_from_stage(spark, data_dir))
     disputed = {name for name, types in Counter(name for name, _ in seen).items() if types > 1}
     widened = {name: "string" if (name, "string") in seen else "double" for name in disputed}
     template = sorted((dict(list(seen)) | widened).items())
     assert [tuple(column.values()) for column in found["template"]] == template
-    assert found["readable_files"] == len(readable) == len(sample_files) - found["skipped_files"]
+    assert found["readable_files"] == len(readable) == len(staged) - found["skipped_files"]
     assert spark.table("stage_template").isEmpty()
 
 

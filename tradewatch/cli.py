@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch import defaults, plans
-from tradewatch.jobs import cleaning, end_to_end, ingestion, loading, modelling
+from tradewatch.jobs import cleaning, end_to_end, ingestion, loading, ml_pipeline, modelling
 from tradewatch.model import Model
 from tradewatch.operators import raw_files
 from tradewatch.operators.features import training_rows
@@ -48,6 +48,7 @@ _ARGUMENTS = {
     "--scaled": {"action": "store_true", "help": "standardise the numeric features"},
     "--quantile": {"type": float, "default": defaults.ANOMALY_QUANTILE},
     "--quantile-error": {"type": float, "default": defaults.QUANTILE_ERROR, "help": "0 is exact"},
+    "--mllib": {"action": "store_true", "help": "fit and also save a Spark ML PipelineModel"},
     "--seed": {"type": int, "default": defaults.SEED},
     "--retrain-on": {"metavar": "CLEAN", "help": "clean zone to retrain on in the background"},
     "--retrain-pause": {"type": float, "default": 3600, "help": "seconds between retrainings"},
@@ -95,8 +96,12 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> modelling.TrainingReport:
     """Fit a model to the clean zone, and save it with the scored trades."""
-    settings = _settings(args)
-    return modelling.train(spark, args.clean, args.models, settings, file_format=args.clean_format)
+    settings, file_format = _settings(args), args.clean_format
+    if not args.mllib:
+        return modelling.train(spark, args.clean, args.models, settings, file_format=file_format)
+    storage.require_apart(spark, args.models, args.clean)
+    trades = zones.read_clean_zone(spark, args.clean, file_format=file_format)
+    return ml_pipeline.train(trades, args.models, settings)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
@@ -156,7 +161,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "clean": (_clean, ("raw", "clean", "--symbols", "--clean-format", "--infer-schema")),
     "audit": (_audit, ("raw", "--symbols", *_RESULT)),
     "compact": (_compact, ("raw", "compacted")),
-    "train": (_train, ("clean", "models", "--clean-format", *_FIT)),
+    "train": (_train, ("clean", "models", "--clean-format", "--mllib", *_FIT)),
     "score": (_score, ("clean", "saved_models", "scored", "--clean-format")),
     "watch": (_watch, ("topic", "saved_models", "scored", "--every", *_RETRAIN)),
     "load": (_load, ("location", "table", "--warehouse")),

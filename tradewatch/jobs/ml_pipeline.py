@@ -6,12 +6,13 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel,
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from tradewatch.jobs.modelling import TrainingReport
 from tradewatch.model import NUMERIC_FEATURES, FeatureSpace, Model
 from tradewatch.operators.features import CATEGORIES, training_rows
 from tradewatch.operators.scoring import score
-from tradewatch.operators.training import DEFAULT_SETTINGS, NoTradesError, Settings, trainer
+from tradewatch.operators.training import DEFAULT_SETTINGS, Settings, trainer
 from tradewatch.sources import models
-from tradewatch.sources.sinks import require_replaceable
+from tradewatch.sources.sinks import replacing, require_replaceable
 
 _INDEXES = [f"{category}_index" for category in CATEGORIES]
 _SLOTS = [f"{category}_ohe" for category in CATEGORIES]
@@ -56,24 +57,36 @@ def as_model(fitted: PipelineModel) -> Model:
     return Model(FeatureSpace(labels["side"], labels["symbol"]), centers)
 
 
-def train(trades: DataFrame, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Fit with MLlib, then replace `<path>/pipeline` and, for the threshold, `<path>/model`."""
+def transform(trades: DataFrame, fitted: PipelineModel, model: Model) -> DataFrame:
+    """Trades, or a stream of them, with the pipeline's vector columns, score and flag."""
+    vectors = fitted.transform(training_rows(trades)).drop("cluster")
+    return score(vectors.withColumn("features_array", vector_to_array("features")), model)
+
+
+def load(spark: SparkSession, path: str) -> tuple[PipelineModel, Model]:
+    """The pipeline and the model that `fit_and_save` saved at `path`."""
+    return PipelineModel.load(f"{path}/pipeline"), models.load_newest(spark, f"{path}/model")
+
+
+def fit_and_save(trades: DataFrame, path: str, settings: Settings = DEFAULT_SETTINGS) -> int:
+    """Fit with MLlib and return the number of training rows.
+
+    Replaces `<path>/pipeline` and, because a pipeline holds no threshold, `<path>/model`.
+    """
     require_replaceable(trades.sparkSession, f"{path}/pipeline", "{metadata,stages}")
     with trainer(trades, settings) as fitter:
-        if fitter.points.isEmpty():
-            raise NoTradesError("There are no clean trades to train on.")
+        row_count = fitter.profile.trades
         fitted = build(settings).fit(fitter.points)
         calibrated = fitter.calibrate([as_model(fitted)])
     fitted.write().overwrite().save(f"{path}/pipeline")
     models.save(trades.sparkSession, calibrated, f"{path}/model")
+    return row_count
 
 
-def load(spark: SparkSession, path: str) -> tuple[PipelineModel, Model]:
-    """What `train` saved at `path`."""
-    return PipelineModel.load(f"{path}/pipeline"), models.load_newest(spark, f"{path}/model")
-
-
-def transform(trades: DataFrame, fitted: PipelineModel, model: Model) -> DataFrame:
-    """Trades, or a stream of them, with the pipeline's vector columns, score and flag."""
-    vectors = fitted.transform(training_rows(trades)).drop("cluster")
-    return score(vectors.withColumn("features_array", vector_to_array("features")), model)
+def train(trades: DataFrame, path: str, settings: Settings = DEFAULT_SETTINGS) -> TrainingReport:
+    """`fit_and_save`, then replace `<path>/scored_data`. Its encodings are Spark ML vectors."""
+    row_count = fit_and_save(trades, path, settings)
+    fitted, model = load(trades.sparkSession, path)
+    scored_path = f"{path}/scored_data"
+    replacing(transform(trades, fitted, model), scored_path).parquet(scored_path)
+    return TrainingReport(row_count, model.threshold, f"{path}/model", scored_path)

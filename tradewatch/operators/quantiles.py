@@ -131,10 +131,11 @@ def quantiles(
 ) -> dict[Group, float]:
     """For each of a few groups, an observed value within `error` of the quantile's rank.
 
-    `error` is a share of the group's size. Any error above 0 takes a single pass.
+    `error` is a share of the group's size. Any error above 0 takes a single pass. The sketch is
+    given half of it, because it tends to use up all that it is allowed.
     """
     if error == 0:
         return exact_quantiles(rows, value, quantile, by)
-    estimate = f"percentile_approx({value}, {number(quantile)}, {math.ceil(1 / error)})"
+    estimate = f"percentile_approx({value}, {number(quantile)}, {math.ceil(2 / error)})"
     grouped = in_few_partitions(rows).selectExpr("*", f"{by} AS _group")
     return dict(fetch(aggregate(grouped, ["_group"], estimate=estimate), "groups"))

@@ -1,11 +1,11 @@
 """Scoring trades by their Euclidean distance to the nearest centre, without leaving the JVM.
 
 The one-hot part of a distance depends only on the trade's side and symbol, so it is worked out
-once per label and looked up. The cost per trade thus does not grow with the number of symbols.
+once per label and looked up. The arithmetic per trade thus does not grow with the symbols.
 Centres are looked up in the same way, which lets one expression serve any number of models.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,37 +35,43 @@ def _clusters(models: Sequence[Model]) -> range:
     return range(max(len(model.centers) for model in models))
 
 
-def _lookup(rows: list, names: Sequence[str], depth: int) -> str:
-    """A literal of `depth` nested arrays that end in structs of doubles."""
-    fields = ", ".join(f"{name}: double" for name in names)
-    return constant(rows, f"{'array<' * depth}struct<{fields}>{'>' * depth}")
-
-
-def _with_model_terms(trades: DataFrame, models: Sequence[Model], choice: str) -> DataFrame:
-    """Add the chosen model's numeric centres, its scaling, and the cost of the trade's labels."""
-    clusters = [f"c{cluster}" for cluster in _clusters(models)]
-    numeric = len(NUMERIC_FEATURES)
-    coordinates = [f"{name}_{cluster}" for cluster in clusters for name in NUMERIC_FEATURES]
-    centers = [dict(zip(coordinates, np.array(m.centers)[:, :numeric].flat)) for m in models]
-    terms = [f"{_lookup(centers, coordinates, 1)}[{choice}] AS _center"]
-    for category in CATEGORIES:
-        known = sorted({label for model in models for label in model.space.labels(category)})
-        costs = [
-            [dict(zip(clusters, row)) for row in model.label_costs(category, [*known, None])]
-            for model in models
-        ]
-        label = position_in(category, known)
-        terms.append(f"{_lookup(costs, clusters, 2)}[{choice}][{label}] AS _{category}")
-    for slot, name in enumerate(NUMERIC_FEATURES):
-        value = f"double({name})"
-        if any(model.space.is_scaled for model in models):
-            shifts, factors = np.array([m.space.scaling() for m in models])[:, :, slot].T.tolist()
-            value = (
-                f"({value} - {constant(shifts, 'array<double>')}[{choice}])"
-                f" * {constant(factors, 'array<double>')}[{choice}]"
-            )
-        terms.append(f"{value} AS _{name}")
-    return trades.selectExpr("*", *terms)
+def _struct_of(names: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"{name}: double" for name in names) + ">"
+
+
+def _numeric_centers(models: Sequence[Model], choice: str) -> str:
+    """The chosen model's centres without their slots: a struct of `price_c0`, `volume_c0`, ..."""
+    names = [f"{name}_c{cluster}" for cluster in _clusters(models) for name in NUMERIC_FEATURES]
+    values = [np.array(model.centers)[:, : len(NUMERIC_FEATURES)].flat for model in models]
+    table = constant([dict(zip(names, row)) for row in values], f"array<{_struct_of(names)}>")
+    return f"{table}[{choice}]"
+
+
+def _label_costs(models: Sequence[Model], choice: str, category: str) -> str:
+    """What the trade's side or symbol adds to each squared distance: a struct of `c0`, `c1`, ..."""
+    names = [f"c{cluster}" for cluster in _clusters(models)]
+    known = sorted({label for model in models for label in model.space.labels(category)})
+    costs = [
+        [dict(zip(names, row)) for row in model.label_costs(category, [*known, None])]
+        for model in models
+    ]
+    table = constant(costs, f"array<array<{_struct_of(names)}>>")
+    return f"{table}[{choice}][{position_in(category, known)}]"
+
+
+def _scaled_feature(models: Sequence[Model], choice: str, name: str) -> str:
+    """A numeric feature as the chosen model sees it."""
+    if not any(model.space.is_scaled for model in models):
+        return f"double({name})"
+    slot, scalings = NUMERIC_FEATURES.index(name), [model.space.scaling() for model in models]
+    shift = constant([shifts[slot] for shifts, _ in scalings], "array<double>")
+    factor = constant([factors[slot] for _, factors in scalings], "array<double>")
+    return f"({name} - {shift}[{choice}]) * {factor}[{choice}]"
+
+
+def _squared_distance(cluster: int) -> str:
+    squares = [f"pow(_{name} - _center.{name}_c{cluster}, 2D)" for name in NUMERIC_FEATURES]
+    return " + ".join([*squares, *(f"_{category}.c{cluster}" for category in CATEGORIES)])
 
 
 def measure(
@@ -78,19 +84,19 @@ def measure(
     if sum(len(model.centers) * model.space.width for model in models) > MAX_MODEL_VALUES:
         raise ValueError("These models are too large for one plan. Score with fewer at a time.")
     trades = with_time_features(trades)
-    clusters = _clusters(models)
-    distances = [
-        " + ".join(f"pow(_{name} - _center.{name}_c{cluster}, 2D)" for name in NUMERIC_FEATURES)
-        + f" + _side.c{cluster} + _symbol.c{cluster} AS _d{cluster}"
-        for cluster in clusters
-    ]
+    distances = {cluster: f"_d{cluster}" for cluster in _clusters(models)}
     measured = (
-        _with_model_terms(trades, models, choice)
-        .selectExpr("*", *distances)
-        .selectExpr("*", f"least({', '.join(f'_d{c}' for c in clusters)}, NULL) AS _least")
+        trades.selectExpr(
+            "*",
+            f"{_numeric_centers(models, choice)} AS _center",
+            *(f"{_label_costs(models, choice, name)} AS _{name}" for name in CATEGORIES),
+            *(f"{_scaled_feature(models, choice, name)} AS _{name}" for name in NUMERIC_FEATURES),
+        )
+        .selectExpr("*", *(f"{_squared_distance(c)} AS {name}" for c, name in distances.items()))
+        .selectExpr("*", f"least({', '.join(distances.values())}, NULL) AS _least")
     )
-    nearest = f"CASE _least {' '.join(f'WHEN _d{c} THEN {c}' for c in clusters)} END"
-    return compute_once(measured, trades.columns, cluster=nearest, **results)
+    matches = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in distances.items())
+    return compute_once(measured, trades.columns, cluster=f"CASE _least {matches} END", **results)
 
 
 def with_nearest(
@@ -119,9 +125,7 @@ def score_by_choice(trades: DataFrame, models: Sequence[Model], choice: str) ->
     """Add `cluster`, `anomaly_score` and `anomaly_prediction` under each row's own model."""
     thresholds = constant([model.threshold for model in models], "array<double>")
     flagged = is_anomaly("sqrt(_least)", f"{thresholds}[{choice}]")
-    return measure(
-        trades, models, choice, anomaly_score="sqrt(_least)", anomaly_prediction=flagged
-    )
+    return measure(trades, models, choice, anomaly_score="sqrt(_least)", anomaly_prediction=flagged)
 
 
 def score(trades: DataFrame, model: Model) -> DataFrame:

@@ -98,7 +98,7 @@ def train_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model as a Spark ML `PipelineModel`, and score with the reloaded one."""
     trades, path = inputs.trades(spark, data_dir), new_folder(spark, "ml-model")
-    ml_pipeline.train(trades, path)
+    ml_pipeline.fit_and_save(trades, path)
     fitted, model = ml_pipeline.load(spark, path)
     return with_center(ml_pipeline.transform(trades, fitted, model), [model])
 

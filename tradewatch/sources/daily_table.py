@@ -98,6 +98,17 @@ class DailyTable:
             ]
             self.replace_dates(old.join(new, key, "full").selectExpr(*merged))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer uses. Ask, and expire them, while no one writes."""
+        version = self.version()
+        current = {} if version is None else version.folders
+        return [
+            f"{self.path}/{write}/{name}"
+            for write in storage.matching_names(self.spark, f"{self.path}/write-*")
+            for name in storage.matching_names(self.spark, f"{self.path}/{write}/_date=*")
+            if current.get(name.removeprefix("_date=")) != write
+        ]
+
     def _commit(self, version: Version) -> None:
         content = json.dumps(vars(version) | {"schema": version.schema.jsonValue()})
         manifest = f"{self.path}/_versions/{version.number:012}.json"
