@@ -17,11 +17,11 @@ from tradewatch.workspace import new_folder
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "ticker_frames")
+    return tables.read_table(spark, data_dir, "ticker_frames", spread=True)
 
 
 def _frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.stream_table(spark, data_dir, "ticker_frames")
+    return tables.stream_table(spark, data_dir, "ticker_frames", spread=True)
 
 
 def _published(spark: SparkSession, data_dir: str, products: frames.Subscription) -> DataFrame:

@@ -9,17 +9,17 @@ from tradewatch.sources import models, tables
 from tradewatch.sources.topics import FolderTopic
 
 
-def raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.as_messages(tables.read_table(spark, data_dir, "raw_trades"))
+def raw_trades(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return tables.as_messages(tables.read_table(spark, data_dir, "raw_trades", spread))
 
 
 def raw_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.as_messages(tables.stream_table(spark, data_dir, "raw_trades"))
 
 
-def trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The clean trades of the raw table, with their `line_id` and `landed_at`."""
-    return clean(raw_trades(spark, data_dir))
+    return clean(raw_trades(spark, data_dir, spread))
 
 
 def trade_topic(data_dir: str) -> FolderTopic:

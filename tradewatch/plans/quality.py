@@ -12,7 +12,7 @@ from tradewatch.workspace import new_folder
 
 
 def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "raw_objects")
+    return tables.read_table(spark, data_dir, "raw_objects", spread=True)
 
 
 def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_new_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw files as they arrive into a zone laid out by trade date, and read it back."""
     folder = new_folder(spark, "dated-zone")
-    lines = raw_files.split_lines(tables.stream_table(spark, data_dir, "raw_objects"))
+    lines = raw_files.split_lines(tables.stream_table(spark, data_dir, "raw_objects", spread=True))
     run(ingest.clean_new_files(lines, f"{folder}/clean", f"{folder}/progress"))
     zone = ingest.read_dated_zone(spark, f"{folder}/clean")
     return zone.select("object_key", "trade_date", *CLEAN_FIELDS)

@@ -56,7 +56,7 @@ def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many records and bytes each reader group has yet to read on each partition."""
-    records = tables.read_table(spark, data_dir, "topic_records", for_parsing=False)
+    records = tables.read_table(spark, data_dir, "topic_records")
     return offsets.lag(records, tables.read_table(spark, data_dir, "offset_commits"))
 
 
@@ -83,7 +83,7 @@ def backfill_raw_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean trades as messages again, and read each back as text."""
     topic = FolderTopic(new_folder(spark, "republished"))
-    ingestion.republish(inputs.trades(spark, data_dir), topic)
+    ingestion.republish(inputs.trades(spark, data_dir, spread=True), topic)
     records = topic.read(spark)
     return records.selectExpr("record_offset AS line_id", f"{utf8_text('payload')} AS message")
 

@@ -69,7 +69,8 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the trades into a zone, train on it, flag the top 1%, and read the saved scores."""
     folder = new_folder(spark, "training")
-    zones.replace_clean_zone(inputs.trades(spark, data_dir), f"{folder}/clean", "line_id")
+    trades = inputs.trades(spark, data_dir, spread=True)
+    zones.replace_clean_zone(trades, f"{folder}/clean", "line_id")
     report = modelling.train(spark, f"{folder}/clean", f"{folder}/models", id_column="line_id")
     model = models.load_newest(spark, report.model_path)
     return with_center(spark.read.parquet(report.scored_path), [model])

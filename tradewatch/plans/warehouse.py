@@ -22,12 +22,12 @@ log = logging.getLogger(__name__)
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "stage_files")
+    return tables.read_table(spark, data_dir, "stage_files", spread=True)
 
 
 def list_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that wait at the stage, with their size and time of change."""
-    return stage.listing(tables.read_table(spark, data_dir, "stage_files", for_parsing=False))
+    return stage.listing(tables.read_table(spark, data_dir, "stage_files"))
 
 
 def infer_stage_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def load_stage_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged files as they arrive, each once, and give the history of their outcomes."""
     folder = new_folder(spark, "stage-loads")
-    files = tables.stream_table(spark, data_dir, "stage_files")
+    files = tables.stream_table(spark, data_dir, "stage_files", spread=True)
     run(stage_loads.load_new_files(files, StructType.fromDDL(loading.TRADE_TABLE), folder))
     return stage_loads.read_history(spark, folder)
 
@@ -70,7 +70,8 @@ def load_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scored trades as Parquet and load the table `scored_trades` from that folder."""
     location = new_folder(spark, "scored")
     model = inputs.newest_model(spark, data_dir)
-    scored = encode(score(inputs.trades(spark, data_dir), model), model.space).selectExpr(
+    trades = inputs.trades(spark, data_dir, spread=True)
+    scored = encode(score(trades, model), model.space).selectExpr(
         "line_id",
         "price",
         "volume",

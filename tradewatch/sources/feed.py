@@ -13,7 +13,7 @@ def stream_frames(spark: SparkSession, path: str, file_format: str = "parquet")
     connection. Such ids are stable but do not rise, so they give a folder topic no order.
     """
     if file_format == "parquet":
-        return tables.stream_as(spark, path, "ticker_frames")
+        return tables.stream_as(spark, path, "ticker_frames", spread=True)
     files = spark.readStream.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path", "_metadata.file_modification_time AS received_at", "value AS body"
     )

@@ -31,11 +31,12 @@ SCHEMAS = {
     ),
 }
 
-# The tables whose rows cost more to parse than to shuffle: their keys, and the megabytes of a
-# split that a scan can be counted on to make. Rows that are whole files come in huge row groups.
-_COSTLY_TABLES = {
+# For the tables that can be spread: their keys, and the megabytes of a split that a scan can be
+# counted on to make. Rows that are whole files come in huge row groups.
+_SPREADING = {
     "ticker_frames": (["frame_id"], 4),
     "topic_records": (["partition_id", "record_offset"], 4),
+    "raw_trades": (["line_id"], 4),
     "raw_objects": (["object_key"], 128),
     "stage_files": (["file_path"], 128),
 }
@@ -48,32 +49,33 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _spread(rows: DataFrame, name: str, file_size: int | None) -> DataFrame:
-    """Deal out the rows of a lone file whose scan would leave most cores idle.
-
-    Folders and large files are never shuffled for this.
-    """
-    if file_size is None or name not in _COSTLY_TABLES:
+    if file_size is None:
         return rows
-    keys, split_megabytes = _COSTLY_TABLES[name]
+    keys, split_megabytes = _SPREADING[name]
     splits = math.ceil(file_size / (split_megabytes * _MEGABYTE))
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, file_size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, *keys) if tasks > 2 * splits else rows
 
 
 def read_as(
-    spark: SparkSession, path: str, name: str, *extra: str, for_parsing: bool = True
+    spark: SparkSession, path: str, name: str, *extra: str, spread: bool = False
 ) -> DataFrame:
     """Parquet at `path` that has the columns of the table `name`, and any `extra` ones.
 
-    Rows that are not read `for_parsing` are never worth spreading.
+    Ask to `spread` rows that cost more to process than to shuffle. A lone file whose scan would
+    leave most cores idle is then dealt out to them. Folders and large files never are.
     """
     rows = spark.read.schema(", ".join((SCHEMAS[name], *extra))).parquet(path)
-    is_costly = for_parsing and name in _COSTLY_TABLES
-    return _spread(rows, name, storage.file_size(spark, path)) if is_costly else rows
+    return _spread(rows, name, storage.file_size(spark, path)) if spread else rows
 
 
 def stream_as(
-    spark: SparkSession, path: str, name: str, *extra: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    name: str,
+    *extra: str,
+    spread: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """`read_as` as a stream. `files_per_batch` limits how much a micro-batch takes on."""
     reader = spark.readStream.schema(", ".join((SCHEMAS[name], *extra)))
@@ -84,17 +86,16 @@ def stream_as(
         # A stream cannot start from a lone file, but it can from a pattern that matches just that.
         folder, separator, file_name = path.rpartition("/")
         path = f"{folder}{separator}{{{file_name}}}"
-    return _spread(reader.parquet(path), name, size)
+    rows = reader.parquet(path)
+    return _spread(rows, name, size) if spread else rows
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, for_parsing: bool = True
-) -> DataFrame:
-    return read_as(spark, table_path(data_dir, name), name, for_parsing=for_parsing)
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return read_as(spark, table_path(data_dir, name), name, spread=spread)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_as(spark, table_path(data_dir, name), name)
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return stream_as(spark, table_path(data_dir, name), name, spread=spread)
 
 
 def as_messages(raw_trades: DataFrame) -> DataFrame:

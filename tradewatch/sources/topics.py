@@ -21,10 +21,14 @@ from tradewatch.sources.sinks import file_sink
 
 BROKERS_SETTING = "spark.tradewatch.brokers"
 
-_DEAD_LETTER = "dead_letter boolean"
+_RECORDS = ("topic_records", "dead_letter boolean")
 _KAFKA_LATEST = -1
 
 
+def _without_dead_letters(records: DataFrame) -> DataFrame:
+    return records.where("dead_letter IS NOT TRUE").drop("dead_letter")
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet records. A message's `source_id` serves as its offset."""
@@ -33,14 +37,12 @@ class FolderTopic:
     partitions: int = 8
     files_per_batch: int | None = None
 
-    def _all_records(self, spark: SparkSession, for_parsing: bool = True) -> DataFrame:
-        return tables.read_as(
-            spark, self.path, "topic_records", _DEAD_LETTER, for_parsing=for_parsing
-        )
+    def _all_records(self, spark: SparkSession, spread: bool = False) -> DataFrame:
+        return tables.read_as(spark, self.path, *_RECORDS, spread=spread)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records published so far."""
-        return self._all_records(spark).where("dead_letter IS NOT TRUE").drop("dead_letter")
+        return _without_dead_letters(self._all_records(spark, spread=True))
 
     def read_dead_letters(self, spark: SparkSession) -> DataFrame:
         """The reports on input that could not be published."""
@@ -49,9 +51,9 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the first on."""
         records = tables.stream_as(
-            spark, self.path, "topic_records", _DEAD_LETTER, files_per_batch=self.files_per_batch
+            spark, self.path, *_RECORDS, spread=True, files_per_batch=self.files_per_batch
         )
-        return records.where("dead_letter IS NOT TRUE").drop("dead_letter")
+        return _without_dead_letters(records)
 
     def join(
         self, spark: SparkSession, checkpoint: str, committed: Mapping[int, int] | None = None
@@ -64,7 +66,7 @@ class FolderTopic:
         if not storage.exists(spark, start_file):
             if not storage.exists(spark, self.path):
                 storage.make_folder(spark, self.path)
-            records = self._all_records(spark, for_parsing=False)
+            records = self._all_records(spark)
             ends = aggregate(records, ["partition_id"], end="max(record_offset) + 1")
             start = dict(fetch(ends, "topic partitions")) | dict(committed or {})
             storage.publish_text(spark, start_file, json.dumps(start))
