@@ -13,7 +13,7 @@ from tradewatch.operators.scoring import score
 from tradewatch.operators.validation import clean, clean_records
 from tradewatch.plans import inputs, training
 from tradewatch.plans.sql import duckdb_sql
-from tradewatch.sources import models, tables
+from tradewatch.sources import models, storage, tables
 from tradewatch.sources.topics import FolderTopic
 from tradewatch.streaming import count_batches, daily_centers, live_scoring, monitors, run
 
@@ -115,6 +115,30 @@ def test_a_day_may_arrive_in_several_batches(spark, awkward_dir, in_pieces, mode
     assert latest.centers[-1] == pytest.approx(max(at_once)[2])
 
 
+def test_a_batch_that_fails_between_days_applies_no_day_twice(spark, tmp_path, monkeypatch):
+    rows = [
+        (day, at(day * DAY), "BTC-USD", str(100 + 10 * day), "1", "buy", "2025-03-03")
+        for day in range(3)
+    ]
+    raw = tables.stream_as(spark, deliver(tmp_path / "in", "raw_trades", rows), "raw_trades")
+    folder, publish = str(tmp_path / "out"), storage.publish_text
+    writer = daily_centers.update_centers(clean(tables.as_messages(raw)), SIMPLE_MODEL, folder)
+
+    def fail_on_the_last_day(session, path, content):
+        if "2025-03-05" in path:
+            raise OSError("connection lost")
+        publish(session, path, content)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(storage, "publish_text", fail_on_the_last_day)
+        run(writer)
+    assert daily_centers.current_model(spark, folder, SIMPLE_MODEL).centers[0][0] == 105
+    run(writer)
+    history = daily_centers.read_history(spark, folder).where("cluster = 0")
+    expected = [(100.0, 1, 1), (105.0, 1, 2), (110.0, 1, 3)]
+    assert_same_rows(history.selectExpr("center[0]", "new_trades", "total_trades"), expected)
+
+
 def test_scores_and_alerts_are_written_once(spark, awkward_dir, in_pieces, model):
     def job(records, out):
         return [

@@ -1,18 +1,16 @@
 """Keeping a model's centres current from a stream, one landing day at a time.
 
 A day's trades go to the nearest centre as it stood before that day, and each centre is the mean of
-all trades it has ever received. Counts and sums are saved with the centres, so history is never
-read again and a day may arrive in any number of micro-batches.
+all trades it has ever received. Counts and sums are saved with the centres after each day, so
+history is never read again and a day may arrive in any number of micro-batches.
 """
 
-from dataclasses import dataclass
-from datetime import date
+import json
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradewatch.bounded import fetch
@@ -20,93 +18,84 @@ from tradewatch.functions.clock import utc_date
 from tradewatch.model import Model
 from tradewatch.operators import kmeans
 from tradewatch.operators.features import MODEL_INPUTS, with_time_features
-from tradewatch.sources.daily_table import DailyTable
+from tradewatch.sources import storage
 from tradewatch.sources.sinks import batch_sink
 from tradewatch.workspace import cached
 
-_VECTOR = pa.list_(pa.float64())
-_LAYOUT = pa.schema(
-    {
-        "landed_date": pa.date32(),
-        "cluster": pa.int32(),
-        "center": _VECTOR,
-        "new_trades": pa.int64(),
-        "total_trades": pa.int64(),
-        "opening_center": _VECTOR,
-        "total_sum": _VECTOR,
-    }
+_HISTORY = (
+    "landed_date date, batch_id bigint, center array<array<double>>, new_trades array<bigint>,"
+    " total_trades array<bigint>"
 )
-_PER_CLUSTER = _LAYOUT.names[2:]
 
 
 @dataclass(frozen=True)
-class _Day:
-    """The saved rows of one date; each array has one entry per cluster."""
+class _State:
+    """The clusters after one micro-batch's trades of one day. Arrays have an entry per cluster."""
 
-    landed_date: date | None
+    landed_date: str
+    batch_id: int
+    opening_center: np.ndarray
     center: np.ndarray
     new_trades: np.ndarray
     total_trades: np.ndarray
-    opening_center: np.ndarray
     total_sum: np.ndarray
 
-    def opening(self, day: date) -> "_Day":
-        """The state in which trades of `day` are taken in."""
+    def on(self, day: str) -> "_State":
+        """The state in which trades of the ISO date `day` are taken in."""
+        if day < self.landed_date:
+            raise ValueError(f"Trades landed on {day} arrived after those of {self.landed_date}.")
         if day == self.landed_date:
             return self
-        if self.landed_date is not None and day < self.landed_date:
-            raise ValueError(f"Trades landed on {day} arrived after those of {self.landed_date}.")
-        none = np.zeros_like(self.new_trades)
-        return _Day(day, self.center, none, self.total_trades, self.center, self.total_sum)
+        no_trades = np.zeros_like(self.new_trades)
+        return replace(self, landed_date=day, opening_center=self.center, new_trades=no_trades)
 
-    def adding(self, totals: kmeans.ClusterTotals) -> "_Day":
+    def adding(self, totals: kmeans.ClusterTotals, batch_id: int) -> "_State":
         trades, sums = self.total_trades + totals.trades, self.total_sum + totals.sums
         sizes = trades[:, None]
-        center = np.where(sizes > 0, sums / np.maximum(sizes, 1), self.center)
-        new_trades = self.new_trades + totals.trades
-        return _Day(self.landed_date, center, new_trades, trades, self.opening_center, sums)
-
-    def rows(self) -> list[dict]:
-        return [
-            {"landed_date": self.landed_date, "cluster": cluster}
-            | {name: getattr(self, name)[cluster].tolist() for name in _PER_CLUSTER}
-            for cluster in range(len(self.center))
-        ]
+        return replace(
+            self,
+            batch_id=batch_id,
+            center=np.where(sizes > 0, sums / np.maximum(sizes, 1), self.center),
+            new_trades=self.new_trades + totals.trades,
+            total_trades=trades,
+            total_sum=sums,
+        )
 
 
-def _table(spark: SparkSession, folder: str) -> DailyTable:
-    return DailyTable(spark, folder, "landed_date")
+def _save(spark: SparkSession, state: _State, folder: str) -> None:
+    path = f"{folder}/days/{state.landed_date}-{state.batch_id:012}.json"
+    storage.publish_text(spark, path, json.dumps(vars(state), default=np.ndarray.tolist))
 
 
-def _last_day(table: DailyTable, start: Model) -> _Day:
-    dates = table.version().folders
-    if not dates:
-        nothing, centers = kmeans.ClusterTotals.empty(start), np.array(start.centers)
-        return _Day(None, centers, nothing.trades, nothing.trades, centers, nothing.sums)
-    rows = sorted(fetch(table.read({max(dates)}), "clusters"))
-    return _Day(rows[0].landed_date, *(np.array([row[n] for row in rows]) for n in _PER_CLUSTER))
+def _last_saved(spark: SparkSession, folder: str, start: Model) -> _State:
+    names = storage.matching_names(spark, f"{folder}/days/*.json", last=1)
+    if not names:
+        empty, centers = kmeans.ClusterTotals.empty(start), np.array(start.centers)
+        return _State("", -1, centers, centers, empty.trades, empty.trades, empty.sums)
+    saved = json.loads(storage.read_text(spark, f"{folder}/days/{names[0]}"))
+    arrays = {name: np.array(value) for name, value in saved.items() if isinstance(value, list)}
+    return _State(**saved | arrays)
 
 
 def _take_in(points: DataFrame, batch_id: int, start: Model, folder: str) -> None:
-    spark = points.sparkSession
-    table = _table(spark, folder)
-    if table.version().batch_id == batch_id:
-        return
-    state, saved = _last_day(table, start), []
+    state = _last_saved(points.sparkSession, folder, start)
     # Sorted by date, most cached blocks hold one date, and each day's pass skips the others.
     with cached(points.sortWithinPartitions("landed_date")) as ordered:
-        for (day,) in sorted(fetch(ordered.select("landed_date").distinct(), "landing dates")):
-            state = state.opening(day)
+        dates = fetch(ordered.select("landed_date").distinct(), "landing dates")
+        for day in sorted(date.isoformat() for (date,) in dates):
+            was_applied = state.batch_id == batch_id and day <= state.landed_date
+            if was_applied:
+                continue
+            state = state.on(day)
             opening = [start.moved_to(state.opening_center)]
             assigned = kmeans.assign(ordered.where(f"landed_date = DATE'{day}'"), opening)
-            state = state.adding(kmeans.cluster_totals(assigned, opening)[0])
-            saved += state.rows()
-    table.replace_dates(spark.createDataFrame(pa.Table.from_pylist(saved, _LAYOUT)), batch_id)
+            state = state.adding(kmeans.cluster_totals(assigned, opening)[0], batch_id)
+            _save(points.sparkSession, state, folder)
 
 
 def update_centers(trades: DataFrame, start: Model, folder: str) -> DataStreamWriter:
     """Move the centres of `start` with clean trades that arrive in order of their landing day."""
-    _table(trades.sparkSession, folder).create_if_absent(from_arrow_schema(_LAYOUT))
+    storage.make_folder(trades.sparkSession, f"{folder}/days")
     points = with_time_features(trades).selectExpr(
         *MODEL_INPUTS, f"{utc_date('landed_at')} AS landed_date"
     )
@@ -115,9 +104,16 @@ def update_centers(trades: DataFrame, start: Model, folder: str) -> DataStreamWr
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every cluster's centre after each landing day, with its trades of that day and so far."""
-    return _table(spark, folder).read().drop("opening_center", "total_sum")
+    clusters = "posexplode(arrays_zip(center, new_trades, total_trades)) AS (cluster, figures)"
+    return (
+        spark.read.json(f"{folder}/days", _HISTORY)
+        .selectExpr("*", "max(batch_id) OVER (PARTITION BY landed_date) AS last_batch_id")
+        .where("batch_id = last_batch_id")
+        .selectExpr("landed_date", clusters)
+        .selectExpr("landed_date", "cluster", "figures.*")
+    )
 
 
 def current_model(spark: SparkSession, folder: str, start: Model) -> Model:
     """`start` with the latest centres, ready to be scored with or saved."""
-    return start.moved_to(_last_day(_table(spark, folder), start).center)
+    return start.moved_to(_last_saved(spark, folder, start).center)
