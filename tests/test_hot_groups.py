@@ -6,7 +6,8 @@ from tests.builders import CLEAN_TRADE, at
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tradewatch import bounded
 from tradewatch.functions.messages import TRADE_FIELDS
-from tradewatch.operators import enrichment, market_context, ranking, reconciliation
+from tradewatch.operators import market_context, ranking, reconciliation
+from tradewatch.operators.quotes import with_latest_quote
 from tradewatch.operators.validation import clean_records
 from tradewatch.plans import inputs, named_queries
 from tradewatch.plans.sql import duckdb_sql
@@ -18,7 +19,7 @@ def test_quotes_are_found_across_slices_and_periods(spark, awkward_dir, period_s
         "line_id", "symbol", "ts", "price", "anomaly_prediction"
     )
     quotes = spark.read.parquet(f"{awkward_dir}/index_quotes.parquet")
-    found = enrichment.with_latest_quote(trades, quotes, "line_id", period_seconds, 3)
+    found = with_latest_quote(trades, quotes, "line_id", period_seconds, 3)
     assert_matches_sql(found, duckdb_sql("enrich_with_quotes"), awkward_dir)
 
 

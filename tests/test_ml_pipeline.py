@@ -2,6 +2,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
 
+from tests.builders import CLEAN_TRADE, at
 from tests.comparing import assert_same_rows
 from tradewatch.jobs import ml_pipeline
 from tradewatch.operators.features import CATEGORIES, training_rows
@@ -38,6 +39,12 @@ def test_an_imported_pipeline_scores_a_stream_as_mllib_assigns_it(
     assert_same_rows(found, [tuple(row) for row in expected])
 
 
+def test_a_single_trade_gives_a_single_centre(spark):
+    trade = spark.createDataFrame([(1, "ADA-USD", "sell", 0.1, 0.7, at(0))], CLEAN_TRADE)
+    model = ml_pipeline.as_model(ml_pipeline.build().fit(training_rows(trade).coalesce(1)))
+    assert model.centers == ((0.1, 0.7, 0, 2, 1, 1),)
+
+
 def test_a_pipeline_without_centres_is_refused(fitted_elsewhere):
     with pytest.raises(ValueError, match="k-means pipeline"):
         ml_pipeline.as_model(PipelineModel(fitted_elsewhere.stages[:-1]))

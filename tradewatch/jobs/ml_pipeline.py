@@ -20,7 +20,10 @@ _VECTOR_INPUTS = [*NUMERIC_FEATURES, *_SLOTS]
 
 
 def build(settings: Settings = DEFAULT_SETTINGS) -> Pipeline:
-    """The unfitted pipeline. Its vectors equal those of `features.encode`."""
+    """The unfitted pipeline. Its vectors equal those of `features.encode`.
+
+    The solver works by rows, because the block solver can fail on fewer trades than clusters.
+    """
     if settings.scaled:
         raise ValueError("The ML pipeline has no scaling; train scaled models with `Trainer`.")
     return Pipeline(
@@ -33,6 +36,7 @@ def build(settings: Settings = DEFAULT_SETTINGS) -> Pipeline:
                 k=settings.clusters,
                 maxIter=settings.max_iterations,
                 seed=settings.seed,
+                solver="row",
             ),
         ]
     )

@@ -1,18 +1,13 @@
-"""Putting scored trades next to other data: products, quotes and notices."""
+"""Putting scored trades next to the product list and the market's notices."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.bounded import broadcast_if_small
-from tradewatch.functions.clock import HOUR, MINUTE, period, period_start
+from tradewatch.functions.clock import HOUR, period_start
 from tradewatch.functions.literals import identifier
 from tradewatch.operators.columns import aggregate, named
 from tradewatch.operators.segments import with_segment
-from tradewatch.workspace import materialize
-
-QUOTE_PERIOD = 5 * MINUTE
-MIN_TRADES_PER_SLICE = 10_000
-SLICES_PER_TASK = 8
 
 
 def with_products(trades: DataFrame, products: DataFrame) -> DataFrame:
@@ -26,82 +21,6 @@ def with_products(trades: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def usable_quotes(quotes: DataFrame) -> DataFrame:
-    """One quote per symbol and instant, the one with the greatest id, with its `mid_price`."""
-    usable = quotes.where(
-        "symbol IS NOT NULL AND quoted_at IS NOT NULL"
-        " AND bid > 0 AND bid < double('inf') AND ask > 0 AND ask < double('inf')"
-    )
-    return aggregate(
-        usable,
-        ["symbol", "quoted_at"],
-        quote_id="max(quote_id)",
-        mid_price="max_by((bid + ask) / 2, quote_id)",
-    )
-
-
-def with_latest_quote(
-    trades: DataFrame,
-    quotes: DataFrame,
-    id_column: str = "line_id",
-    period_seconds: int = QUOTE_PERIOD,
-    min_slice: int = MIN_TRADES_PER_SLICE,
-) -> DataFrame:
-    """As-of join: add the symbol's latest usable quote at or before `ts`, however old it is.
-
-    Trades and quotes are merged in time order within short periods, each of which opens with the
-    last quote of the periods before it. A period that would fill much of a task is cut into slices
-    that each see all its quotes, but never into so many that copied quotes outnumber its trades.
-    """
-    keys = ["symbol", "_period"]
-    timed = trades.selectExpr("*", f"{period('ts', period_seconds)} AS _period")
-    offers = usable_quotes(quotes).selectExpr(
-        "symbol",
-        f"{period('quoted_at', period_seconds)} AS _period",
-        "struct(quoted_at, quote_id, mid_price) AS _quote",
-    )
-    activity = aggregate(timed, keys, trades="count(*)").join(
-        aggregate(offers, keys, quotes="count(*)", closing="max(_quote)"), keys, "full"
-    )
-    periods = materialize(
-        activity.selectExpr(
-            *keys,
-            "trades",
-            "quotes",
-            "last(closing, true) OVER (PARTITION BY symbol ORDER BY _period"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _quote",
-        ).where("trades > 0")
-    )
-    tasks = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_size = periods.selectExpr(f"sum(trades) div {tasks * SLICES_PER_TASK}").scalar()
-    sliced = periods.withColumn("fair_size", fair_size).selectExpr(
-        *keys, f"int(ceil(trades / greatest(quotes, fair_size, {min_slice}))) AS _slices"
-    )
-    busy = broadcast_if_small(sliced.where("_slices > 1"))
-    openings = periods.where("_quote IS NOT NULL").selectExpr(*keys, "_quote")
-
-    quote_rows = offers.unionByName(openings).join(busy, keys, "left")
-    quote_rows = quote_rows.selectExpr(
-        *keys, "_quote", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
-    )
-    trade_rows = timed.join(busy, keys, "left").selectExpr(
-        "* EXCEPT (_slices)", f"pmod(hash({identifier(id_column)}), coalesce(_slices, 1)) AS _slice"
-    )
-    merged = trade_rows.unionByName(quote_rows, allowMissingColumns=True).selectExpr(
-        "*",
-        "last(_quote, true) OVER (PARTITION BY symbol, _period, _slice"
-        " ORDER BY coalesce(_quote.quoted_at, ts), _quote IS NULL"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _latest",
-    )
-    return merged.where("_quote IS NULL").selectExpr(
-        *map(identifier, trades.columns),
-        "_latest.quote_id",
-        "_latest.quoted_at",
-        "_latest.mid_price",
-        "price / _latest.mid_price AS price_ratio",
-    )
-
-
 def during_notices(scored: DataFrame, notices: DataFrame) -> DataFrame:
     """For every notice, the trades and anomalies of its symbol, or of all, within its period.
 

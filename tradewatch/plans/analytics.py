@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.operators import analytics, enrichment, ranking
 from tradewatch.operators.market_context import with_market_context
+from tradewatch.operators.quotes import with_latest_quote
 from tradewatch.operators.scoring import score
 from tradewatch.operators.validation import clean
 from tradewatch.plans import inputs
@@ -90,7 +91,7 @@ def enrich_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every trade with the latest outside quote, to tell bad prints from market moves."""
     quotes = tables.read_table(spark, data_dir, "index_quotes")
-    return enrichment.with_latest_quote(_priced(spark, data_dir), quotes)
+    return with_latest_quote(_priced(spark, data_dir), quotes)
 
 
 def anomalies_during_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from tradewatch.sources.topics import FolderTopic
 
 
 def raw_trades(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The lines of the raw table, with the five trade fields as unchecked text."""
     return tables.as_messages(tables.read_table(spark, data_dir, "raw_trades", spread))
 
 
 def raw_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`raw_trades` as a stream from its beginning."""
     return tables.as_messages(tables.stream_table(spark, data_dir, "raw_trades"))
 
 
@@ -23,14 +25,17 @@ def trades(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFram
 
 
 def trade_topic(data_dir: str) -> FolderTopic:
+    """The captured records of the trade topic."""
     return FolderTopic(tables.table_path(data_dir, "topic_records"))
 
 
 def models_path(data_dir: str) -> str:
+    """Where the saved models are."""
     return tables.table_path(data_dir, "saved_models")
 
 
 def newest_model(spark: SparkSession, data_dir: str) -> Model:
+    """The saved model with the greatest id."""
     return models.load_newest(spark, models_path(data_dir))
 
 

@@ -22,6 +22,7 @@ _MACROS = {
 
 
 def has_sql(name: str) -> bool:
+    """Whether SQL states the result of `name`. Fitted and approximate results have none."""
     return files(__name__).joinpath(f"{name}.sql").is_file()
 
 

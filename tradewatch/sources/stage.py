@@ -8,12 +8,13 @@ import json
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tradewatch.bounded import fetch
 from tradewatch.functions.literals import identifier, text
-from tradewatch.operators.columns import aggregate, named
+from tradewatch.operators.columns import aggregate
 from tradewatch.sources import file_tasks, storage
 
 _ENTRY = (
@@ -132,12 +133,18 @@ class Template:
     is_uniform: bool
 
 
+def _merged_field(column: Row) -> dict:
+    widened = "double" if column.numeric else "string"
+    kind = json.loads(column.type_json) if column.agreed else widened
+    return {"name": column.name, "type": kind, "nullable": True, "metadata": {}}
+
+
 def template(files: DataFrame, in_file_order: bool = False) -> Template:
     """Merge the files' columns by lower-case name, sorted by name unless `in_file_order`.
 
     Where types disagree, numbers widen to double and anything else to string.
     """
-    # A null entry stands for the file itself, so that files are counted in the same aggregation.
+    # A null column stands for the file itself, so that files are counted in the same aggregation.
     entries = footers(files).selectExpr(
         "row_count",
         "posexplode(concat(array(NULL), coalesce(columns, array()))) AS (place, column)",
@@ -145,28 +152,20 @@ def template(files: DataFrame, in_file_order: bool = False) -> Template:
     merged = aggregate(
         entries,
         ["lower(column.name) AS name"],
-        place="min(place)" if in_file_order else "min(0)",
-        agreed="min(column.type) <=> max(column.type)",
+        place="min(place)",
+        agreed="min(column.type) = max(column.type)",
         numeric=f"every(column.type RLIKE {text(_NUMERIC_TYPE)})",
         type_json="min(column.type_json)",
-        tally="struct(count(row_count), count_if(row_count IS NULL), coalesce(sum(row_count), 0))",
+        readable="count(row_count)",
+        skipped="count_if(row_count IS NULL)",
+        row_count="coalesce(sum(row_count), 0)",
     )
-    column_type = """IF(agreed, type_json, IF(numeric, '"double"', '"string"'))"""
-    columns, tally, agreed = merged.agg(
-        *named(
-            columns=f"sort_array(collect_list(struct(place, name, {column_type}))"
-            " FILTER (WHERE name IS NOT NULL))",
-            tally="max(tally) FILTER (WHERE name IS NULL)",
-            agreed="every(agreed)",
-        )
-    ).first()
-    fields = [
-        {"name": name, "type": json.loads(kind), "nullable": True, "metadata": {}}
-        for _, name, kind in columns
-    ]
-    readable, skipped, row_count = tally or (0, 0, 0)
-    schema = StructType.fromJson({"fields": fields})
-    return Template(schema, readable, skipped, row_count, bool(agreed))
+    columns = {row.name: row for row in fetch(merged, "column names")}
+    total = columns.pop(None, Row(readable=0, skipped=0, row_count=0))
+    ordered = sorted(columns.values(), key=lambda c: (c.place if in_file_order else 0, c.name))
+    schema = StructType.fromJson({"fields": [_merged_field(column) for column in ordered]})
+    is_uniform = all(column.agreed for column in ordered)
+    return Template(schema, total.readable, total.skipped, total.row_count, is_uniform)
 
 
 def decode(files: DataFrame, target: StructType, anything_as_text: bool = False) -> DataFrame:

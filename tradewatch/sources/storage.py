@@ -14,6 +14,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     system, target = _resolve(spark, path)
     return system.exists(target)
 
@@ -30,6 +31,7 @@ def is_stream_output(spark: SparkSession, path: str) -> bool:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     system, target = _resolve(spark, path)
     system.mkdirs(target)
 

@@ -45,6 +45,7 @@ _BYTES_WORTH_A_TASK = 192 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table `name` lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -91,10 +92,12 @@ def stream_as(
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table `name` of a data folder; see `read_as`."""
     return read_as(spark, table_path(data_dir, name), name, spread=spread)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table `name` of a data folder as a stream."""
     return stream_as(spark, table_path(data_dir, name), name, spread=spread)
 
 
