@@ -30,7 +30,8 @@ Batches = Iterable[pa.RecordBatch]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a location that Spark has spelled out in full."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
@@ -42,7 +43,7 @@ def list_entries(entries: Batches, schema: pa.Schema, recursive: bool) -> Iterat
     for batch in entries:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(schema)
         for folder in batch.filter(batch["is_folder"]).to_pylist():
-            system, path = _locate(folder["location"])
+            system, path = locate(folder["location"])
             path, inside = path.rstrip("/"), []
             for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
                 name = info.path.removeprefix(path)
@@ -72,7 +73,7 @@ def _open(file: dict) -> pq.ParquetFile:
     if "file_bytes" in file:
         source = pa.BufferReader(file["file_bytes"])
     else:
-        system, path = _locate(file["location"])
+        system, path = locate(file["location"])
         source = system.open_input_file(path)
     parquet = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
     names = [name.lower() for name in parquet.schema_arrow.names]
