@@ -11,12 +11,20 @@ PUBLISH_RETRIES = 5
 RAW_PREFIX = "raw/stock-data"
 BATCH_SIZE = 100
 
+# The most that one micro-batch of a stream takes from files, or from a source that counts records.
+BYTES_PER_BATCH = 4 * 1024**3
+RECORDS_PER_BATCH = 50_000_000
+
 # K-means: the number of clusters, the iteration limit, and the move that counts as standing still.
 CLUSTERS = 5
 MAX_ITERATIONS = 20
 CENTER_TOLERANCE = 1e-4
 SEED = 7
 
+# How many starts a fit compares, and the share of a cluster's cost that is not worth another step.
+STARTS = 4
+SETTLED_GAIN = 0.005
+
 # Scores from this quantile up are anomalies. The error is a share of the ranks; 0 means exact.
 ANOMALY_QUANTILE = 0.99
 QUANTILE_ERROR = 1e-4

@@ -117,10 +117,6 @@ class Profile:
             counts[pair[CATEGORIES.index(category)]] += group.trades
         return tuple(sorted(counts, key=lambda label: (-counts[label], label)))
 
-    def of_symbol(self, symbol: str) -> Moments:
-        """The moments of one market."""
-        return Moments.pooled([group for pair, group in self.groups.items() if pair[1] == symbol])
-
     def space(self, scaled: bool = False) -> FeatureSpace:
         """The feature space of these trades, standardised by sample deviation if `scaled`."""
         labels = [self.labels(category) for category in CATEGORIES]

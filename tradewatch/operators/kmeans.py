@@ -10,17 +10,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tradewatch import defaults
 from tradewatch.bounded import fetch
+from tradewatch.functions.literals import constant
 from tradewatch.model import NUMERIC_FEATURES, Model
 from tradewatch.operators.columns import aggregate
 from tradewatch.operators.features import CATEGORIES, MODEL_INPUTS
 from tradewatch.operators.scoring import for_each_model, with_nearest
 
-# A fit has settled when no cluster could shed more than this share of its squared distances.
-SETTLED_GAIN = 0.005
+# A fit that is cut off while a cluster could still shed more than this share loses to any other.
+TOLERABLE_GAIN = 0.05
+
+# Keeps the odds of a draw finite when the square of an absurd price overflows.
+_LONGEST_SQUARE = 1e280
 
 log = logging.getLogger(__name__)
 
@@ -53,17 +57,22 @@ def assign(points: DataFrame, models: Sequence[Model]) -> DataFrame:
     return with_nearest(for_each_model(points, models), models, "model")
 
 
-def cluster_totals(assigned: DataFrame, models: Sequence[Model]) -> list[ClusterTotals]:
-    """Sum up assigned trades. Grouping by label stands in for summing the one-hot slots."""
+def _cells(assigned: DataFrame, **more: str) -> list[Row]:
+    """Sums per model, cluster, side and symbol. The labels stand in for the one-hot slots."""
     cells = aggregate(
         assigned,
         ["model", "cluster", *CATEGORIES],
         trades="count(*)",
         means=f"array({', '.join(f'avg({name})' for name in NUMERIC_FEATURES)})",
         squared_distance="sum(squared_distance)",
+        **more,
     )
+    return sorted(fetch(cells, "combinations of cluster, side and symbol"))
+
+
+def _totals(cells: Sequence[Row], models: Sequence[Model]) -> list[ClusterTotals]:
     totals = [ClusterTotals.empty(model) for model in models]
-    for cell in sorted(fetch(cells, "combinations of cluster, side and symbol")):
+    for cell in cells:
         mean = models[cell.model].space.vectors(cell.means, [cell.side], [cell.symbol])[0]
         totals[cell.model].trades[cell.cluster] += cell.trades
         totals[cell.model].sums[cell.cluster] += cell.trades * mean
@@ -71,22 +80,77 @@ def cluster_totals(assigned: DataFrame, models: Sequence[Model]) -> list[Cluster
     return totals
 
 
-def _farthest_vectors(points: DataFrame, models: Sequence[Model]) -> dict[int, np.ndarray]:
-    """By position in `models`, the vector that lies farthest from every centre, if any is off."""
-    off_center = assign(points, models).where("squared_distance > 0")
-    farthest = f"max(struct(squared_distance, {', '.join(MODEL_INPUTS)}))"
-    return {
-        position: models[position].space.vectors(numbers, [side], [symbol])[0]
-        for position, (_, *numbers, side, symbol) in fetch(
-            aggregate(off_center, ["model"], farthest=farthest), "models"
-        )
+def cluster_totals(assigned: DataFrame, models: Sequence[Model]) -> list[ClusterTotals]:
+    """Sum up assigned trades for each cluster of each model."""
+    return _totals(_cells(assigned), models)
+
+
+def _totals_and_draws(
+    points: DataFrame, models: Sequence[Model], salts: Sequence[int]
+) -> tuple[list[ClusterTotals], dict[int, np.ndarray]]:
+    """`cluster_totals`, and in the same scan a further centre by each model's position.
+
+    As in k-means++, a vector's odds are its squared distance. Each runs an exponential race at
+    that rate, timed by a hash of its values, so the winner is the same however the trades are
+    partitioned. A model on whose centres all trades lie gets none.
+    """
+    hashed = f"xxhash64({constant(salts, 'array<bigint>')}[model], {', '.join(MODEL_INPUTS)})"
+    uniform = f"(shiftrightunsigned({hashed}, 12) + 0.5D) / {2**52}L"
+    speed = f"least(squared_distance, {_LONGEST_SQUARE}D) / -ln({uniform})"
+    cells = _cells(
+        assign(points, models).selectExpr("*", f"{speed} AS speed"),
+        speed="max(speed)",
+        winner=f"array({', '.join(f'max_by({name}, speed)' for name in NUMERIC_FEATURES)})",
+    )
+    draws = {
+        cell.model: models[cell.model].space.vectors(cell.winner, [cell.side], [cell.symbol])[0]
+        for cell in sorted(cells, key=lambda cell: cell.speed)
+        if cell.speed > 0
     }
+    return _totals(cells, models), draws
 
 
-def _has_settled(model: Model, totals: ClusterTotals) -> bool:
-    gains = totals.trades * totals.shifts(model) ** 2
-    costs = totals.squared_distance
-    return bool(totals.trades.all() and np.all((gains <= SETTLED_GAIN * costs) | (costs == 0)))
+@dataclass
+class _Fit:
+    """One start on its way to `clusters` centres. It competes with those of the same `contest`.
+
+    `unrest` is the greatest share of its cost that a cluster could shed, once the fit has ended.
+    """
+
+    model: Model
+    clusters: int
+    moves_left: int
+    cost: float = np.inf
+    saving: float = np.inf
+    has_moved: bool = False
+    unrest: float = np.inf
+
+    @property
+    def contest(self) -> tuple[str | None, int]:
+        return self.model.symbol, self.clusters
+
+    def advance(self, totals: ClusterTotals, draw: np.ndarray | None, settled_gain: float) -> None:
+        """End here, or move the centres to their means and add `draw` if one is missing."""
+        occupied, costs = totals.trades > 0, totals.squared_distance
+        is_short = occupied.sum() < self.clusters and costs.any()
+        if occupied.all() and not is_short:
+            self.saving = self.cost - costs.sum() if np.isfinite(self.cost) else np.inf
+            self.cost = costs.sum()
+            gains = totals.trades * totals.shifts(self.model) ** 2
+            unrest = np.nan_to_num(gains[costs > 0] / costs[costs > 0], nan=1).max(initial=0)
+            if (self.has_moved and unrest <= settled_gain) or not self.moves_left:
+                self.unrest = unrest
+                return
+            self.has_moved, self.moves_left = True, self.moves_left - 1
+        centers = np.where((costs == 0)[:, None], self.model.centers, totals.means(self.model))
+        added = [draw] if is_short and draw is not None else []
+        self.model = self.model.moved_to([*centers[occupied], *added])
+
+    def is_beaten(self, rival: "_Fit") -> bool:
+        """Whether an ended rival stays cheaper even if all further moves save like the last."""
+        is_final = rival.contest == self.contest and rival.unrest <= TOLERABLE_GAIN
+        lowest = self.cost - (self.moves_left + 1) * self.saving
+        return is_final and np.isfinite(self.saving) and rival.cost < lowest
 
 
 def converge(
@@ -94,39 +158,41 @@ def converge(
     starts: Sequence[Model],
     clusters: Sequence[int],
     max_iterations: int = defaults.MAX_ITERATIONS,
+    settled_gain: float = defaults.SETTLED_GAIN,
+    seed: int = defaults.SEED,
 ) -> list[Model]:
-    """Fit each of `starts` to `points`, with its own number of `clusters`, in shared scans.
+    """Fit each of `starts` to all `points`, with its own number of `clusters`, in shared scans.
+
+    Each scan moves the centres to their means, and draws one more for a start that lacks any. So a
+    model has fewer centres than asked for only if it has fewer distinct vectors. A start settles
+    when no centre could shed more than `settled_gain` of its squared distances by moving. It stops
+    sooner if it is beaten, or after `max_iterations` moves with all its centres.
 
-    A centre that ends up without trades is replaced by the farthest trade, so a model has fewer
-    centres than asked for only if it has fewer distinct vectors. Centres come back sorted, which
-    keeps cluster numbers independent of the random start.
+    Of the starts with the same symbol and number of clusters, the one that costs least over all
+    points is returned. Its centres are sorted, to number them stably.
     """
-    models = list(starts)
-    moving = list(range(len(models)))
-    for iteration in range(max_iterations):
-        current = [models[index] for index in moving]
-        measured = zip(moving, current, cluster_totals(assign(points, current), current))
-        moving, short = [], []
-        for index, model, totals in measured:
-            occupied = totals.trades > 0
-            if occupied.sum() < clusters[index] and totals.squared_distance.any():
-                short.append(index)
-            elif iteration > 0 and _has_settled(model, totals):
-                continue
-            on_center = (totals.squared_distance == 0)[:, None]
-            centers = np.where(on_center, model.centers, totals.means(model))
-            models[index] = model.moved_to(centers[occupied])
-            moving.append(index)
-        if short:
-            lacking = [models[index] for index in short]
-            for position, vector in _farthest_vectors(points, lacking).items():
-                model = lacking[position]
-                models[short[position]] = model.moved_to([*model.centers, vector])
+    fits = [_Fit(start, count, max_iterations) for start, count in zip(starts, clusters)]
+    random, moving = np.random.default_rng(seed), fits
+    for _ in range(2 * (max_iterations + max(clusters))):
+        models = [fit.model for fit in moving]
+        if any(len(fit.model.centers) < fit.clusters for fit in moving):
+            salts = random.integers(2**63, size=len(models)).tolist()
+            totals, draws = _totals_and_draws(points, models, salts)
+        else:
+            totals, draws = cluster_totals(assign(points, models), models), {}
+        for position, fit in enumerate(moving):
+            fit.advance(totals[position], draws.get(position), settled_gain)
+        moving = [f for f in moving if np.isinf(f.unrest) and not any(map(f.is_beaten, fits))]
         if not moving:
             break
-    else:
-        log.warning("%d model(s) still moved after %d iterations", len(moving), max_iterations)
-    return [model.moved_to(sorted(model.centers)) for model in models]
+    winners = []
+    for contest in dict.fromkeys(fit.contest for fit in fits):
+        rivals = (fit for fit in fits if fit.contest == contest)
+        best = min(rivals, key=lambda fit: (fit.unrest > TOLERABLE_GAIN, fit.cost))
+        if best.unrest > settled_gain:
+            log.warning("The best fit still moved after %d iterations", max_iterations)
+        winners.append(best.model.moved_to(sorted(best.model.centers)))
+    return winners
 
 
 def follow(

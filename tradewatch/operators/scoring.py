@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tradewatch.functions.literals import constant, number, position_in
+from tradewatch.functions.literals import constant, number, position_in, text
 from tradewatch.model import NUMERIC_FEATURES, Model
 from tradewatch.operators.columns import compute_once
 from tradewatch.operators.features import CATEGORIES, with_time_features
@@ -24,10 +24,14 @@ def for_each_model(trades: DataFrame, models: Sequence[Model]) -> DataFrame:
 
     Models of single markets each get their own market's trades. Other models get all trades.
     """
-    if all(model.symbol is not None for model in models):
-        position = position_in("symbol", [model.symbol for model in models])
-        return trades.selectExpr("*", f"{position} AS model").where(f"model < {len(models)}")
-    return trades.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS model")
+
+    def judging(symbol: str | None) -> list[int]:
+        return [place for place, model in enumerate(models) if model.symbol in (None, symbol)]
+
+    positions = constant(judging(None), "array<int>")
+    if markets := {model.symbol: judging(model.symbol) for model in models if model.symbol}:
+        positions = f"coalesce({constant(markets, 'map<string,array<int>>')}[symbol], {positions})"
+    return trades.selectExpr("*", f"explode({positions}) AS model")
 
 
 def _clusters(models: Sequence[Model]) -> range:
@@ -128,9 +132,21 @@ def score_by_choice(trades: DataFrame, models: Sequence[Model], choice: str) ->
     return measure(trades, models, choice, anomaly_score="sqrt(_least)", anomaly_prediction=flagged)
 
 
-def score(trades: DataFrame, model: Model) -> DataFrame:
-    """Add the time features, `cluster`, `anomaly_score` and `anomaly_prediction`."""
-    return score_by_choice(trades, [model], "0")
+def own_model(models: Sequence[Model]) -> str:
+    """The position of the last of `models` that judges the trade's market; null if none does."""
+    cases = [
+        f"WHEN {'true' if model.symbol is None else f'symbol = {text(model.symbol)}'} THEN {place}"
+        for place, model in enumerate(models)
+    ]
+    return f"CASE {' '.join(reversed(cases))} END"
+
+
+def score(trades: DataFrame, *models: Model) -> DataFrame:
+    """Add the time features, `cluster`, `anomaly_score` and `anomaly_prediction`.
+
+    Each trade is scored by its `own_model`. One whose market has no model stays, unscored.
+    """
+    return score_by_choice(trades, models, own_model(models))
 
 
 def score_with_each(trades: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -1,110 +1,33 @@
-"""Starting centres for k-means, good enough that only a few passes over all trades remain.
+"""Where k-means starts. Every start is made of means over all trades; none comes from a sample.
 
-Spark draws a weighted sample of fixed expected size in which far-out trades are favoured (Bachem,
-Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", KDD 2018). Several
-k-means++ starts are compared on that sample. The centres themselves are fitted to all trades.
+A start with fewer centres than the model needs gets the others from `kmeans.converge`, which draws
+them from all trades, differently for each start.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import DataFrame
-
-from tradewatch.bounded import fetch
-from tradewatch.functions.literals import constant
-from tradewatch.model import NUMERIC_FEATURES, FeatureSpace
-from tradewatch.operators.columns import aggregate
-from tradewatch.operators.features import CATEGORIES, MODEL_INPUTS, Profile
-
-SAMPLE_SIZE = 4096
-MIN_SAMPLE_PER_SYMBOL = 256
-STARTS = 4
-STEPS_PER_START = 40
-
-# Keeps weighted sums finite when the square of an absurd price overflows.
-_LONGEST_SQUARE = 1e280
-
-
-@dataclass(frozen=True)
-class Sample:
-    """Vectors, the number of trades that each stands for, and their symbols."""
-
-    vectors: np.ndarray
-    weights: np.ndarray
-    symbols: np.ndarray
-
-    def of_symbol(self, symbol: str) -> "Sample":
-        chosen = self.symbols == symbol
-        return Sample(self.vectors[chosen], self.weights[chosen], self.symbols[chosen])
-
-    def mean(self) -> np.ndarray:
-        return np.average(self.vectors, axis=0, weights=self.weights)
-
-
-def draw_sample(points: DataFrame, profile: Profile, space: FeatureSpace, seed: int) -> Sample:
-    """Sample each symbol, half evenly and half by squared distance from the symbol's mean."""
-    symbols = profile.labels("symbol")
-    half = max(SAMPLE_SIZE / len(symbols), MIN_SAMPLE_PER_SYMBOL) / 2
-    emphasis = space.scaling()[1] ** 2
-    odds = {}
-    for symbol in symbols:
-        market = profile.of_symbol(symbol)
-        spread = market.trades * (market.variances @ emphasis)
-        slopes = emphasis * (half / spread if spread > 0 else 0)
-        odds[symbol] = [half / market.trades, *market.means, *slopes]
-    far_out = " + ".join(
-        f"pow({name} - odds[{1 + slot}], 2) * odds[{1 + len(NUMERIC_FEATURES) + slot}]"
-        for slot, name in enumerate(NUMERIC_FEATURES)
-    )
-    drawn = (
-        points.selectExpr("*", f"{constant(odds, 'map<string,array<double>>')}[symbol] AS odds")
-        .selectExpr(*MODEL_INPUTS, f"least(1D, odds[0] + nanvl({far_out}, 0D)) AS chance")
-        .where(f"rand({seed}) < chance")
-    )
-    rows = sorted(fetch(aggregate(drawn, MODEL_INPUTS, weight="sum(1 / chance)"), "sampled trades"))
-    sides, row_symbols = ([row[category] for row in rows] for category in CATEGORIES)
-    vectors = space.vectors([row[: len(NUMERIC_FEATURES)] for row in rows], sides, row_symbols)
-    return Sample(vectors, np.array([row.weight for row in rows]), np.array(row_symbols))
-
-
-def _squared_distances(sample: Sample, center: np.ndarray) -> np.ndarray:
-    differences = sample.vectors - center
-    return np.minimum(np.einsum("ij,ij->i", differences, differences), _LONGEST_SQUARE)
 
+from tradewatch.model import FeatureSpace, Model
+from tradewatch.operators.features import Profile
 
-def _complete(sample: Sample, centers: list, clusters: int, random: np.random.Generator) -> list:
-    """Add centres by k-means++ until there are `clusters` or every vector lies on one."""
-    nearest = np.min([_squared_distances(sample, center) for center in centers], axis=0)
-    while len(centers) < clusters and nearest.any():
-        odds = sample.weights * nearest
-        centers = [*centers, random.choice(sample.vectors, p=odds / odds.sum())]
-        nearest = np.minimum(nearest, _squared_distances(sample, centers[-1]))
-    return centers
 
+def _mean(profile: Profile, space: FeatureSpace, symbol: str | None) -> np.ndarray:
+    """The mean vector of one market's trades, or of all trades."""
+    groups = {pair: group for pair, group in profile.groups.items() if symbol in (None, pair[1])}
+    vectors = space.vectors([group.means for group in groups.values()], *zip(*groups))
+    sizes = [group.trades for group in groups.values()]
+    return vectors[0] + np.average(vectors - vectors[0], axis=0, weights=sizes)
 
-def _polish(sample: Sample, centers: np.ndarray) -> tuple[float, np.ndarray]:
-    """Move centres to their weighted means while that pays. Returns the cost and the centres."""
-    weighted = sample.vectors * sample.weights[:, None]
-    cost = np.inf
-    for _ in range(STEPS_PER_START):
-        distances = np.array([_squared_distances(sample, center) for center in centers])
-        previous, cost = cost, (distances.min(axis=0) * sample.weights).sum()
-        if cost >= previous * (1 - 1e-5):
-            break
-        members = distances.argmin(axis=0)
-        sizes = np.bincount(members, sample.weights)
-        sums = np.array([np.bincount(members, column) for column in weighted.T]).T
-        centers = sums[sizes > 0] / sizes[sizes > 0, None]
-    return cost, centers
 
+def starts(
+    profile: Profile, space: FeatureSpace, clusters: int, count: int, symbol: str | None = None
+) -> list[Model]:
+    """`count` starts for a model of all markets, or of just `symbol`.
 
-def starting_centers(sample: Sample, clusters: int, seed: int) -> np.ndarray:
-    """The best of several starts. One begins at the symbols' means, if they are few enough."""
-    random = np.random.default_rng(seed)
-    shares = sample.weights / sample.weights.sum()
-    starts = [[random.choice(sample.vectors, p=shares)] for _ in range(STARTS)]
-    symbols = np.unique(sample.symbols)
-    if len(symbols) <= clusters:
-        starts.append([sample.of_symbol(symbol).mean() for symbol in symbols])
-    tried = [_polish(sample, np.array(_complete(sample, s, clusters, random))) for s in starts]
-    return min(tried, key=lambda result: result[0])[1]
+    Each has one centre, at the mean. If there are clusters enough, the first instead has one at
+    the mean of each market, so the fit is never worse than telling markets apart.
+    """
+    chosen = [Model(space, [_mean(profile, space, symbol)], symbol=symbol)] * count
+    markets = profile.labels("symbol")
+    if symbol is None and len(markets) <= clusters:
+        chosen[0] = Model(space, [_mean(profile, space, market) for market in markets])
+    return chosen

@@ -24,7 +24,12 @@ class NoTradesError(ValueError):
 
 @dataclass(frozen=True)
 class Settings:
-    """How a model is fitted. `scaled` standardises the numeric features first."""
+    """How a model is fitted. `scaled` standardises the numeric features first.
+
+    `starts` fits to all trades run side by side, and the cheapest wins. Each stops when moving a
+    centre would save at most the share `settled_gain` of its cluster's squared distances, or after
+    `max_iterations` moves.
+    """
 
     clusters: int = defaults.CLUSTERS
     scaled: bool = False
@@ -32,10 +37,12 @@ class Settings:
     quantile_error: float = defaults.QUANTILE_ERROR
     max_iterations: int = defaults.MAX_ITERATIONS
     seed: int = defaults.SEED
+    starts: int = defaults.STARTS
+    settled_gain: float = defaults.SETTLED_GAIN
 
     def __post_init__(self) -> None:
-        if self.clusters < 1 or self.max_iterations < 1:
-            raise ValueError("clusters and max_iterations must be at least 1.")
+        if min(self.clusters, self.max_iterations, self.starts) < 1:
+            raise ValueError("clusters, max_iterations and starts must be at least 1.")
         if not (0 <= self.quantile <= 1 and 0 <= self.quantile_error < 1):
             raise ValueError("quantile and quantile_error must lie between 0 and 1.")
 
@@ -70,26 +77,29 @@ class Trainer:
         """One model for all markets."""
         return self.calibrate(self.fit_centers([self.settings.clusters]))[0]
 
+    def _converge(
+        self, space: FeatureSpace, wanted: Sequence[tuple[int, str | None]]
+    ) -> list[Model]:
+        """The best model for each number of clusters and symbol, all from the same scans."""
+        settings = self.settings
+        starts = [
+            start
+            for clusters, symbol in wanted
+            for start in seeding.starts(self.profile, space, clusters, settings.starts, symbol)
+        ]
+        counts = [clusters for clusters, _ in wanted for _ in range(settings.starts)]
+        limits = (settings.max_iterations, settings.settled_gain)
+        return kmeans.converge(self.points, starts, counts, *limits, settings.seed)
+
     def fit_centers(self, cluster_counts: Sequence[int]) -> list[Model]:
         """One model per number of clusters, as yet without thresholds."""
-        space, seed = self.profile.space(self.settings.scaled), self.settings.seed
-        sample = seeding.draw_sample(self.points, self.profile, space, seed)
-        starts = [Model(space, seeding.starting_centers(sample, k, seed)) for k in cluster_counts]
-        return kmeans.converge(self.points, starts, cluster_counts, self.settings.max_iterations)
+        space = self.profile.space(self.settings.scaled)
+        return self._converge(space, [(clusters, None) for clusters in cluster_counts])
 
     def fit_per_symbol(self, sides: Sequence[str] = defaults.SIDES) -> list[Model]:
         """One unscaled model per market. All are fitted in the same scans, by all executors."""
-        space = FeatureSpace(tuple(sides), ())
-        k, seed = self.settings.clusters, self.settings.seed
-        sample = seeding.draw_sample(self.points, self.profile, space, seed)
-        starts = [
-            Model(space, seeding.starting_centers(sample.of_symbol(symbol), k, seed), symbol=symbol)
-            for symbol in self.profile.labels("symbol")
-        ]
-        counts = [k] * len(starts)
-        return self.calibrate(
-            kmeans.converge(self.points, starts, counts, self.settings.max_iterations)
-        )
+        wanted = [(self.settings.clusters, symbol) for symbol in self.profile.labels("symbol")]
+        return self.calibrate(self._converge(FeatureSpace(tuple(sides), ()), wanted))
 
     def refit(self, model: Model) -> Model:
         """Let `model` follow these trades from where it stands, and renew its threshold."""
