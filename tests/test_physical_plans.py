@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tradewatch.plans import named_queries
+from tradewatch.operators.market_context import prior_sums
+from tradewatch.plans import inputs, named_queries
 
 
 @pytest.fixture
@@ -58,3 +59,17 @@ def test_no_join_or_window_lacks_a_key(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
+def test_quotes_are_reduced_once_and_then_read_as_stored(plan_of):
+    assert "index_quotes" not in plan_of("enrich_with_quotes")
+
+
+def test_market_context_prunes_even_when_nothing_is_broadcast(spark, awkward_dir, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prior_sums(inputs.scored_trades(spark, awkward_dir), lookback=300).explain()
+    assert re.search("SortMergeJoin .* LeftSemi", capsys.readouterr().out)
+
+
+def test_candles_do_not_sort_the_trades(plan_of):
+    assert "Sort" not in plan_of("symbol_candles")

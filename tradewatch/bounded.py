@@ -1,6 +1,6 @@
 """Size checks for the few results that are broadcast or fetched into the application."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tradewatch.workspace import materialize
@@ -18,19 +18,15 @@ def fetch(rows: DataFrame, what: str, limit: int = MAX_FETCHED_ROWS) -> list[Row
     return fetched
 
 
-def try_broadcast(rows: DataFrame) -> DataFrame | None:
-    """A snapshot of `rows` marked for broadcast, or None if they prove too large for that."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare one side of a join: a broadcast snapshot if it proves small, else a stored one.
 
-    A stored side enters a shuffle join as a plain scan, which adaptive execution needs in order to
-    split the other side's hot keys.
+    It is computed once, and nothing is fetched before its size is known. A larger side enters a
+    shuffle join as a plain scan, which adaptive execution needs to split the other's hot keys.
     """
-    small = try_broadcast(rows)
-    return materialize(rows) if small is None else small
+    size = Observation()
+    measures = ("count(*) AS rows", "coalesce(sum(octet_length(string(struct(*)))), 0) AS bytes")
+    stored = materialize(rows.observe(size, *map(F.expr, measures)))
+    if size.get["rows"] > MAX_BROADCAST_ROWS or size.get["bytes"] > MAX_BROADCAST_BYTES:
+        return stored
+    return F.broadcast(rows.sparkSession.createDataFrame(stored.toArrow(), stored.schema))

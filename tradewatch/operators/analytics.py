@@ -6,7 +6,7 @@ nothing extra. Windows run only over rows that are already one per period.
 
 from pyspark.sql import DataFrame
 
-from tradewatch.functions.clock import HOUR, MINUTE, period_start, plus_seconds, utc_date
+from tradewatch.functions.clock import HOUR, MICROS, MINUTE, period_start, plus_seconds, utc_date
 from tradewatch.operators.columns import aggregate, named
 
 # Sketches of this accuracy keep the rank error of a charted quantile under 0.001.
@@ -53,14 +53,18 @@ def by_time_of_day(scored: DataFrame) -> DataFrame:
 
 
 def candles(scored: DataFrame) -> DataFrame:
-    """One-minute price bars per symbol. Trades of one instant are ordered by `line_id`."""
+    """One-minute price bars per symbol. Trades of one instant are ordered by `line_id`.
+
+    Time and id are packed into one decimal, because a struct key would make Spark sort all trades.
+    """
+    order = f"CAST(pmod(unix_micros(ts), {MINUTE * MICROS}) AS DECIMAL(8)) * {2**64}BD + line_id"
     return aggregate(
         scored,
         ["symbol", f"{period_start('ts', MINUTE)} AS minute_start"],
-        open_price="min_by(price, struct(ts, line_id))",
+        open_price=f"min_by(price, {order})",
         high_price="max(price)",
         low_price="min(price)",
-        close_price="max_by(price, struct(ts, line_id))",
+        close_price=f"max_by(price, {order})",
         total_volume="sum(volume)",
         trades="count(*)",
         anomalies=_COUNTS["anomalies"],

@@ -12,7 +12,6 @@ nothing is subtracted, so a huge trade outside a context cannot blur the small o
 
 from pyspark.sql import DataFrame
 
-from tradewatch.bounded import try_broadcast
 from tradewatch.functions.clock import MICROS, MINUTE, floor_div
 from tradewatch.operators.columns import aggregate
 from tradewatch.operators.scoring import anomalies
@@ -56,11 +55,8 @@ def _running_sums(rows: DataFrame, within: str, order: str, before: str, after:
     return rows.selectExpr("*", *sums).where(_IS_EDGE)
 
 
-def with_market_context(scored: DataFrame, lookback: int = 5 * MINUTE) -> DataFrame:
-    """Each anomaly with the count, volume and weighted price of its symbol's preceding trades.
-
-    `scored` is scanned three times, so it should be stored.
-    """
+def prior_sums(scored: DataFrame, lookback: int) -> DataFrame:
+    """For each `symbol` and `ts` of an anomaly, the sums of the trades that led up to it."""
     marks = _marks(scored, lookback)
     seconds = aggregate(marks, ["symbol", "second"], **_TOTALS).selectExpr(
         "*", f"{floor_div('second', lookback)} AS span"
@@ -70,9 +66,7 @@ def with_market_context(scored: DataFrame, lookback: int = 5 * MINUTE) -> DataFr
     )
 
     # Only seconds in which a context opens or closes need a closer look.
-    wanted = try_broadcast(edge_seconds.select("symbol", "second"))
-    if wanted is not None:
-        marks = marks.join(wanted, ["symbol", "second"], "left_semi")
+    marks = marks.join(edge_seconds, ["symbol", "second"], "left_semi")
     instants = aggregate(marks, ["symbol", "second", "instant"], **_TOTALS)
     edges = _running_sums(instants, "second", "instant", "before", "after")
 
@@ -87,9 +81,16 @@ def with_market_context(scored: DataFrame, lookback: int = 5 * MINUTE) -> DataFr
         closing = f"{name}_earlier + {name}_before"
         sums[f"prior_{name}"] = f"sum(IF(opens, {opening}, {closing}))"
     anomaly_time = f"timestamp_micros(instant + IF(opens, {lookback * MICROS}L, 0L))"
-    contexts = aggregate(halves, ["symbol", f"{anomaly_time} AS ts"], **sums)
+    return aggregate(halves, ["symbol", f"{anomaly_time} AS ts"], **sums)
+
+
+def with_market_context(scored: DataFrame, lookback: int = 5 * MINUTE) -> DataFrame:
+    """Each anomaly with the count, volume and weighted price of its symbol's preceding trades.
+
+    `scored` is scanned three times, so it should be stored.
+    """
     # Against a stored side, adaptive execution can split an instant that holds many anomalies.
-    joined = anomalies(scored).join(materialize(contexts), ["symbol", "ts"])
+    joined = anomalies(scored).join(materialize(prior_sums(scored, lookback)), ["symbol", "ts"])
     return joined.selectExpr(
         "* EXCEPT (prior_turnover)", "try_divide(prior_turnover, prior_volume) AS prior_price"
     )

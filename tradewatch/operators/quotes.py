@@ -8,7 +8,7 @@ trades is cut into slices that each see all its quotes. No surge on either side
 from pyspark.sql import DataFrame
 
 from tradewatch.bounded import broadcast_if_small
-from tradewatch.functions.clock import MINUTE, period_start
+from tradewatch.functions.clock import DAY, MINUTE, period_start
 from tradewatch.functions.literals import identifier
 from tradewatch.operators.columns import aggregate
 from tradewatch.workspace import materialize
@@ -19,6 +19,13 @@ SLICES_PER_TASK = 8
 
 _PERIOD_KEY = ["symbol", "_period"]
 
+# Field by field, because the maximum of whole structs would make Spark sort every row first.
+_LAST_QUOTE = """struct(
+    max(_quote.quoted_at) AS quoted_at,
+    max_by(_quote.quote_id, _quote.quoted_at) AS quote_id,
+    max_by(_quote.mid_price, _quote.quoted_at) AS mid_price
+)"""
+
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """One quote per symbol and instant, the one with the greatest id, with its `mid_price`."""
@@ -52,15 +59,38 @@ def _into_periods(
     return place(trades), place(quotes)
 
 
-def _traded_periods(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The periods with trades: their numbers of trades and quotes, and their opening `_quote`."""
-    quoted = aggregate(quotes, _PERIOD_KEY, quotes="count(*)", closing="max(_quote)")
-    both = aggregate(trades, _PERIOD_KEY, trades="count(*)").join(quoted, _PERIOD_KEY, "full")
-    return both.selectExpr(
+def _periods(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each period's `_day`, its numbers of `trades` and `quotes`, and its `closing` quote."""
+    marks = trades.selectExpr(*_PERIOD_KEY, "NULL AS _quote").union(
+        quotes.select(*_PERIOD_KEY, "_quote")
+    )
+    periods = aggregate(
+        marks,
+        _PERIOD_KEY,
+        trades="count_if(_quote IS NULL)",
+        quotes="count(_quote)",
+        closing=f"IF(count(_quote) = 0, NULL, {_LAST_QUOTE})",
+    )
+    return periods.selectExpr("*", f"{period_start('_period', DAY)} AS _day")
+
+
+def _openings(periods: DataFrame) -> DataFrame:
+    """The last `_quote` before each period that has trades.
+
+    Quotes are carried forward within each day, and across days by one row per day.
+    """
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    days = aggregate(periods, ["symbol", "_day"], closing="max(closing)").selectExpr(
         "* EXCEPT (closing)",
-        "last(closing, true) OVER (PARTITION BY symbol ORDER BY _period"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _quote",
-    ).where("trades > 0")
+        f"last(closing, true) OVER (PARTITION BY symbol ORDER BY _day {earlier}) AS overnight",
+    )
+    today = f"last(closing, true) OVER (PARTITION BY symbol, _day ORDER BY _period {earlier})"
+    return (
+        periods.join(days, ["symbol", "_day"])
+        .selectExpr(*_PERIOD_KEY, "trades", f"coalesce({today}, overnight) AS _quote")
+        .where("trades > 0 AND _quote IS NOT NULL")
+        .selectExpr(*_PERIOD_KEY, "_quote", "_quote.quoted_at AS ts")
+    )
 
 
 def _busy_periods(periods: DataFrame, min_rows: int) -> DataFrame:
@@ -85,25 +115,23 @@ def with_latest_quote(
 ) -> DataFrame:
     """Add the symbol's latest usable quote at or before `ts`, however old, and the `price_ratio`.
 
-    Every trade stays, with nulls if there is no such quote. `trades` is scanned twice.
+    Every trade stays, with nulls if there is no such quote. `quotes` is reduced once and stored;
+    `trades` is scanned twice.
     """
-    usable = usable_quotes(quotes).selectExpr(
+    usable = materialize(usable_quotes(quotes)).selectExpr(
         "symbol", "quoted_at AS ts", "struct(quoted_at, quote_id, mid_price) AS _quote"
     )
     timed_trades, timed_quotes = _into_periods(trades, usable, period_seconds, min_rows_to_split)
-    periods = materialize(_traded_periods(timed_trades, timed_quotes))
+    periods = materialize(_periods(timed_trades, timed_quotes))
     busy = broadcast_if_small(_busy_periods(periods, min_rows_to_split))
 
-    openings = periods.where("_quote IS NOT NULL").selectExpr(
-        *_PERIOD_KEY, "_quote", "_quote.quoted_at AS ts"
-    )
     every_slice = "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
     one_slice = f"pmod(hash({identifier(id_column)}), coalesce(_slices, 1)) AS _slice"
     sliced_trades, sliced_quotes = (
         rows.join(busy, _PERIOD_KEY, "left").selectExpr("* EXCEPT (_slices)", slices)
         for rows, slices in (
             (timed_trades, one_slice),
-            (timed_quotes.unionByName(openings), every_slice),
+            (timed_quotes.unionByName(_openings(periods)), every_slice),
         )
     )
     merged = sliced_trades.unionByName(sliced_quotes, allowMissingColumns=True).selectExpr(
