@@ -53,6 +53,15 @@ def test_fields_are_top_level_exact_and_last(spark):
     assert_same_rows(decoded.select("text", "a"), list(expected.items()))
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["1741000000.123", "1e400", "-1.50", "12E-1", "123456789012345678901234567890"]
+    payloads = [ticker(time="X", price=2.50, note='"time": 1').replace('"X"', n) for n in spellings]
+    payloads.append(ticker(side="X").replace('"side": "X"', '"\\u0073ide"\t:\n1.0e1 '))
+    found = frames.classify(texts(spark, payloads, "payload")).select("price", "side", "timestamp")
+    expected = [(2.5, "buy", spelling) for spelling in spellings]
+    assert_same_rows(found, [*expected, (100.5, "1.0e1", "2025-03-03T00:00:00Z")])
+
+
 def test_frames_get_the_first_outcome_that_applies(spark):
     expected = {
         ticker(): ("trade", None),
@@ -61,6 +70,8 @@ def test_frames_get_the_first_outcome_that_applies(spark):
         ticker(price=0): ("missing_field", "price"),
         ticker(last_size="X").replace('"X"', "-0.000e5"): ("missing_field", "last_size"),
         ticker(price="n/a", time=0): ("missing_field", "time"),
+        ticker(time="X").replace('"X"', "0.00"): ("missing_field", "time"),
+        ticker(price="X", time=5).replace('"X"', "0e3"): ("missing_field", "price"),
         ticker(product_id=..., side=""): ("missing_field", "product_id"),
         ticker(price=True, last_size="x"): ("bad_number", "price"),
         ticker(last_size="NaN"): ("bad_number", "last_size"),

@@ -1,6 +1,7 @@
 """The trade message: one JSON object of five fields, sent as UTF-8."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from tradewatch.functions.clock import period
 from tradewatch.functions.literals import identifier, text
@@ -9,6 +10,7 @@ TRADE_FIELDS = ("symbol", "price", "volume", "side", "timestamp")
 
 STRING_MARK = "~"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_NUMBER = r"(?<=[:\s])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
 
 
 def encode_message(fields: Iterable[str] = TRADE_FIELDS) -> str:
@@ -38,6 +40,20 @@ def mark_strings(message: str) -> str:
     return f"regexp_replace({message}, {text(_JSON_STRING)}, {text(marked)})"
 
 
+def keep_spelling(message: str, fields: Sequence[str]) -> str:
+    """`message` with its bare numbers quoted, if one of the text `fields` may hold such a number.
+
+    Spark would otherwise hand that number over in its own spelling. The quotes neither mend nor
+    break the JSON. A key may be written with escapes, so any escape counts as a possible field.
+    """
+    if not fields:
+        return message
+    suspect = rf'"(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+[-\d]|\\u00'
+    tokens = text(f"{_JSON_STRING}|{_JSON_NUMBER}")
+    quoted = f"regexp_replace({message}, {tokens}, {text('"$1$2"')})"
+    return f"IF({message} RLIKE {text(suspect)}, {quoted}, {message})"
+
+
 def batch_label(prefix: str, flushed_at: str) -> str:
     """The name of a raw batch: `<prefix>/batch_<epoch seconds>.json`."""
     return f"concat({text(prefix + '/batch_')}, string({period(flushed_at, 1)}), '.json')"

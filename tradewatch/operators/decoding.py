@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tradewatch.functions.literals import identifier, text
-from tradewatch.functions.messages import TRADE_FIELDS, ends_with_its_object
+from tradewatch.functions.messages import TRADE_FIELDS, ends_with_its_object, keep_spelling
 from tradewatch.functions.values import parse_number, utf8_text
 from tradewatch.operators.columns import compute_once
 
+# Fields that are read as numbers, so that their spelling does not matter.
+_NUMBER_FIELDS = ("price", "volume", "last_size", "frame_id")
+
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -19,10 +22,12 @@ _STANDARD_JSON = """map(
 def decode_objects(rows: DataFrame, column: str, fields: Sequence[str] = ()) -> DataFrame:
     """Add `is_object` and the top-level `fields` of the JSON in `column`, each as text.
 
-    The fields are null unless the text is exactly one object of standard JSON.
+    The fields are null unless the text is exactly one object of standard JSON. A number in a field
+    that is meant for text keeps its spelling.
     """
     schema = text(", ".join(f"{identifier(field)} string" for field in (*fields, "_malformed")))
-    parsed = rows.selectExpr("*", f"from_json({column}, {schema}, {_STANDARD_JSON}) AS _json")
+    source = keep_spelling(column, [field for field in fields if field not in _NUMBER_FIELDS])
+    parsed = rows.selectExpr("*", f"from_json({source}, {schema}, {_STANDARD_JSON}) AS _json")
     sound = f"_json IS NOT NULL AND _json._malformed IS NULL AND {ends_with_its_object(column)}"
     values = {field: f"IF(is_object, _json.{identifier(field)}, NULL)" for field in fields}
     checked = parsed.selectExpr("*", f"{sound} AS is_object")

@@ -19,6 +19,7 @@ HAS_FAILED = one_of("outcome", ("malformed", "missing_field", "bad_number"))
 
 # Every way in which Spark spells a JSON number that is zero.
 _ZEROS = ("0", "-0", "0.0", "-0.0")
+_ZERO_AS_SENT = text(r"\A-?0(\.0+)?([eE].*)?\z")
 
 Subscription = Sequence[str] | DataFrame | None
 
@@ -35,7 +36,7 @@ def classify(frames: DataFrame) -> DataFrame:
     # Only the rare frame that holds a zero is parsed again, to see whether the zero was quoted.
     marked = {field: identifier(STRING_MARK + field) for field in TICKER_FIELDS}
     schema = text(", ".join(f"{name} string" for name in marked.values()))
-    holds_zero = " OR ".join(one_of(identifier(field), _ZEROS) for field in TICKER_FIELDS)
+    holds_zero = " OR ".join(f"`{field}` RLIKE {_ZERO_AS_SENT}" for field in TICKER_FIELDS)
     reparsed = decoded.selectExpr(
         "*", f"IF({holds_zero}, from_json({mark_strings('payload')}, {schema}), NULL) AS _marked"
     )
