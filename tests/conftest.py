@@ -1,6 +1,8 @@
 import os
 from contextlib import ExitStack
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -33,9 +35,21 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory):
+    """A folder in which every table but the saved models has no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).glob("*.parquet"):
+        table = pq.read_table(path)
+        pq.write_table(table if path.stem == "saved_models" else table[:0], folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """A folder of small tables that are full of ties, edge cases and one hot trade."""
@@ -56,7 +70,10 @@ def setting(spark):
     with ExitStack() as undo:
 
         def change(name, value):
-            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            if (before := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
             spark.conf.set(name, value)
 
         yield change

@@ -4,13 +4,13 @@ import numpy as np
 import pytest
 
 from tests.brute_force import assert_near_rank, assert_settled, distances
-from tests.builders import SIMPLE_MODEL, ticker, write_files
+from tests.builders import SIMPLE_MODEL, deliver, message, record, ticker, write_files
 from tests.comparing import rows_of, run_sql
 from tradewatch import defaults
 from tradewatch.cli import main
 from tradewatch.plans import feed, inputs, named_queries
 from tradewatch.plans.sql import duckdb_sql
-from tradewatch.sources import zones
+from tradewatch.sources import limits, storage, zones
 from tradewatch.sources.models import add, load_all
 from tradewatch.streaming import live_scoring
 
@@ -46,6 +46,49 @@ def test_the_stages_one_by_one_find_the_planted_anomalies(spark, capture, tmp_pa
         assert sorted(row.volume for row in flagged.collect()) == PLANTED
 
 
+def test_a_loaded_table_is_ranked_and_each_anomaly_alerted_once(spark, tmp_path, monkeypatch):
+    def load(*rows):
+        columns = "line_id long, symbol string, anomaly_score double, anomaly_prediction int"
+        spark.createDataFrame(rows, columns).write.mode("append").saveAsTable("reviewed")
+
+    def ranking(name, *arguments):
+        main([*arguments, "--symbols", "BTC-USD", "--output", f"{tmp_path}/{name}"])
+        return spark.read.parquet(f"{tmp_path}/{name}").orderBy("anomaly_rank").collect()
+
+    def crash(*arguments):
+        raise OSError("connection lost")
+
+    reviewing = ("review", "reviewed", f"{tmp_path}/alerts")
+    load((1, "BTC-USD", 5.0, 1), (2, "ETH-USD", 9.0, 1), (3, "BTC-USD", 0.5, 0))
+    assert [row.line_id for row in ranking("first", *reviewing)] == [1]
+    load((4, "BTC-USD", 7.0, 1))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(storage, "move", crash)
+        ranking("interrupted", *reviewing)
+    for name in ("second", "unchanged"):
+        assert [(r.line_id, r.alerted_in) for r in ranking(name, *reviewing)] == [(4, 2), (1, 1)]
+    assert [row.line_id for row in ranking("plain", "rank", "reviewed")] == [4, 1]
+
+
+def test_catching_up_ends_without_lag(spark, awkward_dir, tmp_path, setting):
+    setting(limits.RECORDS_SETTING, "1")
+    topic, commits = (f"{awkward_dir}/{n}.parquet" for n in ("topic_records", "offset_commits"))
+    limit = ("--records-per-batch", "900")
+    main(["catch-up", topic, commits, f"{tmp_path}/raw", f"{tmp_path}/p", *limit])
+    main(["lag", topic, f"{tmp_path}/p/commits", "--output", f"{tmp_path}/lag"])
+    assert {row.unread_records for row in spark.read.parquet(f"{tmp_path}/lag").collect()} == {0}
+
+
+def test_watching_raises_alerts_for_the_chosen_symbols(spark, tmp_path):
+    saved, out = f"{tmp_path}/models", f"{tmp_path}/out"
+    add(spark, SIMPLE_MODEL, saved)
+    trades = [message(price=500), message(price=100), message(price=500, symbol="ETH-USD")]
+    topic = deliver(tmp_path / "in", "topic_records", [record(*each) for each in enumerate(trades)])
+    main(["watch", topic, saved, out, "--symbols", "BTC-USD"])
+    alerts = live_scoring.read_alerts_with_models(spark, out)
+    assert [row.record_offset for row in alerts.collect()] == [0]
+
+
 def test_an_mllib_export_loads_with_its_vectors(spark, awkward_dir, tmp_path):
     rows = zones.replace_clean_zone(inputs.trades(spark, awkward_dir), f"{tmp_path}/clean")
     main(["train", f"{tmp_path}/clean", f"{tmp_path}/models", "--mllib"])

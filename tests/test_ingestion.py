@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
     DAY,
@@ -18,11 +19,13 @@ from tests.builders import (
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tradewatch.functions.messages import TRADE_FIELDS
 from tradewatch.jobs import cleaning, end_to_end, ingestion
-from tradewatch.operators import raw_files
+from tradewatch.operators import offsets, raw_files
 from tradewatch.plans import inputs
 from tradewatch.plans import topic as topic_queries
 from tradewatch.plans.sql import duckdb_sql
 from tradewatch.sources import tables, zones
+from tradewatch.sources.commits import CommitLog
+from tradewatch.sources.feed import stream_frames
 from tradewatch.sources.topics import FolderTopic
 from tradewatch.streaming import ingest, run
 
@@ -32,7 +35,7 @@ def frames(first_id, payloads):
 
 
 def contents(folder):
-    return {file.name: file.read_bytes() for file in folder.glob("[!._]*")}
+    return {file: file.read_bytes() for file in folder.rglob("[!._]*") if file.is_file()}
 
 
 @pytest.fixture
@@ -51,7 +54,7 @@ def test_the_chain_resumes_and_reports_every_stage(spark, tmp_path):
 
     exact = ticker(price="0.30000000000000004", time="2025-03-03T00:00:00.000001Z")
     ingest_next(frames(1, [exact, ticker(side="hold"), "pong", ticker(product_id="XRP-USD")]))
-    for stage in ("publish", "land"):
+    for stage in ("publish", "land/_progress"):
         forget_last_commit(tmp_path / "lake" / "progress" / stage)
     report = ingest_next(frames(5, [exact, ticker(last_size="lots")]))
 
@@ -75,14 +78,14 @@ def test_landing_appends_small_files_and_never_changes_one(spark, tmp_path):
     before = contents(raw)
     assert sorted(content.count(b"\n") for content in before.values()) == [50, 100, 100]
 
-    forget_last_commit(tmp_path / "progress" / "land")
+    forget_last_commit(tmp_path / "progress" / "_progress")
     land([record(250, '{"n": 250, "é": [250]}'), record(251, None), record(252, b"\xff", 3)])
     after = contents(raw)
     assert before.items() <= after.items()
     lines = [json.loads(line) for content in after.values() for line in content.splitlines()]
     assert sorted(lines, key=lambda line: line["n"]) == [{"n": n, "é": [n]} for n in range(251)]
     assert_same_rows(
-        spark.read.parquet(ingestion.unreadable_path(str(raw))).drop("appended_at"),
+        ingest.read_unreadable(spark, str(raw)).drop("appended_at"),
         [(0, 251, None, "no_payload"), (3, 252, b"\xff", "not_utf8")],
     )
     with pytest.raises(ValueError, match="another checkpoint"):
@@ -104,6 +107,54 @@ def test_a_relay_lands_only_what_came_after_it_joined(spark, tmp_path):
     assert_same_rows(zones.read_raw_zone(spark, raw).select("price"), [(2.0,), (3.0,)])
 
 
+def test_a_late_joiner_lands_every_later_frame_whatever_its_id(spark, tmp_path):
+    topic, raw = FolderTopic(f"{tmp_path}/topic", partitions=2), f"{tmp_path}/raw"
+
+    def publish(prices):
+        lines = "\n".join(ticker(price=str(price)) for price in prices)
+        source = write_files(tmp_path / "feed", {f"{prices.start}.txt": lines.encode()})
+        run(ingest.normalize_feed(stream_frames(spark, source, "text"), topic, f"{tmp_path}/sent"))
+
+    for prices in (range(1, 1001), range(1001, 1601), range(1601, 2001)):
+        publish(prices)
+        forget_last_commit(tmp_path / "sent")
+        ingestion.land_topic(spark, topic, raw, f"{tmp_path}/landing", from_latest=True)
+    landed = zones.read_raw_zone(spark, raw).select("price")
+    assert_same_rows(landed, [(float(price),) for price in range(1001, 2001)])
+    assert topic.receipt(spark).messages == topic.read(spark).count() == 2000
+    lag = offsets.lag(topic.read(spark), ingest.landing_commits(f"{tmp_path}/landing").read(spark))
+    assert_same_rows(lag.selectExpr("next_offset > 0", "unread_records"), [(True, 0)] * 2)
+
+
+def test_catching_up_survives_a_stop_between_landing_and_committing(spark, tmp_path, monkeypatch):
+    raw, progress, commit = f"{tmp_path}/raw", f"{tmp_path}/progress", CommitLog.commit
+    rows = [record(n, message(price=n), partition=n % 3) for n in range(12, 0, -1)]
+    topic = FolderTopic(deliver(tmp_path / "topic", "topic_records", [*rows, record(15, "?")]))
+    saved = [(2**62, "landers", 0, 6, at(0)), (5, "landers", 1, 0, at(0))]
+    commits = spark.createDataFrame(table_of("offset_commits", saved))
+
+    def stop_in_the_second_batch(log, records, batch_id):
+        if batch_id == 1:
+            raise OSError("connection lost")
+        commit(log, records, batch_id)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(CommitLog, "commit", stop_in_the_second_batch)
+        ingestion.catch_up(topic, commits, raw, progress, 3, "landers")
+    before = contents(tmp_path / "raw")
+    for _ in range(2):
+        ingestion.catch_up(topic, commits, raw, progress, 3, "landers")
+
+    assert before.items() <= contents(tmp_path / "raw").items()
+    prices = [(float(price),) for price in (1, 4, 6, 7, 9, 10, 12)]
+    assert_same_rows(zones.read_raw_zone(spark, raw).select("price"), prices)
+    new = ingest.landing_commits(progress).read(spark)
+    positions = [(0, 0, 7), (0, 1, 5), (1, 0, 10), (1, 1, 11), (2, 0, 16)]
+    assert_same_rows(new.select("micro_batch", "partition_id", "next_offset"), positions)
+    lag = offsets.lag(topic.read(spark), commits.union(new.drop("micro_batch")))
+    assert_same_rows(lag.select("next_offset", "unread_records"), [(16, 0), (11, 0), (None, 0)])
+
+
 def test_a_reader_resumes_from_commits_and_then_from_its_own_progress(spark, tmp_path):
     folder = str(tmp_path / "reader")
     commits = spark.createDataFrame(table_of("offset_commits", [(1, "landers", 0, 6, at(0))]))
@@ -185,3 +236,11 @@ def test_late_trades_are_appended_to_their_own_date(spark, tmp_path):
     expected = [("first +1%.json", at(0)), ("sub/second.json", at(5))]
     assert_same_rows(first_day.select("object_key", "ts"), expected)
     assert len(list((tmp_path / "clean").glob("trade_date=*"))) == 2
+
+
+def test_a_micro_batch_writes_one_file_per_date(spark, tmp_path):
+    lines = "\n".join(map(message, (0, DAY))).encode()
+    raw = write_files(tmp_path / "raw", {f"{n}.json": lines for n in range(6)})
+    arriving = zones.stream_raw_lines(spark, raw)
+    run(ingest.clean_new_files(arriving, f"{tmp_path}/out", f"{tmp_path}/progress"))
+    assert len(list(tmp_path.glob("out/trade_date=*/*.parquet"))) == 2

@@ -16,7 +16,7 @@ from tradewatch.jobs import loading
 from tradewatch.jobs.loading import LoadReport
 from tradewatch.plans import warehouse
 from tradewatch.plans.sql import duckdb_sql
-from tradewatch.sources import catalog, stage, tables
+from tradewatch.sources import catalog, file_tasks, stage, tables
 from tradewatch.sources.sinks import file_sink
 from tradewatch.streaming import run, stage_loads
 
@@ -84,6 +84,69 @@ def test_files_that_agree_load_past_unreadable_ones(spark, tmp_path):
     assert_same_rows(prices, [(1.5,), (None,), (7.0,)])
 
 
+def damaged_halfway() -> bytes:
+    """A file with a column of its own, a sound first row group and a broken second one."""
+    buffer = io.BytesIO()
+    pq.write_table(pa.table({"price": [8.0, 9.0], "rare": [1, 2]}), buffer, row_group_size=1)
+    start = pq.read_metadata(buffer).row_group(1).column(1).dictionary_page_offset
+    return buffer.getvalue()[:start] + b"\xff" * 30 + buffer.getvalue()[start + 30 :]
+
+
+def test_only_the_files_that_spark_cannot_read_are_opened_singly(spark, tmp_path, monkeypatch):
+    files = {f"{n}.parquet": SOUND for n in range(3)}
+    files |= {"half.parquet": damaged_halfway(), "text.parquet": parquet_bytes(flag=["x"])}
+    opened, decode = [], stage.decode
+
+    def watched(chosen, *arguments):
+        opened.extend(row.file_path for row in chosen.collect())
+        return decode(chosen, *arguments)
+
+    monkeypatch.setattr(stage, "decode", watched)
+    report = loading.load_folder(spark, write_files(tmp_path, files), "mixed")
+    assert report == LoadReport(4, 1, 7, 0)
+    assert sorted(opened) == ["half.parquet", "text.parquet"]
+    assert sorted(spark.table("mixed").columns) == ["flag", "price", "symbol"]
+    expected = [(1.5, "1"), (None, None)] * 3 + [(None, "x")]
+    assert_same_rows(spark.table("mixed").select("price", "flag"), expected)
+
+
+def test_all_stage_queries_agree_on_which_files_are_readable(spark, tmp_path):
+    files = [("sound.parquet", at(0), SOUND), ("half.parquet", at(0), damaged_halfway())]
+    deliver(tmp_path / "stage_files.parquet", "stage_files", files)
+    described = warehouse.infer_stage_schema(spark, str(tmp_path)).select("column_name", "files")
+    assert_same_rows(described, [("symbol", 1), ("price", 1), ("flag", 1)])
+    [created] = warehouse.create_table_from_stage(spark, str(tmp_path)).collect()
+    assert (len(created.template), created.readable_files, created.skipped_files) == (3, 1, 1)
+    assert warehouse.load_stage_by_name(spark, str(tmp_path)).count() == 2
+    history = warehouse.load_new_stage_files(spark, str(tmp_path))
+    outcomes = [("sound.parquet", "loaded"), ("half.parquet", "unreadable")]
+    assert_same_rows(history.select("file_path", "load_status"), outcomes)
+
+
+def test_partition_columns_are_loaded_from_the_path(spark, tmp_path):
+    files = {
+        "day=2025-03-03/venue=a%3Ab+c/1.parquet": parquet_bytes(price=[1.0, 2.0]),
+        "day=2025-03-04/venue=7/2.parquet": parquet_bytes(price=[3]),
+        "day=__HIVE_DEFAULT_PARTITION__/3.parquet": parquet_bytes(price=[4.0]),
+    }
+    loading.load_folder(spark, write_files(tmp_path / "run=1", files), "dated")
+    first, second = at(0).date(), at(86_400).date()
+    for name in ("dated", "dated_stage"):
+        assert spark.table(name).columns == ["price", "day", "venue"]
+    assert_same_rows(
+        spark.table("dated"),
+        [(1.0, first, "a:b+c"), (2.0, first, "a:b+c"), (3.0, second, "7"), (4.0, None, None)],
+    )
+
+
+def test_a_flat_folder_is_listed_in_pages(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "ENTRIES_PER_PAGE", 4)
+    folder = write_files(tmp_path, {str(n): b"" for n in range(10)})
+    entry = {"file_path": "", "location": f"file:{folder}", "size_bytes": 0, "modified_at": at(0)}
+    root = pa.RecordBatch.from_pylist([entry | {"is_folder": True}])
+    assert list(map(len, file_tasks.list_entries([root], root.schema, False))) == [0, 4, 4, 2]
+
+
 def test_files_of_a_crashed_micro_batch_are_not_loaded(spark, tmp_path):
     source = write_files(tmp_path / "in", {"sound.parquet": SOUND})
     folder, rows = str(tmp_path / "out put"), spark.readStream.schema(TARGET).parquet(source)

@@ -2,7 +2,9 @@
 
 import threading
 from dataclasses import replace
+from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +13,12 @@ from tests.builders import DAY, HOUR, SIMPLE_MODEL, at, deliver, forget_last_com
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tradewatch.operators.scoring import score
 from tradewatch.operators.validation import clean, clean_records
-from tradewatch.plans import inputs, training
+from tradewatch.plans import inputs, named_queries, training
 from tradewatch.plans.sql import duckdb_sql
-from tradewatch.sources import models, storage, tables
+from tradewatch.sources import limits, models, storage, tables
 from tradewatch.sources.topics import FolderTopic
 from tradewatch.streaming import count_batches, daily_centers, live_scoring, monitors, run
+from tradewatch.workspace import run_folder
 
 
 @pytest.fixture
@@ -125,7 +128,7 @@ def test_a_batch_that_fails_between_days_applies_no_day_twice(spark, tmp_path, m
     writer = daily_centers.update_centers(clean(tables.as_messages(raw)), SIMPLE_MODEL, folder)
 
     def fail_on_the_last_day(session, path, content):
-        if "2025-03-05" in path:
+        if "2025-03-05" in content:
             raise OSError("connection lost")
         publish(session, path, content)
 
@@ -189,6 +192,47 @@ def test_scoring_goes_on_during_retraining_and_then_switches(spark, tmp_path):
     )
 
 
+def test_a_repeated_batch_keeps_its_model_even_if_that_was_replaced(spark, tmp_path):
+    saved, out = str(tmp_path / "models"), str(tmp_path / "out")
+    for offset, threshold in enumerate((200.0, 1000.0)):
+        models.save(spark, [replace(SIMPLE_MODEL, threshold=threshold)], saved)
+        source = deliver(tmp_path / "in", "topic_records", [record(offset, message(price=500))])
+        run(live_scoring.score_with_newest_model(FolderTopic(source).stream(spark), saved, out))
+        forget_last_commit(tmp_path / "out" / "_progress")
+    columns = ("record_offset", "model_id", "anomaly_prediction")
+    found = live_scoring.read_scored_with_models(spark, out)
+    assert_same_rows(found.select(*columns), [(0, 1, 1), (1, 2, 0)])
+    assert_same_rows(live_scoring.read_alerts_with_models(spark, out).select(*columns), [(0, 1, 1)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "anomaly_bursts_stream",
+        "count_batches_stream",
+        "land_topic_stream",
+        "normalize_feed_stream",
+        "update_centers_stream",
+    ],
+)
+def test_limited_micro_batches_give_the_result_of_a_single_one(
+    spark, awkward_dir, tmp_path, setting, name
+):
+    for path in Path(awkward_dir).glob("*.parquet"):
+        table = pq.read_table(path)
+        (tmp_path / path.name).mkdir()
+        for part in range(2):
+            rows = table.take(np.arange(part, len(table), 2))
+            pq.write_table(rows, tmp_path / path.name / f"{part}.parquet")
+    query = named_queries()[name]
+    at_once = [tuple(row.values()) for row in rows_of(query(spark, awkward_dir))]
+    earlier = set(Path(run_folder(spark)).rglob("commits/1"))
+    setting(limits.FILES_SETTING, "1")
+    setting(limits.RECORDS_SETTING, "500")
+    assert_same_rows(query(spark, str(tmp_path)), at_once)
+    assert set(Path(run_folder(spark)).rglob("commits/1")) - earlier
+
+
 def test_a_failed_retraining_is_tried_again(spark):
     attempts, succeeded = [], threading.Event()
 

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ from tests.builders import CLEAN_TRADE, SIMPLE_MODEL, at
 from tradewatch.model import FeatureSpace, Model
 from tradewatch.operators import diagnostics, kmeans
 from tradewatch.operators.features import Profile
+from tradewatch.operators.scoring import anomalies, score
 from tradewatch.operators.training import NoTradesError, Settings, trainer
 from tradewatch.plans import inputs, training
 from tradewatch.sources import models
@@ -209,3 +211,58 @@ def test_models_survive_saving_and_older_ones_stay(spark, tmp_path):
     assert models.load_all(spark, path) == added
     assert replace(models.load_newest(spark, path), saved_at_us=None) == replace(scaled, model_id=2)
     assert models.save(spark, [scaled], path) == models.load_all(spark, path)
+
+
+@pytest.mark.parametrize("scaled", [False, True])
+def test_centres_and_flags_do_not_depend_on_the_partitions(spark, scaled):
+    def noise(salt):
+        return f"((pmod(xxhash64(id, {salt}), 1000000) + 1) / 1000001)"
+
+    results = []
+    for partitions in (1, 4, 8):
+        trades = spark.range(60_000).repartition(partitions, "id").selectExpr(
+            "id",
+            "concat('C', id % 3) AS symbol",
+            "IF(id % 7 < 3, 'buy', 'sell') AS side",
+            f"pow(30, id % 3) * (1 + {noise(1)}) AS price",
+            f"pow({noise(2)}, -0.6) AS volume",
+            "timestamp_seconds(id * 17) AS ts",
+        )
+        with trainer(trades, Settings(scaled=scaled, quantile_error=0)) as fitter:
+            model = fitter.fit()
+        flagged = {row.id for row in anomalies(score(trades, model)).collect()}
+        results.append((model.centers, flagged))
+    for centers, flagged in results[1:]:
+        assert_allclose(centers, results[0][0], rtol=1e-9, atol=1e-9)
+        assert flagged == results[0][1] and len(flagged) == 601
+
+
+def test_the_start_that_costs_least_over_all_trades_wins(spark):
+    def start(*prices):
+        return Model(FeatureSpace((), ()), [(price, 1, 0, 2) for price in prices])
+
+    with trainer(priced(spark, [1.0, 3.0, 50.0, 90.0] * 20)) as fitter:
+        [model] = kmeans.converge(fitter.points, [start(1, 3, 70), start(2, 50, 90)], [3, 3])
+    assert [center[0] for center in model.centers] == [2, 50, 90]
+
+
+def test_reloaded_models_each_judge_their_own_market(spark, sample_dir, tmp_path):
+    trades = inputs.trades(spark, sample_dir)
+    with trainer(trades.where("symbol != 'SOL-USD'"), Settings(2, starts=1)) as fitter:
+        models.save(spark, fitter.fit_per_symbol(), str(tmp_path))
+    scored = score(trades, *models.load_in_force(spark, str(tmp_path)))
+    shares = dict(scored.groupBy("symbol").avg("anomaly_prediction").collect())
+    assert shares.pop("SOL-USD") is None
+    assert list(shares.values()) == pytest.approx([0.01] * 4, abs=0.002)
+
+
+def test_a_reader_always_finds_a_model_while_it_is_replaced(spark, tmp_path):
+    path, seen = str(tmp_path / "models"), []
+    models.save(spark, [SIMPLE_MODEL], path)
+    with ThreadPoolExecutor(1) as thread:
+        saving = thread.submit(lambda: [models.save(spark, [SIMPLE_MODEL], path) for _ in range(5)])
+        while not saving.done():
+            seen.append(models.load_newest(spark, path).model_id)
+    assert [saved[0].model_id for saved in saving.result()] == [2, 3, 4, 5, 6]
+    assert seen == sorted(seen)
+    assert [model.model_id for model in models.load_all(spark, path)] == [6]

@@ -1,14 +1,19 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tradewatch import workspace
+from tradewatch.sources import storage
 
 
 def session(master, setting=None):
     folders = [None]
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        master=master,
+        applicationId="app-1",
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=folders.append,
     )
     return SimpleNamespace(sparkContext=context, conf={workspace.SHARED_FOLDER_SETTING: setting})
 
@@ -25,3 +30,17 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert workspace.shared_folder(local) == workspace.shared_folder(local)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(session("yarn"))
+
+
+def test_a_block_reclaims_its_own_intermediate_results_and_no_others(spark):
+    earlier = workspace.materialize(spark.range(3))
+    before = set(Path(workspace.run_folder(spark)).iterdir())
+    with workspace.reclaiming(spark):
+        assert workspace.materialize(earlier).count() == 3
+    assert set(Path(workspace.run_folder(spark)).iterdir()) == before and earlier.count() == 3
+
+
+def test_the_next_number_is_found_without_a_listing(spark, tmp_path):
+    for count in range(10):
+        assert storage.next_number(spark, lambda number: f"{tmp_path}/{number}") == count
+        (tmp_path / str(count)).touch()

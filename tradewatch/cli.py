@@ -9,16 +9,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch import defaults, plans
-from tradewatch.jobs import cleaning, end_to_end, ingestion, loading, ml_pipeline, modelling
+from tradewatch.jobs import cleaning, end_to_end, ingestion, loading, ml_pipeline, modelling, review
 from tradewatch.model import Model
-from tradewatch.operators import raw_files
+from tradewatch.operators import offsets, ranking, raw_files
 from tradewatch.operators.features import training_rows
 from tradewatch.operators.training import Settings
 from tradewatch.operators.validation import Rules
-from tradewatch.sources import models, stage, storage, zones
+from tradewatch.sources import limits, models, stage, storage, tables, zones
 from tradewatch.sources.feed import stream_frames
 from tradewatch.sources.topics import open_topic
 from tradewatch.streaming import ingest, live_scoring, run
+from tradewatch.workspace import reclaiming
 
 Arguments = argparse.Namespace
 
@@ -34,11 +35,18 @@ _ARGUMENTS = {
     "scored": {"help": "folder of the scored trades"},
     "location": {"help": "folder of files, subfolders included"},
     "table": {"help": "name of the table"},
+    "loaded": {"help": "name of a table of scored trades, or parquet.`<folder>`"},
+    "alerts": {"help": "folder of the alert log"},
+    "commits": {"help": "table of offset commits, such as <progress>/commits"},
     "root": {"help": "folder below which every stage keeps its data"},
     "name": {"choices": plans.named_queries(), "metavar": "name", "help": "see `queries`"},
     "data_dir": {"help": "folder of the input tables"},
     "--symbols": {"nargs": "+", "default": defaults.SYMBOLS, "help": "the accepted markets"},
     "--every": {"help": "keep running at this pace, such as '10 seconds'"},
+    "--files-per-batch": {"type": int, "help": "most files per micro-batch, instead of 4 GiB"},
+    "--records-per-batch": {"type": int, "help": "most records per batch of Kafka or catch-up"},
+    "--group": {"default": defaults.READER_GROUP, "help": "the reader group that commits"},
+    "--id-column": {"help": "column that names a trade; `review` takes line_id by default"},
     "--frame-format": {"choices": ("parquet", "text"), "default": "parquet"},
     "--clean-format": {"choices": ("json", "parquet"), "default": "json"},
     "--lines-per-file": {"type": int, "default": defaults.BATCH_SIZE},
@@ -50,19 +58,26 @@ _ARGUMENTS = {
     "--quantile-error": {"type": float, "default": defaults.QUANTILE_ERROR, "help": "0 is exact"},
     "--mllib": {"action": "store_true", "help": "fit and also save a Spark ML PipelineModel"},
     "--seed": {"type": int, "default": defaults.SEED},
+    "--starts": {"type": int, "default": defaults.STARTS, "help": "fits to compare"},
+    "--settled-gain": {"type": float, "default": defaults.SETTLED_GAIN, "help": "when a fit stops"},
     "--retrain-on": {"metavar": "CLEAN", "help": "clean zone to retrain on in the background"},
     "--retrain-pause": {"type": float, "default": 3600, "help": "seconds between retrainings"},
     "--warehouse": {"help": "folder for the table's files; the shared folder by default"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
 }
-_FIT = ("--clusters", "--scaled", "--quantile", "--quantile-error", "--seed")
+_SETTINGS = ("clusters", "scaled", "quantile", "quantile_error", "seed", "starts", "settled_gain")
+_FIT = tuple(f"--{name.replace('_', '-')}" for name in _SETTINGS)
+_FEED = ("--symbols", "--frame-format", "--files-per-batch")
+_PACE = ("--every", "--files-per-batch", "--records-per-batch")
+_LANDING = ("raw", "progress", "--lines-per-file", "--group")
+_LIMITS = {"files_per_batch": limits.FILES_SETTING, "records_per_batch": limits.RECORDS_SETTING}
 _RETRAIN = ("--retrain-on", "--retrain-pause", "--clean-format")
 _RESULT = ("--output", "--rows")
 
 
 def _settings(args: Arguments) -> Settings:
-    return Settings(args.clusters, args.scaled, args.quantile, args.quantile_error, seed=args.seed)
+    return Settings(**{name: getattr(args, name) for name in _SETTINGS})
 
 
 def _normalize(spark: SparkSession, args: Arguments) -> None:
@@ -72,11 +87,24 @@ def _normalize(spark: SparkSession, args: Arguments) -> None:
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
-    """Append a topic's messages to the raw zone."""
-    options = (args.lines_per_file, args.from_latest, args.every)
+    """Append a topic's messages to the raw zone, and commit to <progress>/commits."""
+    options = (args.lines_per_file, args.from_latest, args.every, args.group)
     ingestion.land_topic(spark, args.topic, args.raw, args.progress, *options)
 
 
+def _catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Land what a group's commits leave unread, in bounded batches, until its lag is zero."""
+    commits = tables.read_as(spark, args.commits, "offset_commits")
+    options = (args.records_per_batch, args.group, args.lines_per_file)
+    ingestion.catch_up(args.topic, commits, args.raw, args.progress, *options)
+
+
+def _lag(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what each reader group has yet to read on each partition."""
+    commits = tables.read_as(spark, args.commits, "offset_commits")
+    return offsets.lag(args.topic.read(spark), commits).orderBy("group_name", "partition_id")
+
+
 def _clean(spark: SparkSession, args: Arguments) -> cleaning.CleaningReport:
     """Replace the clean zone with the valid trades of the raw zone."""
     options = {"file_format": args.clean_format, "infer_schema": args.infer_schema}
@@ -108,18 +136,18 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     """Score the clean zone with the newest saved model, without refitting."""
     storage.require_apart(spark, args.scored, args.clean, args.saved_models)
     trades = training_rows(zones.read_clean_zone(spark, args.clean, file_format=args.clean_format))
-    modelling.write_scored(trades, models.load_newest(spark, args.saved_models), args.scored)
+    modelling.write_scored(trades, models.load_in_force(spark, args.saved_models), args.scored)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
-    """Score a topic with whichever saved model is newest, and optionally keep retraining."""
+    """Score a topic with whichever saved model is newest, raise alerts, and optionally retrain."""
 
     def retrain() -> Model:
         trades = zones.read_clean_zone(spark, args.retrain_on, file_format=args.clean_format)
         return modelling.retrain(trades, args.saved_models)
 
-    records = args.topic.stream(spark)
-    writer = live_scoring.score_with_newest_model(records, args.saved_models, args.scored)
+    records, rules = args.topic.stream(spark), Rules(args.symbols)
+    writer = live_scoring.score_with_newest_model(records, args.saved_models, args.scored, rules)
     retraining = live_scoring.in_background(spark, retrain, args.retrain_pause)
     with retraining if args.retrain_on else nullcontext():
         run(writer, every=args.every)
@@ -130,6 +158,17 @@ def _load(spark: SparkSession, args: Arguments) -> loading.LoadReport:
     return loading.load_folder(spark, args.location, args.table, args.warehouse)
 
 
+def _rank(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the anomalies of a loaded table from most to least unusual."""
+    return ranking.ranked(review.watched(spark, args.loaded, args.symbols), args.id_column)
+
+
+def _review(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank the anomalies of a loaded table, and log an alert for each one that is new."""
+    id_column = args.id_column or "line_id"
+    return review.reviewed_ranking(spark, args.loaded, args.alerts, args.symbols, id_column)
+
+
 def _list(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the files below a folder."""
     return stage.listing(stage.list_folder(spark, args.location)).orderBy("file_path")
@@ -153,21 +192,22 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "normalize": (
-        _normalize,
-        ("frames", "topic", "progress", "--symbols", "--frame-format", "--every"),
-    ),
-    "land": (_land, ("topic", "raw", "progress", "--lines-per-file", "--from-latest", "--every")),
+    "normalize": (_normalize, ("frames", "topic", "progress", *_FEED, "--every")),
+    "land": (_land, ("topic", *_LANDING, "--from-latest", *_PACE)),
+    "catch-up": (_catch_up, ("topic", "commits", *_LANDING, "--records-per-batch")),
+    "lag": (_lag, ("topic", "commits", *_RESULT)),
     "clean": (_clean, ("raw", "clean", "--symbols", "--clean-format", "--infer-schema")),
     "audit": (_audit, ("raw", "--symbols", *_RESULT)),
     "compact": (_compact, ("raw", "compacted")),
     "train": (_train, ("clean", "models", "--clean-format", "--mllib", *_FIT)),
     "score": (_score, ("clean", "saved_models", "scored", "--clean-format")),
-    "watch": (_watch, ("topic", "saved_models", "scored", "--every", *_RETRAIN)),
+    "watch": (_watch, ("topic", "saved_models", "scored", "--symbols", *_PACE, *_RETRAIN)),
     "load": (_load, ("location", "table", "--warehouse")),
+    "rank": (_rank, ("loaded", "--symbols", "--id-column", *_RESULT)),
+    "review": (_review, ("loaded", "alerts", "--symbols", "--id-column", *_RESULT)),
     "list": (_list, ("location", *_RESULT)),
     "describe": (_describe, ("location", *_RESULT)),
-    "run": (_run, ("frames", "root", "table", "--symbols", "--frame-format", *_FIT, *_RESULT)),
+    "run": (_run, ("frames", "root", "table", *_FEED, *_FIT, *_RESULT)),
     "query": (_query, ("name", "data_dir", *_RESULT)),
 }
 
@@ -184,6 +224,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _execute(spark: SparkSession, args: Arguments) -> None:
+    for option, setting in _LIMITS.items():
+        if limit := getattr(args, option, None):
+            spark.conf.set(setting, limit)
+    result = args.handler(spark, args)
+    if isinstance(result, DataFrame) and args.output:
+        result.write.parquet(args.output)
+    elif isinstance(result, DataFrame):
+        result.show(args.rows, truncate=False)
+    elif result is not None:
+        print(result)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from `spark-submit` or from Spark's defaults."""
     parser = _parser()
@@ -196,12 +249,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tradewatch").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tradewatch {args.command}").getOrCreate()
     try:
-        result = args.handler(spark, args)
+        with reclaiming(spark):
+            _execute(spark, args)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"tradewatch {args.command}: {error}\n")
-    if isinstance(result, DataFrame) and args.output:
-        result.write.parquet(args.output)
-    elif isinstance(result, DataFrame):
-        result.show(args.rows, truncate=False)
-    elif result is not None:
-        print(result)

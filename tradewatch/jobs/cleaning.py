@@ -14,7 +14,6 @@ from tradewatch.operators.validation import DEFAULT_RULES, Rules, clean, clean_b
 from tradewatch.sources import storage, zones
 from tradewatch.sources.sinks import file_sink, replacing
 from tradewatch.streaming import run
-from tradewatch.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +93,7 @@ def replay(
     Every replay gets its own folder and checkpoint below `replays_path`, so it starts from the
     first row whatever earlier runs did.
     """
-    folder = f"{replays_path}/{unique_name('replay')}"
+    folder = f"{replays_path}/{storage.unique_name('replay')}"
     trades = clean_by_listing(raw_stream, products, former)
     run(file_sink(trades, f"{folder}/clean", f"{folder}/_progress"))
     log.info("Replayed the raw zone into %s/clean", folder)

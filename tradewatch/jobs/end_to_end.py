@@ -58,11 +58,9 @@ def ingest_feed(
     cleaned = cleaning.clean_zone(
         spark, raw_path, lake.path("clean"), rules, id_column, clean_format
     )
+    published = topic.receipt(spark)
     report = IngestionReport(
-        topic.read(spark).count(),
-        topic.read_dead_letters(spark).count(),
-        cleaned.raw_lines,
-        cleaned.clean_rows,
+        published.messages, published.dead_letters, cleaned.raw_lines, cleaned.clean_rows
     )
     log.info("Ingested the feed into %s: %s", lake.root, report)
     return report

@@ -1,24 +1,25 @@
 """Getting trades from the feed and the topic into the raw zone, and back onto the topic."""
 
 import logging
-import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tradewatch import defaults
-from tradewatch.functions.literals import identifier, text
+from tradewatch.functions.literals import identifier
 from tradewatch.functions.messages import TRADE_FIELDS, encode_message
 from tradewatch.functions.values import utf8_text
 from tradewatch.operators import offsets
-from tradewatch.operators.columns import aggregate, named
+from tradewatch.operators.columns import named
 from tradewatch.operators.frames import Subscription
 from tradewatch.operators.reconciliation import missing_trades
 from tradewatch.operators.validation import DEFAULT_RULES, Rules, clean, clean_records
 from tradewatch.sources import storage, tables
-from tradewatch.sources.sinks import file_sink
-from tradewatch.sources.topics import Topic
+from tradewatch.sources.commits import CommitLog
+from tradewatch.sources.sinks import batch_folder, batch_sink, read_batches
+from tradewatch.sources.topics import KafkaTopic, Topic
 from tradewatch.streaming import ingest, run
+from tradewatch.streaming.inbox import Inbox
 from tradewatch.workspace import materialize
 
 # Files of this many lines are large enough to be cheap to list and to open.
@@ -30,20 +31,6 @@ _ORIGIN = "partition_id bigint, record_offset bigint"
 log = logging.getLogger(__name__)
 
 
-def unreadable_path(raw_path: str) -> str:
-    """Where the payloads go that cannot be landed: beside the raw zone, not in it."""
-    return f"{raw_path.rstrip('/')}-unreadable"
-
-
-def _landing(
-    records: DataFrame, raw_path: str, progress: str, lines_per_file: int
-) -> list[DataStreamWriter]:
-    return [
-        ingest.land(records, raw_path, f"{progress}/land", lines_per_file),
-        ingest.set_aside(records, unreadable_path(raw_path), f"{progress}/set-aside"),
-    ]
-
-
 def land_topic(
     spark: SparkSession,
     topic: Topic,
@@ -52,14 +39,53 @@ def land_topic(
     lines_per_file: int = defaults.BATCH_SIZE,
     from_latest: bool = False,
     every: str | None = None,
+    group: str = defaults.READER_GROUP,
 ) -> None:
-    """Land the topic in the raw zone and set unreadable payloads aside.
+    """Land the topic in the raw zone, set unreadable payloads aside, and commit as `group`.
 
     The first run starts at the first record, or with `from_latest` after the last one. Later runs
-    carry on from `progress`.
+    carry on from `progress`. The commits go to `<progress>/commits`.
     """
     records = topic.join(spark, progress) if from_latest else topic.stream(spark)
-    run(*_landing(records, raw_path, progress, lines_per_file), every=every)
+    run(ingest.land(records, raw_path, progress, lines_per_file, group), every=every)
+
+
+def backlog(
+    records: DataFrame, commits: DataFrame, group: str = defaults.READER_GROUP
+) -> DataFrame:
+    """The records that `group` has yet to read. Where it has no commit, it is up to date."""
+    return records.where(offsets.is_unread(offsets.positions_of(commits, group)))
+
+
+def catch_up(
+    topic: Topic,
+    commits: DataFrame,
+    raw_path: str,
+    progress: str,
+    records_per_batch: int | None = None,
+    group: str = defaults.READER_GROUP,
+    lines_per_file: int = LINES_PER_LARGE_FILE,
+) -> None:
+    """Land the backlog that `commits` leave to `group`, at most `records_per_batch` at a time.
+
+    Each batch commits to `<progress>/commits` once it has landed, under ids above those of
+    `commits`. A later run goes on from there. Kafka limits its own batches; a folder's backlog is
+    first sorted by offset, since its files may be of any size and order.
+    """
+    spark, own_commits = commits.sparkSession, ingest.landing_commits(progress, group)
+    own_commits.first_id(spark, commits)
+    if isinstance(topic, KafkaTopic):
+        reader = replace(topic, group=group, records_per_batch=records_per_batch)
+        records = reader.join(spark, progress, offsets.positions_of(commits, group))
+        run(ingest.land(records, raw_path, progress, lines_per_file, group))
+        return
+    records = topic.read(spark)
+    inbox = Inbox(spark, f"{progress}/inbox", records.schema)
+    landing = ingest.land(inbox.stream(), raw_path, progress, lines_per_file, group)
+    inbox.resume(landing)
+    all_commits = commits.unionByName(own_commits.read(spark), allowMissingColumns=True)
+    unread = backlog(records, all_commits, group)
+    inbox.feed(landing, unread, offsets.ARRIVAL_ORDER, records_per_batch)
 
 
 def relay(
@@ -77,10 +103,10 @@ def relay(
     earlier records and all of the new ones.
     """
     records = topic.join(frames.sparkSession, progress)
-    landing = _landing(records, raw_path, progress, lines_per_file)
-    run(*landing)
+    landing = ingest.land(records, raw_path, progress, lines_per_file)
+    run(landing)
     publishing = ingest.normalize_feed(frames, topic, f"{progress}/publish", products)
-    run(publishing, *landing, every=every)
+    run(publishing, landing, every=every)
 
 
 def resume_reader(
@@ -95,28 +121,22 @@ def resume_reader(
     The new commits go to `<folder>/commits`. They are taken from the delivered rows, so they can
     never run ahead of them.
     """
-    committed = offsets.positions_of(commits, group)
-    progress = f"{folder}/_progress"
-    messages = topic.join(spark, progress, committed).selectExpr(
-        "* EXCEPT (payload)", f"{utf8_text('payload')} AS message"
-    )
-    run(file_sink(messages, f"{folder}/delivered", progress))
-    _commit(read_delivered(spark, folder), f"{folder}/commits", group)
+    own_commits = CommitLog(f"{folder}/commits", group)
+    own_commits.first_id(spark, commits)
 
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        path = batch_folder(f"{folder}/delivered", batch_id)
+        storage.publish_folder(spark, path, batch.write.parquet)
+        own_commits.commit(spark.read.schema(_DELIVERED).parquet(path), batch_id)
 
-def _commit(delivered: DataFrame, commits_path: str, group: str) -> None:
-    reached = aggregate(delivered, ["partition_id"], next_offset="max(record_offset) + 1")
-    reached.selectExpr(
-        f"{time.time_ns()}L + partition_id AS commit_id",
-        f"{text(group)} AS group_name",
-        "*",
-        "current_timestamp() AS committed_at",
-    ).write.mode("append").parquet(commits_path)
+    records = topic.join(spark, f"{folder}/_progress", offsets.positions_of(commits, group))
+    messages = records.selectExpr("* EXCEPT (payload)", f"{utf8_text('payload')} AS message")
+    run(batch_sink(messages, folder, deliver))
 
 
 def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
     """The records that `resume_reader` has delivered, with their payload as text."""
-    return spark.read.schema(_DELIVERED).parquet(f"{folder}/delivered")
+    return read_batches(spark, f"{folder}/delivered", _DELIVERED).drop("micro_batch")
 
 
 def republish(trades: DataFrame, topic: Topic, id_column: str = "line_id") -> None:

@@ -1,12 +1,15 @@
 """Bulk-loading Parquet files into SQL tables by column name, past bad files and rows."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tradewatch.operators.columns import named
+from tradewatch.bounded import broadcast_if_small
+from tradewatch.functions.literals import identifier
+from tradewatch.operators.columns import aggregate, named
 from tradewatch.sources import catalog, stage
+from tradewatch.workspace import materialize, reclaiming
 
 TRADE_TABLE = "symbol string, price double, volume double, side string, timestamp string"
 
@@ -23,11 +26,9 @@ class LoadReport:
     skipped_rows: int
 
 
-def create_table(
-    files: DataFrame, table: str, warehouse: str | None = None, in_file_order: bool = False
-) -> stage.Template:
+def create_table(files: DataFrame, table: str, warehouse: str | None = None) -> stage.Template:
     """Create or replace an empty table with the columns of a stage, if it has any."""
-    template = stage.template(files, in_file_order)
+    template = stage.template(stage.footers(files))
     if template.schema.fields:
         catalog.create_or_replace_table(files.sparkSession, table, template.schema, warehouse)
     return template
@@ -57,26 +58,70 @@ def stage_view(table: str) -> str:
     return f"{table.rpartition('.')[2]}_stage"
 
 
+def _tried_by_spark(footers: DataFrame, rows: DataFrame, location: str) -> DataFrame:
+    """Add to each footer whether Spark reads the file `whole`, and its `_uri` if it reads any."""
+    # Counting the values of every column makes the reader decode all pages.
+    counts = [f"count({identifier(name)})" for name in rows.columns]
+    found = aggregate(rows, ["_uri"], rows_read=f"greatest({', '.join(counts)})")
+    found = found.selectExpr(
+        "*", f"{stage.path_of_row(rows.sparkSession, location, '_uri')} AS file_path"
+    )
+    return footers.join(found, "file_path", "full").selectExpr(
+        "* EXCEPT (rows_read)", "row_count <=> coalesce(rows_read, 0) AS whole"
+    )
+
+
+def _template_of(footers: DataFrame, location: str) -> stage.Template:
+    template = stage.template(footers, in_file_order=True)
+    if not template.schema.fields:
+        raise FileNotFoundError(f"There is no readable Parquet file below {location}.")
+    return template
+
+
+def _load(spark: SparkSession, location: str, table: str, warehouse: str | None) -> LoadReport:
+    footers = materialize(stage.footers(stage.list_data_files(spark, location), verify=False))
+    template = _template_of(footers, location)
+    rows = catalog.read_location(spark, location, template.usual, template.path_columns)
+    tally, copied = Observation(), Observation()
+    figures = named(
+        whole="count_if(whole)", others="count_if(NOT whole)", rows="sum(IF(whole, row_count, 0))"
+    )
+    files = materialize(_tried_by_spark(footers, rows, location).observe(tally, *figures))
+    others = files.where("NOT whole AND location IS NOT NULL")
+    others = others.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    if tally.get["others"]:
+        sound = files.where("whole").select(footers.columns).union(stage.footers(others))
+        template = _template_of(sound, location)
+        partial = broadcast_if_small(files.where("NOT whole AND _uri IS NOT NULL").select("_uri"))
+        rows = rows.join(partial, "_uri", "left_anti")
+
+    catalog.create_or_replace_table(spark, table, template.schema, warehouse)
+    view = stage_view(table)
+    catalog.register_location(spark, view, location, template.usual, template.path_columns)
+    typed = rows.select([rows[identifier(f.name)].cast(f.dataType) for f in template.schema])
+    typed.observe(copied, *named(rows="count(*)")).write.insertInto(table)
+    if copied.get["rows"] != tally.get["rows"]:
+        raise OSError(f"Files below {location} changed or failed while {table} was loaded.")
+    rest = LoadReport(0, 0, 0, 0)
+    if tally.get["others"]:
+        rest = load_by_name(others, table, anything_as_text=True)
+    return replace(
+        rest,
+        loaded_files=tally.get["whole"] + rest.loaded_files,
+        loaded_rows=tally.get["rows"] + rest.loaded_rows,
+    )
+
+
 def load_folder(
     spark: SparkSession, location: str, table: str, warehouse: str | None = None
 ) -> LoadReport:
     """Replace `table` with the Parquet files below `location`, under the schema that they hold.
 
-    Files that agree are copied by Spark's own reader, and the rows are counted against their
-    footers. If files disagree or rows are missing, they are loaded one by one instead.
+    Its columns include the `key=value` folders. Spark's own reader first counts each file's rows
+    against its footer, and then copies the files that it read whole. Only the others, damaged or
+    of an unusual type, are opened one by one.
     """
-    files = stage.list_data_files(spark, location)
-    template = create_table(files, table, warehouse, in_file_order=True)
-    if not template.schema.fields:
-        raise FileNotFoundError(f"There is no readable Parquet file below {location}.")
-    catalog.register_location(spark, stage_view(table), location, template.schema)
-    if template.is_uniform:
-        spark.table(stage_view(table)).write.insertInto(table)
-        if spark.table(table).count() == template.row_count:
-            report = LoadReport(
-                template.readable_files, template.skipped_files, template.row_count, skipped_rows=0
-            )
-            log.info("Loaded %s: %s", table, report)
-            return report
-        catalog.create_or_replace_table(spark, table, template.schema, warehouse)
-    return load_by_name(files, table, anything_as_text=True)
+    with reclaiming(spark):
+        report = _load(spark, location, table, warehouse)
+    log.info("Loaded %s from %s: %s", table, location, report)
+    return report

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.functions.clock import DAY, MICROS, utc_date
 from tradewatch.model import Model
-from tradewatch.operators.features import MODEL_INPUTS, encode, training_rows
+from tradewatch.operators.features import encode, training_rows
 from tradewatch.operators.scoring import SCORE_COLUMNS, score
-from tradewatch.operators.training import DEFAULT_SETTINGS, Settings, Trainer, trainer
+from tradewatch.operators.training import DEFAULT_SETTINGS, Settings, trainer
 from tradewatch.sources import models, storage, zones
 from tradewatch.sources.daily_table import DailyTable
 from tradewatch.sources.sinks import replacing
-from tradewatch.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +28,12 @@ class TrainingReport:
     scored_path: str
 
 
-def write_scored(trades: DataFrame, model: Model, scored_path: str) -> None:
-    """Replace a Parquet folder with `trades` and their features, cluster, score and flag."""
-    scored = encode(score(trades, model), model.space)
+def write_scored(trades: DataFrame, in_force: Sequence[Model], scored_path: str) -> None:
+    """Replace a Parquet folder with `trades` and their features, cluster, score and flag.
+
+    `in_force` is one model for all markets, or one per market with the same features.
+    """
+    scored = encode(score(trades, *in_force), in_force[0].space)
     ordered = scored.selectExpr(f"* EXCEPT ({', '.join(SCORE_COLUMNS)})", *SCORE_COLUMNS)
     replacing(ordered, scored_path).parquet(scored_path)
 
@@ -44,7 +46,7 @@ def train(
     id_column: str | None = None,
     file_format: str = "json",
 ) -> TrainingReport:
-    """Fit a model to the clean zone and score it; the zone is read once.
+    """Fit a model to the clean zone and score it. Only the six model inputs are cached.
 
     Replaces `<model_path>/model` and `<model_path>/scored_data`. As siblings, neither is lost
     when the other is written. Raises `NoTradesError`, leaving both alone, if the zone is empty.
@@ -52,10 +54,9 @@ def train(
     storage.require_apart(spark, model_path, clean_path)
     saved_path, scored_path = f"{model_path}/model", f"{model_path}/scored_data"
     trades = training_rows(zones.read_clean_zone(spark, clean_path, id_column, file_format))
-    with cached(trades):
-        fitter = Trainer(trades.selectExpr(*MODEL_INPUTS), settings)
+    with trainer(trades, settings) as fitter:
         [model] = models.save(spark, [fitter.fit()], saved_path)
-        write_scored(trades, model, scored_path)
+    write_scored(trades, [model], scored_path)
     report = TrainingReport(fitter.profile.trades, model.threshold, saved_path, scored_path)
     log.info("Trained on %s: %s", clean_path, report)
     return report
@@ -68,11 +69,11 @@ def save_and_reload(spark: SparkSession, fitted: Sequence[Model], path: str) ->
 
 
 def retrain(trades: DataFrame, models_path: str, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    """Refit the newest saved model to `trades` and save the result beside the older models."""
+    """Refit the models in force to `trades` and save them beside the older. Returns the newest."""
     spark = trades.sparkSession
     with trainer(trades, settings) as fitter:
-        refitted = fitter.refit(models.load_newest(spark, models_path))
-    return models.add(spark, refitted, models_path)
+        refitted = [fitter.refit(model) for model in models.load_in_force(spark, models_path)]
+    return models.add_all(spark, refitted, models_path)[-1]
 
 
 def open_score_table(spark: SparkSession, path: str) -> DailyTable:

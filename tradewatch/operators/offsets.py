@@ -1,13 +1,18 @@
 """Where the reader groups of a topic stand, according to their commits."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewatch.bounded import fetch
-from tradewatch.functions.literals import text
+from tradewatch.bounded import broadcast_if_small, fetch
+from tradewatch.functions.literals import constant, text
 from tradewatch.operators.columns import aggregate
 from tradewatch.operators.segments import with_segment
 
+# An order of all records in which each partition's come as they arrived.
+ARRIVAL_ORDER = ("record_offset", "partition_id")
+
 
 def positions(commits: DataFrame) -> DataFrame:
     """The `next_offset` of each group and partition by its last commit, even if that rewinds."""
@@ -22,6 +27,27 @@ def positions_of(commits: DataFrame, group: str) -> dict[int, int]:
     return dict(fetch(own, "topic partitions"))
 
 
+def is_unread(next_offsets: Mapping) -> str:
+    """Whether a record lies at or after its partition's next offset; null if that has none."""
+    saved = constant(next_offsets, "map<string,bigint>")
+    return f"record_offset >= try_element_at({saved}, string(partition_id))"
+
+
+def with_commit(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Add the `micro_batch` and `next_offset` of the first commit past each record.
+
+    The commits are one reader's. Both are null for a record that is not committed yet.
+    """
+    before = "lag(next_offset) OVER (PARTITION BY partition_id ORDER BY next_offset)"
+    spans = commits.selectExpr(
+        "partition_id AS _partition", f"{before} AS _from", "micro_batch", "next_offset"
+    )
+    inside = """partition_id = _partition AND record_offset < next_offset
+        AND (record_offset >= _from OR _from IS NULL)"""
+    matched = records.join(broadcast_if_small(spans), F.expr(inside), "left")
+    return matched.drop("_partition", "_from")
+
+
 def lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """What each group has yet to read on each partition. Without a commit it is up to date.
 

@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewatch.bounded import fetch
 from tradewatch.functions.clock import utc_date
-from tradewatch.functions.literals import constant, identifier
-from tradewatch.operators.columns import aggregate
+from tradewatch.functions.literals import identifier
+from tradewatch.operators.numbering import numbered
 from tradewatch.operators.scoring import anomalies
-from tradewatch.workspace import cached, checkpoint, materialize
+from tradewatch.workspace import cached, materialize
 
 
 def ranked(scored: DataFrame, id_column: str | None = None) -> DataFrame:
     """All anomalies in order of falling score, with their place from 1 as `anomaly_rank`.
 
-    A global `row_number` would run in one task. Instead the rows are sorted by range, and each
-    task's own row numbers are shifted by the sizes of the ranges before it. Equal scores are
-    ordered by `id_column`, or arbitrarily without one, so that even they spread over tasks. The
-    sorted rows are checkpointed because a second sort might draw other range boundaries.
+    Equal scores are ordered by `id_column`, or arbitrarily without one, so that even they spread
+    over tasks.
     """
     flagged = anomalies(scored)
     if id_column is None:
@@ -25,24 +22,7 @@ def ranked(scored: DataFrame, id_column: str | None = None) -> DataFrame:
     else:
         flagged = flagged.selectExpr("*", f"{identifier(id_column)} AS _tie")
     with cached(flagged):
-        ordered = checkpoint(
-            flagged.orderBy(F.desc("anomaly_score"), "_tie").selectExpr(
-                "* EXCEPT (_tie)",
-                "spark_partition_id() AS _range",
-                "monotonically_increasing_id() AS _row",
-            )
-        )
-    sizes = aggregate(ordered, ["_range"], first_row="min(_row)", size="count(*)")
-    ranges = sorted(fetch(sizes, "sorted ranges"))
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
-    next_rank = 1
-    for position, first_row, size in ranges:
-        shifts[position] = next_rank - first_row
-        next_rank += size
-    return ordered.selectExpr(
-        f"_row + {constant(shifts, 'array<bigint>')}[_range] AS anomaly_rank",
-        "* EXCEPT (_range, _row)",
-    )
+        return numbered(flagged, "anomaly_rank", F.desc("anomaly_score"), "_tie").drop("_tie")
 
 
 def top_per_day(scored: DataFrame, places: int = 10, id_column: str = "line_id") -> DataFrame:

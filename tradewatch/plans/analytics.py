@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewatch.operators import analytics, enrichment, ranking
+from tradewatch.operators import analytics, enrichment, evaluation, ranking
 from tradewatch.operators.market_context import with_market_context
 from tradewatch.operators.quotes import with_latest_quote
 from tradewatch.operators.scoring import score
@@ -94,6 +94,12 @@ def enrich_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_latest_quote(_priced(spark, data_dir), quotes)
 
 
+def evaluate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well scores and flags find the trades priced over 10% off the outside index."""
+    quotes = tables.read_table(spark, data_dir, "index_quotes")
+    return evaluation.evaluate(with_latest_quote(_priced(spark, data_dir, "anomaly_score"), quotes))
+
+
 def anomalies_during_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much unusual trading fell within each announced event."""
     notices = tables.read_table(spark, data_dir, "market_notices")

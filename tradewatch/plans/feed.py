@@ -17,11 +17,11 @@ from tradewatch.workspace import new_folder
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "ticker_frames", spread=True)
+    return tables.read_table(spark, data_dir, "ticker_frames")
 
 
 def _frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.stream_table(spark, data_dir, "ticker_frames", spread=True)
+    return tables.stream_table(spark, data_dir, "ticker_frames")
 
 
 def _published(spark: SparkSession, data_dir: str, products: frames.Subscription) -> DataFrame:
@@ -29,8 +29,8 @@ def _published(spark: SparkSession, data_dir: str, products: frames.Subscription
     topic = FolderTopic(f"{folder}/topic")
     feed = _frame_stream(spark, data_dir)
     run(ingest.normalize_feed(feed, topic, f"{folder}/progress", products))
-    messages = with_numbers(decode_records(topic.read(spark)))
-    return messages.withColumnRenamed("record_offset", "frame_id").select("frame_id", *TRADE_FIELDS)
+    messages = with_numbers(decode_records(topic.read_with_sources(spark)))
+    return messages.withColumnRenamed("source_id", "frame_id").select("frame_id", *TRADE_FIELDS)
 
 
 def normalize_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries on the trade topic: landing it, keeping its books, and watching it live."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,12 @@ from tradewatch.operators.validation import clean_records
 from tradewatch.plans import inputs
 from tradewatch.sources import tables, zones
 from tradewatch.sources.topics import FolderTopic
-from tradewatch.streaming import count_batches, live_scoring, monitors, run
+from tradewatch.streaming import count_batches, ingest, live_scoring, monitors, run
+from tradewatch.streaming.inbox import Inbox
 from tradewatch.workspace import materialize, new_folder
 
+CATCH_UP_BATCHES = 4
+
 log = logging.getLogger(__name__)
 
 
@@ -42,7 +46,9 @@ def land_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_batches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each partition into labelled batches of exactly 100 messages, and list the full ones."""
     folder = new_folder(spark, "count-batches")
-    run(count_batches.cut_batches(inputs.trade_topic(data_dir).stream(spark), folder))
+    records = inputs.trade_topic(data_dir).read(spark)
+    inbox = Inbox(spark, f"{folder}/inbox", records.schema)
+    inbox.feed(count_batches.cut_batches(inbox.stream(), folder), records, offsets.ARRIVAL_ORDER)
     return count_batches.read_full_batches(spark, folder).drop("messages")
 
 
@@ -54,6 +60,28 @@ def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.read_delivered(spark, folder)
 
 
+def catch_up_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the reader group's backlog in four bounded batches, and tell what became of each record.
+
+    A record is `landed` unless it was set aside. Its batch and that batch's position in the
+    partition are read back from the commits.
+    """
+    folder, key = new_folder(spark, "catch-up"), ["partition_id", "record_offset"]
+    raw_path, progress = f"{folder}/{defaults.RAW_PREFIX}", f"{folder}/progress"
+    topic = inputs.trade_topic(data_dir)
+    commits = tables.read_table(spark, data_dir, "offset_commits")
+    unread = ingestion.backlog(topic.read(spark), commits).select(key)
+    limit = max(math.ceil(unread.count() / CATCH_UP_BATCHES), 1)
+    ingestion.catch_up(topic, commits, raw_path, progress, limit)
+    judged = unread.join(ingest.read_unreadable(spark, raw_path), key, "left")
+    return offsets.with_commit(judged, ingest.landing_commits(progress).read(spark)).selectExpr(
+        *key,
+        "reason IS NULL AS landed",
+        "micro_batch AS batch_number",
+        "next_offset AS committed_offset",
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many records and bytes each reader group has yet to read on each partition."""
     records = tables.read_table(spark, data_dir, "topic_records")
@@ -83,9 +111,9 @@ def backfill_raw_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean trades as messages again, and read each back as text."""
     topic = FolderTopic(new_folder(spark, "republished"))
-    ingestion.republish(inputs.trades(spark, data_dir, spread=True), topic)
-    records = topic.read(spark)
-    return records.selectExpr("record_offset AS line_id", f"{utf8_text('payload')} AS message")
+    ingestion.republish(inputs.trades(spark, data_dir), topic)
+    records = topic.read_with_sources(spark)
+    return records.selectExpr("source_id AS line_id", f"{utf8_text('payload')} AS message")
 
 
 def score_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tradewatch.operators.validation import DEFAULT_RULES, clean, enforce_types
 from tradewatch.plans import inputs
 from tradewatch.plans.results import returns
 from tradewatch.sources import models, zones
-from tradewatch.streaming import daily_centers, run
+from tradewatch.streaming import daily_centers
+from tradewatch.streaming.inbox import Inbox
 from tradewatch.workspace import cached, materialize, new_folder
 
 HELD_OUT_DAYS = 3
@@ -69,7 +70,7 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the trades into a zone, train on it, flag the top 1%, and read the saved scores."""
     folder = new_folder(spark, "training")
-    trades = inputs.trades(spark, data_dir, spread=True)
+    trades = inputs.trades(spark, data_dir)
     zones.replace_clean_zone(trades, f"{folder}/clean", "line_id")
     report = modelling.train(spark, f"{folder}/clean", f"{folder}/models", id_column="line_id")
     model = models.load_newest(spark, report.model_path)
@@ -170,6 +171,8 @@ def refit_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_centers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the newest model's centres once per landing day, and give them after each day."""
     folder = new_folder(spark, "daily-centers")
-    trades = clean(inputs.raw_trade_stream(spark, data_dir))
-    run(daily_centers.update_centers(trades, inputs.newest_model(spark, data_dir), folder))
+    lines, start = inputs.raw_trades(spark, data_dir), inputs.newest_model(spark, data_dir)
+    inbox = Inbox(spark, f"{folder}/inbox", lines.schema)
+    updating = daily_centers.update_centers(clean(inbox.stream()), start, folder)
+    inbox.feed(updating, lines, ["landed_at", "line_id"])
     return daily_centers.read_history(spark, folder)

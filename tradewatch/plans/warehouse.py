@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from tradewatch.functions.literals import constant
-from tradewatch.jobs import loading, modelling
+from tradewatch.jobs import loading, modelling, review
+from tradewatch.model import Model
 from tradewatch.operators.columns import named
 from tradewatch.operators.features import encode
 from tradewatch.operators.scoring import SCORE_COLUMNS, score
@@ -22,12 +23,12 @@ log = logging.getLogger(__name__)
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "stage_files", spread=True)
+    return tables.read_table(spark, data_dir, "stage_files")
 
 
 def list_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that wait at the stage, with their size and time of change."""
-    return stage.listing(tables.read_table(spark, data_dir, "stage_files"))
+    return stage.listing(_stage(spark, data_dir))
 
 
 def infer_stage_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +62,14 @@ def load_stage_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged files as they arrive, each once, and give the history of their outcomes."""
     folder = new_folder(spark, "stage-loads")
-    files = tables.stream_table(spark, data_dir, "stage_files", spread=True)
+    files = tables.stream_table(spark, data_dir, "stage_files")
     run(stage_loads.load_new_files(files, StructType.fromDDL(loading.TRADE_TABLE), folder))
     return stage_loads.read_history(spark, folder)
 
 
-def load_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the scored trades as Parquet and load the table `scored_trades` from that folder."""
-    location = new_folder(spark, "scored")
-    model = inputs.newest_model(spark, data_dir)
-    trades = inputs.trades(spark, data_dir, spread=True)
+def _export(trades: DataFrame, model: Model) -> str:
+    """Write `trades` with their features and scores to a new Parquet folder, and return that."""
+    location = new_folder(trades.sparkSession, "scored")
     scored = encode(score(trades, model), model.space).selectExpr(
         "line_id",
         "price",
@@ -86,10 +85,34 @@ def load_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
         *SCORE_COLUMNS,
     )
     scored.write.parquet(location)
+    return location
+
+
+def load_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the scored trades as Parquet and load the table `scored_trades` from that folder."""
+    location = _export(inputs.trades(spark, data_dir), inputs.newest_model(spark, data_dir))
     loading.load_folder(spark, location, "scored_trades")
     return spark.table("scored_trades")
 
 
+def monitor_loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review the table `monitored_trades` after each of two loads, and rank its anomalies.
+
+    The first load brings the trades that had landed when the newest model was saved. Each anomaly
+    is alerted once, in the first review that sees it.
+    """
+    table, alerts_path = "monitored_trades", new_folder(spark, "alerts")
+    trades, model = inputs.trades(spark, data_dir), inputs.newest_model(spark, data_dir)
+    is_early = f"landed_at < timestamp_micros({model.saved_at_us}L)"
+    loading.load_folder(spark, _export(trades.where(is_early), model), table)
+    review.review(spark, table, alerts_path)
+    spark.read.parquet(_export(trades.where(f"NOT {is_early}"), model)).write.insertInto(table)
+    return review.reviewed_ranking(spark, table, alerts_path).select(
+        *("anomaly_rank", "line_id", "symbol", "side", "price", "volume", "timestamp"),
+        *("cluster", "anomaly_score", "alerted_in"),
+    )
+
+
 def preview_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scored trades and look at 50 of them through the view `scored_export`."""
     location, scored = new_folder(spark, "scored"), score_saved_model(spark, data_dir)

@@ -1,20 +1,47 @@
 """Names that SQL can query: views on Parquet folders, and tables."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradewatch.functions.literals import identifier
-from tradewatch.sources import storage
-from tradewatch.workspace import new_folder, unique_name
+from tradewatch.functions.literals import identifier, text
+from tradewatch.sources import stage, storage
+from tradewatch.sources.file_tasks import NULL_PARTITION
+from tradewatch.workspace import new_folder
+
+
+def read_location(
+    spark: SparkSession, location: str, schema: StructType, path_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that Spark can read below `location`, each with the `_uri` of its file.
+
+    `path_columns` are filled from the `key=value` folders above a file, at whatever depth.
+    """
+    reader = spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True).schema(schema)
+    columns = {name: identifier(name) for name in schema.names}
+    for name in path_columns:
+        folder = text(f"(?i)(?:^|/){re.escape(name)}=(?!{NULL_PARTITION}/)([^/]+)/")
+        spelled = f"nullif(regexp_extract({stage.path_of_row(spark, location)}, {folder}), '')"
+        value = f"coalesce(try_url_decode(replace({spelled}, '+', '%2B')), {spelled})"
+        typed = f"try_cast({value} AS {schema[name].dataType.simpleString()})"
+        columns[name] = f"coalesce({columns[name]}, {typed}) AS {columns[name]}"
+    return reader.parquet(location).selectExpr(*columns.values(), "_metadata.file_path AS _uri")
 
 
 def register_location(
-    spark: SparkSession, name: str, location: str, schema: StructType | None = None
+    spark: SparkSession,
+    name: str,
+    location: str,
+    schema: StructType | None = None,
+    path_columns: Sequence[str] = (),
 ) -> None:
     """Let SQL query a Parquet folder as the temporary view `name`, past unreadable files."""
-    reader = spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True)
-    reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
-    reader.parquet(location).createOrReplaceTempView(name)
+    if schema is None:
+        found = stage.template(stage.footers(stage.list_data_files(spark, location), False), True)
+        schema, path_columns = found.usual, found.path_columns
+    read_location(spark, location, schema, path_columns).drop("_uri").createOrReplaceTempView(name)
 
 
 def create_or_replace_table(
@@ -24,7 +51,8 @@ def create_or_replace_table(
 
     The table is external, so replacing it leaves its former files to readers still at work.
     """
-    path = f"{warehouse}/{unique_name('table')}" if warehouse else new_folder(spark, "table")
+    folder = storage.unique_name("table")
+    path = f"{warehouse}/{folder}" if warehouse else new_folder(spark, "table")
     storage.make_folder(spark, path)
     quoted = ".".join(map(identifier, name.split(".")))
     spark.sql(f"DROP TABLE IF EXISTS {quoted}")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tradewatch.bounded import fetch
 from tradewatch.functions.literals import identifier
 from tradewatch.sources import storage
-from tradewatch.workspace import cached, unique_name
+from tradewatch.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,10 @@ class DailyTable:
 
     def version(self) -> Version | None:
         """The current state, or None if nothing has been written yet."""
-        names = storage.matching_names(self.spark, f"{self.path}/_versions/*.json", last=1)
-        if not names:
+        count = storage.next_number(self.spark, self._manifest)
+        if not count:
             return None
-        saved = json.loads(storage.read_text(self.spark, f"{self.path}/_versions/{names[0]}"))
+        saved = json.loads(storage.read_text(self.spark, self._manifest(count - 1)))
         return Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
@@ -71,11 +71,11 @@ class DailyTable:
             self._commit(Version(0, schema, {}, None))
 
     def replace_dates(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the whole content of the dates that occur in them."""
+        """Make `rows` the whole content of the dates that occur in them, in few files per date."""
         before = self.version() or Version(-1, rows.schema, {}, None)
-        folder = unique_name("write")
+        folder = storage.unique_name("write")
         dated = rows.selectExpr("*", f"{identifier(self.date_column)} AS _date")
-        dated.write.partitionBy("_date").parquet(f"{self.path}/{folder}")
+        dated.hint("rebalance", "_date").write.partitionBy("_date").parquet(f"{self.path}/{folder}")
         written = storage.matching_names(self.spark, f"{self.path}/{folder}/_date=*")
         folders = before.folders | {name.removeprefix("_date="): folder for name in written}
         self._commit(Version(before.number + 1, rows.schema, folders, batch_id))
@@ -109,7 +109,9 @@ class DailyTable:
             if current.get(name.removeprefix("_date=")) != write
         ]
 
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012}.json"
+
     def _commit(self, version: Version) -> None:
         content = json.dumps(vars(version) | {"schema": version.schema.jsonValue()})
-        manifest = f"{self.path}/_versions/{version.number:012}.json"
-        storage.publish_text(self.spark, manifest, content)
+        storage.publish_text(self.spark, self._manifest(version.number), content)

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.operators.raw_files import split_lines
-from tradewatch.sources import tables
+from tradewatch.sources import limits, tables
 
 
-def stream_frames(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def stream_frames(
+    spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """Frames as they arrive at `path`: as rows of `ticker_frames`, or as `text`, one per line.
 
     A line has no id, so it gets a hash of its file and number, and its file stands for the
-    connection. Such ids are stable but do not rise, so they give a folder topic no order.
+    connection.
     """
     if file_format == "parquet":
-        return tables.stream_as(spark, path, "ticker_frames", spread=True)
-    files = spark.readStream.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+        return tables.stream_as(spark, path, "ticker_frames", files_per_batch=files_per_batch)
+    reader = limits.file_stream(spark, files_per_batch)
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path", "_metadata.file_modification_time AS received_at", "value AS body"
     )
     return split_lines(files).selectExpr(

@@ -5,9 +5,14 @@ its listings leave out empty and underscored files. These functions run inside `
 are sent to the executors by value, so they import nothing from this package.
 """
 
+import os
+import re
 import sys
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from contextlib import suppress
+from datetime import date
+from itertools import batched
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +23,8 @@ from pyspark.sql import types
 from pyspark.sql.pandas.types import from_arrow_type
 
 ROWS_PER_BATCH = 65_536
+ENTRIES_PER_PAGE = 4096
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 OUTCOME_FIELDS = ("_file_path", "_load_status", "_rows_loaded", "_rows_skipped")
 
 _NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -38,24 +45,34 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
+def _children(system: fs.FileSystem, path: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    """The entries of a folder. Local ones are read as they come; Arrow lists others in one go."""
+    if isinstance(system, fs.LocalFileSystem):
+        children = (system.get_file_info(entry.path) for entry in os.scandir(path))
+    else:
+        children = system.get_file_info(fs.FileSelector(path))
+    for child in children:
+        yield child
+        if recursive and child.type == fs.FileType.Directory:
+            yield from _children(system, child.path, recursive)
+
+
 def list_entries(entries: Batches, schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each entry that is a folder by the files and folders inside it."""
+    """Replace each entry that is a folder by the files and folders inside it, page by page."""
     for batch in entries:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(schema)
         for folder in batch.filter(batch["is_folder"]).to_pylist():
-            system, path = locate(folder["location"])
-            path, inside = path.rstrip("/"), []
-            for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
-                name = info.path.removeprefix(path)
-                entry = {
-                    "file_path": (folder["file_path"] + name).lstrip("/"),
-                    "location": folder["location"].rstrip("/") + name,
-                    "size_bytes": info.size,
-                    "modified_at": info.mtime_ns and info.mtime_ns // 1000,
-                    "is_folder": not info.is_file,
+            system, path = locate(folder["location"].rstrip("/"))
+            for page in batched(_children(system, path, recursive), ENTRIES_PER_PAGE):
+                names = [info.path.removeprefix(path) for info in page]
+                columns = {
+                    "file_path": [(folder["file_path"] + name).lstrip("/") for name in names],
+                    "location": [folder["location"].rstrip("/") + name for name in names],
+                    "size_bytes": [info.size for info in page],
+                    "modified_at": [info.mtime_ns and info.mtime_ns // 1000 for info in page],
+                    "is_folder": [not info.is_file for info in page],
                 }
-                inside.append(entry)
-            yield pa.RecordBatch.from_pylist(inside, schema)
+                yield pa.RecordBatch.from_pydict(columns, schema)
 
 
 def _is_damage(error: Exception) -> bool:
@@ -103,24 +120,59 @@ def _spark_type(kind: pa.DataType, zoneless: bool) -> types.DataType:
         return types.StringType() if _is_text(kind) else types.BinaryType()
 
 
-def _describe(parquet: pq.ParquetFile) -> list[dict]:
+def _partition_value(spelled: str) -> pa.Scalar:
+    """A whole number or a date if it is written in the plain way, else text."""
+    with suppress(ValueError):
+        if re.fullmatch(r"0|-?[1-9][0-9]{0,17}", spelled):
+            return pa.scalar(int(spelled))
+        if date.fromisoformat(spelled).isoformat() == spelled:
+            return pa.scalar(date.fromisoformat(spelled))
+    return pa.scalar(spelled)
+
+
+def _path_columns(file: dict, own_names: list[str]) -> dict[str, pa.Scalar]:
+    """The `key=value` folders above a listed file, unless it has such a column itself."""
+    folders = file["file_path"].split("/")[:-1] if "location" in file else []
+    taken, columns = {name.lower() for name in own_names}, {}
+    for key, _, value in (folder.partition("=") for folder in folders):
+        if key and value not in ("", NULL_PARTITION) and key.lower() not in taken:
+            columns.setdefault(key.lower(), _partition_value(unquote(value)))
+    return columns
+
+
+def _describe(file: dict, parquet: pq.ParquetFile) -> list[dict]:
     zoneless = all(column.physical_type != "INT96" for column in parquet.schema)
-    columns = [(field.name, _spark_type(field.type, zoneless)) for field in parquet.schema_arrow]
+    in_path = _path_columns(file, parquet.schema_arrow.names)
+    fields = [*parquet.schema_arrow, *(pa.field(key, value.type) for key, value in in_path.items())]
     return [
-        {"name": name, "type": kind.simpleString().lower(), "type_json": kind.json()}
-        for name, kind in columns
+        {
+            "name": field.name,
+            "type": (kind := _spark_type(field.type, zoneless)).simpleString().lower(),
+            "type_json": kind.json(),
+            "in_path": field.name in in_path,
+        }
+        for field in fields
     ]
 
 
-def read_footers(files: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The row count and columns of each file; both are null if it is unreadable."""
+def _checked_batches(parquet: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
+    """The content of a file. It is readable if, and only if, this gets to the end."""
+    for batch in parquet.iter_batches(ROWS_PER_BATCH, use_threads=False):
+        batch.validate(full=True)
+        yield batch
+
+
+def read_footers(files: Batches, schema: pa.Schema, verify: bool) -> Iterator[pa.RecordBatch]:
+    """The row count and columns of each file; both are null if it proves unreadable."""
     for batch in files:
         footers = []
         for file in batch.to_pylist():
-            footer = {"file_path": file["file_path"]}
+            footer = {"file_path": file["file_path"], "location": file.get("location")}
             try:
                 parquet = _open(file)
-                footer |= {"row_count": parquet.metadata.num_rows, "columns": _describe(parquet)}
+                stated = parquet.metadata.num_rows
+                rows = sum(map(len, _checked_batches(parquet))) if verify else stated
+                footer |= {"row_count": rows, "columns": _describe(file, parquet)}
             except (pa.ArrowException, OSError, UnicodeError) as error:
                 if not _is_damage(error):
                     raise
@@ -188,8 +240,7 @@ def _verified_batches(file: dict) -> Batches | None:
     try:
         parquet = _open(file)
         is_small, held = parquet.metadata.num_rows <= ROWS_PER_BATCH, []
-        for batch in parquet.iter_batches(ROWS_PER_BATCH, use_threads=False):
-            batch.validate(full=True)
+        for batch in _checked_batches(parquet):
             if is_small:
                 held.append(batch)
         return held if is_small else parquet.iter_batches(ROWS_PER_BATCH, use_threads=False)
@@ -209,6 +260,8 @@ def read_rows(
             content = _verified_batches(file)
             loaded = skipped = 0
             for rows in content or ():
+                for key, value in _path_columns(file, rows.schema.names).items():
+                    rows = rows.append_column(key, pa.repeat(value, rows.num_rows))
                 aligned = _align(rows, schema, anything_as_text)
                 loaded += aligned.num_rows
                 skipped += rows.num_rows - aligned.num_rows

@@ -1,10 +1,10 @@
 """Saved models: a Parquet table with one row per model.
 
 Centres mean nothing without their label order and scaling, and cannot flag without a threshold,
-so a row holds all of them.
+so a row holds all of them. Saving only ever adds one file, so a stream that reads the table
+meanwhile finds either the old models or the new. A row's `replaces_below` retires the lower ids.
 """
 
-import itertools
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tradewatch.bounded import fetch
 from tradewatch.model import FeatureSpace, Model
 from tradewatch.sources import storage
-from tradewatch.sources.sinks import replacing
+from tradewatch.sources.sinks import require_replaceable
 
 MAX_MODELS = 10_000
 
@@ -32,6 +32,7 @@ _LAYOUT = pa.schema(
         "means": pa.list_(pa.float64()),
         "deviations": pa.list_(pa.float64()),
         "symbol": pa.string(),
+        "replaces_below": pa.int64(),
     }
 )
 
@@ -47,15 +48,19 @@ def _from_row(row: Row) -> Model:
     return Model(space, row.centers, row.threshold, row.symbol, row.model_id, row.saved_at_us)
 
 
-def load_all(spark: SparkSession, path: str) -> list[Model]:
-    """Every saved model, oldest first."""
-    models = map(_from_row, fetch(_rows(spark, path), "saved models", MAX_MODELS))
-    return sorted(models, key=lambda model: model.model_id)
+def load_latest(spark: SparkSession, path: str, count: int) -> list[Model]:
+    """Up to `count` models with the greatest ids that have not been replaced, newest first."""
+    rows = _rows(spark, path).orderBy(F.desc("model_id")).take(count)
+    first_id = max((row.replaces_below for row in rows if row.replaces_below), default=None)
+    return [_from_row(row) for row in rows if first_id is None or row.model_id >= first_id]
 
 
-def load_latest(spark: SparkSession, path: str, count: int) -> list[Model]:
-    """Up to `count` models with the greatest ids, newest first."""
-    return [_from_row(row) for row in _rows(spark, path).orderBy(F.desc("model_id")).take(count)]
+def load_all(spark: SparkSession, path: str) -> list[Model]:
+    """Every saved model that has not been replaced, oldest first."""
+    models = load_latest(spark, path, MAX_MODELS + 1)
+    if len(models) > MAX_MODELS:
+        raise ValueError(f"Expected at most {MAX_MODELS:,} saved models, but there are more.")
+    return models[::-1]
 
 
 def load_newest(spark: SparkSession, path: str) -> Model:
@@ -66,30 +71,48 @@ def load_newest(spark: SparkSession, path: str) -> Model:
     return latest[0]
 
 
-def _numbered(models: Sequence[Model], first_id: int) -> list[Model]:
-    """`models`, with an id and the present time for each that has not been saved before."""
-    ids, now = itertools.count(first_id), time.time_ns() // 1000
-    return [
-        replace(model, model_id=next(ids), saved_at_us=now) if model.model_id is None else model
-        for model in models
-    ]
+def load_in_force(spark: SparkSession, path: str) -> list[Model]:
+    """The models to score with: the newest, or if that judges one market, each market's newest."""
+    newest = load_newest(spark, path)
+    if newest.symbol is None:
+        return [newest]
+    recent = reversed(load_latest(spark, path, MAX_MODELS))
+    alike = {each.symbol: each for each in recent if each.symbol and each.space == newest.space}
+    return list(alike.values())
+
 
+def load_by_id(spark: SparkSession, path: str, model_ids: Sequence[int]) -> list[Model]:
+    """The models with these ids, oldest first, even if they have since been replaced."""
+    rows = fetch(_rows(spark, path).where(F.col("model_id").isin(model_ids)), "models", MAX_MODELS)
+    return sorted(map(_from_row, rows), key=lambda model: model.model_id)
 
-def _as_table(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
-    rows = [{**asdict(m), **asdict(m.space), "saved_at": m.saved_at_us} for m in models]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _LAYOUT)).coalesce(1)
+
+def _append(spark: SparkSession, models: Sequence[Model], path: str, replaces: bool) -> list[Model]:
+    latest = load_latest(spark, path, 1) if storage.exists(spark, path) else []
+    if latest or not replaces or any(model.model_id is None for model in models):
+        first_id, now = latest[0].model_id + 1 if latest else 1, time.time_ns() // 1000
+        models = [replace(m, model_id=n, saved_at_us=now) for n, m in enumerate(models, first_id)]
+    retired = {"replaces_below": models[0].model_id} if replaces and latest else {}
+    rows = [{**asdict(m), **asdict(m.space), "saved_at": m.saved_at_us, **retired} for m in models]
+    table = spark.createDataFrame(pa.Table.from_pylist(rows, _LAYOUT))
+    table.coalesce(1).write.mode("append").parquet(path)
+    return list(models)
 
 
 def save(spark: SparkSession, models: Sequence[Model], path: str) -> list[Model]:
-    """Replace the models at `path`. Those without an id are numbered after those with one."""
-    saved = _numbered(models, max(model.model_id or 0 for model in models) + 1)
-    replacing(_as_table(spark, saved), path).parquet(path)
-    return saved
+    """Replace the models at `path` all at once, under ids above any that it has held.
+
+    Models that were saved elsewhere keep their ids if `path` has none yet. One writer at a time.
+    """
+    require_replaceable(spark, path)
+    return _append(spark, models, path, replaces=True)
+
+
+def add_all(spark: SparkSession, models: Sequence[Model], path: str) -> list[Model]:
+    """Save `models` as the newest and keep the older ones. Readers see all of them or none."""
+    return _append(spark, models, path, replaces=False)
 
 
 def add(spark: SparkSession, model: Model, path: str) -> Model:
-    """Save `model` as the newest and keep the older ones. Readers see it whole or not at all."""
-    latest = load_latest(spark, path, 1) if storage.exists(spark, path) else []
-    saved = _numbered([replace(model, model_id=None)], latest[0].model_id + 1 if latest else 1)
-    _as_table(spark, saved).write.mode("append").parquet(path)
-    return saved[0]
+    """`add_all` for one model."""
+    return add_all(spark, [model], path)[0]

@@ -7,18 +7,35 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tradewatch.sources import storage
+from tradewatch.workspace import reclaiming
 
 # What a batch write leaves in its folder: data files, markers, checksums and partition folders.
 _BATCH_OUTPUT = "{part-*,_*,.*.crc,.spark-staging-*,[^_.]*=*}"
 
 
+def _is_untouched_result(spark: SparkSession, path: str) -> bool:
+    """Whether the marker of a finished write is the last thing that happened to the folder."""
+    marker = f"{path}/_SUCCESS"
+    return storage.exists(spark, marker) and (
+        0 < storage.modified_at(spark, path) <= storage.modified_at(spark, marker)
+    )
+
+
+def _holds_only(spark: SparkSession, path: str, names: str) -> bool:
+    everything = storage.count_matching(spark, f"{path}/*")
+    return storage.count_matching(spark, f"{path}/{names}") == everything
+
+
 def require_replaceable(spark: SparkSession, path: str, names: str = _BATCH_OUTPUT) -> None:
-    """Refuse `path` unless it is new or holds only `names`. A stream's folder is append-only."""
+    """Refuse `path` unless it is new or holds only `names`. A stream's folder is append-only.
+
+    A folder is listed only if its marker does not vouch for it.
+    """
     is_result = not storage.exists(spark, path) or (
-        storage.file_size(spark, path) is None
+        not storage.is_file(spark, path)
         and not storage.is_stream_output(spark, path)
-        and storage.count_matching(spark, f"{path}/{names}")
-        == storage.count_matching(spark, f"{path}/*")
+        and not storage.exists(spark, batch_folder(path, 0))
+        and (_is_untouched_result(spark, path) or _holds_only(spark, path, names))
     )
     if not is_result:
         raise ValueError(f"{path} holds something other than an earlier result; not replacing it.")
@@ -51,8 +68,14 @@ def batch_sink(
     """A writer that hands each micro-batch and its number to `write`, at least once.
 
     The checkpoint lies inside `folder`, so that batch numbers and outputs cannot get out of step.
+    A batch's intermediate results go when it is done.
     """
-    return rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/_progress")
+
+    def tidily(batch: DataFrame, batch_id: int) -> None:
+        with reclaiming(batch.sparkSession):
+            write(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(tidily).option("checkpointLocation", f"{folder}/_progress")
 
 
 def batch_folder(path: str, batch_id: int) -> str:

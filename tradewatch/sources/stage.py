@@ -5,6 +5,8 @@ content as `file_bytes` or, as `list_folder` gives it, the file's `location` and
 """
 
 import json
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,17 +17,17 @@ from pyspark.sql.types import StructType
 from tradewatch.bounded import fetch
 from tradewatch.functions.literals import identifier, text
 from tradewatch.operators.columns import aggregate
-from tradewatch.sources import file_tasks, storage
+from tradewatch.sources import file_tasks, limits, storage
 
 _ENTRY = (
     "file_path string, location string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 )
 _FOOTER = (
-    "file_path string, row_count bigint,"
-    " columns array<struct<name: string, type: string, type_json: string>>"
+    "file_path string, location string, row_count bigint,"
+    " columns array<struct<name: string, type: string, type_json: string, in_path: boolean>>"
 )
 _OUTCOME_TYPES = ("string", "string", "long", "long")
-_NUMERIC_TYPE = r"^(tinyint|smallint|int|bigint|float|double|decimal\(.*)$"
+_NUMERIC_TYPE = re.compile(r"tinyint|smallint|int|bigint|float|double|decimal\(.*")
 _HIDDEN_PATH = r"(^|/)(\.|_[^/=]*(/|$))"
 
 
@@ -39,7 +41,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Its subfolders are dealt out to tasks for listing, and so are the files for whatever follows.
     """
-    if not storage.exists(spark, folder) or storage.file_size(spark, folder) is not None:
+    if not storage.exists(spark, folder) or storage.is_file(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
     entries = spark.range(1, numPartitions=1).selectExpr(
         "'' AS file_path",
@@ -59,6 +61,12 @@ def _below(spark: SparkSession, folder: str) -> str:
     return f"substring(path, {len(storage.qualified(spark, folder).rstrip('/')) + 2})"
 
 
+def path_of_row(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
+    """The path of a row's file below `folder`. Spark gives it as a URI."""
+    path = f"url_decode(replace({uri}, '+', '%2B'))"
+    return f"replace({path}, {text(storage.qualified(spark, folder).rstrip('/') + '/')}, '')"
+
+
 def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
     """`list_folder` without the markers, checksums and unfinished output that writers leave.
 
@@ -78,11 +86,9 @@ def stream_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files below `folder` as they arrive. Spark delivers no empty or hidden ones."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = limits.file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.load(folder, schema=schema).selectExpr(
+    return reader.load(folder, "binaryFile", schema).selectExpr(
         f"{_below(spark, folder)} AS file_path",
         "modificationTime AS modified_at",
         "content AS file_bytes",
@@ -99,12 +105,14 @@ def _handles(files: DataFrame) -> DataFrame:
     return files.select("file_path", "file_bytes" if "file_bytes" in files.columns else "location")
 
 
-def footers(files: DataFrame) -> DataFrame:
+def footers(files: DataFrame, verify: bool = True) -> DataFrame:
     """The `row_count` and `columns` of each file, or nulls if it is unreadable.
 
-    A file is unreadable if it is not Parquet or has two column names that are equal ignoring case.
+    A file is unreadable if it is not valid Parquet to its last page, or has two column names that
+    are equal ignoring case; `decode` judges alike. Without `verify`, only the footer is read. In a
+    listed folder, the `key=value` subfolders above a file count among its columns.
     """
-    return _in_tasks(_handles(files), file_tasks.read_footers, _FOOTER)
+    return _in_tasks(_handles(files), file_tasks.read_footers, _FOOTER, verify=verify)
 
 
 def describe_columns(file_footers: DataFrame) -> DataFrame:
@@ -123,49 +131,57 @@ def describe_columns(file_footers: DataFrame) -> DataFrame:
 class Template:
     """The one schema that takes in all readable files of a stage, and what was seen on the way.
 
-    `is_uniform` holds if no column needs converting.
+    `usual` has the same columns under the type that most rows have, and `path_columns` names
+    those that occur as `key=value` folders.
     """
 
     schema: StructType
+    usual: StructType
+    path_columns: tuple[str, ...]
     readable_files: int
     skipped_files: int
-    row_count: int
-    is_uniform: bool
 
 
-def _merged_field(column: Row) -> dict:
-    widened = "double" if column.numeric else "string"
-    kind = json.loads(column.type_json) if column.agreed else widened
-    return {"name": column.name, "type": kind, "nullable": True, "metadata": {}}
+def _schema_of(types: dict[str, object]) -> StructType:
+    fields = [{"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in types.items()]
+    return StructType.fromJson({"fields": fields})
 
 
-def template(files: DataFrame, in_file_order: bool = False) -> Template:
+def template(file_footers: DataFrame, in_file_order: bool = False) -> Template:
     """Merge the files' columns by lower-case name, sorted by name unless `in_file_order`.
 
     Where types disagree, numbers widen to double and anything else to string.
     """
     # A null column stands for the file itself, so that files are counted in the same aggregation.
-    entries = footers(files).selectExpr(
+    entries = file_footers.selectExpr(
         "row_count",
         "posexplode(concat(array(NULL), coalesce(columns, array()))) AS (place, column)",
     )
     merged = aggregate(
         entries,
-        ["lower(column.name) AS name"],
+        ["lower(column.name) AS name", "column.type AS type"],
         place="min(place)",
-        agreed="min(column.type) = max(column.type)",
-        numeric=f"every(column.type RLIKE {text(_NUMERIC_TYPE)})",
         type_json="min(column.type_json)",
+        in_path="any(column.in_path)",
         readable="count(row_count)",
         skipped="count_if(row_count IS NULL)",
         row_count="coalesce(sum(row_count), 0)",
     )
-    columns = {row.name: row for row in fetch(merged, "column names")}
-    total = columns.pop(None, Row(readable=0, skipped=0, row_count=0))
-    ordered = sorted(columns.values(), key=lambda c: (c.place if in_file_order else 0, c.name))
-    schema = StructType.fromJson({"fields": [_merged_field(column) for column in ordered]})
-    is_uniform = all(column.agreed for column in ordered)
-    return Template(schema, total.readable, total.skipped, total.row_count, is_uniform)
+    uses = defaultdict(list)
+    for row in fetch(merged, "column names and types"):
+        uses[row.name].append(row)
+    [total] = uses.pop(None, [Row(readable=0, skipped=0)])
+    widest, usual = {}, {}
+    for name in sorted(uses, key=lambda n: (in_file_order and min(u.place for u in uses[n]), n)):
+        commonest = max(uses[name], key=lambda use: (use.row_count, use.type))
+        widest[name] = usual[name] = json.loads(commonest.type_json)
+        if len(uses[name]) > 1:
+            is_numeric = all(_NUMERIC_TYPE.fullmatch(use.type) for use in uses[name])
+            widest[name] = "double" if is_numeric else "string"
+            if not _NUMERIC_TYPE.fullmatch(commonest.type):
+                usual[name] = widest[name]
+    path_columns = tuple(name for name in widest if any(use.in_path for use in uses[name]))
+    return Template(*map(_schema_of, (widest, usual)), path_columns, total.readable, total.skipped)
 
 
 def decode(files: DataFrame, target: StructType, anything_as_text: bool = False) -> DataFrame:

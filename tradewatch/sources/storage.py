@@ -1,12 +1,21 @@
 """The few file operations that Spark has no API for, on any file system that it can reach."""
 
-from pyspark.sql import SparkSession
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from tradewatch.workspace import unique_name
+from pyspark.sql import SparkSession
 
 STREAM_LOG = "_spark_metadata"
 
 
+def unique_name(purpose: str) -> str:
+    """A file name that no other run uses."""
+    return f"{purpose}-{uuid.uuid4().hex[:16]}"
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -19,10 +28,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size of a single file in bytes; None for a folder, a pattern or a missing path."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file, and not a folder, a pattern or missing."""
+    system, target = _resolve(spark, path)
+    return system.isFile(target)
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, or a folder's entries last changed, in epoch milliseconds."""
     system, target = _resolve(spark, path)
-    return system.getFileStatus(target).getLen() if system.isFile(target) else None
+    return system.getFileStatus(target).getModificationTime()
 
 
 def is_stream_output(spark: SparkSession, path: str) -> bool:
@@ -57,12 +72,22 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(target) or [])
 
 
-def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
-    """The sorted names that match a glob `pattern`, or only the `last` few of them."""
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names that match a glob `pattern`."""
     system, target = _resolve(spark, pattern)
-    found = system.globStatus(target) or []
-    first = 0 if last is None else max(len(found) - last, 0)
-    return [found[index].getPath().getName() for index in range(first, len(found))]
+    return [status.getPath().getName() for status in system.globStatus(target) or []]
+
+
+def next_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The first unused number of entries that are numbered from 0 without gaps.
+
+    It is found by doubling and halving, so a million entries take 40 probes and no listing.
+    """
+    bound = 1
+    while exists(spark, path_of(bound - 1)):
+        bound *= 2
+    unknown = range(bound // 2, bound - 1)
+    return unknown.start + bisect_left(unknown, True, key=lambda n: not exists(spark, path_of(n)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -75,14 +100,52 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, path: str) -> None:
+    """Give a finished file or folder its name. Whatever has that name already is never replaced."""
+    system, target = _resolve(spark, path)
+    if system.exists(target) or not system.rename(_resolve(spark, source)[1], target):
+        raise FileExistsError(f"Another writer has created {path}.")
+
+
+def _draft_of(path: str) -> str:
+    """A new name beside `path` that Spark's readers pass over."""
+    return f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
+
+
 def publish_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    system, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/{unique_name('_draft')}")
-    stream = system.create(draft, False)
+    draft = _draft_of(path)
+    system, target = _resolve(spark, draft)
+    stream = system.create(target, False)
     try:
         stream.write(bytearray(content.encode()))
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"Another writer has created {path}.")
+    move(spark, draft, path)
+
+
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a folder that appears whole or not at all, unless it is there already."""
+    if not exists(spark, path):
+        draft = _draft_of(path)
+        write(draft)
+        move(spark, draft, path)
+
+
+def decide_once(spark: SparkSession, path: str, decide: Callable[[], object]):
+    """The JSON value saved at `path`. The first call saves what `decide` returns."""
+    if not exists(spark, path):
+        publish_text(spark, path, json.dumps(decide()))
+    return json.loads(read_text(spark, path))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name in `parent`, and remove that folder when the block ends."""
+    path = f"{parent}/{unique_name('scratch')}"
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+    try:
+        yield path
+    finally:
+        system.delete(target, True)

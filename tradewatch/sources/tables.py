@@ -1,10 +1,8 @@
 """The input tables. Each is `<name>.parquet` in a data folder, as one file or a folder of files."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewatch.sources import storage
+from tradewatch.sources import limits, storage
 
 SCHEMAS = {
     "ticker_frames": "frame_id bigint, connection_id bigint, received_at timestamp, payload string",
@@ -31,74 +29,43 @@ SCHEMAS = {
     ),
 }
 
-# For the tables that can be spread: their keys, and the megabytes of a split that a scan can be
-# counted on to make. Rows that are whole files come in huge row groups.
-_SPREADING = {
-    "ticker_frames": (["frame_id"], 4),
-    "topic_records": (["partition_id", "record_offset"], 4),
-    "raw_trades": (["line_id"], 4),
-    "raw_objects": (["object_key"], 128),
-    "stage_files": (["file_path"], 128),
-}
-_MEGABYTE = 1024 * 1024
-_BYTES_WORTH_A_TASK = 192 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def _spread(rows: DataFrame, name: str, file_size: int | None) -> DataFrame:
-    if file_size is None:
-        return rows
-    keys, split_megabytes = _SPREADING[name]
-    splits = math.ceil(file_size / (split_megabytes * _MEGABYTE))
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, file_size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 2 * splits else rows
+def _layout(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Reader options that take `key=value` subfolders as columns, and look into any others."""
+    return {"recursiveFileLookup": not storage.count_matching(spark, f"{path}/*=*")}
 
 
-def read_as(
-    spark: SparkSession, path: str, name: str, *extra: str, spread: bool = False
-) -> DataFrame:
-    """Parquet at `path` that has the columns of the table `name`, and any `extra` ones.
-
-    Ask to `spread` rows that cost more to process than to shuffle. A lone file whose scan would
-    leave most cores idle is then dealt out to them. Folders and large files never are.
-    """
-    rows = spark.read.schema(", ".join((SCHEMAS[name], *extra))).parquet(path)
-    return _spread(rows, name, storage.file_size(spark, path)) if spread else rows
+def read_as(spark: SparkSession, path: str, name: str, *extra: str) -> DataFrame:
+    """Parquet at or below `path` that has the columns of the table `name`, and any `extra` ones."""
+    reader = spark.read.options(**_layout(spark, path))
+    return reader.schema(", ".join((SCHEMAS[name], *extra))).parquet(path)
 
 
 def stream_as(
-    spark: SparkSession,
-    path: str,
-    name: str,
-    *extra: str,
-    spread: bool = False,
-    files_per_batch: int | None = None,
+    spark: SparkSession, path: str, name: str, *extra: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_as` as a stream. `files_per_batch` limits how much a micro-batch takes on."""
-    reader = spark.readStream.schema(", ".join((SCHEMAS[name], *extra)))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    size = storage.file_size(spark, path)
-    if size is not None:
+    """`read_as` as a stream, in micro-batches of bounded size; see `limits.file_stream`."""
+    reader = limits.file_stream(spark, files_per_batch).options(**_layout(spark, path))
+    if storage.is_file(spark, path):
         # A stream cannot start from a lone file, but it can from a pattern that matches just that.
         folder, separator, file_name = path.rpartition("/")
         path = f"{folder}{separator}{{{file_name}}}"
-    rows = reader.parquet(path)
-    return _spread(rows, name, size) if spread else rows
+    return reader.schema(", ".join((SCHEMAS[name], *extra))).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The table `name` of a data folder; see `read_as`."""
-    return read_as(spark, table_path(data_dir, name), name, spread=spread)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `name` of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder as a stream."""
-    return stream_as(spark, table_path(data_dir, name), name, spread=spread)
+    return stream_as(spark, table_path(data_dir, name), name)
 
 
 def as_messages(raw_trades: DataFrame) -> DataFrame:

@@ -7,21 +7,22 @@ the messages but are kept apart from them.
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradewatch import defaults
 from tradewatch.bounded import fetch
-from tradewatch.functions.literals import constant, text
-from tradewatch.operators.columns import aggregate
-from tradewatch.sources import storage, tables
-from tradewatch.sources.sinks import file_sink
+from tradewatch.functions.literals import text
+from tradewatch.operators import offsets
+from tradewatch.operators.columns import aggregate, named
+from tradewatch.sources import limits, storage, tables
 
 BROKERS_SETTING = "spark.tradewatch.brokers"
+OFFSETS_PER_DELIVERY = 2**32
 
-_RECORDS = ("topic_records", "dead_letter boolean")
+_RECORDS = ("topic_records", "source_id bigint", "dead_letter boolean")
 _KAFKA_LATEST = -1
 
 
@@ -29,31 +30,48 @@ def _without_dead_letters(records: DataFrame) -> DataFrame:
     return records.where("dead_letter IS NOT TRUE").drop("dead_letter")
 
 
+@dataclass(frozen=True)
+class Receipt:
+    """Who made a delivery to a folder topic, and what the topic held after it."""
+
+    sender: str | None = None
+    messages: int = 0
+    dead_letters: int = 0
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet records. A message's `source_id` serves as its offset."""
+    """A topic kept as Parquet records, for one publisher at a time.
+
+    Each delivery is a numbered subfolder that appears at once, with all of a partition's records
+    in one file. Its offsets lie above those of every earlier delivery, whatever the messages' ids.
+    """
 
     path: str
     partitions: int = 8
     files_per_batch: int | None = None
 
-    def _all_records(self, spark: SparkSession, spread: bool = False) -> DataFrame:
-        return tables.read_as(spark, self.path, *_RECORDS, spread=spread)
+    def _all_records(self, spark: SparkSession) -> DataFrame:
+        return tables.read_as(spark, self.path, *_RECORDS)
+
+    def read_with_sources(self, spark: SparkSession) -> DataFrame:
+        """The records published so far, each with the `source_id` of its message."""
+        return _without_dead_letters(self._all_records(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records published so far."""
-        return _without_dead_letters(self._all_records(spark, spread=True))
+        return self.read_with_sources(spark).drop("source_id")
 
     def read_dead_letters(self, spark: SparkSession) -> DataFrame:
         """The reports on input that could not be published."""
-        return self._all_records(spark).where("dead_letter").drop("dead_letter")
+        return self._all_records(spark).where("dead_letter").drop("source_id", "dead_letter")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the first on."""
         records = tables.stream_as(
-            spark, self.path, *_RECORDS, spread=True, files_per_batch=self.files_per_batch
+            spark, self.path, *_RECORDS, files_per_batch=self.files_per_batch
         )
-        return _without_dead_letters(records)
+        return _without_dead_letters(records).drop("source_id")
 
     def join(
         self, spark: SparkSession, checkpoint: str, committed: Mapping[int, int] | None = None
@@ -62,37 +80,75 @@ class FolderTopic:
 
         The offsets of the first start are kept with the `checkpoint`, so a restart skips nothing.
         """
-        start_file = f"{checkpoint}/start_offsets.json"
-        if not storage.exists(spark, start_file):
-            if not storage.exists(spark, self.path):
-                storage.make_folder(spark, self.path)
+
+        def first_start() -> dict[int, int]:
             records = self._all_records(spark)
             ends = aggregate(records, ["partition_id"], end="max(record_offset) + 1")
-            start = dict(fetch(ends, "topic partitions")) | dict(committed or {})
-            storage.publish_text(spark, start_file, json.dumps(start))
-        start = constant(json.loads(storage.read_text(spark, start_file)), "map<string,bigint>")
-        already_read = f"record_offset < try_element_at({start}, string(partition_id))"
-        return self.stream(spark).where(f"({already_read}) IS NOT TRUE")
-
-    def _as_records(self, messages: DataFrame) -> DataFrame:
-        return messages.selectExpr(
-            f"pmod(source_id, {self.partitions}L) AS partition_id",
-            "source_id AS record_offset",
-            "current_timestamp() AS appended_at",
-            "payload",
-            "dead_letter",
+            return dict(fetch(ends, "topic partitions")) | dict(committed or {})
+
+        self._create(spark)
+        start = storage.decide_once(spark, f"{checkpoint}/start_offsets.json", first_start)
+        return self.stream(spark).where(f"({offsets.is_unread(start)}) IS NOT FALSE")
+
+    def _create(self, spark: SparkSession) -> None:
+        if not storage.exists(spark, self.path):
+            storage.make_folder(spark, self.path)
+
+    def _delivery(self, number: int) -> str:
+        return f"{self.path}/delivery-{number:012}"
+
+    def receipt(self, spark: SparkSession, number: int | None = None) -> Receipt:
+        """The receipt of a delivery, by default of the last. Reading it scans no records."""
+        number = storage.next_number(spark, self._delivery) - 1 if number is None else number
+        if number < 0:
+            return Receipt()
+        return Receipt(**json.loads(storage.read_text(spark, f"{self._delivery(number)}/_receipt")))
+
+    def publish(self, messages: DataFrame, sender: str | None = None) -> None:
+        """Publish a batch of messages. Within a partition they follow their `source_id`."""
+        spark, sent = messages.sparkSession, Observation()
+        if storage.is_stream_output(spark, self.path):
+            raise ValueError(f"A file sink wrote {self.path}; readers would not see this batch.")
+        number = storage.next_number(spark, self._delivery)
+        before = self.receipt(spark, number - 1)
+        place = "row_number() OVER (PARTITION BY partition_id ORDER BY source_id) - 1"
+        partition = f"pmod(xxhash64(source_id), {self.partitions})"
+        records = (
+            messages.selectExpr("*", f"{partition} AS partition_id")
+            .repartition(self.partitions, "partition_id")
+            .selectExpr(
+                "*",
+                f"{number * OFFSETS_PER_DELIVERY}L + {place} AS record_offset",
+                "current_timestamp() AS appended_at",
+            )
+            .observe(sent, *named(all="count(*)", dead="count_if(dead_letter)"))
         )
 
+        def write(folder: str) -> None:
+            records.write.parquet(folder)
+            dead, live = sent.get["dead"], sent.get["all"] - sent.get["dead"]
+            after = Receipt(sender, before.messages + live, before.dead_letters + dead)
+            storage.publish_text(spark, f"{folder}/_receipt", json.dumps(asdict(after)))
+
+        storage.publish_folder(spark, self._delivery(number), write)
+
     def sink(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that publishes a stream of messages exactly once."""
-        writer = file_sink(self._as_records(messages), self.path, checkpoint)
-        return writer.partitionBy("dead_letter")
 
-    def publish(self, messages: DataFrame) -> None:
-        """Publish a batch of messages."""
-        if storage.is_stream_output(messages.sparkSession, self.path):
-            raise ValueError(f"A stream writes {self.path}; its readers would not see this batch.")
-        self._as_records(messages).write.mode("append").parquet(self.path)
+        def publish_once(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            count = storage.next_number(spark, self._delivery)
+            sender, first = storage.decide_once(
+                spark,
+                f"{checkpoint}/deliveries/{batch_id}.json",
+                lambda: (storage.unique_name("batch"), count),
+            )
+            if all(self.receipt(spark, number).sender != sender for number in range(first, count)):
+                self.publish(batch, sender)
+
+        self._create(messages.sparkSession)
+        writer = messages.writeStream.foreachBatch(publish_once)
+        return writer.option("checkpointLocation", checkpoint)
 
 
 @dataclass(frozen=True)
@@ -129,8 +185,8 @@ class KafkaTopic:
         if committed:
             if self.partitions is None:
                 raise ValueError("Give the topic's number of partitions to start from commits.")
-            offsets = {p: committed.get(p, _KAFKA_LATEST) for p in range(self.partitions)}
-            start = json.dumps({self.name: offsets})
+            positions = {p: committed.get(p, _KAFKA_LATEST) for p in range(self.partitions)}
+            start = json.dumps({self.name: positions})
         return self.reader_options() | {"kafka.group.id": self.group, "startingOffsets": start}
 
     def writer_options(self) -> dict[str, str]:
@@ -159,6 +215,10 @@ class KafkaTopic:
     def _load(self, reader, options: Mapping[str, str]) -> DataFrame:
         return self.from_connector(reader.format("kafka").options(**options).load())
 
+    def _stream(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        bound = {"maxOffsetsPerTrigger": str(limits.record_limit(spark))}
+        return self._load(spark.readStream, {**bound, **options})
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the brokers still keep."""
         return self._load(spark.read, self.reader_options())
@@ -169,13 +229,13 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the first on."""
-        return self._load(spark.readStream, self.reader_options())
+        return self._stream(spark, self.reader_options())
 
     def join(
         self, spark: SparkSession, checkpoint: str, committed: Mapping[int, int] | None = None
     ) -> DataFrame:
         """Stream as the reader group. The connector itself keeps its start in the checkpoint."""
-        return self._load(spark.readStream, self.group_options(committed))
+        return self._stream(spark, self.group_options(committed))
 
     def sink(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that publishes a stream of messages."""
@@ -191,8 +251,9 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port][/name]`, or in the folder `address`."""
+    """The topic at `kafka://host:port[,host:port][/name][?partitions=n]`, or in a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    brokers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(brokers, name or defaults.TOPIC)
+    place, _, count = address.removeprefix("kafka://").partition("?partitions=")
+    brokers, _, name = place.partition("/")
+    return KafkaTopic(brokers, name or defaults.TOPIC, partitions=int(count) if count else None)

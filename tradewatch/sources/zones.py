@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tradewatch.functions.literals import identifier, text
+from tradewatch.functions.literals import identifier
 from tradewatch.functions.messages import TRADE_FIELDS
 from tradewatch.functions.values import is_filled
 from tradewatch.operators.columns import named
 from tradewatch.operators.decoding import decode_lines, with_numbers
 from tradewatch.operators.validation import CLEAN_FIELDS
-from tradewatch.sources import stage, storage
+from tradewatch.sources import limits, stage
 from tradewatch.sources.sinks import replacing
 
 RAW_SCHEMA = "symbol string, price string, volume string, side string, timestamp string"
@@ -20,12 +20,6 @@ CLEAN_SCHEMA = (
 _INSTANTS_IN_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def _relative_key(spark: SparkSession, raw_path: str) -> str:
-    """The path of a row's file below the zone. Spark gives it as a URI."""
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return f"replace({path}, {text(storage.qualified(spark, raw_path).rstrip('/') + '/')}, '')"
-
-
 def read_raw_lines(spark: SparkSession, raw_path: str) -> DataFrame:
     """Every line that is not blank, as `line_text`. Large files are split among tasks."""
     lines = spark.read.text(raw_path, lineSep="\n", recursiveFileLookup=True)
@@ -42,11 +36,10 @@ def stream_raw_lines(
     spark: SparkSession, raw_path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The `object_key` and `line_text` of each line of each new file, as a stream."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = limits.file_stream(spark, files_per_batch)
     lines = reader.text(raw_path, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(f"{_relative_key(spark, raw_path)} AS object_key", "value AS line_text")
+    object_key = stage.path_of_row(spark, raw_path)
+    return lines.selectExpr(f"{object_key} AS object_key", "value AS line_text")
 
 
 def read_raw_files(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -55,7 +48,7 @@ def read_raw_files(spark: SparkSession, raw_path: str) -> DataFrame:
     Each file must fit in a task's memory. `read_raw_lines` has no such limit.
     """
     filled = spark.read.text(raw_path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        f"{_relative_key(spark, raw_path)} AS object_key",
+        f"{stage.path_of_row(spark, raw_path)} AS object_key",
         "_metadata.file_modification_time AS modified_at",
         "value AS body",
     )

@@ -32,6 +32,7 @@ _HISTORY = (
 class _State:
     """The clusters after one micro-batch's trades of one day. Arrays have an entry per cluster."""
 
+    number: int
     landed_date: str
     batch_id: int
     opening_center: np.ndarray
@@ -54,6 +55,7 @@ class _State:
         sizes = trades[:, None]
         return replace(
             self,
+            number=self.number + 1,
             batch_id=batch_id,
             center=np.where(sizes > 0, sums / np.maximum(sizes, 1), self.center),
             new_trades=self.new_trades + totals.trades,
@@ -62,17 +64,21 @@ class _State:
         )
 
 
+def _state_path(folder: str, number: int) -> str:
+    return f"{folder}/days/{number:012}.json"
+
+
 def _save(spark: SparkSession, state: _State, folder: str) -> None:
-    path = f"{folder}/days/{state.landed_date}-{state.batch_id:012}.json"
+    path = _state_path(folder, state.number)
     storage.publish_text(spark, path, json.dumps(vars(state), default=np.ndarray.tolist))
 
 
 def _last_saved(spark: SparkSession, folder: str, start: Model) -> _State:
-    names = storage.matching_names(spark, f"{folder}/days/*.json", last=1)
-    if not names:
+    count = storage.next_number(spark, partial(_state_path, folder))
+    if not count:
         empty, centers = kmeans.ClusterTotals.empty(start), np.array(start.centers)
-        return _State("", -1, centers, centers, empty.trades, empty.trades, empty.sums)
-    saved = json.loads(storage.read_text(spark, f"{folder}/days/{names[0]}"))
+        return _State(-1, "", -1, centers, centers, empty.trades, empty.trades, empty.sums)
+    saved = json.loads(storage.read_text(spark, _state_path(folder, count - 1)))
     arrays = {name: np.array(value) for name, value in saved.items() if isinstance(value, list)}
     return _State(**saved | arrays)
 

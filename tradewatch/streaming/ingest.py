@@ -10,9 +10,12 @@ from tradewatch.operators import frames as feed
 from tradewatch.operators.columns import named
 from tradewatch.operators.decoding import decode_lines, decode_records
 from tradewatch.operators.validation import DEFAULT_RULES, Rules, clean
-from tradewatch.sources.sinks import file_sink
+from tradewatch.sources import storage, tables
+from tradewatch.sources.commits import CommitLog
+from tradewatch.sources.sinks import batch_folder, batch_sink, file_sink, read_batches
 from tradewatch.sources.topics import Topic
 from tradewatch.sources.zones import CLEAN_SCHEMA
+from tradewatch.workspace import cached
 
 _FAILURE_FIELDS = ("frame_id", "outcome", "field_name", "payload")
 
@@ -42,32 +45,63 @@ def normalize_feed(
     return topic.sink(messages.observe("frames", *counts), checkpoint)
 
 
+def unreadable_path(raw_path: str) -> str:
+    """Where the payloads go that cannot be landed: beside the raw zone, not in it."""
+    return f"{raw_path.rstrip('/')}-unreadable"
+
+
+def landing_commits(progress: str, group: str = defaults.READER_GROUP) -> CommitLog:
+    """The commits that `land` makes."""
+    return CommitLog(f"{progress}/commits", group)
+
+
 def land(
-    records: DataFrame, raw_path: str, checkpoint: str, lines_per_file: int = defaults.BATCH_SIZE
+    records: DataFrame,
+    raw_path: str,
+    progress: str,
+    lines_per_file: int = defaults.BATCH_SIZE,
+    group: str = defaults.READER_GROUP,
 ) -> DataStreamWriter:
     """Append every payload that is one JSON object to the raw zone, unvalidated, as one line.
 
-    Each trigger writes all it has, so no record waits in memory for a file to fill up. In valid
-    JSON a line break can only be spacing, so turning it into a space changes no value.
+    A micro-batch is decoded once. Its lines are landed, its other records are set aside unchanged
+    with a reason, and only then does `group` commit. Each of the three appears as a whole folder
+    and is skipped on a repeat, so no landed file ever changes. In valid JSON a line break can only
+    be spacing, so turning it into a space changes no value.
     """
-    objects = decode_records(records, fields=()).where("is_object")
-    lines = objects.selectExpr("replace(replace(message, chr(10), ' '), chr(13), ' ') AS value")
-    writer = file_sink(lines, raw_path, checkpoint, "text")
-    return writer.option("maxRecordsPerFile", lines_per_file)
-
-
-def set_aside(records: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Keep the records that `land` passes over, unchanged, with partition, offset and reason."""
-    unreadable = decode_records(records, fields=()).where("NOT is_object")
-    explained = unreadable.selectExpr(
-        "* EXCEPT (message, is_object)",
-        """CASE
-            WHEN payload IS NULL THEN 'no_payload'
-            WHEN message IS NULL THEN 'not_utf8'
-            ELSE 'not_an_object'
-        END AS reason""",
-    )
-    return file_sink(explained, path, checkpoint)
+    spark = records.sparkSession
+    is_used = storage.exists(spark, batch_folder(raw_path, 0))
+    is_resumed = storage.exists(spark, f"{progress}/_progress/offsets")
+    if (is_used and not is_resumed) or storage.is_stream_output(spark, raw_path):
+        raise ValueError(f"{raw_path} was written under another checkpoint than {progress}.")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        judged = decode_records(batch, fields=()).selectExpr(
+            *records.columns,
+            """CASE
+                WHEN payload IS NULL THEN 'no_payload'
+                WHEN message IS NULL THEN 'not_utf8'
+                WHEN NOT is_object THEN 'not_an_object'
+            END AS reason""",
+        )
+        with cached(judged):
+            line = "replace(replace(string(payload), chr(10), ' '), chr(13), ' ')"
+            lines = judged.where("reason IS NULL").selectExpr(line)
+            for path, writer in (
+                (raw_path, lines.write.option("maxRecordsPerFile", lines_per_file).text),
+                (unreadable_path(raw_path), judged.where("reason IS NOT NULL").write.parquet),
+            ):
+                storage.publish_folder(spark, batch_folder(path, batch_id), writer)
+            landing_commits(progress, group).commit(judged, batch_id)
+
+    storage.make_folder(spark, raw_path)
+    return batch_sink(records, progress, write)
+
+
+def read_unreadable(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The records that `land` has set aside, with their `reason`."""
+    schema = f"{tables.SCHEMAS['topic_records']}, reason string"
+    return read_batches(spark, unreadable_path(raw_path), schema).drop("micro_batch")
 
 
 def clean_new_files(
@@ -76,7 +110,8 @@ def clean_new_files(
     """Append the clean trades among new raw lines to one Parquet folder per `trade_date`."""
     trades = clean(decode_lines(lines).select("object_key", *TRADE_FIELDS), rules)
     dated = trades.selectExpr("*", f"{utc_date('ts')} AS trade_date")
-    return file_sink(dated, clean_path, checkpoint).partitionBy("trade_date")
+    by_date = dated.hint("rebalance", "trade_date")
+    return file_sink(by_date, clean_path, checkpoint).partitionBy("trade_date")
 
 
 def read_dated_zone(spark: SparkSession, clean_path: str) -> DataFrame:

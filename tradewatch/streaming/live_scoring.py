@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tradewatch.functions.literals import constant
 from tradewatch.model import Model
-from tradewatch.operators.scoring import anomalies, score
+from tradewatch.operators.scoring import anomalies, own_model, score
 from tradewatch.operators.validation import DEFAULT_RULES, Rules, clean_records
 from tradewatch.sources import models, storage
 from tradewatch.sources.sinks import batch_folder, batch_sink, file_sink, read_batches
@@ -20,12 +21,13 @@ SCORED_RECORD = (
     "partition_id bigint, record_offset bigint, symbol string, side string, price double,"
     " volume double, ts timestamp, cluster int, anomaly_score double, anomaly_prediction int"
 )
+_STAMPED_RECORD = f"{SCORED_RECORD}, model_id bigint"
 
 log = logging.getLogger(__name__)
 
 
-def _scored_records(records: DataFrame, model: Model, rules: Rules) -> DataFrame:
-    scored = score(clean_records(records, rules), model)
+def _scored_records(records: DataFrame, in_force: Sequence[Model], rules: Rules) -> DataFrame:
+    scored = score(clean_records(records, rules), *in_force)
     return scored.selectExpr(*StructType.fromDDL(SCORED_RECORD).names)
 
 
@@ -37,7 +39,7 @@ def score_topic(
     rules: Rules = DEFAULT_RULES,
 ) -> DataStreamWriter:
     """Validate and score every record, and append the trades to a Parquet folder."""
-    return file_sink(_scored_records(records, model, rules), scored_path, checkpoint)
+    return file_sink(_scored_records(records, [model], rules), scored_path, checkpoint)
 
 
 def raise_alerts(
@@ -58,21 +60,40 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
 def score_with_newest_model(
     records: DataFrame, models_path: str, folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Score each micro-batch with the model that is newest when it starts, and note its id."""
+    """Score each micro-batch with the models in force when it first starts, and raise its alerts.
+
+    Their ids are recorded before anything is written. A batch that is repeated after a crash
+    therefore comes to the same decisions, whatever has been saved in the meantime.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        model = models.load_newest(batch.sparkSession, models_path)
-        scored = _scored_records(batch, model, rules)
-        stamped = scored.selectExpr("*", f"{model.model_id}L AS model_id")
-        stamped.write.mode("overwrite").parquet(batch_folder(f"{folder}/scored", batch_id))
+        spark = batch.sparkSession
+        in_force = models.load_in_force(spark, models_path)
+        newest = sorted(model.model_id for model in in_force)
+        chosen = storage.decide_once(spark, f"{folder}/_models/{batch_id}.json", lambda: newest)
+        if chosen != newest:
+            in_force = models.load_by_id(spark, models_path, chosen)
+        ids = constant([model.model_id for model in in_force], "array<bigint>")
+        stamped = _scored_records(batch, in_force, rules).selectExpr(
+            "*", f"{ids}[{own_model(in_force)}] AS model_id"
+        )
+        scored_path = batch_folder(f"{folder}/scored", batch_id)
+        alerts_path = batch_folder(f"{folder}/alerts", batch_id)
+        storage.publish_folder(spark, scored_path, stamped.write.parquet)
+        alerts = anomalies(spark.read.schema(_STAMPED_RECORD).parquet(scored_path))
+        storage.publish_folder(spark, alerts_path, alerts.write.parquet)
 
     return batch_sink(records, folder, write)
 
 
 def read_scored_with_models(spark: SparkSession, folder: str) -> DataFrame:
-    """The trades that `score_with_newest_model` has written."""
-    scored = read_batches(spark, f"{folder}/scored", f"{SCORED_RECORD}, model_id bigint")
-    return scored.drop("micro_batch")
+    """The trades that `score_with_newest_model` has written, each with its `model_id`."""
+    return read_batches(spark, f"{folder}/scored", _STAMPED_RECORD).drop("micro_batch")
+
+
+def read_alerts_with_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that `score_with_newest_model` has raised: the anomalies among its trades."""
+    return read_batches(spark, f"{folder}/alerts", _STAMPED_RECORD).drop("micro_batch")
 
 
 @contextmanager

@@ -1,14 +1,18 @@
 """The shared folder in which jobs keep intermediate results, safe from the loss of executors."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradewatch.sources.storage import temporary_folder, unique_name
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may do without one."""
@@ -22,19 +26,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unique_name(purpose: str) -> str:
-    """A file name that no other run uses."""
-    return f"{purpose}-{uuid.uuid4().hex[:16]}"
+def run_folder(spark: SparkSession) -> str:
+    """The one folder that holds what this application writes, for its owner to expire later."""
+    return f"{shared_folder(spark).rstrip('/')}/tradewatch/{spark.sparkContext.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/tradewatch/{unique_name(purpose)}"
+    """An unused path inside the run's folder."""
+    return f"{run_folder(spark)}/{unique_name(purpose)}"
+
+
+@contextmanager
+def reclaiming(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` stores in this block when it ends, so write all results inside."""
+    with temporary_folder(spark, run_folder(spark)) as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table, for results that several later steps scan."""
-    path = new_folder(rows.sparkSession, "intermediate")
+    path = f"{_scratch.get() or run_folder(rows.sparkSession)}/{unique_name('intermediate')}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
