@@ -10,7 +10,7 @@ from tradewatch.llm import language, packing, quality
 from tradewatch.llm.near_duplicates import drop_near_duplicates
 from tradewatch.llm.queries import DOCUMENT_SITE, END_OF_DOCUMENT, PACKING_TOKENIZER, read
 from tradewatch.llm.vocabularies import tokenizer_path
-from tradewatch.workspace import materialize
+from tradewatch.workspace import new_folder, reclaiming
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, writing each result to the shared folder."""
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with reclaiming(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
