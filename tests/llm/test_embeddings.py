@@ -29,8 +29,8 @@ def test_groups_larger_than_the_window_keep_every_link(spark, spread_out, settin
     spread = rng.standard_normal((500, 24))
     pairs = spread[:100] + 0.3 * rng.standard_normal((100, 24))
     crowd = spread[100] + rng.uniform(0.02, 0.35, (200, 1)) * rng.standard_normal((200, 24))
-    vectors = np.vstack([spread, pairs, crowd, [crowd[0]] * 300, [spread[200]] * 3, 4 * spread[-2:]])
-    vectors = rng.permutation(vectors).astype(np.float32)
+    copies = [*[crowd[0]] * 300, *[spread[200]] * 3, *(4 * spread[-2:])]
+    vectors = rng.permutation(np.vstack([spread, pairs, crowd, copies])).astype(np.float32)
     found = by(group_near_vectors(embeddings(spark, vectors), window=16), "vec_id")
     assert found == brute_force_groups(vectors)
 
@@ -56,7 +56,8 @@ def test_few_odd_and_equal_vectors_are_all_found_in_order(spark):
     vectors = [*UNUSABLE, [1.0, 0.0], [0.0, 2.0], [1.0, 0.0], [0.0, -1.0], [-3.0, 0.0]]
     rows = with_clashing(embeddings(spark, vectors), "id", "score", "rank")
     found = nearest_neighbours(rows.union(rows), rows.where("vec_id IN (0, 2, 4, 8)")).collect()
-    assert sorted(row[:4] for row in found) == [(8, 1, 6, 1), (8, 2, 7, 0), (8, 3, 9, 0), (8, 4, 10, -1)]
+    wanted = [(8, 1, 6, 1), (8, 2, 7, 0), (8, 3, 9, 0), (8, 4, 10, -1)]
+    assert sorted(row[:4] for row in found) == wanted
 
 
 @pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]]])

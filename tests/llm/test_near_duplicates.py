@@ -15,7 +15,8 @@ def brute_force(texts: dict[int, str | None], width: int) -> dict:
     sets = {}
     for n, text in texts.items():
         own = (text or "").encode().lower().split()
-        sets[n] = {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
+        starts = range(max(len(own) - width + 1, bool(own)))
+        sets[n] = {tuple(own[at : at + width]) for at in starts}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
@@ -54,7 +55,7 @@ def test_odd_texts_thresholds_and_chains(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A  b", "a\nB", "b a", "É x", "é x", "a\u00a0b"]
     texts += [" ".join(numbered[:43]), " ".join(numbered[:53]), " ".join(numbered[:34])]
     texts += [" ".join(numbered[start : start + 100]) for start in range(100, 300, 8)]
-    texts += [" ".join(long), " ".join(edited(long, 300, rng)), " ".join(long[:20_000] + words(2, 20_000))]
+    texts += map(" ".join, (long, edited(long, 300, rng), long[:20_000] + words(2, 20_000)))
     docs = with_clashing(documents(spark, texts), "id", "kept", "signature")
     found = by(group_near_duplicates(docs, Similarity(shingle_words=4)), "doc_id")
     assert found == brute_force(dict(enumerate(texts)), 4)
@@ -64,7 +65,8 @@ def test_crowded_buckets_lose_no_link(spark, spread_out, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
     rng, original, footer = random.Random(1), words(3, 120), words(4, 60)
     texts = [edited(original, rng.randint(1, 5), rng) for _ in range(250)]
-    texts += [words(100 + n, rng.randint(4, 25)) + footer for n in range(150)] + [words(5, 30)] * 200
+    texts += [words(100 + n, rng.randint(4, 25)) + footer for n in range(150)]
+    texts += [words(5, 30)] * 200
     rng.shuffle(texts)
     texts = [" ".join(text) for text in texts]
     found = by(group_near_duplicates(documents(spark, texts)), "doc_id")
@@ -85,4 +87,5 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_brute_force_on_the_sample(spark, sample_dir):
     texts = dict(queries.read(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    assert by(queries.near_duplicate_documents(spark, sample_dir), "doc_id") == brute_force(texts, 4)
+    found = by(queries.near_duplicate_documents(spark, sample_dir), "doc_id")
+    assert found == brute_force(texts, 4)

@@ -16,7 +16,8 @@ WORD_BPE = "word_bpe_49k.json"
 def checked_lengths(pieces, texts, name, length):
     """The length of each sequence, after checking that the pieces tile documents and sequences."""
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    ids = {n: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for n, t in texts.items()}
+    encoded = tokenizer.encode_batch([t or "" for t in texts.values()], add_special_tokens=False)
+    ids = {n: [*each.ids, 1] for n, each in zip(texts, encoded)}
     covered, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
@@ -45,7 +46,8 @@ def test_odd_and_long_texts_are_packed_whole(spark, monkeypatch, name):
     texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(n % 90, rng.randint(1, 60)) for n in range(300))]
     docs = with_clashing(documents(spark, texts, 4), "sequence_id", "offset", "pieces")
     sequences = packing.pack(docs, tokenizer_path(name), 1, 128, open_windows=4, max_padding=3)
-    lengths = checked_lengths(packing.pieces_of(sequences).collect(), dict(enumerate(texts)), name, 128)
+    pieces = packing.pieces_of(sequences).collect()
+    lengths = checked_lengths(pieces, dict(enumerate(texts)), name, 128)
     assert sum(length < 125 for length in lengths) <= 2
 
 
@@ -59,11 +61,12 @@ def test_documents_of_just_over_half_a_sequence_waste_little(spark):
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a"), (1, "a b"), (1, "a b")], "doc_id long, text string")
     (sequence,) = packing.pack(docs, tokenizer_path(WORD_BPE), 1).collect()
-    assert [(piece.doc_id, piece.length) for piece in sequence.pieces] == [(1, 3), (1, 3), (None, 2)]
+    assert [(p.doc_id, p.length) for p in sequence.pieces] == [(1, 3), (1, 3), (None, 2)]
     assert packing.pack(docs.limit(0), tokenizer_path(WORD_BPE), 1).collect() == []
 
 
 def test_the_query_packs_the_sample_tightly(spark, sample_dir):
     texts = dict(queries.read(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    lengths = checked_lengths(queries.packed_pieces(spark, sample_dir).collect(), texts, WORD_BPE, 2048)
+    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    lengths = checked_lengths(pieces, texts, WORD_BPE, 2048)
     assert sum(lengths) > 0.99 * 2048 * len(lengths)

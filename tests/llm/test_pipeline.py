@@ -10,7 +10,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def write_tables(spark, folder, rows, labels):
     docs = with_clashing(spark.createDataFrame(rows, DOCUMENTS), "score", "kept", "document", "id")
     docs.coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return docs
 
 
@@ -20,7 +21,8 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     # Made-up spam, a table of numbers, and copies.
     junk = [(100 + n, "!! ".join(words(n, 90)).upper(), "en", "hot", 1) for n in range(20)]
     blank = [(200, None, "en", "hot", None), (201, "", "en", "hot", 0)]
-    numbers = [(300 + n, " ".join(str(n + k**3) for k in range(99)), "en", "hot", 1) for n in range(6)]
+    cubes = [" ".join(str(n + k**3) for k in range(99)) for n in range(6)]
+    numbers = [(n, text, "en", "hot", 1) for n, text in enumerate(cubes, 300)]
     copies = [clean[0], (400, *clean[1][1:]), (401, clean[2][1] + " More.", "en", "other", 1)]
     labels = [(row[0], int(row not in junk)) for row in (clean + junk + numbers)[::2]]
     docs = write_tables(spark, tmp_path, clean + junk + blank + numbers + copies, labels)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -26,7 +27,8 @@ def judge(spark, rows, labels):
 def sites(spark):
     """Scores of made-up sites. Each name stands for a doubtful text in that place."""
     rng, rows, labels = random.Random(0), [], []
-    shares = {"good/a": 1, "good/b": 0.95, "bad/a": 0, "bad/b": 0.05, "mixed/a": 0.9, "mixed/b": 0.1}
+    shares = {"good/a": 1, "good/b": 0.95, "bad/a": 0, "bad/b": 0.05}
+    shares |= {"mixed/a": 0.9, "mixed/b": 0.1}
     for place, share in shares.items():
         for _ in range(60):
             n, is_good = len(rows), rng.random() < share
@@ -67,7 +69,7 @@ def test_odd_rows_get_defined_verdicts(spark):
     assert scores.count() == 46 and scores.where("doc_id >= 50 AND quality = 0").count() == 3
     remaining = drop_rejected(docs, scores)
     assert remaining.columns == docs.columns
-    assert sorted((r[:3] for r in remaining.collect()), key=str) == sorted(rows[::2] + kept, key=str)
+    assert Counter(row[:3] for row in remaining.collect()) == Counter(rows[::2] + kept)
 
 
 def test_without_labels_or_documents(spark):

@@ -43,6 +43,7 @@ def test_a_unigram_model_gives_the_n_best_of_the_library(extra):
     content = unigram_model({piece: -rng.randint(64, 640) / 64 for piece in pieces})
     library = SentencePieceProcessor(model_proto=content)
     texts = ["".join(rng.choices("aabc ", k=rng.randint(1, 40))) + "c" for _ in range(150)]
+    texts.append("".join(rng.choices("aabc", k=600)))
     found = [[] for _ in texts]
     for row, rank, score, ids in Segmenter(content).encodings(pa.array(texts), 6):
         assert rank == len(found[row]) + 1 and score == sum(map(library.get_score, ids.tolist()))
@@ -80,7 +81,8 @@ def test_odd_and_long_texts_come_back_from_every_encoding(spark, model_file):
 
 
 def test_damaged_ids_decode_to_something_defined(spark, model_file):
-    rows = spark.createDataFrame([(None,), ([1, 2],), ([None, 99_999],), ([258],)], "ids array<int>")
+    lists = [None, [1, 2], [None, 99_999], [258]]
+    rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
     assert [row.text for row in decode(rows, model_file).collect()] == [None, "", "⁇  ⁇ ", "\ufffd"]
 
 

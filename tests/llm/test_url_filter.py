@@ -59,7 +59,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_scores_equal_a_model_counted_by_hand(spark):
     allowed = [f"https://good.example/{word}" for word in words(1, 25)] * 2
     blocked = [f"http://bad.example/{n * 7919}.php" for n in range(25)]
-    urls = [*allowed, *blocked, "", None, "http://ü.example/😀\n", "http://long.example/" + "ab" * 20_000]
+    urls = [*allowed, *blocked, "", None, "http://ü.example/😀\n"]
+    urls.append("http://long.example/" + "ab" * 20_000)
     rows = with_clashing(pages(spark, urls), "host", "gram", "row", "score")
     found = by(filter_urls(rows, RULES, order=3, held_out_share=0), "page_id")
     for n, url in enumerate(urls):
@@ -93,6 +94,6 @@ def test_without_examples_of_both_kinds_only_rules_block(spark):
 def test_the_models_predict_held_out_rulings_of_the_large_sample(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
     held_out = queries.read(spark, data_dir, "pages").where(draw("url") < 0.2)
-    ruled = queries.url_verdicts(spark, data_dir).where("rule IS NOT NULL").join(held_out, "page_id")
+    ruled = queries.url_verdicts(spark, data_dir).where("rule IS NOT NULL")
     is_right = "(allow_chance >= 0.5) = (verdict = 'allow')"
-    assert ruled.selectExpr(f"avg(int({is_right}))").first()[0] > 0.95
+    assert ruled.join(held_out, "page_id").selectExpr(f"avg(int({is_right}))").first()[0] > 0.95

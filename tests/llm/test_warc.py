@@ -50,7 +50,7 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path, wrap):
     payloads = [b"", decoys, b"x", decoys[:-4], record(decoys), b"WARC/1.1\r\n" * 40, *[b"y"] * 30]
     stored = [wrap(record(payload)) for payload in payloads]
     (tmp_path / "made-up.warc").write_bytes(b"".join(stored))
-    found = sorted(read_warc(spark, str(tmp_path), range_bytes=500).collect(), key=lambda r: r.offset)
+    found = sorted(read_warc(spark, str(tmp_path), range_bytes=500).collect())
     assert [bytes(row.payload) for row in found] == payloads
     assert [row.offset for row in found] == [0, *accumulate(map(len, stored[:-1]))]
     assert found[0].headers["note"] == "folded line"
@@ -59,11 +59,12 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path, wrap):
 def test_damage_is_reported_where_the_chain_breaks(spark, tmp_path):
     # These files are damaged on purpose.
     whole = record(b"z" * 300)
-    files = {"cut": whole * 2 + whole[:-9], "gap": whole + b"??\r\n\r\n" + whole, "no": b"text", "nil": b""}
+    files = {"cut": whole * 2 + whole[:-9], "gap": whole + b"??\r\n\r\n" + whole}
+    files |= {"no": b"text", "nil": b""}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     records = read_warc(spark, str(tmp_path), range_bytes=350)
-    found = [(row.file.rsplit("/")[-1], row.offset / len(whole), row.damaged) for row in records.collect()]
+    found = [(r.file.rsplit("/")[-1], r.offset / len(whole), r.damaged) for r in records.collect()]
     assert sorted(found) == [
         *(("cut", 0, False), ("cut", 1, False), ("cut", 2, True)),
         *(("gap", 0, False), ("gap", 1, True), ("no", 0, True)),

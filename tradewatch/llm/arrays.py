@@ -89,7 +89,7 @@ def balanced_slices(sizes, limit: int) -> Iterator[slice]:
 
 
 def bundle(shards: np.ndarray, **columns: np.ndarray) -> dict[str, object]:
-    """One row per `shard`, with the values bound for it in lists, which shuffle far more cheaply."""
+    """One row per `shard`, with the values bound for it in lists, which are cheap to shuffle."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     offsets = run_offsets(shards[order])
     lists = {name: nest(values[order], offsets) for name, values in columns.items()}

@@ -47,6 +47,7 @@ def _keyed(vectors: Vectors, passes: int, seed: int) -> DataFrame:
             keys = bits.view(">i8").astype(np.int64).ravel()
             yield nest(keys, np.arange(len(batch) + 1) * passes)
 
+    # Marked as nondeterministic only so that Catalyst does not evaluate it again in a filter.
     keys = F.arrow_udf(keys_of, "array<long>").asNondeterministic()("vector")
     keyed = vectors.nodes.select("id", "vector", keys.alias("keys"))
     return keyed.select("id", "vector", F.posexplode("keys").alias("pass", "key"))
@@ -136,7 +137,7 @@ def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _link_counts(members: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each member's `group` and the exact number of rows of other nodes in it that it links with."""
+    """Each member's `group` and its exact number of links with the rows of other nodes in it."""
 
     def count(tile: pa.RecordBatch) -> Iterator[Columns]:
         units, blocks = unit_rows(tile["vector"], width), numbers(tile["block"])
@@ -193,7 +194,9 @@ def group_near_vectors(
         vectors.rows.withColumn("node", F.coalesce("node", "id"))
         .join(materialize(linked), "node", "left")
         .selectExpr(
-            "id AS vec_id", "coalesce(links, 0) AS n_links", "coalesce(`group`, node) AS component_id"
+            "id AS vec_id",
+            "coalesce(links, 0) AS n_links",
+            "coalesce(`group`, node) AS component_id",
         )
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )

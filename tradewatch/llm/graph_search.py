@@ -86,7 +86,8 @@ class _Hop:
             scores[start:stop] = np.einsum("ij,j->i", units[rows[start:stop]], target)
         enters = scores >= numbers(asks["floor"])[owners(offsets)]
         query = numbers(asks["query_id"])[owners(offsets)[enters]]
-        yield bundle(shard_of(query, self.blocks), query=query, id=ids[enters], score=scores[enters])
+        blocks = shard_of(query, self.blocks)
+        yield bundle(blocks, query=query, id=ids[enters], score=scores[enters])
 
     def merge(self, beams: pa.Table, found: pa.Table) -> Iterator[Columns]:
         """Keep the best of each query's beam and finds. The newcomers are its next `frontier`."""
@@ -112,7 +113,8 @@ class _Hop:
 def _walk(graph: Graph, beams: DataFrame, hop: _Hop) -> DataFrame:
     """Hop until no query has a frontier. Every hop is written to the shared folder."""
     vector = f"vector {dict(beams.dtypes)['vector']}"
-    asks_schema = f"shard long, wave long, query_id long, {vector}, floor double, reached array<long>"
+    asks_schema = f"""shard long, wave long, query_id long, {vector}, floor double,
+        reached array<long>"""
     beams_schema = f"""shard long, query_id long, {vector}, ids array<long>, scores array<double>,
         frontier array<long>, idle long"""
     links = graph.nodes.selectExpr("id", "array_append(links, id) AS links")
@@ -182,7 +184,7 @@ def _entries(graph: Graph, queries: DataFrame) -> DataFrame:
     )
     any_node = graph.nodes.select(F.min("id")).scalar()
     frontier = F.coalesce("doors", F.array(F.coalesce("entry", any_node)))
-    return queries.join(drawn, "query_id", "left").select(*queries.columns, frontier.alias("frontier"))
+    return queries.join(drawn, "query_id", "left").withColumn("frontier", frontier).drop("doors")
 
 
 def search(

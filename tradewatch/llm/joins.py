@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tradewatch.bounded import MAX_BROADCAST_ROWS
+from tradewatch.operators.columns import named
 from tradewatch.workspace import materialize
 
 TILE = ("group", "low", "high")
@@ -14,8 +15,7 @@ TILE = ("group", "low", "high")
 def store(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
     """Write `rows` to the shared folder, and count them (as `rows`) and any `totals` on the way."""
     seen = Observation()
-    measures = [F.expr(value).alias(name) for name, value in ({"rows": "count(1)"} | totals).items()]
-    return materialize(rows.observe(seen, *measures)), seen.get
+    return materialize(rows.observe(seen, *named(rows="count(1)", **totals))), seen.get
 
 
 def join_side(rows: DataFrame) -> DataFrame:

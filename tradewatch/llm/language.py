@@ -75,7 +75,7 @@ def learn_dictionaries(
 
 def _compressors(dictionaries: Sequence[bytes]) -> list[zstandard.ZstdCompressor]:
     # This fast mode stores uncopied bytes as they are. Were they entropy-coded, a short copy could
-    # cost more than its letters, and the dictionary of another script would win by matching nothing.
+    # cost more than its letters, and another script's dictionary would win by matching nothing.
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST,
         target_length=1,

@@ -21,6 +21,9 @@ from tradewatch.llm.vocabularies import WORD_MARK
 # How far below the worst piece SentencePiece scores a character that has no piece.
 UNKNOWN_PENALTY = 10.0
 
+# Longer words are cut further, wherever no piece can span the cut.
+LONG_WORD = 256
+
 _CODE_POINTS = 0x110000
 
 
@@ -48,6 +51,7 @@ class PieceModel:
         self.scores = np.array([model.get_score(n) for n in range(len(spellings))], np.float64)
         self.scores[self.unknown] = self.scores[list(pieces.values())].min() - UNKNOWN_PENALTY
         self.spans_words = any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in pieces)
+        self.joined = {pair for piece in pieces for pair in pairwise(piece)}
 
         # The trie's state n + 1 is the nth prefix. A step is a state and a character in one number.
         prefixes = sorted({piece[: end + 1] for piece in pieces for end in range(len(piece))})
@@ -55,6 +59,9 @@ class PieceModel:
         self.steps = pd.Index([states[p[:-1]] * _CODE_POINTS + ord(p[-1]) for p in prefixes])
         self.piece_at = np.array([pieces.get(prefix, -1) for prefix in states], np.int32)
 
+    def _cuts(self, word: str) -> list[int]:
+        return [at for at, pair in enumerate(pairwise(word), 1) if pair not in self.joined]
+
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Normalised texts cut into words, which no piece spans, and the offsets of the texts."""
         normal = pa.array(map(self.library.normalize, texts.to_pylist()), pa.string())
@@ -66,6 +73,11 @@ class PieceModel:
         is_start[marks[np.diff(marks, prepend=-4) != 3]] = not self.spans_words
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
+        for long in np.flatnonzero(np.diff(starts) > LONG_WORD):
+            word = data[starts[long] : starts[long + 1]]
+            characters = starts[long] + np.flatnonzero(word & 0xC0 != 0x80)
+            is_start[characters[self._cuts(word.tobytes().decode())]] = True
+        starts = np.flatnonzero(is_start)
         return binaries(data, starts).view(pa.string()), np.searchsorted(starts, text_starts)
 
     def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -174,7 +186,8 @@ class Lattice:
             else:
                 # Of equals, the newest goes first: the deepest path, and there the longest piece.
                 for edge in reversed(range(first_edges[node], first_edges[node + 1])):
-                    insort(agenda, (loss + losses[edge], -next(serials), starts[edge], (edge, tail)))
+                    priority = loss + losses[edge], -next(serials)
+                    insort(agenda, (*priority, starts[edge], (edge, tail)))
             del agenda[wanted - len(paths) :]
         return paths
 

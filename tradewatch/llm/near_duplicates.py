@@ -80,7 +80,8 @@ def _private_shingles(texts: DataFrame, shards: int, width: int) -> DataFrame:
             sets = shingles.shingle_sets(batch["text"], width)
             ids = np.repeat(numbers(batch["id"]), list(map(len, sets)))
             hashes, first, uses = np.unique(np.concatenate(sets), True, return_counts=True)
-            yield bundle(hashes % shards, hash=hashes.view(np.int64), id=ids[first], alone=uses == 1)
+            hashes = hashes.view(np.int64)
+            yield bundle(hashes % shards, hash=hashes, id=ids[first], alone=uses == 1)
 
     def count(shard: pa.RecordBatch) -> Iterator[Columns]:
         hashes, ids, alone = (unnest(shard[name])[0] for name in ("hash", "id", "alone"))
@@ -163,7 +164,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     and other columns are ignored.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("id"), valid_text(), F.xxhash64("text").alias("text_hash")
+        F.col("doc_id").cast("long").alias("id"),
+        valid_text(),
+        F.xxhash64("text").alias("text_hash"),
     )
     sketches = map_batches(texts, lambda batches: shingles.sketch(batches, similarity), _SKETCHES)
     sketches = materialize(first_rows(sketches, "id", 1, "text_hash").drop("text_hash"))

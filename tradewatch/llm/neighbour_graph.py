@@ -9,6 +9,7 @@ shard once, however many neighbourhoods there need it, and as one byte per compo
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -177,9 +178,8 @@ def _iterate(
     """The nodes after the `members` of each neighbourhood have met, and how many links changed."""
     wanted = members.select("shard", F.explode(F.array_distinct("member")).alias("id")).distinct()
     codes = wanted.join(nodes.select("id", "code", "floor"), "id")
-    offers = map_cogroups(
-        members, codes, ["shard"], lambda left, right: descent.introduce(left, right, count), _OFFERS
-    )
+    introduce = partial(descent.introduce, count=count)
+    offers = map_cogroups(members, codes, ["shard"], introduce, _OFFERS)
     updated = map_cogroups(nodes, offers, ["shard"], descent.accept, _NODES)
     updated, totals = store(updated, changes="coalesce(sum(changes), 0)")
     return updated, totals["changes"]
@@ -219,13 +219,16 @@ def build_graph(
         if changes <= min_change * degree * vectors.count:
             break
 
-    chosen = nodes.selectExpr("id AS chooser", "inline(arrays_zip(neighbours, scores)) AS (id, score)")
+    chosen = nodes.selectExpr(
+        "id AS chooser", "inline(arrays_zip(neighbours, scores)) AS (id, score)"
+    )
     choosers = first_rows(chosen, "id", degree, F.desc("score"), "chooser")
+    far = start.selectExpr("id", f"slice(reverse(neighbours), 1, {LONG_LINKS}) AS links")
     links = (
         choosers.groupBy("id")
         .agg(F.collect_list("chooser").alias("links"))
         .unionByName(nodes.selectExpr("id", "neighbours AS links"))
-        .unionByName(start.selectExpr("id", f"slice(reverse(neighbours), 1, {LONG_LINKS}) AS links"))
+        .unionByName(far)
         .groupBy("id")
         .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
     )

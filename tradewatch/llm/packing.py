@@ -56,7 +56,8 @@ class DocumentEncoder:
             ids, _ = self.encoder.encode(rows)
             ends = np.flatnonzero(ids == self.separator[0])
             if len(ends) == len(words):
-                return {"ids": nest(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1))}
+                counts = np.diff(ends, prepend=-1) - 1
+                return {"ids": nest(np.delete(ids, ends), offsets_of(counts))}
         ids, counts = self.encoder.encode(words)
         return {"ids": nest(ids, offsets_of(counts))}
 
@@ -95,7 +96,7 @@ class Packer:
         self.windows: list[list[Piece]] = []
 
     def pack(self, pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
-        """Place each piece in the tightest window that it fits, and yield the windows that close."""
+        """Place each piece in the tightest window that it fits, and yield those that close."""
         for piece in pieces:
             while size := len(piece.ids):
                 tightest = bisect_left(self.rooms, size)

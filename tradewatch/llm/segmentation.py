@@ -61,7 +61,9 @@ class Segmenter:
             "regret": pa.chunked_array(regrets, pa.float64()),
         }
 
-    def encodings(self, texts: pa.Array, wanted: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
+    def encodings(
+        self, texts: pa.Array, wanted: int
+    ) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """The row, rank, score and ids of the `wanted` best encodings of each text."""
         words, text_offsets = self.model.words(texts)
         best = self.cache.results(words)

@@ -133,7 +133,8 @@ def screen(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
     values = matrix_of(tile["signature"], SIGNATURE_TYPE)
     sizes, labels, blocks = (numbers(tile[name]) for name in ("n_shingles", "label", "block"))
     is_diagonal = tile["low"][0] == tile["high"][0]
-    bands = values.reshape(len(tile), similarity.bands, -1) @ np.cumprod([_ODD_64] * similarity.rows)
+    powers = np.cumprod([_ODD_64] * similarity.rows)
+    bands = values.reshape(len(tile), similarity.bands, similarity.rows) @ powers
     survives = np.zeros((len(tile), len(tile)), bool)
     for row in range(len(tile) - 1):
         later = slice(row + 1, None)

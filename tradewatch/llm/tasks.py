@@ -40,11 +40,11 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
-def per_worker[Built](spark: SparkSession, build: Callable[..., Built], data) -> Callable[[], Built]:
+def per_worker[T](spark: SparkSession, build: Callable[..., T], data) -> Callable[[], T]:
     """Broadcast `data` of bounded size. The result returns `build(data)`, made once per worker."""
     shared = spark.sparkContext.broadcast({"data": data})
 
-    def built() -> Built:
+    def built() -> T:
         held = shared.value
         if "built" not in held:
             held["built"] = build(held["data"])

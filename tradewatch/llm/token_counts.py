@@ -24,7 +24,7 @@ def count_tokens(
     encoder = per_worker(docs.sparkSession, load_encoder, read_tokenizer(tokenizer_file))
 
     def measure(texts: pa.Array) -> Columns:
-        counts = encoder().count(texts.to_pylist(), chunk_chars)
-        return {"n_bytes": pc.binary_length(texts), "n_tokens": counts, "over_limit": counts > limit}
+        sizes, counts = pc.binary_length(texts), encoder().count(texts.to_pylist(), chunk_chars)
+        return {"n_bytes": sizes, "n_tokens": counts, "over_limit": counts > limit}
 
     return annotate(docs, measure, "n_bytes long, n_tokens long, over_limit boolean")

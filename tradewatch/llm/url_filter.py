@@ -59,7 +59,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     host, path, outcomes = F.concat(F.lit("."), "host"), F.col("path"), []
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == ALLOW, rule.name)):
         outcome = F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("ruling"))
-        outcomes.append(F.when(host.endswith(f".{rule.host}") & path.startswith(rule.path), outcome))
+        fits = host.endswith(f".{rule.host}") & path.startswith(rule.path)
+        outcomes.append(F.when(fits, outcome))
     no_rule = F.lit(None).cast("struct<rule: string, ruling: string>")
     return split.withColumn("fit", F.coalesce(*outcomes, no_rule)).select(*split.columns, "fit.*")
 
@@ -89,7 +90,7 @@ def _blends(suffixes: DataFrame) -> DataFrame:
 
 
 def _log_ratios(grams: DataFrame, order: int) -> DataFrame:
-    """Per distinct gram: its `size`, and the log of how much likelier the allowing model finds it."""
+    """Per distinct gram: its `size`, and the log ratio of its chances under the two models."""
     counts = materialize(
         grams.groupBy("gram").agg(
             F.count("*").alias("uses"),

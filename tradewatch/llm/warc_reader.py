@@ -93,8 +93,9 @@ def _records(batches: Batches, range_bytes: int) -> Iterator[Columns]:
             if size >= BATCH_BYTES:
                 yield as_columns(rows)
                 rows, size = [], 0
-            rows.append({"file": file, "offset": offset, "damaged": not record, **(record or _DAMAGE)})
-            size += len(rows[-1]["payload"] or b"") + 1024
+            content = record or _DAMAGE
+            rows.append({"file": file, "offset": offset, "damaged": not record, **content})
+            size += len(content["payload"] or b"") + 1024
         yield as_columns(rows)
 
 
@@ -124,7 +125,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     entries = files.withColumn("offset", F.lit(0)).unionByName(
         _true_exits(materialize(candidates), totals["most_ranges"])
     )
-    return map_batches(entries.repartition(tasks), lambda rows: _records(rows, range_bytes), _RECORDS)
+    return map_batches(
+        entries.repartition(tasks), lambda rows: _records(rows, range_bytes), _RECORDS
+    )
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def index_pages(records: DataFrame) -> DataFrame:
     responses = entries.where("record_type = 'response'")
     revisits = entries.where("record_type = 'revisit'").select("page_id", "record_type", "key")
     content = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    originals = responses.groupBy(F.col("own_key").alias("key")).agg(F.max(content).alias("content"))
+    originals = responses.groupBy("own_key").agg(F.max(content)).toDF("key", "content")
     wanted = revisits.groupBy("key").agg(F.count("*").alias("size")).join(originals, "key", "left")
     resolved = lookup(revisits, wanted, "key").select("page_id", "record_type", "content.*")
     return (
