@@ -1,6 +1,6 @@
 import pytest
 
-from tests.llm.corpora import SYLLABLES, by, documents, prose, with_clashing
+from tests.llm.corpora import SYLLABLES, by, documents, prose, with_clashing, words
 from tradewatch.llm import queries
 from tradewatch.llm.language import identify, learn_dictionaries
 
@@ -32,6 +32,12 @@ def test_unseen_texts_are_recognised_in_any_case(spark, dictionaries):
     assert all(row.accepted and 0 < row.score < 1 for row in found.values())
 
 
+def test_repeats_do_not_drown_the_few_words_of_a_text(spark, dictionaries):
+    stutters = [" ".join(f"{word} " * 50 for word in words(9, 8, lang)) for lang in SYLLABLES]
+    found = by(identify(documents(spark, stutters), dictionaries), "doc_id")
+    assert [found[n].lang_pred for n in range(len(SYLLABLES))] == list(SYLLABLES)
+
+
 def test_the_whole_of_a_long_text_counts(spark, dictionaries):
     text = prose(1, 5000, "en") + prose(2, 60_000, "ru")
     assert identify(documents(spark, [text]), dictionaries).first().lang_pred == "ru"

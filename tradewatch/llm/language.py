@@ -95,20 +95,23 @@ def _compressors(dictionaries: Sequence[bytes]) -> list[zstandard.ZstdCompressor
 
 
 def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    """The bytes that the lower-cased words of each text (row) take in each language (column)."""
+    """The bytes that the lower-cased words of each text (row) take in each language (column).
+
+    A block's repeated words are left out. Any dictionary would copy them from the block itself.
+    """
     rows, blocks = [], []
     for row, text in enumerate(pc.utf8_lower(texts).cast(pa.binary()).to_pylist()):
         for start in range(0, len(text), BLOCK_BYTES):
             if words := text[start : start + BLOCK_BYTES].translate(_ONLY_LETTERS).split():
                 rows.append(row)
-                blocks.append(b" ".join((b"", *words, _ENDING)))
+                blocks.append(b" ".join((b"", *dict.fromkeys(words), _ENDING)))
     sizes = np.zeros((len(texts), len(compressors)))
     for column, compressor in zip(sizes.T, compressors):
         np.add.at(column, rows, [len(compressor.compress(block)) for block in blocks])
     return sizes
 
 
-def identify(docs: DataFrame, dictionaries: Dictionaries, min_margin: float = 0.01) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: Dictionaries, min_margin: float = 0.05) -> DataFrame:
     """Add `lang_pred`, `score` and `accepted`, judged from each whole `text` and nothing else.
 
     `lang_pred` is the language whose dictionary gives the smallest size; of equals, the first.
