@@ -7,6 +7,8 @@ long prefixes, so sorting by key brings them within a short window of each other
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from tradewatch.workspace import materialize
 KEY_BITS = 64
 BLOCK_VECTORS = 1024
 
+# A sort holds one copy of the vectors for each of its passes.
+PASSES_PER_SORT = 8
+
 
 def passes_needed(count: int, window: int, threshold: float, miss_probability: float) -> int:
     """The passes after which a pair at the threshold is still unseen with `miss_probability`.
@@ -35,17 +40,18 @@ def passes_needed(count: int, window: int, threshold: float, miss_probability: f
     return 1 if found >= 1 else math.ceil(math.log(miss_probability) / math.log(1 - found))
 
 
-def _keyed(vectors: Vectors, passes: int, seed: int) -> DataFrame:
-    """A row for each vector and `pass`, with its `key`."""
+def _keyed(vectors: Vectors, passes: tuple[int, ...], seed: int) -> DataFrame:
+    """A row for each vector and each `pass` of these numbers, with its `key`."""
     width = vectors.width
 
     def keys_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        directions = np.random.default_rng(seed).standard_normal((passes, width, KEY_BITS))
+        generators = (np.random.default_rng((seed, number)) for number in passes)
+        directions = [random.standard_normal((width, KEY_BITS)) for random in generators]
         for batch in batches:
             units = unit_rows(batch, width)
             bits = np.hstack([np.packbits(units @ each > 0, axis=1) for each in directions])
             keys = bits.view(">i8").astype(np.int64).ravel()
-            yield nest(keys, np.arange(len(batch) + 1) * passes)
+            yield nest(keys, np.arange(len(batch) + 1) * len(passes))
 
     # Marked as nondeterministic only so that Catalyst does not evaluate it again in a filter.
     keys = F.arrow_udf(keys_of, "array<long>").asNondeterministic()("vector")
@@ -69,7 +75,7 @@ def _window_links(
 
 
 def _sorted_links(keyed: DataFrame, window: int, width: int, threshold: float) -> DataFrame:
-    """Sort all passes at once and slide the window over them.
+    """Sort several passes at once and slide the window over them.
 
     The sort splits equal keys by id, so a dense cluster is spread over tasks. Each task also hands
     on the rows at its two ends, and the windows across each seam are compared afterwards.
@@ -182,7 +188,9 @@ def group_near_vectors(
         raise ValueError("threshold and miss_probability must lie in (0, 1), and window above 0.")
     vectors = distinct_vectors(embeddings)
     passes = passes_needed(vectors.count, window, threshold, miss_probability)
-    links = _sorted_links(_keyed(vectors, passes, seed), window, vectors.width, threshold)
+    sorts = (_keyed(vectors, some, seed) for some in batched(range(passes), PASSES_PER_SORT))
+    found = (_sorted_links(keyed, window, vectors.width, threshold) for keyed in sorts)
+    links = reduce(DataFrame.unionByName, found)
     groups = components(links).selectExpr("explode(array(id, parent)) AS id", "parent AS `group`")
     counts = _link_counts(groups.distinct().join(vectors.nodes, "id"), vectors.width, threshold)
     linked = (
