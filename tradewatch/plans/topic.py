@@ -140,8 +140,11 @@ def anomaly_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each five-minute window once a one-hour watermark has closed it, and read them."""
     folder = new_folder(spark, "closed-windows")
-    scored = _scored_stream(spark, data_dir)
-    run(monitors.close_windows(scored, f"{folder}/windows", f"{folder}/progress"))
+    records = inputs.trade_topic(data_dir).read(spark)
+    inbox = Inbox(spark, f"{folder}/inbox", records.schema)
+    scored = score(clean_records(inbox.stream()), inputs.newest_model(spark, data_dir))
+    closing = monitors.close_windows(scored, f"{folder}/windows", f"{folder}/progress")
+    inbox.feed(closing, records, ["appended_at", *offsets.ARRIVAL_ORDER])
     return monitors.read_closed_windows(spark, f"{folder}/windows")
 
 

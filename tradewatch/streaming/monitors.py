@@ -20,6 +20,7 @@ from tradewatch.functions.clock import (
 )
 from tradewatch.operators.columns import aggregate
 from tradewatch.operators.scoring import anomalies
+from tradewatch.sources import storage
 from tradewatch.sources.daily_table import DailyTable
 from tradewatch.sources.sinks import batch_sink, file_sink
 from tradewatch.workspace import cached
@@ -186,6 +187,7 @@ def close_windows(
         "window.end AS window_end",
         "* EXCEPT (symbol, window)",
     )
+    storage.make_folder(scored.sparkSession, path)
     return file_sink(flat, path, checkpoint)
 
 
