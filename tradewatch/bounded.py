@@ -29,4 +29,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     stored = materialize(rows.observe(size, *map(F.expr, measures)))
     if size.get["rows"] > MAX_BROADCAST_ROWS or size.get["bytes"] > MAX_BROADCAST_BYTES:
         return stored
+    if not size.get["rows"]:
+        return stored.limit(0)
     return F.broadcast(rows.sparkSession.createDataFrame(stored.toArrow(), stored.schema))

@@ -48,10 +48,11 @@ def keep_spelling(message: str, fields: Sequence[str]) -> str:
     """
     if not fields:
         return message
-    suspect = rf'"(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+[-\d]|\\u00'
-    tokens = text(f"{_JSON_STRING}|{_JSON_NUMBER}")
-    quoted = f"regexp_replace({message}, {tokens}, {text('"$1$2"')})"
-    return f"IF({message} RLIKE {text(suspect)}, {quoted}, {message})"
+    names = "|".join(map(re.escape, fields))
+    bare_field, escape = text(rf'"(?:{names})"\s*+:\s*+[-\d]'), text("\\u00")
+    tokens, in_quotes = text(f"{_JSON_STRING}|{_JSON_NUMBER}"), text('"$1$2"')
+    is_suspect = f"{message} RLIKE {bare_field} OR contains({message}, {escape})"
+    return f"IF({is_suspect}, regexp_replace({message}, {tokens}, {in_quotes}), {message})"
 
 
 def batch_label(prefix: str, flushed_at: str) -> str:

@@ -23,6 +23,9 @@ from tradewatch.operators.scoring import for_each_model, with_nearest
 # A fit that is cut off while a cluster could still shed more than this share loses to any other.
 TOLERABLE_GAIN = 0.05
 
+# A fit is given up if this many moves as good as its last would not catch up with an ended one.
+MOVES_TO_CATCH_UP = 3
+
 # Keeps the odds of a draw finite when the square of an absurd price overflows.
 _LONGEST_SQUARE = 1e280
 
@@ -147,9 +150,9 @@ class _Fit:
         self.model = self.model.moved_to([*centers[occupied], *added])
 
     def is_beaten(self, rival: "_Fit") -> bool:
-        """Whether an ended rival stays cheaper even if all further moves save like the last."""
+        """Whether `rival` has ended at a cost that is out of this fit's reach."""
         is_final = rival.contest == self.contest and rival.unrest <= TOLERABLE_GAIN
-        lowest = self.cost - (self.moves_left + 1) * self.saving
+        lowest = self.cost - MOVES_TO_CATCH_UP * self.saving
         return is_final and np.isfinite(self.saving) and rival.cost < lowest
 
 
