@@ -22,7 +22,15 @@ from tradewatch.llm.arrays import bundle, numbers, unnest
 from tradewatch.llm.components import LINKS, components
 from tradewatch.llm.joins import TILE, copies, first_rows, lookup, only, store, tiles, without
 from tradewatch.llm.shingles import Similarity
-from tradewatch.llm.tasks import Batches, Columns, map_batches, map_groups, text_batches, valid_text
+from tradewatch.llm.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    map_groups,
+    small_transfers,
+    text_batches,
+    valid_text,
+)
 from tradewatch.workspace import materialize
 
 # A block holds about this many documents at most, and fewer if they are long.
@@ -169,7 +177,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         F.xxhash64("text").alias("text_hash"),
     )
     sketches = map_batches(texts, lambda batches: shingles.sketch(batches, similarity), _SKETCHES)
-    sketches = materialize(first_rows(sketches, "id", 1, "text_hash").drop("text_hash"))
+    with small_transfers(docs.sparkSession):
+        sketches = materialize(first_rows(sketches, "id", 1, "text_hash").drop("text_hash"))
     filled = sketches.where("n_shingles > 0")
     repeats = materialize(copies(filled).where("id != original").select("id", "original"))
     nodes = without(filled, repeats.select("id"), filled["id"]).drop("digest")

@@ -23,6 +23,7 @@ from tradewatch.llm.tasks import (
     map_batches,
     map_groups,
     per_worker,
+    small_transfers,
     text_batches,
     valid_text,
 )
@@ -31,7 +32,7 @@ from tradewatch.llm.word_cache import WordCache
 from tradewatch.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
-PARTITIONS_PER_MERGE = 16
+PARTITIONS_PER_MERGE = 4
 
 _WINDOWS = """n_tokens long, token_ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
@@ -200,13 +201,13 @@ def pack(
             yield columns | {"sequence_id": sequence_ids}
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    windows = materialize(
-        map_batches(texts, pack_partition, f"{_WINDOWS}, is_left boolean").select(
-            (2 * F.monotonically_increasing_id()).alias("sequence_id"),
-            "*",
-            F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE).alias("merge"),
-        )
+    windows = map_batches(texts, pack_partition, f"{_WINDOWS}, is_left boolean").select(
+        (2 * F.monotonically_increasing_id()).alias("sequence_id"),
+        "*",
+        F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE).alias("merge"),
     )
+    with small_transfers(docs.sparkSession):
+        windows = materialize(windows)
     schema = f"sequence_id long, {_WINDOWS}"
     merged = map_groups(windows.where("is_left"), ["merge"], merge_leftovers, schema)
     return windows.where("NOT is_left").select(merged.columns).unionByName(merged)

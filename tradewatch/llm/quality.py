@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradewatch.llm.joins import lookup, store, without
 from tradewatch.llm.quality_features import fit_classifier, log_odds, with_features
+from tradewatch.llm.tasks import small_transfers
 from tradewatch.workspace import materialize
 
 # No site is trusted beyond this, so that clear evidence in a document always prevails.
@@ -142,7 +143,8 @@ def score_quality(
         host_key.alias("host"),
         F.xxhash64(host_key, path).alias("path"),
     )
-    measured = materialize(with_features(filed).drop("text"))
+    with small_transfers(docs.sparkSession):
+        measured = materialize(with_features(filed).drop("text"))
     verdicts = labels.where("quality IN (0, 1)").selectExpr("doc_id", "quality = 1 AS is_good")
     examples = measured.where("features IS NOT NULL").select("doc_id", "features")
     weights = fit_classifier(examples.join(verdicts.distinct(), "doc_id"), sample_size)

@@ -30,7 +30,7 @@ from tradewatch.llm.vocabularies import read_tokenizer
 from tradewatch.llm.word_cache import WordCache
 
 LATTICE_BYTES = 128 * 1024
-IDS_PER_BATCH = BATCH_BYTES // 8
+IDS_PER_BATCH = BATCH_BYTES // 4
 
 
 class Segmenter:
@@ -127,7 +127,7 @@ def encode_n_best(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFram
     segmenter = per_worker(docs.sparkSession, Segmenter, read_tokenizer(model_file))
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        for batch in text_batches(batches, BATCH_BYTES // 2):
+        for batch in text_batches(batches):
             for found in _bounded(segmenter().encodings(batch["text"], n_best)):
                 rows, ranks, scores, id_lists = zip(*found)
                 ids, offsets = np.concatenate(id_lists), offsets_of(list(map(len, id_lists)))

@@ -4,6 +4,7 @@ Work functions take Arrow data and yield dicts of columns, which are given the d
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import pyarrow as pa
@@ -16,7 +17,10 @@ from pyspark.sql.types import StructType
 from tradewatch.functions.literals import identifier
 from tradewatch.llm.arrays import balanced_slices, numbers, run_offsets, whole
 
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
+TRANSFER_BYTES = 4_000_000
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, object]
@@ -53,10 +57,28 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], data) -> Callabl
     return built
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs in this block send rows to Python in small batches, which both sides hold."""
+    before = spark.conf.get(_TRANSFER_SETTING)
+    spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_TRANSFER_SETTING, before)
+
+
+def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """Slices of about equal bytes. Workers are reused, so what each one freed is given back."""
+    for rows in balanced_slices(numbers(pc.binary_length(texts)), limit):
+        yield rows
+        pa.default_memory_pool().release_unused()
+
+
 def text_batches(batches: Batches, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """`batches` cut so that each holds about `limit` bytes of `text` at most."""
     for batch in batches:
-        for rows in balanced_slices(numbers(pc.binary_length(batch["text"])), limit):
+        for rows in _text_slices(batch["text"], limit):
             yield batch[rows]
 
 
@@ -69,7 +91,7 @@ def annotate(docs: DataFrame, measure: Callable[[pa.Array], Columns], schema: st
 
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in balanced_slices(numbers(pc.binary_length(texts)), BATCH_BYTES):
+            for rows in _text_slices(texts, BATCH_BYTES):
                 yield _as_batch(measure(texts[rows]), arrow).to_struct_array()
 
     kept = map(identifier, docs.drop(*arrow.names).columns)
