@@ -41,7 +41,7 @@ def test_a_piece_goes_to_the_tightest_window_and_the_fullest_is_emitted():
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 def test_odd_and_long_texts_are_packed_whole(spark, monkeypatch, name):
-    monkeypatch.setattr(packing, "PARTITIONS_PER_MERGE", 2)
+    monkeypatch.setattr(packing, "WINDOWS_PER_MERGE", 8)
     rng = random.Random(0)
     texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(n % 90, rng.randint(1, 60)) for n in range(300))]
     docs = with_clashing(documents(spark, texts, 4), "sequence_id", "offset", "pieces")

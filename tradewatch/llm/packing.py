@@ -5,6 +5,7 @@ better than first", 2001). Each partition packs its own documents as they stream
 windows that are still open at its end are ever shuffled.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.llm.arrays import nest, numbers, offsets_of, unnest
+from tradewatch.llm.joins import store
 from tradewatch.llm.tasks import (
     Batches,
     Columns,
@@ -29,10 +31,9 @@ from tradewatch.llm.tasks import (
 )
 from tradewatch.llm.vocabularies import ignores_white_space, load_encoder, read_tokenizer
 from tradewatch.llm.word_cache import WordCache
-from tradewatch.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
-PARTITIONS_PER_MERGE = 4
+WINDOWS_PER_MERGE = 512
 
 _WINDOWS = """n_tokens long, token_ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
@@ -164,8 +165,8 @@ def pack(
     A document is its token ids followed by `end_id`. A longer one first fills sequences of its
     own. Each partition keeps `open_windows` windows, puts what remains of a document in the
     tightest one that it fits, and emits the fullest when none does. Only if that would need more
-    than `max_padding` pad tokens is the document cut to fill it. The leftovers of every
-    `PARTITIONS_PER_MERGE` partitions are then merged, which leaves one short sequence at most.
+    than `max_padding` pad tokens is the document cut to fill it. The windows left open are then
+    merged, about `WINDOWS_PER_MERGE` at a time; each merge leaves one short sequence at most.
 
     Returns a row per sequence: a unique `sequence_id`, `n_tokens`, `token_ids` (little-endian
     unsigned 32-bit, unpadded) and its `pieces`. The windows are written to the shared folder, so
@@ -193,8 +194,8 @@ def pack(
                 yield columns | {"is_left": [is_left] * len(columns["pieces"])}
 
     def merge_leftovers(leftovers: pa.RecordBatch) -> Iterator[Columns]:
-        # The first pass takes the even sequence ids, and a merge the odd ones from its first on.
-        next_id = pc.min(leftovers["sequence_id"]).as_py() + 1
+        # The first pass takes the even sequence ids, and each merge its own range of odd ones.
+        next_id = (leftovers["merge"][0].as_py() << 32) + 1
         for columns in _as_columns(_merge(leftovers, length, max_padding)):
             sequence_ids = next_id + 2 * np.arange(len(columns["pieces"]))
             next_id = sequence_ids[-1] + 2
@@ -202,14 +203,14 @@ def pack(
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     windows = map_batches(texts, pack_partition, f"{_WINDOWS}, is_left boolean").select(
-        (2 * F.monotonically_increasing_id()).alias("sequence_id"),
-        "*",
-        F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE).alias("merge"),
+        (2 * F.monotonically_increasing_id()).alias("sequence_id"), "*"
     )
     with small_transfers(docs.sparkSession):
-        windows = materialize(windows)
+        windows, totals = store(windows, left="count_if(is_left)")
+    merge = F.pmod(F.xxhash64("sequence_id"), math.ceil(totals["left"] / WINDOWS_PER_MERGE) or 1)
+    leftovers = windows.where("is_left").withColumn("merge", merge)
     schema = f"sequence_id long, {_WINDOWS}"
-    merged = map_groups(windows.where("is_left"), ["merge"], merge_leftovers, schema)
+    merged = map_groups(leftovers, ["merge"], merge_leftovers, schema)
     return windows.where("NOT is_left").select(merged.columns).unionByName(merged)
 
 
