@@ -191,7 +191,7 @@ def search(
     graph: Graph,
     queries: DataFrame,
     k: int,
-    beam: int = 192,
+    beam: int = 256,
     min_recall: float = 0.95,
     audit_size: int = 256,
 ) -> DataFrame:
