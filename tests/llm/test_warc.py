@@ -77,7 +77,8 @@ def test_damage_is_reported_where_the_chain_breaks(spark, tmp_path):
 def test_null_ids_repeated_rows_and_empty_tables(spark, tmp_path, page_ids):
     write_warc(spark.createDataFrame([(n, "u", "x") for n in page_ids], PAGES), f"{tmp_path}/out")
     found = index_pages(read_warc(spark, f"{tmp_path}/out")).orderBy("page_id").collect()
-    assert [(r.page_id, r.refers_to) for r in found] == [(n, 2 if n == 1 else None) for n in page_ids]
+    wanted = [(n, 2 if n == 1 else None) for n in page_ids]
+    assert [(row.page_id, row.refers_to) for row in found] == wanted
 
 
 def test_the_query_archives_the_sample(spark, sample_dir):
