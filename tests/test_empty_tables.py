@@ -1,12 +1,16 @@
 import pytest
 
 from tests.comparing import rows_of
-from tradewatch.plans import named_queries
+from tradewatch.plans import inputs, named_queries
 
-# Rows that do not come from the growing tables: the template, and the newest model's centres.
-ROWS_WITHOUT_DATA = {"create_table_from_stage", "refit_from_saved_centers"}
+
+@pytest.fixture(scope="module")
+def fixed_rows(spark, empty_dir):
+    """Rows that do not come from the growing tables: the template, and the model's centres."""
+    centers = inputs.newest_model(spark, empty_dir).centers
+    return {"create_table_from_stage": 1, "refit_from_saved_centers": len(centers)}
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
-    assert bool(rows_of(named_queries()[name](spark, empty_dir))) == (name in ROWS_WITHOUT_DATA)
+def test_empty_tables_give_empty_results(spark, empty_dir, fixed_rows, name):
+    assert len(rows_of(named_queries()[name](spark, empty_dir))) == fixed_rows.get(name, 0)
