@@ -24,6 +24,14 @@ def test_dictionaries_are_bounded_and_do_not_depend_on_partitions(examples, dict
     assert learn_dictionaries(examples.repartition(5), 40, 8192) == dictionaries
 
 
+@pytest.mark.parametrize("filler", ["'spam spam'", "string(id)"])
+def test_copies_and_texts_without_letters_do_not_thin_the_sample(
+    spark, examples, dictionaries, filler
+):
+    flood = spark.range(50_000).selectExpr(f"{filler} AS text", "'de' AS lang")
+    assert learn_dictionaries(examples.union(flood), 40, 8192) == dictionaries
+
+
 def test_unseen_texts_are_recognised_in_any_case(spark, dictionaries):
     cases = [(prose(1000 + n, 40, lang), lang) for lang in SYLLABLES for n in range(20)]
     cases += [(text.upper().replace(" ", "!! "), lang) for text, lang in cases[::7]] + cases[:1]

@@ -43,14 +43,20 @@ def learn_dictionaries(
     rows without a language or a letter not at all.
     """
     examples = examples.where(F.col("lang").isNotNull()).select("lang", valid_text())
+    examples = examples.where(F.col("text").rlike(r"\p{L}"))
+    sizes = examples.groupBy("lang").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")
+    )
     counts = fetch(
-        examples.groupBy("lang").count().orderBy(F.desc("count"), "lang"),
+        sizes.orderBy(F.desc("rows"), "lang").select("lang", "texts"),
         "languages",
         MAX_BROADCAST_BYTES // dictionary_bytes,
     )
     if not counts:
         return {}
-    shares = [F.lit(value) for lang, count in counts for value in (lang, 1.5 * sample_size / count)]
+    # Copies are drawn or passed over together, so the share is one of distinct texts, not of rows.
+    ample = 1.5 * sample_size + 32
+    shares = [F.lit(value) for lang, texts in counts for value in (lang, ample / texts)]
     drawn = examples.where(draw("text") < F.create_map(*shares)[F.col("lang")]).distinct()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     frequencies = (
