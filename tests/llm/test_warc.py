@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+from datetime import UTC, datetime
 from itertools import accumulate
 
 import pytest
@@ -31,19 +32,35 @@ def expected_index(rows, min_bytes=0):
     return index
 
 
-@pytest.mark.parametrize("min_bytes", [0, 5])
-def test_odd_pages_come_back_from_their_archives(spark, tmp_path, min_bytes):
+@pytest.mark.parametrize("min_bytes, gzipped", [(0, False), (5, False), (0, True)])
+def test_odd_pages_come_back_from_their_archives(spark, tmp_path, min_bytes, gzipped):
     quoted = "\r\n\r\n" + (record(b"decoy") * 300).decode()
     htmls = [*ODD_TEXTS, quoted, quoted[:-4], prose(1, 9000), *["hot page"] * 30, "a"]
     urls = [None, "", "http://a.example/ x\r\nContent-Length: 1\r\n\r\n", "http://ü.example/"]
     rows = [(n - 3, urls[n % 4], html) for n, html in enumerate(htmls)]
     pages = with_clashing(spark.createDataFrame(rows, PAGES), "id", "digest", "payload").coalesce(2)
-    write_warc(pages, f"{tmp_path}/an archive", min_revisit_bytes=min_bytes)
+    write_warc(pages, f"{tmp_path}/an archive", min_revisit_bytes=min_bytes, gzipped=gzipped)
     records = read_warc(spark, f"{tmp_path}/an archive", range_bytes=12_000)
     assert by(index_pages(records), "page_id") == expected_index(rows, min_bytes)
     assert records.where("headers['warc-type'] = 'revisit' AND length(payload) > 0").count() == 0
 
 
+@pytest.mark.parametrize("count", [0, 20])
+def test_gzipped_archives_unpack_to_the_plain_ones(spark, tmp_path, count):
+    rows = [(n, "http://a.example/", prose(n % 15, 200)) for n in range(count)]
+    pages, when = spark.createDataFrame(rows, PAGES).coalesce(2), datetime(2025, 3, 1, tzinfo=UTC)
+    write_warc(pages, f"{tmp_path}/plain", when)
+    write_warc(pages, f"{tmp_path}/packed", when, gzipped=True)
+    plain, packed = (
+        b"".join(file.read_bytes() for file in sorted(tmp_path.glob(pattern)))
+        for pattern in ("plain/part-*", "packed/*.warc.gz")
+    )
+    assert gzip.decompress(packed) == plain
+    assert [file.name for file in tmp_path.glob("packed/_*")] == ["_SUCCESS"]
+    with pytest.raises(FileExistsError):
+        write_warc(pages, f"{tmp_path}/packed", gzipped=True)
+
+
 @pytest.mark.parametrize("wrap", [bytes, lambda data: gzip.compress(data, compresslevel=0)])
 def test_records_inside_payloads_are_rejected(spark, tmp_path, wrap):
     decoys = wrap(record(b"decoy")) * 12

@@ -1,18 +1,27 @@
 """Writes web pages as WARC 1.1 archives (ISO 28500), storing each distinct payload once.
 
-Records are built by column expressions and written by Spark's text writer, whose commit protocol
-keeps the files of failed tasks out of the result.
+Records are built by column expressions. Plain archives go through Spark's text writer, whose commit
+protocol keeps the files of failed tasks out of the result. Gzipped ones need a gzip member per
+record, which no Spark writer gives, so tasks write them and name each file only once it is whole.
 """
 
+import gzip
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.llm.joins import copies, join_side
+from tradewatch.llm.tasks import Batches, Columns, map_batches, small_transfers
+from tradewatch.sources import storage
+from tradewatch.sources.file_tasks import locate
 from tradewatch.workspace import materialize
 
 MAX_URL_CHARS = 65_536
+GZIP_LEVEL = 6
 
 # Values that the WARC standard and RFC 4648 fix.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -72,18 +81,48 @@ def _record(captured_at: datetime) -> Column:
     return F.concat(_head("WARC/1.1", fields), http_head, body)
 
 
+def _gzip_partition(batches: Batches, folder: str) -> Iterator[Columns]:
+    """Write a partition's file. An attempt that is repeated takes the same name, not a second."""
+    records = (record for batch in batches for record in batch["record"].to_pylist())
+    if (first := next(records, None)) is None:
+        return
+    task, (system, path) = TaskContext.get(), locate(folder)
+    name = f"part-{task.partitionId():05d}.warc.gz"
+    draft = f"{path}/_attempt-{task.taskAttemptId()}"
+    with system.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
+        for record in chain([first], records):
+            file.write(gzip.compress(record, GZIP_LEVEL, mtime=0))
+    system.move(draft, f"{path}/{name}")
+    yield {"file": [name]}
+
+
+def _write_gzipped(records: DataFrame, folder: str) -> None:
+    spark = records.sparkSession
+    if storage.exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists.")
+    storage.make_folder(spark, folder)
+    folder = storage.qualified(spark, folder)
+    ended = records.select(F.concat("record", F.lit(2 * _LINE_END)).cast("binary").alias("record"))
+    with small_transfers(spark):
+        files = map_batches(ended, lambda batches: _gzip_partition(batches, folder), "file string")
+        files.write.format("noop").mode("append").save()
+    storage.publish_text(spark, f"{folder}/_SUCCESS", "")
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 0,
+    gzipped: bool = False,
 ) -> None:
     """Write a record for each of `pages` (`page_id`, `url`, `html`) into a new `folder`.
 
     The payload is the HTML in UTF-8, and the field `Page-ID` holds the id. Of pages with equal
     payloads of at least `min_revisit_bytes`, the one with the greatest id is a response, and the
     others are revisits that refer to it. Copies are found from digests alone. Records are dated
-    `captured_at`, by default now.
+    `captured_at`, by default now. If `gzipped`, each is compressed alone, as in any `.warc.gz`, so
+    the files can still be read in ranges; PyArrow then needs access to the folder's storage.
 
     Null HTML is an empty payload. A null or empty URL is `about:blank`; white space in a URL is
     percent-encoded, and the header takes its first `MAX_URL_CHARS` characters. A page without an
@@ -100,6 +139,8 @@ def write_warc(
     revisits = copies(materialize(eligible.select("id", "digest")), F.max)
     revisits = join_side(revisits.where("id != original").drop("size").distinct())
     records = captures.join(revisits, ["id", "digest"], "left")
-    records.select(_record(captured_at or datetime.now(UTC))).write.text(
-        folder, compression="none", lineSep=2 * _LINE_END
-    )
+    records = records.select(_record(captured_at or datetime.now(UTC)).alias("record"))
+    if gzipped:
+        _write_gzipped(records, folder)
+    else:
+        records.write.text(folder, compression="none", lineSep=2 * _LINE_END)
