@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by cosine: a greedy beam search of the neighbour graph.
 
 All queries hop at once. A hop follows the links of the nodes that newly entered a query's beam,
-scores those on the shards that hold their vectors, and keeps the best. Neither the graph nor the
-queries are broadcast, and the scores are exact cosines of the original vectors.
+scores those on the shards that hold their vectors, and keeps the best. The graph is partitioned
+once and stays in place, so a hop shuffles only what the queries send and get back. Neither is
+broadcast, and the scores are exact cosines of the original vectors.
 """
 
 import math
 import warnings
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -28,6 +30,7 @@ from tradewatch.llm.arrays import (
     run_offsets,
     unnest,
 )
+from tradewatch.llm.iteration import pinned
 from tradewatch.llm.joins import first_rows, store
 from tradewatch.llm.neighbour_graph import MIN_SHARDS, Graph, best_of_each, build_graph, shard_of
 from tradewatch.llm.tasks import Batches, Columns, map_batches, map_cogroups
@@ -110,16 +113,26 @@ class _Hop:
         }
 
 
-def _walk(graph: Graph, beams: DataFrame, hop: _Hop) -> DataFrame:
+@contextmanager
+def _in_place(graph: Graph, waves: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The graph's links by node, and its vectors by shard for each wave of queries."""
+    links = graph.nodes.selectExpr("id", "array_append(links, id) AS links")
+    wave = f"explode(sequence(0L, {waves - 1})) AS wave"
+    vectors = graph.nodes.selectExpr("shard", wave, "id", "vector")
+    with (
+        pinned(links, graph.shards, "id") as links,
+        pinned(vectors, graph.shards * waves, "shard", "wave") as vectors,
+    ):
+        yield links, vectors
+
+
+def _walk(links: DataFrame, vectors: DataFrame, beams: DataFrame, hop: _Hop) -> DataFrame:
     """Hop until no query has a frontier. Every hop is written to the shared folder."""
     vector = f"vector {dict(beams.dtypes)['vector']}"
     asks_schema = f"""shard long, wave long, query_id long, {vector}, floor double,
         reached array<long>"""
     beams_schema = f"""shard long, query_id long, {vector}, ids array<long>, scores array<double>,
         frontier array<long>, idle long"""
-    links = graph.nodes.selectExpr("id", "array_append(links, id) AS links")
-    waves = f"explode(sequence(0L, {hop.waves - 1})) AS wave"
-    vectors = graph.nodes.selectExpr("shard", waves, "id", "vector")
     while True:
         reached = (
             beams.select("query_id", F.explode("frontier").alias("id"))
@@ -223,17 +236,19 @@ def search(
         "cast(array() AS array<double>) AS scores",
         "0L AS idle",
     )
-    while True:
-        beams = _walk(graph, beams, hop)
-        recall = _recall(beams, exact, given)
-        if recall >= min_recall or hop.beam >= min(MAX_BEAM, graph.count):
-            break
-        hop = replace(hop, beam=2 * hop.beam)
-        beams = beams.withColumns({"frontier": F.col("ids"), "idle": F.lit(0).cast("long")})
+    nearest = f"inline(slice(arrays_zip(ids, scores), 1, {k})) AS (id, score)"
+    with _in_place(graph, waves) as (links, vectors):
+        while True:
+            beams = _walk(links, vectors, beams, hop)
+            recall = _recall(beams, exact, given)
+            if recall >= min_recall or hop.beam >= min(MAX_BEAM, graph.count):
+                break
+            hop = replace(hop, beam=2 * hop.beam)
+            beams = beams.withColumns({"frontier": F.col("ids"), "idle": F.lit(0).cast("long")})
+        found = materialize(beams.selectExpr("query_id", nearest, f"{recall!r}D AS recall"))
     if recall < min_recall:
         warnings.warn(f"Recall is only {recall:.3f}; a greater degree may help.", stacklevel=2)
-    nearest = f"inline(slice(arrays_zip(ids, scores), 1, {k})) AS (id, score)"
-    return beams.selectExpr("query_id", nearest, f"{recall!r}D AS recall")
+    return found
 
 
 def nearest_neighbours(embeddings: DataFrame, query_ids: DataFrame, k: int = 5) -> DataFrame:
