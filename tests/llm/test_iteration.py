@@ -1,5 +1,8 @@
-from tradewatch.llm.iteration import pinned
+import pytest
+
+from tradewatch.llm.iteration import generations, pinned
 from tradewatch.llm.tasks import map_cogroups
+from tradewatch.sources.storage import exists
 
 
 def shuffles(rows) -> int:
@@ -15,3 +18,23 @@ def test_only_the_other_side_of_a_pinned_table_is_shuffled(spark, spread_out):
         assert shuffles(map_cogroups(held, moving, ["key"], lambda *_: [], "key long")) == 1
         assert held.join(moving, "key").count() == 50
     assert not held.is_cached
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    with generations(spark) as advance:
+        state, files = spark.range(4), []
+        for step in range(1, 4):
+            state, totals = advance(state.selectExpr("id + 1 AS id"), least="min(id)")
+            files.append(state.inputFiles()[0])
+            assert totals == {"least": step}
+            assert [file for file in files if exists(spark, file)] == files[-1:]
+        assert sorted(row.id for row in state.collect()) == [3, 4, 5, 6]
+    assert not exists(spark, files[-1])
+
+
+def test_a_failed_loop_leaves_no_state(spark):
+    with pytest.raises(Exception, match="made-up failure"), generations(spark) as advance:
+        state, _ = advance(spark.range(4), rows="count(1)")
+        file = state.inputFiles()[0]
+        advance(state.where("raise_error('made-up failure') IS NULL"), rows="count(1)")
+    assert not exists(spark, file)

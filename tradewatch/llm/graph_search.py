@@ -30,7 +30,7 @@ from tradewatch.llm.arrays import (
     run_offsets,
     unnest,
 )
-from tradewatch.llm.iteration import pinned
+from tradewatch.llm.iteration import Advance, generations, pinned
 from tradewatch.llm.joins import first_rows, store
 from tradewatch.llm.neighbour_graph import MIN_SHARDS, Graph, best_of_each, build_graph, shard_of
 from tradewatch.llm.tasks import Batches, Columns, map_batches, map_cogroups
@@ -126,7 +126,9 @@ def _in_place(graph: Graph, waves: int) -> Iterator[tuple[DataFrame, DataFrame]]
         yield links, vectors
 
 
-def _walk(links: DataFrame, vectors: DataFrame, beams: DataFrame, hop: _Hop) -> DataFrame:
+def _walk(
+    links: DataFrame, vectors: DataFrame, beams: DataFrame, hop: _Hop, advance: Advance
+) -> DataFrame:
     """Hop until no query has a frontier. Every hop is written to the shared folder."""
     vector = f"vector {dict(beams.dtypes)['vector']}"
     asks_schema = f"""shard long, wave long, query_id long, {vector}, floor double,
@@ -150,7 +152,7 @@ def _walk(links: DataFrame, vectors: DataFrame, beams: DataFrame, hop: _Hop) ->
         asks = map_batches(reached, hop.route, asks_schema)
         found = map_cogroups(vectors, asks, ["shard", "wave"], hop.score, _FOUND)
         merged = map_cogroups(beams, found, ["shard"], hop.merge, beams_schema)
-        beams, totals = store(merged, frontier="sum(size(frontier))")
+        beams, totals = advance(merged, frontier="sum(size(frontier))")
         if not totals["frontier"]:
             return beams
 
@@ -237,9 +239,9 @@ def search(
         "0L AS idle",
     )
     nearest = f"inline(slice(arrays_zip(ids, scores), 1, {k})) AS (id, score)"
-    with _in_place(graph, waves) as (links, vectors):
+    with _in_place(graph, waves) as (links, vectors), generations(beams.sparkSession) as advance:
         while True:
-            beams = _walk(links, vectors, beams, hop)
+            beams = _walk(links, vectors, beams, hop, advance)
             recall = _recall(beams, exact, given)
             if recall >= min_recall or hop.beam >= min(MAX_BEAM, graph.count):
                 break

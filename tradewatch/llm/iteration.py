@@ -1,11 +1,15 @@
-"""What keeps a long loop cheap: its fixed tables stay in place."""
+"""What keeps a long loop cheap: its fixed tables stay in place, and its old states are removed."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tradewatch.workspace import cached
+from tradewatch.operators.columns import named
+from tradewatch.sources.storage import temporary_folder
+from tradewatch.workspace import cached, run_folder
+
+Advance = Callable[..., tuple[DataFrame, dict]]
 
 
 @contextmanager
@@ -20,3 +24,22 @@ def pinned(rows: DataFrame, most_partitions: int, *keys: str) -> Iterator[DataFr
         # Under adaptive execution, the planner sees a cache's partitioning only once it is filled.
         held.count()
         yield held
+
+
+@contextmanager
+def generations(spark: SparkSession) -> Iterator[Advance]:
+    """Give a function that writes a loop's next state to the shared folder, and takes its totals.
+
+    A state is removed as soon as the next one is written, and the last when the block ends. So
+    two at most take up space, and whatever is needed later must be stored inside the block.
+    """
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict]:
+            seen = Observation()
+            with latest.pop_all():
+                path = f"{latest.enter_context(temporary_folder(spark, run_folder(spark)))}/state"
+                rows.observe(seen, *named(**totals)).write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path), seen.get
+
+        yield advance

@@ -27,7 +27,8 @@ from tradewatch.llm.arrays import (
     run_offsets,
     unnest,
 )
-from tradewatch.llm.joins import first_rows, store
+from tradewatch.llm.iteration import generations
+from tradewatch.llm.joins import first_rows
 from tradewatch.llm.tasks import Batches, Columns, map_batches, map_cogroups
 from tradewatch.llm.vectors import Vectors, unit_rows
 from tradewatch.workspace import materialize
@@ -172,17 +173,13 @@ class _Descent:
         }
 
 
-def _iterate(
-    nodes: DataFrame, members: DataFrame, descent: _Descent, count: int
-) -> tuple[DataFrame, int]:
-    """The nodes after the `members` of each neighbourhood have met, and how many links changed."""
+def _iterate(nodes: DataFrame, members: DataFrame, descent: _Descent, count: int) -> DataFrame:
+    """The nodes after the `members` of each neighbourhood have met."""
     wanted = members.select("shard", F.explode(F.array_distinct("member")).alias("id")).distinct()
     codes = wanted.join(nodes.select("id", "code", "floor"), "id")
     introduce = partial(descent.introduce, count=count)
     offers = map_cogroups(members, codes, ["shard"], introduce, _OFFERS)
-    updated = map_cogroups(nodes, offers, ["shard"], descent.accept, _NODES)
-    updated, totals = store(updated, changes="coalesce(sum(changes), 0)")
-    return updated, totals["changes"]
+    return map_cogroups(nodes, offers, ["shard"], descent.accept, _NODES)
 
 
 def _random_neighbourhoods(nodes: DataFrame, groups: int, shards: int) -> DataFrame:
@@ -196,6 +193,22 @@ def _random_neighbourhoods(nodes: DataFrame, groups: int, shards: int) -> DataFr
     )
 
 
+def _search_links(nodes: DataFrame, far: DataFrame, degree: int) -> DataFrame:
+    """Each node's `links`: its neighbours, the nearest nodes that chose it, and its `far` ones."""
+    chosen = nodes.selectExpr(
+        "id AS chooser", "inline(arrays_zip(neighbours, scores)) AS (id, score)"
+    )
+    return (
+        first_rows(chosen, "id", degree, F.desc("score"), "chooser")
+        .groupBy("id")
+        .agg(F.collect_list("chooser").alias("links"))
+        .unionByName(nodes.selectExpr("id", "neighbours AS links"))
+        .unionByName(far)
+        .groupBy("id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
+    )
+
+
 def build_graph(
     vectors: Vectors, degree: int = 32, min_change: float = 0.2, max_iterations: int = 20
 ) -> Graph:
@@ -210,29 +223,18 @@ def build_graph(
     descent = _Descent(degree, vectors.width, shards)
     nodes = map_batches(vectors.nodes, descent.unlinked, _NODES)
     members = _random_neighbourhoods(vectors.nodes, math.ceil(vectors.count / degree) or 1, shards)
-    start, _ = _iterate(nodes, members, descent, degree)
-    nodes = start
-    for _ in range(max_iterations):
-        lists = nodes.select("id", "neighbours", "fresh")
-        members = map_batches(lists, descent.neighbourhoods, _MEMBERS)
-        nodes, changes = _iterate(nodes, members, descent, OFFERS)
-        if changes <= min_change * degree * vectors.count:
-            break
-
-    chosen = nodes.selectExpr(
-        "id AS chooser", "inline(arrays_zip(neighbours, scores)) AS (id, score)"
-    )
-    choosers = first_rows(chosen, "id", degree, F.desc("score"), "chooser")
-    far = start.selectExpr("id", f"slice(reverse(neighbours), 1, {LONG_LINKS}) AS links")
-    links = (
-        choosers.groupBy("id")
-        .agg(F.collect_list("chooser").alias("links"))
-        .unionByName(nodes.selectExpr("id", "neighbours AS links"))
-        .unionByName(far)
-        .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-    )
-    index = vectors.nodes.join(links, "id").select(
-        shard_of(F.col("id"), shards).alias("shard"), "id", "vector", "links"
-    )
-    return Graph(materialize(index), vectors.count, vectors.width, shards)
+    changes = "coalesce(sum(changes), 0)"
+    with generations(nodes.sparkSession) as advance:
+        nodes, _ = advance(_iterate(nodes, members, descent, degree), changes=changes)
+        far = nodes.selectExpr("id", f"slice(reverse(neighbours), 1, {LONG_LINKS}) AS links")
+        far = materialize(far)
+        for _ in range(max_iterations):
+            lists = nodes.select("id", "neighbours", "fresh")
+            members = map_batches(lists, descent.neighbourhoods, _MEMBERS)
+            nodes, totals = advance(_iterate(nodes, members, descent, OFFERS), changes=changes)
+            if totals["changes"] <= min_change * degree * vectors.count:
+                break
+        index = vectors.nodes.join(_search_links(nodes, far, degree), "id").select(
+            shard_of(F.col("id"), shards).alias("shard"), "id", "vector", "links"
+        )
+        return Graph(materialize(index), vectors.count, vectors.width, shards)
