@@ -42,6 +42,32 @@ def test_a_window_reaches_across_tasks(spark, spread_out):
     assert found == brute_force_groups(vectors)
 
 
+def test_pairs_inside_an_unlinked_crowd_are_found(spark, spread_out, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 256)
+    rng = np.random.default_rng(3)
+
+    def turned(units, cosine):
+        aside = rng.standard_normal(units.shape)
+        aside -= units * np.sum(aside * units, axis=1, keepdims=True)
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        return cosine * units + np.sqrt(1 - cosine**2) * aside
+
+    crowd = turned(np.full((2500, 64), 1 / 8), np.sqrt(0.88))
+    near_copies = turned(np.tile(crowd[-1], (400, 1)), 0.9999)
+    vectors = rng.permutation(np.vstack([crowd, turned(crowd[-300:], 0.955), near_copies]))
+    found = by(group_near_vectors(embeddings(spark, vectors, "double"), window=16), "vec_id")
+    assert found == brute_force_groups(vectors)
+
+
+def test_a_window_reaches_past_tasks_shorter_than_itself(spark, spread_out, setting):
+    setting("spark.sql.shuffle.partitions", "12")
+    rng = np.random.default_rng(4)
+    spread = rng.standard_normal((60, 24))
+    vectors = np.vstack([spread, spread + 0.25 * rng.standard_normal(spread.shape)])
+    found = by(group_near_vectors(embeddings(spark, vectors, "double")), "vec_id")
+    assert found == brute_force_groups(vectors)
+
+
 def test_odd_vectors_link_as_defined(spark):
     rows = embeddings(spark, [*UNUSABLE, *UNUSABLE, [1e200, 0.0], [1e-200], [0.0, 1.0]], "double")
     rows = rows.union(rows.where("vec_id > 12")).union(rows.selectExpr("NULL", "embedding"))

@@ -2,7 +2,8 @@
 
 A vector's key in a pass is the signs of its projections on random directions. Near vectors share
 long prefixes, so sorting by key brings them within a short window of each other (Charikar,
-"Similarity Estimation Techniques from Rounding Algorithms", 2002).
+"Similarity Estimation Techniques from Rounding Algorithms", 2002). Where more vectors share a
+prefix than a window spans, all of them are compared in tiles.
 """
 
 import math
@@ -16,9 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewatch.bounded import fetch
 from tradewatch.llm.arrays import nest, numbers
 from tradewatch.llm.components import LINKS, components, stars
-from tradewatch.llm.joins import TILE, lookup, tiles
+from tradewatch.llm.joins import TILE, lookup, store, tiles
 from tradewatch.llm.tasks import Batches, Columns, map_batches, map_groups
 from tradewatch.llm.vectors import Vectors, distinct_vectors, unit_rows
 from tradewatch.workspace import materialize
@@ -30,13 +32,18 @@ BLOCK_VECTORS = 1024
 PASSES_PER_SORT = 8
 
 
+def prefix_bits(count: int, window: int) -> int:
+    """The leading bits of a key that name its range. Evenly filled, one is half a window long."""
+    return math.ceil(math.log2(2 * count / window)) if count > window else 0
+
+
 def passes_needed(count: int, window: int, threshold: float, miss_probability: float) -> int:
-    """The passes after which a pair at the threshold is still unseen with `miss_probability`.
+    """The passes after which a pair at the threshold has shared no range with `miss_probability`.
 
-    Among `count` evenly spread vectors, those within a window share log2(count / window) leading
-    bits, and a pair agrees in each bit unless that direction falls within its angle.
+    A pair agrees in each bit unless that direction falls within its angle, wherever the other
+    vectors lie.
     """
-    found = (1 - math.acos(threshold) / math.pi) ** math.log2(max(count / window, 1))
+    found = (1 - math.acos(threshold) / math.pi) ** prefix_bits(count, window)
     return 1 if found >= 1 else math.ceil(math.log(miss_probability) / math.log(1 - found))
 
 
@@ -74,6 +81,25 @@ def _window_links(
             yield stars(ids[later[within]], ids[earlier[within]])
 
 
+def _whole_seams(ends: DataFrame, window: int) -> DataFrame:
+    """Carry each task's last rows on to every seam in their reach, also past short tasks."""
+    heads = ends.where("place >= 0")
+    sizes = sorted(fetch(heads.groupBy("seam").count(), "sorted ranges"))
+    reach = []
+    for after, (task, _) in enumerate(sizes, 1):
+        gap = 0
+        for later, size in sizes[after : after + window]:
+            reach.append({"seam": task + 1, "reached": later, "gap": gap})
+            if (gap := gap + size) >= window:
+                break
+    schema = pa.schema(dict.fromkeys(("seam", "reached", "gap"), pa.int64()))
+    reach = ends.sparkSession.createDataFrame(pa.Table.from_pylist(reach, schema))
+    tails = ends.where("place < 0").join(F.broadcast(reach), "seam")
+    return heads.unionByName(
+        tails.selectExpr("id", "vector", "reached AS seam", "place - gap AS place")
+    )
+
+
 def _sorted_links(keyed: DataFrame, window: int, width: int, threshold: float) -> DataFrame:
     """Sort several passes at once and slide the window over them.
 
@@ -110,10 +136,58 @@ def _sorted_links(keyed: DataFrame, window: int, width: int, threshold: float) -
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = f"{LINKS}, seam long, place long, vector {dict(keyed.dtypes)['vector']}"
     found = materialize(map_batches(ordered, slide, schema))
-    at_seams = map_groups(found.where("seam IS NOT NULL"), ["seam"], across, LINKS)
+    seams = _whole_seams(found.where("seam IS NOT NULL").drop("parent"), window)
+    at_seams = map_groups(seams, ["seam"], across, LINKS)
     return found.where("seam IS NULL").select("id", "parent").unionByName(at_seams)
 
 
+def _crowded_ranges(vectors: Vectors, passes: int, window: int, seed: int) -> DataFrame:
+    """The `id`s in each range (`group`) of any pass that is too long for a window to span."""
+    bits = prefix_bits(vectors.count, window)
+    group = f"shiftleft(bigint(pass), {bits}) + shiftrightunsigned(key, {KEY_BITS - bits})"
+    keyed = _keyed(vectors, tuple(range(passes)), seed)
+    ranges = materialize(keyed.selectExpr("id", f"{group} AS `group`"))
+    sizes = ranges.groupBy("group").agg(F.count("*").alias("size"))
+    return lookup(ranges, sizes.where(F.col("size") > window + 1), "group").drop("size")
+
+
+def _unite_crowds(
+    links: DataFrame, crowded: DataFrame, vectors: Vectors, threshold: float
+) -> DataFrame:
+    """The components `links` after all near pairs within each `crowded` range have joined them.
+
+    The members of a range's largest component are connected already and need not meet, so a dense
+    cluster of near copies does not cost the square of its size.
+    """
+
+    def compare(tile: pa.RecordBatch) -> Iterator[Columns]:
+        units, blocks = unit_rows(tile["vector"], width), numbers(tile["block"])
+        low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+        roots = numbers(tile["root"])
+        apart = roots[low, None] != roots[high]
+        left, right = np.nonzero((units[low] @ units[high].T >= threshold) & apart)
+        if len(left):
+            yield stars(roots[low[left]], roots[high[right]])
+
+    width = vectors.width
+    members = crowded.join(links, "id", "left")
+    members, totals = store(members.selectExpr("id", "`group`", "coalesce(parent, id) AS root"))
+    if not totals["rows"]:
+        return links
+    shares = members.groupBy("group", "root").count()
+    largest = shares.groupBy("group").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "root"))["root"].alias("largest")
+    )
+    members = materialize(
+        lookup(members, largest, "group").selectExpr(
+            "id", "`group`", "root", "root = largest AS settled"
+        )
+    )
+    dealt = tiles(members, "1", BLOCK_VECTORS).join(vectors.nodes.select("id", "vector"), "id")
+    bridges, totals = store(map_groups(dealt, TILE, compare, LINKS))
+    return components(links.unionByName(bridges)) if totals["rows"] else links
+
+
 def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
     """Mark as `settled` the members of large groups within half the linking angle of their mean.
 
@@ -175,9 +249,11 @@ def group_near_vectors(
 ) -> DataFrame:
     """Link vectors (`vec_id`, `embedding`) whose cosine in double precision reaches `threshold`.
 
-    Each pass compares every vector with its `window` predecessors, and the links of all passes
-    are united into groups; `passes_needed` says how many passes there are. A window cannot show
-    all pairs of a larger group, so the links within each group are then counted exactly, in tiles.
+    Each pass compares every vector with its `window` predecessors, and with all others of its
+    range where that is longer than a window. So however the vectors crowd, a link is missed with
+    at most `miss_probability`; see `passes_needed`. A crowd of unlinked vectors costs the square
+    of its size, spread over tiles. The links of all passes are united into groups, and those
+    within each group are then counted exactly, also in tiles.
 
     Returns a row per vector: `vec_id`, `n_links` (other vectors linked directly), `component_id`
     (the group's smallest id) and `kept` (whether it is that one). Equal vectors are always linked.
@@ -190,8 +266,11 @@ def group_near_vectors(
     passes = passes_needed(vectors.count, window, threshold, miss_probability)
     sorts = (_keyed(vectors, some, seed) for some in batched(range(passes), PASSES_PER_SORT))
     found = (_sorted_links(keyed, window, vectors.width, threshold) for keyed in sorts)
-    links = reduce(DataFrame.unionByName, found)
-    groups = components(links).selectExpr("explode(array(id, parent)) AS id", "parent AS `group`")
+    links = components(reduce(DataFrame.unionByName, found))
+    if vectors.count > window:
+        crowded = _crowded_ranges(vectors, passes, window, seed)
+        links = _unite_crowds(links, crowded, vectors, threshold)
+    groups = links.selectExpr("explode(array(id, parent)) AS id", "parent AS `group`")
     counts = _link_counts(groups.distinct().join(vectors.nodes, "id"), vectors.width, threshold)
     linked = (
         vectors.nodes.join(counts, "id", "left")
