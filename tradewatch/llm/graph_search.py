@@ -3,11 +3,11 @@
 All queries hop at once. A hop follows the links of the nodes that newly entered a query's beam,
 scores those on the shards that hold their vectors, and keeps the best. The graph is partitioned
 once and stays in place, so a hop shuffles only what the queries send and get back. Neither is
-broadcast, and the scores are exact cosines of the original vectors.
+broadcast, and the scores are exact cosines of the original vectors. If even the widest beam finds
+too few true neighbours, an exact scan finishes the queries.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -47,6 +47,7 @@ QUERIES_PER_BLOCK = 256
 QUERIES_PER_WAVE = 100_000
 
 _IDS_AT_ONCE = 500_000
+_ROUNDING = 1e-12
 _FOUND = "shard long, query array<long>, id array<long>, score array<double>"
 
 
@@ -157,6 +158,46 @@ def _walk(
             return beams
 
 
+def _scan_all(vectors: DataFrame, beams: DataFrame, hop: _Hop) -> DataFrame:
+    """The `ids` and `scores` of each query's true nearest nodes, from meeting every shard.
+
+    A shard answers only with nodes that are as near as the worst answer in the query's beam.
+    """
+
+    def scan(nodes: pa.Table, asks: pa.Table) -> Iterator[Columns]:
+        if not (len(nodes) and len(asks)):
+            return
+        ids, units = numbers(nodes["id"]), unit_rows(nodes["vector"], hop.width)
+        count = min(hop.k, len(ids))
+        for part in balanced_slices(np.full(len(asks), len(ids)), _IDS_AT_ONCE):
+            some = asks[part]
+            targets = unit_rows(some["vector"], hop.width)
+            cosines = targets @ units.T
+            floors = np.maximum(np.partition(cosines, -count)[:, -count], numbers(some["floor"]))
+            asker, node = np.nonzero(cosines >= floors[:, None] - _ROUNDING)
+            # A matrix product rounds by position, which would break ties between equal cosines.
+            scores = np.einsum("ij,ij->i", units[node], targets[asker])
+            best = best_of_each(asker, ids[node], scores, count)
+            query = numbers(some["query_id"])[asker]
+            yield {"query_id": query[best], "id": ids[node[best]], "score": scores[best]}
+
+    asks = beams.select(
+        F.expr(f"explode(sequence(0L, {hop.shards - 1})) AS shard"),
+        shard_of(F.col("query_id"), hop.waves).alias("wave"),
+        "query_id",
+        "vector",
+        F.expr(f"coalesce(get(scores, {hop.k - 1}), -2) AS floor"),
+    )
+    schema = "query_id long, id long, score double"
+    found = map_cogroups(vectors, asks, ["shard", "wave"], scan, schema)
+    return (
+        first_rows(found, "query_id", hop.k, F.desc("score"), "id")
+        .groupBy("query_id")
+        .agg(F.expr("sort_array(collect_list(struct(-score AS distance, id, score))) AS best"))
+        .selectExpr("query_id", "best.id AS ids", "best.score AS scores")
+    )
+
+
 def exact_scores(graph: Graph, queries: pa.Table, k: int) -> dict[int, list[float]]:
     """By brute force, the `k` greatest cosines of each of a few `queries` with any node."""
     width, query_ids = graph.width, numbers(queries["query_id"])
@@ -179,7 +220,7 @@ def _recall(beams: DataFrame, exact: dict[int, list[float]], given: int) -> floa
     audited = beams.where(F.col("query_id").isin(list(exact))).select("query_id", "scores")
     wanted = sum(map(len, exact.values()))
     found = sum(
-        score >= min(exact[query]) - 1e-12
+        score >= min(exact[query]) - _ROUNDING
         for query, scores in fetch(audited, "audited queries", len(exact))
         for score in scores[: len(exact[query])]
     )
@@ -214,7 +255,8 @@ def search(
 
     `entry` is the node to start from, such as the query's own, or null for random ones. Recall is
     measured against brute force on at most `audit_size` queries. While it is below `min_recall`,
-    the beam is doubled and all queries go on; a warning says so if `MAX_BEAM` is not enough.
+    the beam is doubled and all queries go on. If `MAX_BEAM` is not enough, every query is compared
+    with every node, a shard at a time, and the result is exact.
 
     Returns `query_id`, the node's `id`, its `score` and the measured `recall`. Equal scores go to
     the smaller id. A query that has no id, or a vector that is unusable or longer than those of
@@ -247,10 +289,10 @@ def search(
                 break
             hop = replace(hop, beam=2 * hop.beam)
             beams = beams.withColumns({"frontier": F.col("ids"), "idle": F.lit(0).cast("long")})
-        found = materialize(beams.selectExpr("query_id", nearest, f"{recall!r}D AS recall"))
-    if recall < min_recall:
-        warnings.warn(f"Recall is only {recall:.3f}; a greater degree may help.", stacklevel=2)
-    return found
+        if recall < min_recall:
+            beams, _ = advance(_scan_all(vectors, beams, hop), rows="count(1)")
+            recall = _recall(beams, exact, given)
+        return materialize(beams.selectExpr("query_id", nearest, f"{recall!r}D AS recall"))
 
 
 def nearest_neighbours(embeddings: DataFrame, query_ids: DataFrame, k: int = 5) -> DataFrame:
