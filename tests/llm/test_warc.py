@@ -45,6 +45,27 @@ def test_odd_pages_come_back_from_their_archives(spark, tmp_path, min_bytes, gzi
     assert records.where("headers['warc-type'] = 'revisit' AND length(payload) > 0").count() == 0
 
 
+@pytest.mark.parametrize("gzipped", [False, True])
+def test_urls_of_any_length_come_back_whole(spark, tmp_path, gzipped):
+    # These URLs are made up, from digits that compress badly.
+    paths = [hashlib.shake_128(b"path").hexdigest(size) for size in (5, 40_000, 1_700_000, 6)]
+    rows = [(n, f"http://a.example/{path}", f"page {n}") for n, path in enumerate(paths)]
+    write_warc(spark.createDataFrame(rows, PAGES).coalesce(1), f"{tmp_path}/out", gzipped=gzipped)
+    records = read_warc(spark, f"{tmp_path}/out", range_bytes=900_000).selectExpr(
+        "bigint(headers['page-id'])", "md5(headers['warc-target-uri'])", "string(payload)"
+    )
+    wanted = [(n, hashlib.md5(url.encode()).hexdigest(), html) for n, url, html in rows]
+    assert sorted(records.collect()) == wanted
+
+
+@pytest.mark.parametrize("wrap", [bytes, gzip.compress])
+def test_a_header_that_never_ends_is_damage(spark, tmp_path, wrap):
+    # This file is made up, and damaged on purpose.
+    (tmp_path / "endless").write_bytes(wrap(b"WARC/1.1\r\nNote: " + b"x" * 3_000_000))
+    records = read_warc(spark, str(tmp_path), range_bytes=1_600_000)
+    assert records.select("offset", "damaged").collect() == [(0, True)]
+
+
 @pytest.mark.parametrize("count", [0, 20])
 def test_gzipped_archives_unpack_to_the_plain_ones(spark, tmp_path, count):
     rows = [(n, "http://a.example/", prose(n % 15, 200)) for n in range(count)]

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 from tradewatch.sources.file_tasks import locate
 
-MAX_HEADER_BYTES = 1024 * 1024
+READ_AHEAD_BYTES = 1024 * 1024
 
 # Marks that the WARC and gzip formats fix.
 _BLANK_LINE = b"\r\n\r\n"
@@ -16,11 +16,12 @@ _GZIP_MEMBER = re.compile(b"\x1f\x8b\x08")
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _INFLATE_BYTES = 16 * 1024
+_VERSION_BYTES = 64
 
 
 def _block_bounds(data: bytes, start: int) -> tuple[int, int] | None:
     """Where the block of the record at `start` begins and ends, if a record header is there."""
-    blank = data.find(_BLANK_LINE, start, start + MAX_HEADER_BYTES)
+    blank = data.find(_BLANK_LINE, start)
     length = blank >= 0 and _VERSION.match(data, start) and _LENGTH.search(data, start, blank + 2)
     return (blank + 4, blank + 4 + int(length[1])) if length else None
 
@@ -50,7 +51,7 @@ class ByteRange:
         self.size, self.start, self.stop = size, start, min(stop, size)
         self.is_gzipped = bool(_GZIP_MEMBER.match(self.file.read_at(3, 0)))
         self.base = max(start - len(_BLANK_LINE), 0)
-        self.data = self.file.read_at(min(stop + MAX_HEADER_BYTES, size) - self.base, self.base)
+        self.data = self.file.read_at(min(stop + READ_AHEAD_BYTES, size) - self.base, self.base)
 
     def close(self) -> None:
         """Release the file."""
@@ -62,18 +63,32 @@ class ByteRange:
             return self.data[start - self.base : stop - self.base]
         return self.file.read_at(stop - start, start)
 
+    def _long_header(self, offset: int) -> bytes:
+        """The header at `offset` that reaches beyond the bytes at hand; empty if it never ends."""
+        overlap = len(_BLANK_LINE) - 1
+        for start in range(self.base + len(self.data) - overlap, self.size, READ_AHEAD_BYTES):
+            blank = self._read(start, start + READ_AHEAD_BYTES + overlap).find(_BLANK_LINE)
+            if blank >= 0:
+                return self._read(offset, start + blank + len(_BLANK_LINE))
+        return b""
+
     def _inflate(self, offset: int) -> tuple[bytes, int] | None:
         """The content and the end of the gzip member at `offset`, if it can be a single record."""
         inflater, content, limit = zlib.decompressobj(wbits=31), bytearray(), None
         while not inflater.eof:
             chunk = self._read(offset, offset + _INFLATE_BYTES)
+            searched = max(len(content) - len(_BLANK_LINE), 0)
             try:
                 content += inflater.decompress(chunk)
             except zlib.error:
                 return None
-            if limit is None and (bounds := _block_bounds(content, 0)):
+            if len(content) >= _VERSION_BYTES and not _VERSION.match(content):
+                return None
+            if limit is None and content.find(_BLANK_LINE, searched) >= 0:
+                if not (bounds := _block_bounds(content, 0)):
+                    return None
                 limit = bounds[1] + len(_BLANK_LINE)
-            if not chunk or len(content) > (limit or MAX_HEADER_BYTES):
+            if not chunk or (limit and len(content) > limit):
                 return None
             offset += len(chunk)
         return (bytes(content), offset - len(inflater.unused_data)) if limit else None
@@ -83,8 +98,11 @@ class ByteRange:
         if self.is_gzipped:
             member = self._inflate(offset)
             return member and member[1]
-        bounds = _block_bounds(self.data, offset - self.base)
-        end = bounds and self.base + bounds[1] + len(_BLANK_LINE)
+        data, base = self.data, self.base
+        if _VERSION.match(data, offset - base) and data.find(_BLANK_LINE, offset - base) < 0:
+            data, base = self._long_header(offset), offset
+        bounds = _block_bounds(data, offset - base)
+        end = bounds and base + bounds[1] + len(_BLANK_LINE)
         return end if end and end <= self.size else None
 
     def candidates(self) -> Iterator[tuple[int, int]]:

@@ -20,7 +20,6 @@ from tradewatch.sources import storage
 from tradewatch.sources.file_tasks import locate
 from tradewatch.workspace import materialize
 
-MAX_URL_CHARS = 65_536
 GZIP_LEVEL = 6
 
 # Values that the WARC standard and RFC 4648 fix.
@@ -45,7 +44,7 @@ def _record_id(page_id: str) -> Column:
 
 
 def _target_uri() -> Column:
-    uri = F.left(F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")), F.lit(MAX_URL_CHARS))
+    uri = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     for character in " \t\r\n":
         uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return uri
@@ -125,8 +124,8 @@ def write_warc(
     the files can still be read in ranges; PyArrow then needs access to the folder's storage.
 
     Null HTML is an empty payload. A null or empty URL is `about:blank`; white space in a URL is
-    percent-encoded, and the header takes its first `MAX_URL_CHARS` characters. A page without an
-    id is always a response. Repeated rows give repeated records. Other columns are ignored.
+    percent-encoded, and the header takes all of it, however long. A page without an id is always
+    a response. Repeated rows give repeated records. Other columns are ignored.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     captures = pages.select(
