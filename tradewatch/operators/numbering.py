@@ -1,5 +1,7 @@
 """Numbering all rows of a table in order, without passing them through one task."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 
 from tradewatch.bounded import fetch
@@ -8,15 +10,21 @@ from tradewatch.operators.columns import aggregate
 from tradewatch.workspace import checkpoint
 
 
-def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    name: str,
+    *order: Column | str,
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """`rows` sorted by `order`, with their place from 1 in a new first column `name`.
 
     A global `row_number` would run in one task. Instead the rows are sorted by range, and each
     task's own row numbers are shifted by the sizes of the ranges before it. Rows that are equal in
     `order` share a task, so it should end in a key. The sorted rows are checkpointed because a
-    second sort might draw other range boundaries.
+    second sort might draw other range boundaries. Another way to `keep` them gives the same places,
+    but need not leave the rows in order.
     """
-    ordered = checkpoint(
+    ordered = keep(
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"
         )

@@ -78,6 +78,16 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(target) or []]
 
 
+def date_in_order(spark: SparkSession, folder: str) -> None:
+    """Date the files of one write by task number, since a stream takes the oldest file first."""
+    system, target = _resolve(spark, folder)
+    files = [(status.getPath().getName(), status) for status in system.listStatus(target)]
+    parts = sorted((int(n.split("-")[1]), n, file) for n, file in files if n.startswith("part-"))
+    earliest = min((file.getModificationTime() for *_, file in parts), default=0)
+    for moment, (*_, file) in enumerate(parts, earliest):
+        system.setTimes(file.getPath(), moment, -1)
+
+
 def next_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     """The first unused number of entries that are numbered from 0 without gaps.
 

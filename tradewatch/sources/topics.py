@@ -17,7 +17,9 @@ from tradewatch.bounded import fetch
 from tradewatch.functions.literals import text
 from tradewatch.operators import offsets
 from tradewatch.operators.columns import aggregate, named
+from tradewatch.operators.numbering import numbered
 from tradewatch.sources import limits, storage, tables
+from tradewatch.workspace import materialize, reclaiming
 
 BROKERS_SETTING = "spark.tradewatch.brokers"
 OFFSETS_PER_DELIVERY = 2**32
@@ -43,8 +45,8 @@ class Receipt:
 class FolderTopic:
     """A topic kept as Parquet records, for one publisher at a time.
 
-    Each delivery is a numbered subfolder that appears at once, with all of a partition's records
-    in one file. Its offsets lie above those of every earlier delivery, whatever the messages' ids.
+    Each delivery is a numbered subfolder that appears at once, with a file for each range of
+    offsets. Its offsets lie above those of every earlier delivery, whatever the messages' ids.
     """
 
     path: str
@@ -111,21 +113,22 @@ class FolderTopic:
             raise ValueError(f"A file sink wrote {self.path}; readers would not see this batch.")
         number = storage.next_number(spark, self._delivery)
         before = self.receipt(spark, number - 1)
-        place = "row_number() OVER (PARTITION BY partition_id ORDER BY source_id) - 1"
+        first = number * OFFSETS_PER_DELIVERY + before.messages + before.dead_letters
         partition = f"pmod(xxhash64(source_id), {self.partitions})"
-        records = (
-            messages.selectExpr("*", f"{partition} AS partition_id")
-            .repartition(self.partitions, "partition_id")
-            .selectExpr(
-                "*",
-                f"{number * OFFSETS_PER_DELIVERY}L + {place} AS record_offset",
-                "current_timestamp() AS appended_at",
-            )
-            .observe(sent, *named(all="count(*)", dead="count_if(dead_letter)"))
-        )
 
         def write(folder: str) -> None:
-            records.write.parquet(folder)
+            with reclaiming(spark):
+                # Stored first, or drawing the ranges would compute and count each message twice.
+                keyed = materialize(messages.selectExpr("*", f"{partition} AS partition_id"))
+                placed = numbered(keyed, "_place", "partition_id", "source_id", keep=materialize)
+                records = placed.orderBy("_place").selectExpr(
+                    "* EXCEPT (_place)",
+                    f"{first}L + _place - 1 AS record_offset",
+                    "current_timestamp() AS appended_at",
+                )
+                counts = named(all="count(*)", dead="count_if(dead_letter)")
+                records.observe(sent, *counts).write.parquet(folder)
+            storage.date_in_order(spark, folder)
             dead, live = sent.get["dead"], sent.get["all"] - sent.get["dead"]
             after = Receipt(sender, before.messages + live, before.dead_letters + dead)
             storage.publish_text(spark, f"{folder}/_receipt", json.dumps(asdict(after)))
