@@ -2,23 +2,28 @@
 
 MLlib's `KMeans` cannot start from given centres, leave trades out of a step, or fit several
 models in one scan, and retraining needs all three. Here one step is one `groupBy` with map-side
-combining, so a cluster that holds most of the trades is no hot key.
+combining, so a cluster that holds most of the trades is no hot key. Where many starts share a
+scan, each task combines whole blocks of trades, so that no trade is copied once per start.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tradewatch import defaults
 from tradewatch.bounded import fetch
-from tradewatch.functions.literals import constant
 from tradewatch.model import NUMERIC_FEATURES, Model
+from tradewatch.operators import kmeans_tasks
 from tradewatch.operators.columns import aggregate
-from tradewatch.operators.features import CATEGORIES, MODEL_INPUTS
+from tradewatch.operators.features import CATEGORIES, MODEL_INPUTS, with_time_features
 from tradewatch.operators.scoring import for_each_model, with_nearest
+from tradewatch.workspace import cached
 
 # A fit that is cut off while a cluster could still shed more than this share loses to any other.
 TOLERABLE_GAIN = 0.05
@@ -26,9 +31,6 @@ TOLERABLE_GAIN = 0.05
 # A fit is given up if this many moves as good as its last would not catch up with an ended one.
 MOVES_TO_CATCH_UP = 3
 
-# Keeps the odds of a draw finite when the square of an absurd price overflows.
-_LONGEST_SQUARE = 1e280
-
 log = logging.getLogger(__name__)
 
 
@@ -60,7 +62,7 @@ def assign(points: DataFrame, models: Sequence[Model]) -> DataFrame:
     return with_nearest(for_each_model(points, models), models, "model")
 
 
-def _cells(assigned: DataFrame, **more: str) -> list[Row]:
+def _cells(assigned: DataFrame) -> list[Row]:
     """Sums per model, cluster, side and symbol. The labels stand in for the one-hot slots."""
     cells = aggregate(
         assigned,
@@ -68,7 +70,6 @@ def _cells(assigned: DataFrame, **more: str) -> list[Row]:
         trades="count(*)",
         means=f"array({', '.join(f'avg({name})' for name in NUMERIC_FEATURES)})",
         squared_distance="sum(squared_distance)",
-        **more,
     )
     return sorted(fetch(cells, "combinations of cluster, side and symbol"))
 
@@ -88,23 +89,44 @@ def cluster_totals(assigned: DataFrame, models: Sequence[Model]) -> list[Cluster
     return _totals(_cells(assigned), models)
 
 
+def _blocks(points: DataFrame) -> DataFrame:
+    """`points` packed by side and symbol within their partitions, without a shuffle."""
+    trades = with_time_features(points).selectExpr(*MODEL_INPUTS)
+    by_labels = trades.sortWithinPartitions(F.xxhash64(*CATEGORIES))
+    return by_labels.mapInArrow(kmeans_tasks.pack, from_arrow_schema(kmeans_tasks.BLOCK))
+
+
+def _for_tasks(model: Model, salt: int | None) -> kmeans_tasks.Centers:
+    def costs(category: str) -> dict[str | None, np.ndarray]:
+        labels = [*model.space.labels(category), None]
+        return dict(zip(labels, model.label_costs(category, labels)))
+
+    numbers = np.array(model.centers)[:, : len(NUMERIC_FEATURES)]
+    scaling = model.space.scaling() if model.space.is_scaled else None
+    return kmeans_tasks.Centers(model.symbol, numbers, *map(costs, CATEGORIES), scaling, salt)
+
+
 def _totals_and_draws(
-    points: DataFrame, models: Sequence[Model], salts: Sequence[int]
+    blocks: DataFrame, models: Sequence[Model], salts: Sequence[int | None]
 ) -> tuple[list[ClusterTotals], dict[int, np.ndarray]]:
-    """`cluster_totals`, and in the same scan a further centre by each model's position.
+    """`cluster_totals`, and in the same scan a further centre by each salted model's position.
 
     As in k-means++, a vector's odds are its squared distance. Each runs an exponential race at
     that rate, timed by a hash of its values, so the winner is the same however the trades are
     partitioned. A model on whose centres all trades lie gets none.
     """
-    hashed = f"xxhash64({constant(salts, 'array<bigint>')}[model], {', '.join(MODEL_INPUTS)})"
-    uniform = f"(shiftrightunsigned({hashed}, 12) + 0.5D) / {2**52}L"
-    speed = f"least(squared_distance, {_LONGEST_SQUARE}D) / -ln({uniform})"
-    cells = _cells(
-        assign(points, models).selectExpr("*", f"{speed} AS speed"),
+    sum_cells = partial(kmeans_tasks.sum_cells, list(map(_for_tasks, models, salts)))
+    slots = range(len(NUMERIC_FEATURES))
+    merged = aggregate(
+        blocks.mapInArrow(sum_cells, from_arrow_schema(kmeans_tasks.CELL)),
+        ["model", "cluster", *CATEGORIES],
+        trades="sum(trades)",
+        means=f"array({', '.join(f'sum(sums[{slot}]) / sum(trades)' for slot in slots)})",
+        squared_distance="sum(squared_distance)",
         speed="max(speed)",
-        winner=f"array({', '.join(f'max_by({name}, speed)' for name in NUMERIC_FEATURES)})",
+        winner=f"array({', '.join(f'max_by(winner[{slot}], speed)' for slot in slots)})",
     )
+    cells = sorted(fetch(merged, "combinations of cluster, side and symbol"))
     draws = {
         cell.model: models[cell.model].space.vectors(cell.winner, [cell.side], [cell.symbol])[0]
         for cell in sorted(cells, key=lambda cell: cell.speed)
@@ -156,6 +178,23 @@ class _Fit:
         return is_final and np.isfinite(self.saving) and rival.cost < lowest
 
 
+def _step(blocks: DataFrame, fits: Sequence[_Fit], random: np.random.Generator) -> list[tuple]:
+    """Each fit's totals and, while any fit lacks centres, a draw for each that needs one.
+
+    Draws cost more than totals. So a fit with all its centres draws only if one of them proves
+    empty, in a second scan.
+    """
+    models = [fit.model for fit in fits]
+    lacking = [len(fit.model.centers) < fit.clusters for fit in fits]
+    salts = random.integers(2**63, size=len(fits)).tolist() if any(lacking) else []
+    first_salts = [salts[place] if lacks else None for place, lacks in enumerate(lacking)]
+    totals, draws = _totals_and_draws(blocks, models, first_salts)
+    if emptied := [p for p in range(len(salts)) if not (lacking[p] or totals[p].trades.all())]:
+        again = [models[place] for place in emptied], [salts[place] for place in emptied]
+        draws |= {emptied[n]: draw for n, draw in _totals_and_draws(blocks, *again)[1].items()}
+    return [(total, draws.get(place)) for place, total in enumerate(totals)]
+
+
 def converge(
     points: DataFrame,
     starts: Sequence[Model],
@@ -176,18 +215,13 @@ def converge(
     """
     fits = [_Fit(start, count, max_iterations) for start, count in zip(starts, clusters)]
     random, moving = np.random.default_rng(seed), fits
-    for _ in range(2 * (max_iterations + max(clusters))):
-        models = [fit.model for fit in moving]
-        if any(len(fit.model.centers) < fit.clusters for fit in moving):
-            salts = random.integers(2**63, size=len(models)).tolist()
-            totals, draws = _totals_and_draws(points, models, salts)
-        else:
-            totals, draws = cluster_totals(assign(points, models), models), {}
-        for position, fit in enumerate(moving):
-            fit.advance(totals[position], draws.get(position), settled_gain)
-        moving = [f for f in moving if np.isinf(f.unrest) and not any(map(f.is_beaten, fits))]
-        if not moving:
-            break
+    with cached(_blocks(points)) as blocks:
+        for _ in range(2 * (max_iterations + max(clusters))):
+            for fit, (totals, draw) in zip(moving, _step(blocks, moving, random)):
+                fit.advance(totals, draw, settled_gain)
+            moving = [f for f in moving if np.isinf(f.unrest) and not any(map(f.is_beaten, fits))]
+            if not moving:
+                break
     winners = []
     for contest in dict.fromkeys(fit.contest for fit in fits):
         rivals = (fit for fit in fits if fit.contest == contest)
