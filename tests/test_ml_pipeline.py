@@ -1,5 +1,8 @@
+from collections import Counter
+
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
 
 from tests.builders import CLEAN_TRADE, at
@@ -48,3 +51,27 @@ def test_a_single_trade_gives_a_single_centre(spark):
 def test_a_pipeline_without_centres_is_refused(fitted_elsewhere):
     with pytest.raises(ValueError, match="k-means pipeline"):
         ml_pipeline.as_model(PipelineModel(fitted_elsewhere.stages[:-1]))
+
+
+@pytest.mark.parametrize("splits", [1, 40])
+def test_mllib_gets_all_trades_in_partitions_of_bounded_size(spark, tmp_path, monkeypatch, splits):
+    fit, given = KMeans.fit, []
+
+    def recording(estimator, vectors):
+        given.extend(vectors.selectExpr("spark_partition_id() AS part", "price").collect())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", recording)
+    monkeypatch.setattr(ml_pipeline, "ROWS_PER_TASK", 100, raising=False)
+    # These trades are made up for the test. They all lie in the first split.
+    ids = spark.range(2000 * splits, numPartitions=splits).where("id < 2000")
+    crowded = ids.selectExpr(
+        "'BTC-USD' AS symbol",
+        "'buy' AS side",
+        "double(id) AS price",
+        "1D AS volume",
+        "timestamp_seconds(id) AS ts",
+    )
+    assert ml_pipeline.fit_and_save(crowded, str(tmp_path / "model")) == 2000
+    assert sorted(row.price for row in given) == list(range(2000))
+    assert max(Counter(row.part for row in given).values()) <= 100

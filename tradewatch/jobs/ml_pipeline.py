@@ -1,5 +1,9 @@
 """The model as a standard Spark ML `PipelineModel`, for tools that expect one."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
@@ -8,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewatch.jobs.modelling import TrainingReport
 from tradewatch.model import NUMERIC_FEATURES, FeatureSpace, Model
+from tradewatch.operators.columns import aggregate
 from tradewatch.operators.features import CATEGORIES, training_rows
 from tradewatch.operators.scoring import score
 from tradewatch.operators.training import DEFAULT_SETTINGS, Settings, trainer
 from tradewatch.sources import models
 from tradewatch.sources.sinks import replacing, require_replaceable
+from tradewatch.workspace import cached
+
+# MLlib caches each partition as one block of vector objects, about ten times its size in Parquet.
+ROWS_PER_TASK = 250_000
 
 _INDEXES = [f"{category}_index" for category in CATEGORIES]
 _SLOTS = [f"{category}_ohe" for category in CATEGORIES]
@@ -72,15 +81,30 @@ def load(spark: SparkSession, path: str) -> tuple[PipelineModel, Model]:
     return PipelineModel.load(f"{path}/pipeline"), models.load_newest(spark, f"{path}/model")
 
 
+@contextmanager
+def _in_small_partitions(points: DataFrame) -> Iterator[DataFrame]:
+    """All `points`, dealt out evenly and cached if any partition has over `ROWS_PER_TASK`."""
+    sizes = aggregate(points.selectExpr("spark_partition_id() AS part"), ["part"], size="count(*)")
+    total, largest = sizes.selectExpr("sum(size)", "coalesce(max(size), 0)").first()
+    if largest <= ROWS_PER_TASK:
+        yield points
+        return
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    with cached(points.repartition(max(math.ceil(total / ROWS_PER_TASK), cores))) as dealt:
+        yield dealt
+
+
 def fit_and_save(trades: DataFrame, path: str, settings: Settings = DEFAULT_SETTINGS) -> int:
     """Fit with MLlib and return the number of training rows.
 
     Replaces `<path>/pipeline` and, because a pipeline holds no threshold, `<path>/model`.
+    MLlib draws its start per partition, so the same trades split otherwise may give other centres.
     """
     require_replaceable(trades.sparkSession, f"{path}/pipeline", "{metadata,stages}")
     with trainer(trades, settings) as fitter:
         row_count = fitter.profile.trades
-        fitted = build(settings).fit(fitter.points)
+        with _in_small_partitions(fitter.points) as points:
+            fitted = build(settings).fit(points)
         calibrated = fitter.calibrate([as_model(fitted)])
     fitted.write().overwrite().save(f"{path}/pipeline")
     models.save(trades.sparkSession, calibrated, f"{path}/model")
