@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward_tables
 
@@ -77,3 +77,16 @@ def setting(spark):
             spark.conf.set(name, value)
 
         yield change
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each Parquet write during one test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans

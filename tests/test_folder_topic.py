@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
-from tradewatch.sources.topics import FolderTopic
+import pytest
+
+from tradewatch.sources.topics import FolderTopic, Receipt
 from tradewatch.streaming import run
 from tradewatch.workspace import shared_folder
 
@@ -37,3 +39,31 @@ def test_a_reader_of_single_files_gets_the_offsets_in_order(spark, setting, tmp_
     run(reader.foreachBatch(lambda batch, _: batches.append(batch.collect())))
     assert len(batches) > 1
     assert [row.record_offset for batch in batches for row in batch] == list(range(800))
+
+
+def test_a_delivery_is_sorted_once_from_one_stored_copy(spark, tmp_path, written_plans):
+    FolderTopic(str(tmp_path)).publish(messages(spark, 100))
+    assert [plan.count("Sort [") for plan in written_plans] == [0, 1]
+    assert "Exchange" not in written_plans[-1]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_offsets_have_no_gaps_with_null_repeated_and_hot_ids(spark, setting, tmp_path, adaptive):
+    setting("spark.sql.adaptive.enabled", adaptive)
+    setting("spark.sql.shuffle.partitions", "40")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    sent = spark.range(30_000).selectExpr(
+        "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id div 2 END AS source_id",
+        "IF(id % 11 = 0, NULL, concat(X'FF', binary(string(id div 2)))) AS payload",
+        "CASE id % 3 WHEN 0 THEN true WHEN 1 THEN false END AS dead_letter",
+    )
+    topic = FolderTopic(str(tmp_path))
+    topic.publish(sent)
+
+    stored = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    records = stored.orderBy("record_offset").collect()
+    assert [row.record_offset for row in records] == list(range(30_000))
+    keys = [(row.partition_id, row.source_id is not None, row.source_id) for row in records]
+    assert keys == sorted(keys)
+    assert sent.exceptAll(stored.select(sent.columns)).isEmpty()
+    assert topic.receipt(spark) == Receipt(None, 20_000, 10_000)

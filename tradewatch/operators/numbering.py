@@ -10,11 +10,27 @@ from tradewatch.operators.columns import aggregate
 from tradewatch.workspace import checkpoint
 
 
+def _with_positions(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"
+    )
+
+
+def _in_fixed_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`rows` dealt into ranges of `order` by one shuffle, which all queries on the result share.
+
+    A DataFrame draws new boundaries for each query. Its RDD keeps them, also when lost shuffle
+    files are computed again. The JVM's RDD is taken so that no row passes through Python.
+    """
+    spark, dealt = rows.sparkSession, rows.repartitionByRange(*order)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(dealt.rdd(), dealt.schema()), spark)
+
+
 def numbered(
     rows: DataFrame,
     name: str,
     *order: Column | str,
-    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    keep: Callable[[DataFrame], DataFrame] | None = checkpoint,
 ) -> DataFrame:
     """`rows` sorted by `order`, with their place from 1 in a new first column `name`.
 
@@ -23,13 +39,17 @@ def numbered(
     `order` share a task, so it should end in a key. The sorted rows are checkpointed because a
     second sort might draw other range boundaries. Another way to `keep` them gives the same places,
     but need not leave the rows in order.
+
+    With `keep=None` no copy is stored: the ranges are counted unsorted, and sorted as the result
+    is read. That suits a result that is read once, of `rows` that cannot change until then.
     """
-    ordered = keep(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"
-        )
-    )
-    sizes = aggregate(ordered, ["_range"], first_row="min(_row)", size="count(*)")
+    if keep is None:
+        dealt = _in_fixed_ranges(rows, *order)
+        counted = _with_positions(dealt)
+        ordered = _with_positions(dealt.sortWithinPartitions(*order))
+    else:
+        counted = ordered = keep(_with_positions(rows.orderBy(*order)))
+    sizes = aggregate(counted, ["_range"], first_row="min(_row)", size="count(*)")
     ranges = sorted(fetch(sizes, "sorted ranges"))
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     next_place = 1

@@ -120,8 +120,8 @@ class FolderTopic:
             with reclaiming(spark):
                 # Stored first, or drawing the ranges would compute and count each message twice.
                 keyed = materialize(messages.selectExpr("*", f"{partition} AS partition_id"))
-                placed = numbered(keyed, "_place", "partition_id", "source_id", keep=materialize)
-                records = placed.orderBy("_place").selectExpr(
+                placed = numbered(keyed, "_place", "partition_id", "source_id", keep=None)
+                records = placed.selectExpr(
                     "* EXCEPT (_place)",
                     f"{first}L + _place - 1 AS record_offset",
                     "current_timestamp() AS appended_at",
