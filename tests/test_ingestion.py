@@ -20,6 +20,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 from tradewatch.functions.messages import TRADE_FIELDS
 from tradewatch.jobs import cleaning, end_to_end, ingestion
 from tradewatch.operators import offsets, raw_files
+from tradewatch.plans import feed as feed_queries
 from tradewatch.plans import inputs
 from tradewatch.plans import topic as topic_queries
 from tradewatch.plans.sql import duckdb_sql
@@ -67,6 +68,21 @@ def test_the_chain_resumes_and_reports_every_stage(spark, tmp_path):
     assert {r["frame_id"]: r["outcome"] for r in reports} == {3: "malformed", 6: "bad_number"}
 
 
+def test_listed_products_are_published_with_one_sort(spark, awkward_dir, written_plans):
+    feed_queries.subscribe_listed_products(spark, awkward_dir)
+    assert [plan.count("Sort [") for plan in written_plans if "payload" in plan] == [0, 1]
+
+
+def test_a_subscription_keeps_repeated_frames_and_passes_over_nulls(spark, tmp_path):
+    statuses = [("A", "online"), ("A", "online"), ("B", None), ("C", "Online"), (None, "online")]
+    products = [(symbol, None, None, status, None) for symbol, status in statuses]
+    rows = frames(1, [*(ticker(product_id=symbol) for symbol in ("A", "B", "C", None)), None, ""])
+    deliver(tmp_path / "products.parquet", "products", products)
+    deliver(tmp_path / "ticker_frames.parquet", "ticker_frames", rows * 2)
+    published = feed_queries.subscribe_listed_products(spark, str(tmp_path))
+    assert_same_rows(published, [(1, "A", 100.5, 2.0, "buy", "2025-03-03T00:00:00Z")] * 2)
+
+
 def test_landing_appends_small_files_and_never_changes_one(spark, tmp_path):
     raw = tmp_path / "raw"
 
