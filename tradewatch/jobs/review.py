@@ -32,14 +32,18 @@ def review(
     alerts_path: str,
     symbols: Sequence[str] = defaults.SYMBOLS,
     id_column: str = "line_id",
+    candidates: DataFrame | None = None,
 ) -> int:
     """Log an alert for each watched anomaly whose id has none yet. Returns the review's number.
 
     It reads only the table and the log. A review's alerts appear together or not at all, so one
-    that is interrupted or repeated neither loses nor doubles an alert.
+    that is interrupted or repeated neither loses nor doubles an alert. A caller that holds the
+    watched anomalies already can spare the scan by giving those that may be new as `candidates`.
     """
     earlier = storage.next_number(spark, partial(_review_folder, alerts_path))
-    new = watched(spark, table, symbols).dropDuplicates([id_column])
+    if candidates is None:
+        candidates = watched(spark, table, symbols)
+    new = candidates.dropDuplicates([id_column])
     if earlier:
         new = new.join(read_alerts(spark, alerts_path), id_column, "left_anti")
     storage.publish_folder(spark, _review_folder(alerts_path, earlier), new.write.parquet)
@@ -53,7 +57,22 @@ def reviewed_ranking(
     symbols: Sequence[str] = defaults.SYMBOLS,
     id_column: str = "line_id",
 ) -> DataFrame:
-    """`review` the table, and rank all its watched anomalies next to their `alerted_in`."""
-    review(spark, table, alerts_path, symbols, id_column)
-    alerts = read_alerts(spark, alerts_path).select(identifier(id_column), "alerted_in")
-    return ranked(watched(spark, table, symbols).join(alerts, id_column, "left"), id_column)
+    """`review` the table, and rank all its watched anomalies next to their `alerted_in`.
+
+    The table is scanned once: the ranking is stored anyway, so the new alerts are taken from it.
+    An anomaly without an id matches no alert, and its `alerted_in` stays null.
+    """
+    flagged, key = watched(spark, table, symbols), identifier(id_column)
+    if storage.exists(spark, _review_folder(alerts_path, 0)):
+        alerts = read_alerts(spark, alerts_path).selectExpr(key, "alerted_in AS _earlier")
+    else:
+        alerts = flagged.limit(0).selectExpr(key, "int(NULL) AS _earlier")
+    matched = flagged.join(alerts, id_column, "left")
+    ranking = ranked(matched, id_column).toDF("_rank", *matched.columns)
+    new = ranking.where("_earlier IS NULL").select(*map(identifier, flagged.columns))
+    number = review(spark, table, alerts_path, symbols, id_column, candidates=new)
+    return ranking.selectExpr(
+        "_rank AS anomaly_rank",
+        "* EXCEPT (_rank, _earlier)",
+        f"IF({key} IS NULL, NULL, coalesce(_earlier, {number})) AS alerted_in",
+    )
