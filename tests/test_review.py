@@ -35,6 +35,19 @@ def test_alerts_and_ranking_share_one_scan_of_the_table(spark, tmp_path, number)
     assert rows_read.value == 2
 
 
+def test_new_alerts_are_not_joined_to_the_log_again(spark, tmp_path, written_plans):
+    ranking_of(anomalies(spark, (1, 5.0)), tmp_path)
+    assert ranking_of(anomalies(spark, (1, 5.0), (2, 7.0)), tmp_path) == [(1, 2, 2), (2, 1, 1)]
+    assert "Join" not in written_plans[-1]
+
+
+def test_a_review_that_ends_meanwhile_doubles_no_alert(spark, tmp_path):
+    scored, alerts_path = anomalies(spark, (1, 5.0)), str(tmp_path)
+    ranking_of(scored, tmp_path)
+    review.review(spark, "loaded_scores", alerts_path, candidates=scored, known_reviews=0)
+    assert review.read_alerts(spark, alerts_path).count() == 1
+
+
 def test_null_and_repeated_ids_are_all_ranked(spark, tmp_path):
     early = [(1, 9.0), (1, 9.0), (None, 8.0), (None, 8.0)]
     first = [(1, 1, 1), (2, 1, 1), (3, None, None), (4, None, None)]

@@ -33,18 +33,20 @@ def review(
     symbols: Sequence[str] = defaults.SYMBOLS,
     id_column: str = "line_id",
     candidates: DataFrame | None = None,
+    known_reviews: int = 0,
 ) -> int:
     """Log an alert for each watched anomaly whose id has none yet. Returns the review's number.
 
     It reads only the table and the log. A review's alerts appear together or not at all, so one
     that is interrupted or repeated neither loses nor doubles an alert. A caller that holds the
-    watched anomalies already can spare the scan by giving those that may be new as `candidates`.
+    watched anomalies already can spare the scan by giving them as `candidates`, without those
+    alerted in the first `known_reviews`. The log is then read only if it has grown since.
     """
     earlier = storage.next_number(spark, partial(_review_folder, alerts_path))
     if candidates is None:
         candidates = watched(spark, table, symbols)
     new = candidates.dropDuplicates([id_column])
-    if earlier:
+    if earlier > known_reviews:
         new = new.join(read_alerts(spark, alerts_path), id_column, "left_anti")
     storage.publish_folder(spark, _review_folder(alerts_path, earlier), new.write.parquet)
     return earlier + 1
@@ -63,14 +65,15 @@ def reviewed_ranking(
     An anomaly without an id matches no alert, and its `alerted_in` stays null.
     """
     flagged, key = watched(spark, table, symbols), identifier(id_column)
-    if storage.exists(spark, _review_folder(alerts_path, 0)):
+    earlier = storage.next_number(spark, partial(_review_folder, alerts_path))
+    if earlier:
         alerts = read_alerts(spark, alerts_path).selectExpr(key, "alerted_in AS _earlier")
     else:
         alerts = flagged.limit(0).selectExpr(key, "int(NULL) AS _earlier")
     matched = flagged.join(alerts, id_column, "left")
     ranking = ranked(matched, id_column).toDF("_rank", *matched.columns)
     new = ranking.where("_earlier IS NULL").select(*map(identifier, flagged.columns))
-    number = review(spark, table, alerts_path, symbols, id_column, candidates=new)
+    number = review(spark, table, alerts_path, symbols, id_column, new, known_reviews=earlier)
     return ranking.selectExpr(
         "_rank AS anomaly_rank",
         "* EXCEPT (_rank, _earlier)",
